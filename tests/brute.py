@@ -82,3 +82,129 @@ def java_double(x: float) -> str:
     e = point - 1
     mant = digits[0] + "." + (digits[1:] or "0")
     return f"{sign}{mant}E{e}"
+
+
+def _key(t):
+    """Sort key with NaN above every number."""
+    return (1, 0.0) if math.isnan(t) else (0, t)
+
+
+def rolling(rows, mode):
+    """rows: (seq, id, ts, temp) in any order -> {seq: output tuple} for max / reduce / max_by."""
+    state = {}
+    out = {}
+    for seq, k, ts, t in sorted(rows):
+        if k not in state:
+            state[k] = {"first_ts": ts, "max": t, "best": (seq, ts, t)}
+        else:
+            s = state[k]
+            if _key(t) > _key(s["max"]):
+                s["max"] = t
+            if _key(t) > _key(s["best"][2]):
+                s["best"] = (seq, ts, t)
+        s = state[k]
+        if mode == "max":
+            out[seq] = (k, s["first_ts"], s["max"])
+        elif mode == "reduce":
+            out[seq] = (k, ts, s["max"])
+        else:
+            out[seq] = (k, *s["best"])
+    return out
+
+
+def running_count(rows):
+    """rows: (order, key) -> {order: count}."""
+    seen = {}
+    out = {}
+    for o, k in sorted(rows):
+        seen[k] = seen.get(k, 0) + 1
+        out[o] = seen[k]
+    return out
+
+
+def last_n(rows, n):
+    hist = {}
+    out = {}
+    for seq, k, t in sorted(rows):
+        h = hist.setdefault(k, [])
+        h.append(t)
+        out[seq] = list(h[-n:])
+    return out
+
+
+def count_window_avg(rows, size=10, slide=2):
+    hist = {}
+    out = {}
+    for seq, k, t in sorted(rows):
+        h = hist.setdefault(k, [])
+        h.append(t)
+        if len(h) % slide == 0:
+            w = h[-size:]
+            s = 0.0
+            for v in w:
+                s += v
+            out[seq] = (k, s / len(w))
+    return out
+
+
+def classify(rows, size_ms=15000, delay_ms=2000, lateness_ms=60000):
+    """rows: (seq, id, ts_seconds, temp) -> {seq: (end, wm, class)}."""
+    out = {}
+    best = None
+    for seq, k, ts, t in sorted(rows):
+        T = ts * 1000
+        e = T - (T % size_ms) + size_ms
+        wm = None if best is None else best - delay_ms
+        if wm is None or wm < e - 1:
+            c = "on_time"
+        elif wm < e - 1 + lateness_ms:
+            c = "late_accepted"
+        else:
+            c = "too_late"
+        out[seq] = (e, wm, c)
+        best = T if best is None else max(best, T)
+    return out
+
+
+def firings(rows, size_ms=15000, delay_ms=2000, lateness_ms=60000):
+    """Row-at-a-time model of the allowed-lateness window: list of firing tuples
+    (id, end, fire_seq, late, seq, ts, temp)."""
+    windows = {}  # (id, end) -> {"rows": [...], "fired": bool}
+    out = []
+    best = None
+
+    def coldest(rs):
+        return min(rs, key=lambda r: (_key(r[3]), r[0]))
+
+    import heapq
+    pending = []  # heap of (end, id) for windows holding on-time rows, not yet fired
+    for seq, k, ts, t in sorted(rows):
+        T = ts * 1000
+        e = T - (T % size_ms) + size_ms
+        wm = None if best is None else best - delay_ms
+        if wm is None or wm < e - 1:
+            w = windows.setdefault((k, e), {"rows": [], "fired": False})
+            if not w["rows"]:
+                heapq.heappush(pending, (e, k))
+            w["rows"].append((seq, k, ts, t))
+        elif wm < e - 1 + lateness_ms:
+            w = windows.setdefault((k, e), {"rows": [], "fired": False})
+            w["rows"].append((seq, k, ts, t))
+            w["fired"] = True
+            c = coldest(w["rows"])
+            out.append((k, e, seq, True, c[0], c[2], c[3]))
+        best = T if best is None else max(best, T)
+        wm = best - delay_ms
+        while pending and pending[0][0] - 1 <= wm:
+            ee, kk = heapq.heappop(pending)
+            w = windows[(kk, ee)]
+            if not w["fired"]:
+                w["fired"] = True
+                c = coldest(w["rows"])
+                out.append((kk, ee, seq, False, c[0], c[2], c[3]))
+    for ee, kk in pending:
+        w = windows[(kk, ee)]
+        if not w["fired"]:
+            c = coldest(w["rows"])
+            out.append((kk, ee, None, False, c[0], c[2], c[3]))
+    return out
