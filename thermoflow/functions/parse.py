@@ -35,40 +35,30 @@ BAD_TEMPERATURE = "bad_temperature"
 def with_parsed(df: DataFrame, line_col: str = "line") -> DataFrame:
     """Add ``reason``, ``id``, ``timestamp`` and ``temperature`` columns.
 
-    Good lines get a null ``reason``; bad lines keep null typed fields.
+    ``reason`` is null for a good line and names the first failing check
+    otherwise.  The typed columns are meant for good lines only; for a bad
+    line they hold whatever parsed before the failing check.  Keeping them
+    unconditional keeps the generated code small: each check is one
+    expression referenced once.
     """
     fields = split_dropping_trailing(F.col(line_col), ",")
-    staged = df.withColumn("_f", fields).withColumn("_n", F.size("_f"))
-    staged = (
-        staged
-        .withColumn("_ts_txt", F.get(F.col("_f"), 1))
-        .withColumn("_t_txt", F.regexp_replace(F.get(F.col("_f"), 2), CONTROL_TRIM_PATTERN, ""))
-    )
-    ts_ok = F.col("_ts_txt").rlike(TIMESTAMP_PATTERN)
-    ts_val = F.when(ts_ok, F.col("_ts_txt").try_cast("bigint"))
-    t_ok = F.col("_t_txt").rlike(TEMPERATURE_PATTERN)
-    t_txt = F.col("_t_txt")
-    t_val = (
-        F.when(~t_ok, F.lit(None).cast("double"))
-        .when(t_txt.endswith("NaN"), F.lit(float("nan")))
-        .when(t_txt.startswith("-") & t_txt.endswith("Infinity"), F.lit(float("-inf")))
-        .when(t_txt.endswith("Infinity"), F.lit(float("inf")))
-        .otherwise(t_txt.try_cast("double"))
+    staged = df.withColumn("_f", fields)
+    ts_txt = F.get(F.col("_f"), 1)
+    t_txt = F.regexp_replace(F.get(F.col("_f"), 2), CONTROL_TRIM_PATTERN, "")
+    staged = staged.select(
+        *df.columns,
+        F.size("_f").alias("_n"),
+        F.get(F.col("_f"), 0).alias("id"),
+        F.when(ts_txt.rlike(TIMESTAMP_PATTERN), ts_txt.try_cast("bigint")).alias("timestamp"),
+        # Spark's cast reads NaN and Infinity with either sign, as the rule allows.
+        F.when(t_txt.rlike(TEMPERATURE_PATTERN), t_txt.try_cast("double")).alias("temperature"),
     )
     reason = (
         F.when(F.col("_n") < 3, F.lit(TOO_FEW_FIELDS))
-        .when(ts_val.isNull(), F.lit(BAD_TIMESTAMP))
-        .when(t_val.isNull(), F.lit(BAD_TEMPERATURE))
-    )
-    good = reason.isNull()
-    out = (
-        staged
-        .withColumn("reason", reason)
-        .withColumn("id", F.when(good, F.get(F.col("_f"), 0)))
-        .withColumn("timestamp", F.when(good, ts_val))
-        .withColumn("temperature", F.when(good, t_val))
+        .when(F.col("timestamp").isNull(), F.lit(BAD_TIMESTAMP))
+        .when(F.col("temperature").isNull(), F.lit(BAD_TEMPERATURE))
     )
-    return out.drop("_f", "_n", "_ts_txt", "_t_txt")
+    return staged.withColumn("reason", reason).drop("_n")
 
 
 def good_readings(df: DataFrame, line_col: str = "line", keep: tuple[str, ...] = ("seq",)) -> DataFrame:
