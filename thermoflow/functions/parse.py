@@ -23,8 +23,14 @@ from pyspark.sql import functions as F
 from thermoflow.functions.text import split_dropping_trailing
 
 TIMESTAMP_PATTERN = r"\A[+-]?[0-9]+\z"
-TEMPERATURE_PATTERN = r"\A[+-]?(?:NaN|Infinity|(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?)\z"
+NUMBER = r"[+-]?(?:NaN|Infinity|(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?)"
+TEMPERATURE_PATTERN = rf"\A{NUMBER}\z"
 CONTROL_TRIM_PATTERN = r"\A[\x00-\x20]+|[\x00-\x20]+\z"
+# A good line as one anchored pattern: id (no comma), signed digits, a
+# number padded by characters of code 32 or less, then optional further
+# fields.  Trailing empty fields never matter for a line that passes,
+# because its third field is not empty.
+GOOD_LINE_PATTERN = rf"(?s)\A([^,]*),([+-]?[0-9]+),[\x00-\x20]*({NUMBER})[\x00-\x20]*(?:,.*)?\z"
 
 # Reasons a line is rejected, in the order the checks run.
 TOO_FEW_FIELDS = "too_few_fields"
@@ -32,39 +38,56 @@ BAD_TIMESTAMP = "bad_timestamp"
 BAD_TEMPERATURE = "bad_temperature"
 
 
+def _typed(line: Column):
+    """``(matches, id, timestamp, temperature)`` from the single good-line pattern."""
+    matches = line.rlike(GOOD_LINE_PATTERN)
+    rid = F.regexp_extract(line, GOOD_LINE_PATTERN, 1)
+    ts = F.regexp_extract(line, GOOD_LINE_PATTERN, 2).try_cast("bigint")
+    # Spark's cast reads NaN and Infinity with either sign, as the rule allows.
+    temp = F.regexp_extract(line, GOOD_LINE_PATTERN, 3).try_cast("double")
+    return matches, rid, ts, temp
+
+
+def rejection_reason(line: Column) -> Column:
+    """The first failing check of a line already known to be bad.
+
+    Splits the line the Java way (trailing empty fields dropped) and checks
+    field count, timestamp, then temperature.
+    """
+    fields = split_dropping_trailing(line, ",")
+    ts_txt = F.get(fields, 1)
+    t_txt = F.regexp_replace(F.get(fields, 2), CONTROL_TRIM_PATTERN, "")
+    return (F.when(F.size(fields) < 3, F.lit(TOO_FEW_FIELDS))
+             .when(~ts_txt.rlike(TIMESTAMP_PATTERN) | ts_txt.try_cast("bigint").isNull(), F.lit(BAD_TIMESTAMP))
+             .otherwise(F.lit(BAD_TEMPERATURE)))
+
+
 def with_parsed(df: DataFrame, line_col: str = "line") -> DataFrame:
     """Add ``reason``, ``id``, ``timestamp`` and ``temperature`` columns.
 
     ``reason`` is null for a good line and names the first failing check
-    otherwise.  The typed columns are meant for good lines only; for a bad
-    line they hold whatever parsed before the failing check.  Keeping them
-    unconditional keeps the generated code small: each check is one
-    expression referenced once.
+    otherwise; the typed columns are null for bad lines.  Good lines are
+    recognised by one regular-expression match; the field-by-field split
+    runs only for lines that fail it.
     """
-    fields = split_dropping_trailing(F.col(line_col), ",")
-    staged = df.withColumn("_f", fields)
-    ts_txt = F.get(F.col("_f"), 1)
-    t_txt = F.regexp_replace(F.get(F.col("_f"), 2), CONTROL_TRIM_PATTERN, "")
-    staged = staged.select(
+    line = F.col(line_col)
+    matches, rid, ts, temp = _typed(line)
+    good = matches & ts.isNotNull()
+    return df.select(
         *df.columns,
-        F.size("_f").alias("_n"),
-        F.get(F.col("_f"), 0).alias("id"),
-        F.when(ts_txt.rlike(TIMESTAMP_PATTERN), ts_txt.try_cast("bigint")).alias("timestamp"),
-        # Spark's cast reads NaN and Infinity with either sign, as the rule allows.
-        F.when(t_txt.rlike(TEMPERATURE_PATTERN), t_txt.try_cast("double")).alias("temperature"),
+        F.when(good, F.lit(None).cast("string")).otherwise(rejection_reason(line)).alias("reason"),
+        F.when(good, rid).alias("id"),
+        F.when(good, ts).alias("timestamp"),
+        F.when(good, temp).alias("temperature"),
     )
-    reason = (
-        F.when(F.col("_n") < 3, F.lit(TOO_FEW_FIELDS))
-        .when(F.col("timestamp").isNull(), F.lit(BAD_TIMESTAMP))
-        .when(F.col("temperature").isNull(), F.lit(BAD_TEMPERATURE))
-    )
-    return staged.withColumn("reason", reason).drop("_n")
 
 
 def good_readings(df: DataFrame, line_col: str = "line", keep: tuple[str, ...] = ("seq",)) -> DataFrame:
     """Only the lines that parse, as ``keep + (id, timestamp, temperature)``."""
-    parsed = with_parsed(df.select(*keep, line_col), line_col)
-    return parsed.where(F.col("reason").isNull()).select(*keep, "id", "timestamp", "temperature")
+    line = F.col(line_col)
+    matches, rid, ts, temp = _typed(line)
+    typed = df.where(matches).select(*keep, rid.alias("id"), ts.alias("timestamp"), temp.alias("temperature"))
+    return typed.where(F.col("timestamp").isNotNull())
 
 
 def bad_lines(df: DataFrame, line_col: str = "line", keep: tuple[str, ...] = ("seq",)) -> DataFrame:

@@ -35,8 +35,8 @@ def subscribe(spark: SparkSession, bootstrap_servers: str, topic: str = "sensor"
 
 def stored_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored records of topic ``sensor``."""
-    return tables.sensor_messages(spark, tables_dir,
-                                  ["topic", "partition", "offset", "key", "value", "timestamp"])
+    return tables.spread(tables.sensor_messages(spark, tables_dir,
+                                                ["topic", "partition", "offset", "key", "value", "timestamp"]))
 
 
 def lines_of(records: DataFrame) -> DataFrame:
