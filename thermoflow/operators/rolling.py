@@ -52,10 +52,15 @@ def keyed_running_count(df: DataFrame, key: str = "id", order: str = "seq", rows
     return out.select(order, key, F.col("count").cast("bigint").alias("count"))
 
 
-def global_running_count(df: DataFrame, order: str = "seq", rows_per_bucket: int = R) -> DataFrame:
-    """Number of rows up to and including each row, over all keys."""
-    out = prefix.running(df, [], [order], [prefix.count("count")], rows_per_bucket=rows_per_bucket)
-    return out.select(order, F.col("count").cast("bigint").alias("count"))
+def global_running_count(df: DataFrame, order: str = "seq", rows_per_bucket: int = R,
+                         extra_order: list[str] | None = None) -> DataFrame:
+    """Number of rows up to and including each row, over all keys.
+
+    ``extra_order`` breaks ties of ``order``; together they must be unique.
+    """
+    cols = [order, *(extra_order or [])]
+    out = prefix.running(df, [], cols, [prefix.count("count")], rows_per_bucket=rows_per_bucket)
+    return out.select(*cols, F.col("count").cast("bigint").alias("count"))
 
 
 def _last_rows_frame(df: DataFrame, key: str, order: str, n: int, rows_per_bucket: int):

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import shutil
 import tempfile
 import uuid
 
@@ -54,6 +55,11 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root
 
 
+def local_path(path: str) -> str:
+    """A ``file:`` URI as a plain path for Python file functions."""
+    return path[len("file:"):] if path.startswith("file:") else path
+
+
 def run_folder(spark: SparkSession, job: str) -> str:
     """A new, unique folder for one run of ``job`` under the checkpoint root."""
     root = checkpoint_root(spark)
@@ -63,3 +69,25 @@ def run_folder(spark: SparkSession, job: str) -> str:
     elif "://" not in path:
         os.makedirs(path, exist_ok=True)
     return path
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_library(spark: SparkSession) -> None:
+    """Make this package importable in the Python workers of ``spark``.
+
+    User functions defined in the library are pickled by reference, so the
+    workers must import ``thermoflow``.  The package is zipped once per
+    application into the shared work folder and added with ``addPyFile``,
+    which distributes it to every executor.
+    """
+    sc = spark.sparkContext
+    if sc.applicationId in _SHIPPED:
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    folder = local_path(run_folder(spark, "library"))
+    archive = shutil.make_archive(os.path.join(folder, "thermoflow"), "zip",
+                                  root_dir=os.path.dirname(package_dir), base_dir="thermoflow")
+    sc.addPyFile(archive)
+    _SHIPPED.add(sc.applicationId)
