@@ -197,6 +197,11 @@ def allowed_lateness_firings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return lateness.firings(tables.complete_readings(spark, tables_dir))
 
 
+def event_time_window_min_late(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Firings of the 15-second coldest-reading window over the good landed lines, in arrival order."""
+    return lateness.firings(good_lines(spark, tables_dir))
+
+
 # Fixed disorder applied to the readings derived from events, so that late
 # data exists: shift back three days every 101st row, else six hours every 17th.
 DISORDER_EVERY_A, DISORDER_SHIFT_A = 101, 259_200

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import os
-import shutil
+import sys
 import tempfile
 import uuid
 
@@ -71,23 +71,21 @@ def run_folder(spark: SparkSession, job: str) -> str:
     return path
 
 
-_SHIPPED: set[str] = set()
+_SHIPPED: list[bool] = []
 
 
 def ship_library(spark: SparkSession) -> None:
-    """Make this package importable in the Python workers of ``spark``.
+    """Make this package's functions usable in Spark's Python workers.
 
-    User functions defined in the library are pickled by reference, so the
-    workers must import ``thermoflow``.  The package is zipped once per
-    application into the shared work folder and added with ``addPyFile``,
-    which distributes it to every executor.
+    User logic defined in the library would normally be pickled by
+    reference, which needs ``thermoflow`` installed on every worker.
+    Registering the package with cloudpickle pickles its functions and
+    classes by value instead, so tasks and stream-source runners carry the
+    code they run.  Done once per process.
     """
-    sc = spark.sparkContext
-    if sc.applicationId in _SHIPPED:
+    if _SHIPPED:
         return
-    package_dir = os.path.dirname(os.path.abspath(__file__))
-    folder = local_path(run_folder(spark, "library"))
-    archive = shutil.make_archive(os.path.join(folder, "thermoflow"), "zip",
-                                  root_dir=os.path.dirname(package_dir), base_dir="thermoflow")
-    sc.addPyFile(archive)
-    _SHIPPED.add(sc.applicationId)
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(sys.modules["thermoflow"])
+    _SHIPPED.append(True)

@@ -1,0 +1,156 @@
+"""Per-key state functions for ``applyInPandasWithState`` and a run-to-completion helper.
+
+Spark rejects ``OVER`` windows on streams, so the per-record operators keep
+their running values in keyed state instead.  Each function receives all of
+a key's rows of one micro-batch, sorts them by arrival order, continues
+from the stored state, emits one row per input row and stores the new
+state.  The replay source delivers micro-batches as increasing seq ranges,
+so the stream's result equals the batch operators' result.
+
+Arrow would turn a NaN produced in pandas into null, so functions that may
+emit NaN also emit a ``_nan`` flag; :func:`restore_nan` puts NaN back.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+
+from thermoflow.session import ship_library
+
+
+def _rows(pdfs: Iterator[pd.DataFrame], order: list[str]) -> pd.DataFrame:
+    pdf = pd.concat(list(pdfs), ignore_index=True)
+    return pdf.sort_values(order, kind="stable").reset_index(drop=True)
+
+
+def restore_nan(df: DataFrame, col: str, flag: str = "_nan") -> DataFrame:
+    """Put NaN back where the state function flagged it, and drop the flag."""
+    return df.withColumn(col, F.when(F.col(flag), F.lit(float("nan"))).otherwise(F.col(col))).drop(flag)
+
+
+# ---------------------------------------------------------------- running count per key
+
+def keyed_count(stream: DataFrame, key: str = "id", order: str = "seq") -> DataFrame:
+    """``order, key, count``: how many rows the key has sent up to each row (state never expires)."""
+    ship_library(stream.sparkSession)
+
+    def step(k, pdfs, state: GroupState):
+        pdf = _rows(pdfs, [order])
+        start = state.get[0] if state.exists else 0
+        counts = start + np.arange(1, len(pdf) + 1, dtype="int64")
+        state.update((int(counts[-1]),))
+        yield pd.DataFrame({order: pdf[order].astype("int64"), key: k[0], "count": counts})
+
+    return stream.groupBy(key).applyInPandasWithState(
+        step, f"{order} long, {key} string, count long", "count long", "append", GroupStateTimeout.NoTimeout)
+
+
+def keyed_token_count(stream: DataFrame) -> DataFrame:
+    """``line_id, position, word, count``: running count of each word in (line_id, position) order."""
+    ship_library(stream.sparkSession)
+
+    def step(k, pdfs, state: GroupState):
+        pdf = _rows(pdfs, ["line_id", "position"])
+        start = state.get[0] if state.exists else 0
+        counts = start + np.arange(1, len(pdf) + 1, dtype="int64")
+        state.update((int(counts[-1]),))
+        yield pd.DataFrame({"line_id": pdf["line_id"].astype("int64"), "position": pdf["position"].astype("int32"),
+                            "word": k[0], "count": counts})
+
+    return stream.groupBy("word").applyInPandasWithState(
+        step, "line_id long, position int, word string, count long", "count long", "append",
+        GroupStateTimeout.NoTimeout)
+
+
+# ---------------------------------------------------------------- running maximum per key
+
+def rolling_max(stream: DataFrame, key: str = "id", order: str = "seq") -> DataFrame:
+    """``order, key, timestamp, temperature``: running maximum with the key's first timestamp."""
+    ship_library(stream.sparkSession)
+
+    def step(k, pdfs, state: GroupState):
+        pdf = _rows(pdfs, [order])
+        t = pdf["temperature"].to_numpy(dtype="float64")
+        if state.exists:
+            first_ts, best, best_nan = state.get
+        else:
+            first_ts, best, best_nan = int(pdf["timestamp"].iloc[0]), -np.inf, False
+        nan_seen = np.logical_or.accumulate(np.isnan(t)) | best_nan
+        running = np.fmax.accumulate(np.concatenate([[best], t]))[1:]
+        state.update((int(first_ts), float(running[-1]), bool(nan_seen[-1])))
+        yield pd.DataFrame({order: pdf[order].astype("int64"), key: k[0],
+                            "timestamp": np.full(len(pdf), first_ts, dtype="int64"),
+                            "temperature": np.where(nan_seen, 0.0, running), "_nan": nan_seen})
+
+    out = stream.groupBy(key).applyInPandasWithState(
+        step, f"{order} long, {key} string, timestamp long, temperature double, _nan boolean",
+        "first_ts long, best double, best_nan boolean", "append", GroupStateTimeout.NoTimeout)
+    return restore_nan(out, "temperature")
+
+
+# ---------------------------------------------------------------- sliding count window per key
+
+def count_window_average(stream: DataFrame, size: int = 10, slide: int = 2, key: str = "id",
+                         order: str = "seq") -> DataFrame:
+    """``key, order, avg_temperature`` at every ``slide``-th row of a key, over its last ``size`` values.
+
+    State holds the key's count and its last ``size - 1`` values (NaN kept
+    through a separate mask).
+    """
+    ship_library(stream.sparkSession)
+    keep = size - 1
+
+    def step(k, pdfs, state: GroupState):
+        pdf = _rows(pdfs, [order])
+        if state.exists:
+            count, vals, nans = state.get
+            prev = np.where(np.array(nans, dtype=bool), np.nan, np.array(vals, dtype="float64"))
+        else:
+            count, prev = 0, np.array([], dtype="float64")
+        t = pdf["temperature"].to_numpy(dtype="float64")
+        allv = np.concatenate([prev, t])
+        out_seq, out_avg, out_nan = [], [], []
+        for i in range(len(t)):
+            n = count + i + 1
+            if n % slide == 0:
+                end = len(prev) + i + 1
+                window = allv[max(0, end - size):end]
+                s = 0.0
+                for v in window:
+                    s += v
+                avg = s / len(window)
+                out_seq.append(int(pdf[order].iloc[i]))
+                out_nan.append(bool(np.isnan(avg)))
+                out_avg.append(0.0 if np.isnan(avg) else avg)
+        tail = allv[-keep:] if keep > 0 else allv[:0]
+        state.update((count + len(t), [0.0 if np.isnan(v) else float(v) for v in tail],
+                      [bool(np.isnan(v)) for v in tail]))
+        yield pd.DataFrame({key: [k[0]] * len(out_seq), order: pd.Series(out_seq, dtype="int64"),
+                            "avg_temperature": pd.Series(out_avg, dtype="float64"),
+                            "_nan": pd.Series(out_nan, dtype="bool")})
+
+    out = stream.groupBy(key).applyInPandasWithState(
+        step, f"{key} string, {order} long, avg_temperature double, _nan boolean",
+        "count long, vals array<double>, nans array<boolean>", "append", GroupStateTimeout.NoTimeout)
+    return restore_nan(out, "avg_temperature")
+
+
+# ---------------------------------------------------------------- running a stream to its end
+
+def run_available(query_builder, checkpoint: str) -> StreamingQuery:
+    """Start ``query_builder`` (a DataStreamWriter) with ``checkpoint``, process all input, stop."""
+    q = query_builder.option("checkpointLocation", checkpoint).start()
+    try:
+        q.processAllAvailable()
+    finally:
+        q.stop()
+    if q.exception() is not None:
+        raise q.exception()
+    return q
