@@ -32,3 +32,9 @@ def test_stream_word_counts_equal_batch(spark, small_dir):
 def test_count_window_stream_equals_batch(spark, small_dir):
     good = good_lines(spark, small_dir).select("seq", "id", "temperature")
     assert _same(streams.count_window_average(spark, small_dir, legs=2), rolling.count_window_average(good))
+
+
+def test_streaming_late_windows_equal_batch_firings(spark, small_dir):
+    from thermoflow.operators import lateness
+    streamed = streams.event_time_window_min_late(spark, small_dir, legs=3)
+    assert _same(streamed, lateness.firings(good_lines(spark, small_dir)))

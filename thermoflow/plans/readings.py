@@ -197,8 +197,8 @@ def allowed_lateness_firings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return lateness.firings(tables.complete_readings(spark, tables_dir))
 
 
-def event_time_window_min_late(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Firings of the 15-second coldest-reading window over the good landed lines, in arrival order."""
+def landed_lines_late_firings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Firings of the 15-second coldest-reading window over the good landed lines, in arrival order (batch)."""
     return lateness.firings(good_lines(spark, tables_dir))
 
 

@@ -20,7 +20,7 @@ from thermoflow.operators import prefix, words
 from thermoflow.session import run_folder
 from thermoflow.sinks import sqltable
 from thermoflow.sources import tables
-from thermoflow.streaming import stateful
+from thermoflow.streaming import late_windows, stateful
 from thermoflow.streaming.replay import landing_steps, replay_stream
 
 LINES_SCHEMA = "seq long, source_file string, line string, arrived_at timestamp"
@@ -230,3 +230,25 @@ def stream_sql_upsert_latest(spark: SparkSession, tables_dir: str, legs: int = D
     versions = spark.read.parquet(f"{folder}/table")
     last = versions.agg(F.max("epoch")).first()[0]
     return versions.where(F.col("epoch") == last).select("id", "temp")
+
+
+def event_time_window_min_late(spark: SparkSession, tables_dir: str, legs: int = DEFAULT_LEGS) -> DataFrame:
+    """Streamed good lines: 15-second coldest-reading windows, 2 s watermark, 60 s lateness, late side output.
+
+    Firings and the side output go to separate sinks in the job's folder;
+    the result is the firing log, including the end-of-input firings.
+    """
+    path = tables.table_path(tables_dir, "sensor_lines")
+
+    def build(stream, folder):
+        good = _parsed_lines(stream)
+
+        def step(batch: DataFrame, epoch: int):
+            late_windows.process_batch(batch, epoch, folder)
+
+        return good.writeStream.foreachBatch(step)
+
+    folder = _run_legs(spark, path, LINES_SCHEMA, "seq", build, legs, "event_time_window_min_late")
+    late_windows.flush(spark, folder)
+    return late_windows.firings(spark, folder).select(
+        "id", "window_end_ms", "fire_seq", "late", "seq", "timestamp", "temperature")
