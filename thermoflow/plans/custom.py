@@ -205,15 +205,20 @@ def topic_event_window_min(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Firings of the 15-second coldest-reading window over the topic, plus its late side output.
 
     Arrival order across partitions is (create time, partition, offset);
-    delivered copies of one record are kept once.  ``output`` is ``main``
-    for firings and ``late`` for too-late records.
+    delivered copies of one record are kept once.  The numbered readings are
+    written once to the work folder, which cuts the lineage the firing log
+    and the side output both read.  ``output`` is ``main`` for firings and
+    ``late`` for too-late records.
     """
     records = topic.stored_records(spark, tables_dir).dropDuplicates(["partition", "offset"])
     good = topic.good_records(records).withColumn("arrival_ms", F.unix_millis("record_time"))
     numbered = global_running_count(good.select("arrival_ms", "partition", "offset"), order="arrival_ms",
                                     extra_order=["partition", "offset"])
-    readings = (good.join(numbered, ["arrival_ms", "partition", "offset"])
-                .select(F.col("count").alias("seq"), "id", "timestamp", "temperature"))
+    stage = run_folder(spark, "topic_event_window_min")
+    (good.join(numbered, ["arrival_ms", "partition", "offset"])
+     .select(F.col("count").alias("seq"), "id", "timestamp", "temperature")
+     .write.mode("overwrite").parquet(stage))
+    readings = spark.read.parquet(stage)
     fired = lateness.firings(readings).withColumn("output", F.lit("main"))
     late = (lateness.classify(readings).where(F.col("class") == lateness.TOO_LATE)
             .select(F.lit("late").alias("output"), "id", "window_end_ms", F.lit(None).cast("bigint").alias("fire_seq"),

@@ -97,12 +97,40 @@ def stream_rolling_max(spark: SparkSession, tables_dir: str, legs: int = DEFAULT
 
 
 def stream_word_count(spark: SparkSession, tables_dir: str, legs: int = DEFAULT_LEGS) -> DataFrame:
-    """Streaming word count emitting, for every token, its word's running count; restartable."""
+    """Streaming word count emitting, for every token, its word's running count; restartable.
+
+    The most common word holds about a tenth of all tokens, so a micro-batch
+    is numbered with the bucketed running count (no word sits whole in one
+    task) and offset by the word totals saved by earlier epochs; the new
+    totals are saved under the batch's epoch.
+    """
     path = tables.table_path(tables_dir, "text_lines")
 
     def build(stream, folder):
-        toks = words.tokens(stream.select("line_id", "value"))
-        return _parquet_sink(stateful.keyed_token_count(toks), folder)
+        def step(batch: DataFrame, epoch: int):
+            spark_ = batch.sparkSession
+            toks = words.tokens(batch.select("line_id", "value"))
+            stage = f"{folder}/stage/epoch={epoch}"
+            toks.write.mode("overwrite").parquet(stage)
+            toks = spark_.read.parquet(stage)
+            try:
+                saved = spark_.read.parquet(f"{folder}/totals")
+                last = saved.where(F.col("epoch") < epoch).agg(F.max("epoch")).first()[0]
+            except AnalysisException:
+                last = None
+            prior = (spark_.createDataFrame([], "word string, total long") if last is None
+                     else saved.where(F.col("epoch") == last).select("word", "total"))
+            counted = words.running_word_count(toks, ["line_id", "position"])
+            out = counted.join(prior, "word", "left").select(
+                "line_id", "position", "word",
+                (F.col("count") + F.coalesce(F.col("total"), F.lit(0))).cast("bigint").alias("count"))
+            out.write.mode("overwrite").parquet(f"{folder}/out/epoch={epoch}")
+            batch_totals = toks.groupBy("word").agg(F.count(F.lit(1)).alias("n"))
+            totals = prior.join(batch_totals, "word", "full_outer").select(
+                "word", (F.coalesce(F.col("total"), F.lit(0)) + F.coalesce(F.col("n"), F.lit(0))).alias("total"))
+            totals.write.mode("overwrite").parquet(f"{folder}/totals/epoch={epoch}")
+
+        return stream.writeStream.foreachBatch(step)
 
     folder = _run_legs(spark, path, TEXT_SCHEMA, "line_id", build, legs, "stream_word_count")
     return spark.read.parquet(f"{folder}/out").select("line_id", "position", "word", "count")
