@@ -38,3 +38,8 @@ def test_streaming_late_windows_equal_batch_firings(spark, small_dir):
     from thermoflow.operators import lateness
     streamed = streams.event_time_window_min_late(spark, small_dir, legs=3)
     assert _same(streamed, lateness.firings(good_lines(spark, small_dir)))
+
+
+def test_arrival_clock_windows_stream_equals_batch(spark, small_dir):
+    assert _same(streams.processing_time_window_count(spark, small_dir, legs=3),
+                 readings.arrival_window_count(spark, small_dir))

@@ -99,8 +99,8 @@ def high_low_counts_per_window(spark: SparkSession, tables_dir: str) -> DataFram
     return windows.high_low_counts(tables.complete_readings(spark, tables_dir))
 
 
-def processing_time_window_count(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Good lines per parsed id and 15-second window of the arrival clock."""
+def arrival_window_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Good lines per parsed id and 15-second window of the arrival clock (batch)."""
     good = good_lines(spark, tables_dir, keep=("seq", "arrived_at"))
     return windows.count_per_window(good, timestamp_ms(F.col("arrived_at")))
 

@@ -20,7 +20,7 @@ from thermoflow.operators import prefix, words
 from thermoflow.session import run_folder
 from thermoflow.sinks import sqltable
 from thermoflow.sources import tables
-from thermoflow.streaming import late_windows, stateful
+from thermoflow.streaming import closing_windows, late_windows, stateful
 from thermoflow.streaming.replay import landing_steps, replay_stream
 
 LINES_SCHEMA = "seq long, source_file string, line string, arrived_at timestamp"
@@ -280,3 +280,20 @@ def event_time_window_min_late(spark: SparkSession, tables_dir: str, legs: int =
     late_windows.flush(spark, folder)
     return late_windows.firings(spark, folder).select(
         "id", "window_end_ms", "fire_seq", "late", "seq", "timestamp", "temperature")
+
+
+def processing_time_window_count(spark: SparkSession, tables_dir: str, legs: int = DEFAULT_LEGS) -> DataFrame:
+    """Streamed good lines counted per id and 15-second window of the arrival clock, each window once."""
+    path = tables.table_path(tables_dir, "sensor_lines")
+
+    def build(stream, folder):
+        good = _parsed_lines(stream, keep=("seq", "arrived_at")).withColumn("arrival_ms", F.unix_millis("arrived_at"))
+
+        def step(batch: DataFrame, epoch: int):
+            closing_windows.process_batch(batch, epoch, folder, "arrival_ms")
+
+        return good.writeStream.foreachBatch(step)
+
+    folder = _run_legs(spark, path, LINES_SCHEMA, "seq", build, legs, "processing_time_window_count")
+    closing_windows.flush(spark, folder)
+    return closing_windows.table(spark, folder).select("id", "window_end_ms", "count")

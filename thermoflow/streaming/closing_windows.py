@@ -1,0 +1,68 @@
+"""Streaming tumbling-window counts on an arrival clock, each window emitted when it closes.
+
+A window ``[end - size, end)`` closes once the clock (the greatest arrival
+time seen) reaches ``end``.  Each micro-batch adds its rows to the open
+windows, emits the windows the clock has passed and keeps the rest open.
+Should a row arrive for a window that already closed (a clock running
+backwards), its count is emitted as a correction in that batch instead of
+being dropped; the final table sums the emissions of each window, so with
+a monotone clock every window is emitted exactly once.
+
+State (the clock and the open windows) and emissions are written under the
+micro-batch's epoch, so a replayed epoch overwrites what it wrote.
+"""
+
+from __future__ import annotations
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from thermoflow.functions.timecols import window_end_ms
+
+OPEN_SCHEMA = "id string, window_end_ms bigint, count bigint"
+END_EPOCH = 1 << 62
+
+
+def _latest(spark: SparkSession, folder: str, name: str, epoch: int, schema: str) -> DataFrame:
+    try:
+        saved = spark.read.parquet(f"{folder}/state/{name}")
+    except AnalysisException:
+        return spark.createDataFrame([], schema)
+    last = saved.where(F.col("epoch") < epoch).agg(F.max("epoch")).first()[0]
+    if last is None:
+        return spark.createDataFrame([], schema)
+    return saved.where(F.col("epoch") == last).drop("epoch")
+
+
+def process_batch(batch: DataFrame, epoch: int, folder: str, time_col: str, size_ms: int = 15_000,
+                  key: str = "id") -> None:
+    """Add one micro-batch (``key`` and an epoch-ms ``time_col``) and emit the windows that closed."""
+    spark = batch.sparkSession
+    clock_prev = _latest(spark, folder, "clock", epoch, "clock bigint").agg(F.max("clock")).first()[0]
+    open_prev = _latest(spark, folder, "open", epoch, OPEN_SCHEMA)
+    counts = (batch.select(F.col(key).alias("id"), window_end_ms(F.col(time_col), size_ms).alias("window_end_ms"))
+              .groupBy("id", "window_end_ms").agg(F.count(F.lit(1)).alias("n")))
+    batch_clock = batch.agg(F.max(time_col)).first()[0]
+    known = [v for v in (clock_prev, batch_clock) if v is not None]
+    clock = max(known) if known else None
+    merged = (open_prev.join(counts, ["id", "window_end_ms"], "full_outer")
+              .select("id", "window_end_ms",
+                      (F.coalesce(F.col("count"), F.lit(0)) + F.coalesce(F.col("n"), F.lit(0))).alias("count")))
+    closed = F.col("window_end_ms") <= F.lit(clock) if clock is not None else F.lit(False)
+    merged.where(closed).write.mode("overwrite").parquet(f"{folder}/out/epoch={epoch}")
+    merged.where(~closed).write.mode("overwrite").parquet(f"{folder}/state/open/epoch={epoch}")
+    spark.createDataFrame([(clock,)], "clock bigint").write.mode("overwrite") \
+        .parquet(f"{folder}/state/clock/epoch={epoch}")
+
+
+def flush(spark: SparkSession, folder: str) -> None:
+    """At the end of input, emit the windows still open."""
+    _latest(spark, folder, "open", END_EPOCH, OPEN_SCHEMA).write.mode("overwrite") \
+        .parquet(f"{folder}/out/epoch={END_EPOCH}")
+
+
+def table(spark: SparkSession, folder: str) -> DataFrame:
+    """The count table: the emissions of each window summed."""
+    out = spark.read.parquet(f"{folder}/out")
+    return out.groupBy("id", "window_end_ms").agg(F.sum("count").cast("bigint").alias("count"))
