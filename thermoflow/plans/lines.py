@@ -129,12 +129,13 @@ def parse_error_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 def sensor_row_share(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Good lines per parsed id and their share of all good lines (a key-skew profile).
 
-    The total is an uncorrelated scalar subquery, evaluated once and
-    inlined, so no row is paired with anything.
+    The total is an uncorrelated scalar subquery over the per-id counts,
+    evaluated once and inlined; it shares the counting shuffle with the main
+    query, so the lines are parsed once and no row is paired with anything.
     """
     good = good_lines(spark, tables_dir, keep=("seq",)).select("id")
-    total = good.agg(F.count(F.lit(1))).scalar()
     per_id = good.groupBy("id").agg(F.count(F.lit(1)).alias("rows"))
+    total = per_id.agg(F.sum("rows")).scalar()
     return per_id.select("id", "rows", (F.col("rows") / total).cast("double").alias("share"))
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from thermoflow.functions.text import labelled, record_text
 from thermoflow.functions.timecols import DAY_MS, timestamp_ms
-from thermoflow.operators import lateness, rolling, routing, windows
+from thermoflow.operators import lateness, prefix, rolling, routing, windows
 from thermoflow.plans.lines import good_lines
 from thermoflow.sources import tables
 
@@ -34,9 +34,8 @@ def collection_source_print(spark: SparkSession, tables_dir: str) -> DataFrame:
     cluster, so the readings never travel through the driver as a list.
     """
     r = tables.complete_readings(spark, tables_dir)
-    counted = rolling.global_running_count(r.select("seq"))
-    out = r.join(counted, "seq")
-    return out.select((F.col("count") - 1).alias("position"), "id", "timestamp", "temperature",
+    out = prefix.running(r, [], ["seq"], [prefix.count("count")])
+    return out.select((F.col("count") - 1).cast("bigint").alias("position"), "id", "timestamp", "temperature",
                       labelled("data", record_text(F.col("id"), F.col("timestamp"), F.col("temperature")))
                       .alias("text"))
 
