@@ -98,3 +98,23 @@ def test_custom_writer_round_trip(spark, small_dir):
     src = spark.read.parquet(f"{small_dir}/sensor_readings.parquet").select("seq", "id", "timestamp", "temperature")
     assert back.count() == src.count()
     assert back.exceptAll(src).count() == 0
+
+
+def test_text_sources_and_sinks(spark, sample):
+    from thermoflow.functions.text import record_text
+    from thermoflow.sinks.text import write_labelled
+    from thermoflow.sources.text import from_collection, read_lines
+
+    folder = tempfile.mkdtemp(prefix="text-test-")
+    rendered = sample.select(record_text(F.col("id"), F.col("timestamp"), F.col("temperature")).alias("text"))
+    write_labelled(rendered.coalesce(1), f"{folder}/out", label="data")
+    back = read_lines(spark, f"{folder}/out")
+    texts = sorted(r.value for r in back.collect())
+    assert len(texts) == 7 and texts[0].startswith("data> SensorReading{id='sensor_1'")
+    assert sorted(r.line_no for r in back.collect()) == list(range(1, 8))
+    with open(f"{folder}/two.txt", "w") as fh:
+        fh.write("a,1,2.0\n\nb,2,3.0\n")
+    lines = sorted((r.line_no, r.value) for r in read_lines(spark, f"{folder}/two.txt").collect())
+    assert lines == [(1, "a,1,2.0"), (2, ""), (3, "b,2,3.0")]
+    rows = from_collection(spark, [("sensor_1", 1547718199, 35.8), ("sensor_6", 1547718201, 15.4)]).collect()
+    assert [(r.position, r.id) for r in rows] == [(0, "sensor_1"), (1, "sensor_6")]
