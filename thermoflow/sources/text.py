@@ -25,7 +25,7 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     Each file is read whole by one task (``wholetext``), so line numbers are
     exact; files are independent, so the read spreads over files.
     """
-    files = spark.read.option("wholetext", "true").text(path).select(
+    files = spark.read.text(path, wholetext=True).select(
         F.input_file_name().alias("file"), F.split(F.col("value"), "\r?\n", -1).alias("parts"))
     lines = files.select("file", F.size("parts").alias("n"), F.posexplode("parts").alias("idx", "value"))
     # A final line break ends the last line; it does not start an empty one.
