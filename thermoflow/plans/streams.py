@@ -32,9 +32,10 @@ DEFAULT_LEGS = 2
 def _run_legs(spark: SparkSession, path: str, schema: str, order: str, build, legs: int, job: str) -> str:
     """Run ``build(stream) -> DataStreamWriter`` once per landing step; return the job's folder."""
     folder = run_folder(spark, job)
-    for until in landing_steps(path, legs, order):
-        stream = replay_stream(spark, path, schema, order=order, until=until)
-        stateful.run_available(build(stream, folder), f"{folder}/checkpoint")
+    with stateful.state_partitions(spark):
+        for until in landing_steps(path, legs, order):
+            stream = replay_stream(spark, path, schema, order=order, until=until)
+            stateful.run_available(build(stream, folder), f"{folder}/checkpoint")
     return folder
 
 
@@ -59,7 +60,7 @@ def keyed_state_running_count(spark: SparkSession, tables_dir: str, legs: int =
     return spark.read.parquet(f"{folder}/out").select("seq", "id", "count")
 
 
-def resumable_keyed_count(spark: SparkSession, tables_dir: str, legs: int = 3) -> DataFrame:
+def resumable_keyed_count(spark: SparkSession, tables_dir: str, legs: int = DEFAULT_LEGS) -> DataFrame:
     """Per-sensor running count over stored readings that land in several runs, resumed each time."""
     path = tables.table_path(tables_dir, "sensor_readings")
 
@@ -196,7 +197,7 @@ def operator_state_running_count(spark: SparkSession, tables_dir: str, legs: int
     return spark.read.parquet(f"{folder}/out").select("seq", "count")
 
 
-def landing_folder_incremental_ingest(spark: SparkSession, tables_dir: str, legs: int = 3) -> DataFrame:
+def landing_folder_incremental_ingest(spark: SparkSession, tables_dir: str, legs: int = DEFAULT_LEGS) -> DataFrame:
     """Landed lines ingested incrementally, each exactly once across stops: the readings table.
 
     Good rows and quarantined lines are appended per micro-batch under the
@@ -219,7 +220,7 @@ def landing_folder_incremental_ingest(spark: SparkSession, tables_dir: str, legs
     return spark.read.parquet(f"{folder}/readings").select("seq", "source_file", "id", "timestamp", "temperature")
 
 
-def stored_readings_replay_source(spark: SparkSession, tables_dir: str, legs: int = 3) -> DataFrame:
+def stored_readings_replay_source(spark: SparkSession, tables_dir: str, legs: int = DEFAULT_LEGS) -> DataFrame:
     """Stored readings replayed through the seq-range stream source, every row exactly once."""
     path = tables.table_path(tables_dir, "sensor_readings")
 

@@ -22,7 +22,7 @@ from thermoflow.plans.topics import alert_text
 from thermoflow.session import local_path, run_folder
 from thermoflow.sources import tables, topic
 from thermoflow.streaming import closing_windows
-from thermoflow.streaming.stateful import run_available
+from thermoflow.streaming.stateful import run_available, state_partitions
 
 RECORD_SCHEMA = ("topic string, partition int, offset bigint, key binary, value binary, "
                  "timestamp timestamp, timestamp_type int")
@@ -49,9 +49,10 @@ def record_stream(spark: SparkSession, tables_dir: str, bootstrap_servers: str |
 
 def _run(spark: SparkSession, tables_dir: str, build, job: str, bootstrap_servers: str | None = None) -> str:
     folder = run_folder(spark, job)
-    for _ in range(RUNS):
-        stream = record_stream(spark, tables_dir, bootstrap_servers)
-        run_available(build(stream, folder), f"{folder}/checkpoint")
+    with state_partitions(spark):
+        for _ in range(RUNS):
+            stream = record_stream(spark, tables_dir, bootstrap_servers)
+            run_available(build(stream, folder), f"{folder}/checkpoint")
     return folder
 
 

@@ -14,10 +14,11 @@ emit NaN also emit a ``_nan`` flag; :func:`restore_nan` puts NaN back.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
@@ -154,3 +155,23 @@ def run_available(query_builder, checkpoint: str) -> StreamingQuery:
     if q.exception() is not None:
         raise q.exception()
     return q
+
+
+@contextmanager
+def state_partitions(spark: SparkSession, per_core: int = 2):
+    """Start streaming queries with ``per_core`` state partitions per core of the cluster.
+
+    A stateful query fixes its number of state partitions in the checkpoint
+    when it first starts; the session-wide shuffle setting is sized for
+    batch jobs, so it is lowered to the cluster's cores while the query
+    starts (never raised) and restored afterwards.
+    """
+    key = "spark.sql.shuffle.partitions"
+    previous = spark.conf.get(key)
+    wanted = max(1, spark.sparkContext.defaultParallelism * per_core)
+    if int(previous) > wanted:
+        spark.conf.set(key, str(wanted))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, previous)
