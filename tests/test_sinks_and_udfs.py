@@ -5,7 +5,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from thermoflow.operators import partitioning, rolling, udf, windows
+from thermoflow.operators import rolling, udf
 from thermoflow.sinks import keyvalue, search, sqltable
 from thermoflow.plans import custom
 

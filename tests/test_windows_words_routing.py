@@ -52,3 +52,28 @@ def test_word_count_of_sample_lines(spark):
     odd = spark.createDataFrame([(0, "a  b "), (1, " a"), (2, ""), (3, "  ")], "line_id long, value string")
     got = sorted((r.line_id, r.position, r.word) for r in words.tokens(odd).collect())
     assert got == [(0, 0, "a"), (0, 1, ""), (0, 2, "b"), (1, 0, ""), (1, 1, "a"), (2, 0, "")]
+
+
+def test_watermark_delay_profile(spark, small_dir):
+    import numpy as np
+    import pyarrow.parquet as pq
+
+    import brute
+    from thermoflow.plans.lines import watermark_delay_profile
+
+    rows = pq.read_table(f"{small_dir}/sensor_lines.parquet", columns=["line", "arrived_at"]).to_pylist()
+    delays = {}
+    for r in rows:
+        reason, rid, ts, _ = brute.parse_line(r["line"])
+        if reason is None:
+            arrived = int(r["arrived_at"].timestamp() * 1000)
+            delays.setdefault(rid, []).append(arrived - ts * 1000)
+    got = {r.id: r for r in watermark_delay_profile(spark, small_dir).collect()}
+    assert set(got) == set(delays)
+    for k, v in delays.items():
+        v = np.array(v)
+        g = got[k]
+        assert g.rows == len(v) and g.max_delay_ms == v.max()
+        assert abs(g.late_share_2s - (v > 2000).mean()) < 1e-12
+        assert g.p50_delay_ms in set(v.tolist())
+        assert (v <= g.p50_delay_ms).mean() >= 0.5 - 1.0 / len(v) - 1e-9

@@ -148,3 +148,23 @@ def bulk_export_formatted_readings(spark: SparkSession, tables_dir: str) -> Data
 def export_text(rows: DataFrame, out_dir: str, text_col: str = "text") -> None:
     """Write one text line per row to ``out_dir``."""
     rows.select(text_col).write.mode("overwrite").text(out_dir)
+
+
+def watermark_delay_profile(spark: SparkSession, tables_dir: str, accuracy: int = 10_000) -> DataFrame:
+    """Per parsed id, how late good lines arrive after their event time, for choosing a watermark delay.
+
+    ``delay_ms = arrived_at - timestamp * 1000``.  Output: ``id, rows``, the
+    50th, 95th and 99th delay percentiles (approximate, mergeable sketches,
+    so a hot sensor is combined map-side), the greatest delay, the share of
+    lines more than 2 s late, and the share arriving before their event time.
+    """
+    good = good_lines(spark, tables_dir, keep=("seq", "arrived_at"))
+    delay = (F.unix_millis("arrived_at") - F.col("timestamp") * 1000).alias("delay_ms")
+    d = good.select("id", delay)
+    pct = F.percentile_approx("delay_ms", [0.5, 0.95, 0.99], accuracy)
+    agg = d.groupBy("id").agg(
+        F.count(F.lit(1)).alias("rows"), pct.alias("p"), F.max("delay_ms").alias("max_delay_ms"),
+        F.avg(F.when(F.col("delay_ms") > 2000, 1.0).otherwise(0.0)).alias("late_share_2s"),
+        F.avg(F.when(F.col("delay_ms") < 0, 1.0).otherwise(0.0)).alias("early_share"))
+    return agg.select("id", "rows", F.col("p")[0].alias("p50_delay_ms"), F.col("p")[1].alias("p95_delay_ms"),
+                      F.col("p")[2].alias("p99_delay_ms"), "max_delay_ms", "late_share_2s", "early_share")
