@@ -82,3 +82,17 @@ def test_global_count_is_distributed_and_exact(spark):
     df = spark.range(0, 5000).select((F.col("id") * 7).alias("seq"))
     got = rolling.global_running_count(df, rows_per_bucket=300).orderBy("seq").collect()
     assert [r["count"] for r in got] == list(range(1, 5001))
+
+
+def test_buckets_stay_balanced_when_arrivals_cluster(spark):
+    from thermoflow.operators import prefix
+
+    # A third of the rows arrive in a narrow burst of arrival numbers.
+    spread = spark.range(0, 10_000).select((F.col("id") * 1000).alias("seq"))
+    burst = spark.range(0, 5_000).select((F.lit(20_000_000) + F.col("id")).alias("seq"))
+    df = spread.unionByName(burst).withColumn("id", F.lit("hot"))
+    plan = prefix.plan_buckets(df, "seq", 1_000)
+    sizes = [r["count"] for r in plan.assign(df, "seq").groupBy("_bucket").count().collect()]
+    assert max(sizes) <= 1_600 and sum(sizes) == 15_000
+    got = rolling.keyed_running_count(df, rows_per_bucket=1_000).orderBy("seq").collect()
+    assert [r["count"] for r in got] == list(range(1, 15_001))

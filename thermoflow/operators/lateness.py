@@ -101,13 +101,14 @@ def firings(readings: DataFrame, window_ms: int = WINDOW_MS, delay_ms: int = DEL
     stats = readings.agg(F.min("seq").alias("s_lo"), F.max("seq").alias("s_hi"), F.count(F.lit(1)).alias("n"),
                          F.min("timestamp").alias("t_lo"), F.max("timestamp").alias("t_hi")).first()
     if stats["n"] == 0:
-        seq_plan, ord_plan, n_ends = (0, 1, 1), (0, 1, 1), 0
+        seq_plan, ord_plan, n_ends = prefix.BucketPlan(), prefix.BucketPlan(), 0
     else:
         n = int(stats["n"])
-        seq_plan = prefix.bucket_plan(int(stats["s_lo"]), int(stats["s_hi"]), n, rows_per_bucket)
+        seq_plan = prefix.plan_buckets(readings, "seq", rows_per_bucket)
         t_lo, t_hi = int(stats["t_lo"]) * 1000, int(stats["t_hi"]) * 1000
         n_ends = (t_hi - t_lo) // window_ms + 2
-        # Order values of the fire-point lookup: -event time and -(end - 1 + delay).
+        # Order values of the fire-point lookup: -event time and -(end - 1 + delay).  They
+        # are distinct times, so equal-width ranges of time hold balanced counts.
         ord_plan = prefix.bucket_plan(-(t_hi + window_ms + delay_ms), -(t_lo - window_ms), n + n_ends,
                                       rows_per_bucket)
     c = classify(readings, window_ms, delay_ms, lateness_ms, rows_per_bucket, plan=seq_plan).select(

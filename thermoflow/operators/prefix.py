@@ -9,6 +9,10 @@ all, then lands on a single task.
 :func:`running` instead cuts the order column into ranges ("buckets") of a
 bounded number of rows and works in two passes:
 
+Buckets hold about the same number of rows (split points come from a
+quantile sketch of the order column), so a burst of arrivals in a narrow
+range does not make one bucket large.
+
 1. aggregate each (key, bucket) - a map-side combined aggregate - and take
    the exclusive prefix of those partial results over the buckets of each
    key (a small table);
@@ -96,30 +100,76 @@ def _combine(a: Agg, prefix: Column, local: Column) -> Column:
     return F.when(prefix.isNotNull(), prefix).otherwise(local)
 
 
-def plan_buckets(df: DataFrame, order_col: str, rows_per_bucket: int) -> tuple[int, int, int]:
-    """Return ``(low, width, buckets)`` for cutting ``order_col`` into ranges.
+@dataclass(frozen=True)
+class BucketPlan:
+    """How to cut an order column into buckets.
 
-    One small aggregate (min, max, count of the order column) sizes the
-    buckets; it reads a single column of the input.
+    Either equal-width ranges (``lo``, ``width``), for value domains that are
+    dense by construction, or explicit ``splits`` taken from approximate
+    quantiles, so every bucket holds about the same number of rows however
+    the values cluster.
+    """
+
+    buckets: int = 1
+    lo: int = 0
+    width: int = 1
+    splits: tuple[float, ...] = ()
+
+    def assign(self, df: DataFrame, order_col: str, out: str = "_bucket") -> DataFrame:
+        """Add the bucket index of each row as ``out``."""
+        if self.buckets <= 1:
+            return df.withColumn(out, F.lit(0).cast("bigint"))
+        if not self.splits:
+            b = F.floor((F.col(order_col) - F.lit(self.lo)) / F.lit(self.width)).cast("bigint")
+            return df.withColumn(out, b)
+        # Binary search over the split points, inside the JVM.
+        from pyspark.ml.feature import Bucketizer
+
+        staged = df.withColumn("_order_value", F.col(order_col).cast("double"))
+        cut = Bucketizer(splits=[float("-inf"), *self.splits, float("inf")], inputCol="_order_value",
+                         outputCol=out, handleInvalid="keep")
+        return cut.transform(staged).withColumn(out, F.col(out).cast("bigint")).drop("_order_value")
+
+
+# Relative rank error of the quantile sketch, as a fraction of one bucket.
+QUANTILE_SLACK = 0.25
+
+
+def plan_buckets(df: DataFrame, order_col: str, rows_per_bucket: int) -> BucketPlan:
+    """Plan buckets of about ``rows_per_bucket`` rows over ``order_col``.
+
+    One small aggregate (count, min, max of the order column) sizes the
+    plan; only when more than one bucket is needed does a distributed
+    quantile sketch choose the split points, which come back to the driver
+    as one number per bucket.
     """
     stats = df.agg(F.min(order_col).alias("lo"), F.max(order_col).alias("hi"),
                    F.count(F.lit(1)).alias("n")).first()
     if stats is None or stats["n"] == 0 or stats["lo"] is None:
-        return 0, 1, 1
-    return bucket_plan(int(stats["lo"]), int(stats["hi"]), int(stats["n"]), rows_per_bucket)
+        return BucketPlan()
+    n = int(stats["n"])
+    buckets = max(1, -(-n // max(1, rows_per_bucket)))
+    if buckets <= 1:
+        return BucketPlan()
+    probabilities = [i / buckets for i in range(1, buckets)]
+    points = df.approxQuantile(order_col, probabilities, QUANTILE_SLACK / buckets)
+    splits = tuple(sorted(set(float(p) for p in points if p is not None)))
+    if not splits:
+        return BucketPlan()
+    return BucketPlan(buckets=len(splits) + 1, splits=splits)
 
 
-def bucket_plan(lo: int, hi: int, n: int, rows_per_bucket: int) -> tuple[int, int, int]:
-    """Bucket plan for ``n`` rows whose order values lie in ``[lo, hi]``."""
+def bucket_plan(lo: int, hi: int, n: int, rows_per_bucket: int) -> BucketPlan:
+    """Equal-width plan for ``n`` rows whose order values lie in ``[lo, hi]``."""
     buckets = max(1, -(-n // max(1, rows_per_bucket)))
     span = hi - lo + 1
     width = max(1, -(-span // buckets))
-    return lo, width, -(-span // width)
+    return BucketPlan(buckets=-(-span // width), lo=lo, width=width)
 
 
 def running(df: DataFrame, keys: list[str], order: list[str], aggs: list[Agg],
             inclusive: bool = True, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
-            plan: tuple[int, int, int] | None = None) -> DataFrame:
+            plan: BucketPlan | None = None) -> DataFrame:
     """Add one running-aggregate column per ``Agg`` to every row of ``df``.
 
     ``keys`` scope the aggregate (none means one global prefix), ``order``
@@ -134,7 +184,8 @@ def running(df: DataFrame, keys: list[str], order: list[str], aggs: list[Agg],
     order_cols = [F.col(c) for c in order]
     order_struct = F.struct(*order_cols)
 
-    lo, width, buckets = plan if plan is not None else plan_buckets(df, order[0], rows_per_bucket)
+    plan = plan if plan is not None else plan_buckets(df, order[0], rows_per_bucket)
+    buckets = plan.buckets
     base = df
     tmp_cols = {}
     for i, a in enumerate(aggs):
@@ -155,8 +206,7 @@ def running(df: DataFrame, keys: list[str], order: list[str], aggs: list[Agg],
             out = out.withColumn(a.name, local)
         return out.drop(*tmp_cols.values())
 
-    bucket = F.floor((F.col(order[0]) - F.lit(lo)) / F.lit(width)).cast("bigint")
-    base = base.withColumn("_bucket", bucket)
+    base = plan.assign(base, order[0])
 
     per_bucket = base.groupBy(*keys, "_bucket").agg(
         *[_bucket_agg(a, val(a), order_struct).alias(f"_b{i}") for i, a in enumerate(aggs)]

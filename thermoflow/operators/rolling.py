@@ -72,7 +72,7 @@ def _last_rows_frame(df: DataFrame, key: str, order: str, n: int, rows_per_bucke
     the next chunk as a halo, so every frame is complete inside one chunk
     and no key needs a single task.  Halo copies are marked ``_halo``.
     """
-    _, _, buckets = prefix.plan_buckets(df, order, rows_per_bucket)
+    buckets = prefix.plan_buckets(df, order, rows_per_bucket).buckets
     frame = (Window.unboundedPreceding if n is None else -(n - 1))
     if buckets <= 1:
         w = Window.partitionBy(key).orderBy(order).rowsBetween(frame, 0)

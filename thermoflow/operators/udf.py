@@ -152,7 +152,8 @@ def ordered_fold(df: DataFrame, key: str, order: str, reduce_fn: Callable[[dict,
     one task.
     """
     ship_library(df.sparkSession)
-    lo, width, buckets = prefix.plan_buckets(df, order, rows_per_bucket)
+    plan = prefix.plan_buckets(df, order, rows_per_bucket)
+    buckets = plan.buckets
     base = df.select(*dict.fromkeys([order, key, *fields]))
 
     def replay(start: dict | None, rows: list[dict]) -> list[dict]:
@@ -168,7 +169,7 @@ def ordered_fold(df: DataFrame, key: str, order: str, reduce_fn: Callable[[dict,
         return per_group(base, [key], [order], lambda k, rows: replay(None, rows), schema)
 
     key_type = df.schema[key].dataType
-    chunked = base.withColumn("_bucket", F.floor((F.col(order) - F.lit(lo)) / F.lit(width)).cast("bigint"))
+    chunked = plan.assign(base, order)
 
     def fold_chunk(k, rows):
         return [{key: k[0], "_bucket": k[1], "_acc": pickle.dumps(replay(None, rows)[-1])}]
