@@ -176,12 +176,20 @@ def running(df: DataFrame, keys: list[str], order: list[str], aggs: list[Agg],
     is the arrival order; its first column must be integral and, with the
     other order columns, unique within a key.  ``inclusive`` includes the
     row itself; otherwise the value covers strictly earlier rows and is
-    null for a key's first row.  Key columns must not be null.  ``plan``
+    null for a key's first row; with one order column "strictly earlier"
+    means a smaller order value, so rows that share a value never see each
+    other.  Key columns must not be null.  ``plan``
     (from :func:`plan_buckets`) skips the sizing query when the caller
     already knows the range and size of the order column.
     """
     frame_end = 0 if inclusive else -1
+    by_value = not inclusive and len(order) == 1
     order_cols = [F.col(c) for c in order]
+
+    def frame(w):
+        if by_value:
+            return w.rangeBetween(Window.unboundedPreceding, -1)
+        return w.rowsBetween(Window.unboundedPreceding, frame_end)
     order_struct = F.struct(*order_cols)
 
     plan = plan if plan is not None else plan_buckets(df, order[0], rows_per_bucket)
@@ -197,7 +205,7 @@ def running(df: DataFrame, keys: list[str], order: list[str], aggs: list[Agg],
         return F.col(tmp_cols[a.name]) if a.name in tmp_cols else None
 
     if buckets <= 1:
-        w = Window.partitionBy(*keys).orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, frame_end)
+        w = frame(Window.partitionBy(*keys).orderBy(*order_cols))
         out = base
         for a in aggs:
             local = _window_agg(a, val(a), order_struct).over(w)
@@ -220,8 +228,7 @@ def running(df: DataFrame, keys: list[str], order: list[str], aggs: list[Agg],
         prefix = F.broadcast(prefix)
     joined = base.join(prefix, on=[*keys, "_bucket"], how="left")
 
-    w = (Window.partitionBy(*keys, "_bucket").orderBy(*order_cols)
-         .rowsBetween(Window.unboundedPreceding, frame_end))
+    w = frame(Window.partitionBy(*keys, "_bucket").orderBy(*order_cols))
     out = joined
     for i, a in enumerate(aggs):
         local = _window_agg(a, val(a), order_struct).over(w)

@@ -116,7 +116,7 @@ WHERE k % 2 = 0
 WATERMARK_BOUNDED_SQL = """
 SELECT seq, id, event_time_ms, watermark_ms, coalesce(event_time_ms <= watermark_ms, false) AS behind FROM (
   SELECT seq, id, "timestamp" * 1000 AS event_time_ms,
-         max("timestamp" * 1000) OVER (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - 2000
+         max("timestamp" * 1000) OVER (ORDER BY seq RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - 2000
            AS watermark_ms
   FROM sensor_readings WHERE "timestamp" IS NOT NULL)
 """
@@ -125,7 +125,7 @@ WATERMARK_ASCENDING_SQL = """
 SELECT seq, id, event_time_ms, max_before - 1 AS watermark_ms,
        coalesce(event_time_ms < max_before, false) AS out_of_order FROM (
   SELECT seq, id, "timestamp" * 1000 AS event_time_ms,
-         max("timestamp" * 1000) OVER (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS max_before
+         max("timestamp" * 1000) OVER (ORDER BY seq RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS max_before
   FROM sensor_readings WHERE "timestamp" IS NOT NULL)
 """
 
@@ -134,7 +134,7 @@ _CLASSIFIED = f"""(
                  WHEN watermark_ms < window_end_ms - 1 + 60000 THEN 'late_accepted'
                  ELSE 'too_late' END AS class
   FROM (SELECT seq, id, "timestamp", temperature, {_END15} AS window_end_ms,
-               max("timestamp" * 1000) OVER (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - 2000
+               max("timestamp" * 1000) OVER (ORDER BY seq RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - 2000
                  AS watermark_ms
         FROM {_COMPLETE}))"""
 
@@ -162,7 +162,7 @@ WITH r AS (
 w AS (
   SELECT seq, id, "timestamp",
          "timestamp" * 1000 - (("timestamp" * 1000) % 86400000 + 86400000) % 86400000 + 86400000 AS window_end_ms,
-         max("timestamp" * 1000) OVER (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - 7200000
+         max("timestamp" * 1000) OVER (ORDER BY seq RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - 7200000
            AS wm
   FROM r)
 SELECT seq, id, "timestamp", window_end_ms,
