@@ -82,12 +82,22 @@ def with_parsed(df: DataFrame, line_col: str = "line") -> DataFrame:
     )
 
 
+READING_STRUCT = "struct<id:string,timestamp:bigint,temperature:double>"
+
+
 def good_readings(df: DataFrame, line_col: str = "line", keep: tuple[str, ...] = ("seq",)) -> DataFrame:
-    """Only the lines that parse, as ``keep + (id, timestamp, temperature)``."""
+    """Only the lines that parse, as ``keep + (id, timestamp, temperature)``.
+
+    Each line yields zero or one reading through a generator, like a
+    flat-map.  A generator is also where Catalyst stops pushing the test
+    down, so the regular expressions run after any redistribution of the
+    lines rather than inside the scan task.
+    """
     line = F.col(line_col)
     matches, rid, ts, temp = _typed(line)
-    typed = df.where(matches).select(*keep, rid.alias("id"), ts.alias("timestamp"), temp.alias("temperature"))
-    return typed.where(F.col("timestamp").isNotNull())
+    reading = F.struct(rid.alias("id"), ts.alias("timestamp"), temp.alias("temperature"))
+    found = F.when(matches & ts.isNotNull(), F.array(reading)).otherwise(F.array().cast(f"array<{READING_STRUCT}>"))
+    return df.select(*keep, F.inline(found))
 
 
 def bad_lines(df: DataFrame, line_col: str = "line", keep: tuple[str, ...] = ("seq",)) -> DataFrame:

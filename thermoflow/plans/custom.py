@@ -70,7 +70,7 @@ def udf_lifecycle(spark: SparkSession, tables_dir: str) -> DataFrame:
                              "task_index": np.full(len(batch), ctx.partitionId(), dtype="int32"),
                              "attempt": np.full(len(batch), ctx.attemptNumber(), dtype="int32")})
 
-    return udf.map_with_lifecycle(tables.spread(lines), measure,
+    return udf.map_with_lifecycle(tables.spread(lines, "seq"), measure,
                                   "seq long, length int, task_index int, attempt int",
                                   _open_counter, _close_counter)
 
@@ -105,7 +105,7 @@ def _split_words(rec):
 
 def udtf_flatmap(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A user function returning zero or more rows per note line: its tokens with positions."""
-    lines = tables.spread(tables.text_lines(spark, tables_dir))
+    lines = tables.spread(tables.text_lines(spark, tables_dir), "line_id")
     return udf.flat_map(lines, _split_words, "line_id long, position int, word string", ["line_id", "value"])
 
 

@@ -34,7 +34,7 @@ def line_lengths(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def line_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per comma-separated field of every raw line, with its 0-based position."""
-    lines = tables.spread(tables.sensor_lines(spark, tables_dir, ["seq", "line"]))
+    lines = tables.spread(tables.sensor_lines(spark, tables_dir, ["seq", "line"]), "seq")
     return lines.select("seq", F.posexplode(split_dropping_trailing(F.col("line"), ",")).alias("position", "field")) \
         .select("seq", F.col("position").cast("int").alias("position"), "field")
 
@@ -69,7 +69,7 @@ def fanout_rows(lines: DataFrame, prefix: str = DEFAULT_PREFIX) -> DataFrame:
 
 def line_transform_fanout(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Line lengths, comma fields and prefixed lines as three labelled branches of one scan."""
-    return fanout_rows(tables.spread(tables.sensor_lines(spark, tables_dir, ["seq", "line"])))
+    return fanout_rows(tables.spread(tables.sensor_lines(spark, tables_dir, ["seq", "line"]), "seq"))
 
 
 def write_fanout(rows: DataFrame, out_dir: str) -> None:
@@ -81,13 +81,13 @@ def write_fanout(rows: DataFrame, out_dir: str) -> None:
 
 def parsed_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every landed line with the parse verdict: ``seq, source_file, line, reason, id, timestamp, temperature``."""
-    lines = tables.spread(tables.sensor_lines(spark, tables_dir, ["seq", "source_file", "line"]))
+    lines = tables.spread(tables.sensor_lines(spark, tables_dir, ["seq", "source_file", "line"]), "seq")
     return parse.with_parsed(lines, "line")
 
 
 def good_lines(spark: SparkSession, tables_dir: str, keep: tuple[str, ...] = ("seq",)) -> DataFrame:
     """Readings from the lines that parse: ``keep + (id, timestamp, temperature)``."""
-    lines = tables.spread(tables.sensor_lines(spark, tables_dir, list(dict.fromkeys([*keep, "line"]))))
+    lines = tables.spread(tables.sensor_lines(spark, tables_dir, list(dict.fromkeys([*keep, "line"]))), "seq")
     return parse.good_readings(lines, "line", keep)
 
 
@@ -98,7 +98,7 @@ def bulk_ingest_sensor_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def quarantine_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lines that fail the parse rule, unchanged, with seq, source file and reason."""
-    lines = tables.spread(tables.sensor_lines(spark, tables_dir, ["seq", "source_file", "line"]))
+    lines = tables.spread(tables.sensor_lines(spark, tables_dir, ["seq", "source_file", "line"]), "seq")
     return parse.bad_lines(lines, "line", keep=("seq", "source_file"))
 
 

@@ -10,7 +10,7 @@ from thermoflow.sources import tables
 
 def words_with_position(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every token of every note line: ``line_id, position, word``."""
-    return words.tokens(tables.spread(tables.text_lines(spark, tables_dir).select("line_id", "value")))
+    return words.tokens(tables.spread(tables.text_lines(spark, tables_dir).select("line_id", "value"), "line_id"))
 
 
 def file_word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -20,7 +20,7 @@ def file_word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def documents_word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Word count over the shared documents: newline-separated lines, then single spaces."""
-    docs = tables.spread(tables.read_table(spark, tables_dir, "documents", ["doc_id", "text"]))
+    docs = tables.spread(tables.read_table(spark, tables_dir, "documents", ["doc_id", "text"]), "doc_id")
     return words.word_count(words.document_tokens(docs))
 
 

@@ -19,17 +19,18 @@ def read_table(spark: SparkSession, tables_dir: str, name: str, columns: list[st
     return df.select(*columns) if columns else df
 
 
-def spread(df: DataFrame) -> DataFrame:
+def spread(df: DataFrame, key: str | None = None) -> DataFrame:
     """Give CPU-heavy work at least one partition per core.
 
     A scan of a few large row groups yields fewer partitions than cores;
-    only then are rows dealt out round-robin.  Inputs already split into
-    many partitions (every large table) are returned untouched, so this
-    never adds a shuffle at scale.
+    only then are rows redistributed: hashed on ``key`` (a unique column,
+    which needs no sort and is retry-safe) or else dealt out round-robin.
+    Inputs already split into many partitions (every large table) are
+    returned untouched, so this never adds a shuffle at scale.
     """
     target = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
+        return df.repartition(target, F.col(key)) if key else df.repartition(target)
     return df
 
 

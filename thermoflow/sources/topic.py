@@ -36,7 +36,7 @@ def subscribe(spark: SparkSession, bootstrap_servers: str, topic: str = "sensor"
 def stored_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored records of topic ``sensor``."""
     return tables.spread(tables.sensor_messages(spark, tables_dir,
-                                                ["topic", "partition", "offset", "key", "value", "timestamp"]))
+                                                ["topic", "partition", "offset", "key", "value", "timestamp"]), "offset")
 
 
 def lines_of(records: DataFrame) -> DataFrame:
