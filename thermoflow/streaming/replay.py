@@ -112,9 +112,29 @@ def replay_stream(spark: SparkSession, path: str, schema: str, partitions: int =
     return reader.load()
 
 
-def landing_steps(path: str, legs: int, order: str = "seq") -> list[int | None]:
-    """``until`` values that let a table land in ``legs`` steps; the last is ``None`` (everything)."""
-    lo, hi = _order_bounds(local_path(path), order)
-    if lo is None or legs <= 1:
+def _row_count(path: str) -> int:
+    """Rows of the Parquet table at ``path``, from footers only."""
+    return sum(pq.ParquetFile(f.path).metadata.num_rows
+               for f in ds.dataset(path, format="parquet").get_fragments())
+
+
+# Rows per landing step when replaying a backlog: bounds each micro-batch.
+MAX_ROWS_PER_STEP = 4_000_000
+
+
+def landing_steps(path: str, legs: int, order: str = "seq",
+                  max_rows_per_step: int = MAX_ROWS_PER_STEP) -> list[int | None]:
+    """``until`` values that let a table land in steps; the last is ``None`` (everything).
+
+    At least ``legs`` steps, and more when needed so that a step holds about
+    ``max_rows_per_step`` rows at most (arrival numbers are assumed to
+    spread evenly over the range).
+    """
+    local = local_path(path)
+    lo, hi = _order_bounds(local, order)
+    if lo is None:
+        return [None]
+    steps = max(legs, -(-_row_count(local) // max(1, max_rows_per_step)))
+    if steps <= 1:
         return [None]
-    return [lo + (hi - lo) * i // legs for i in range(1, legs)] + [None]
+    return [lo + (hi - lo) * i // steps for i in range(1, steps)] + [None]
