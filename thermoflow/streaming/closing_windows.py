@@ -41,19 +41,25 @@ def process_batch(batch: DataFrame, epoch: int, folder: str, time_col: str, size
     spark = batch.sparkSession
     clock_prev = _latest(spark, folder, "clock", epoch, "clock bigint").agg(F.max("clock")).first()[0]
     open_prev = _latest(spark, folder, "open", epoch, OPEN_SCHEMA)
-    counts = (batch.select(F.col(key).alias("id"), window_end_ms(F.col(time_col), size_ms).alias("window_end_ms"))
-              .groupBy("id", "window_end_ms").agg(F.count(F.lit(1)).alias("n")))
-    batch_clock = batch.agg(F.max(time_col)).first()[0]
-    known = [v for v in (clock_prev, batch_clock) if v is not None]
-    clock = max(known) if known else None
-    merged = (open_prev.join(counts, ["id", "window_end_ms"], "full_outer")
-              .select("id", "window_end_ms",
-                      (F.coalesce(F.col("count"), F.lit(0)) + F.coalesce(F.col("n"), F.lit(0))).alias("count")))
-    closed = F.col("window_end_ms") <= F.lit(clock) if clock is not None else F.lit(False)
-    merged.where(closed).write.mode("overwrite").parquet(f"{folder}/out/epoch={epoch}")
-    merged.where(~closed).write.mode("overwrite").parquet(f"{folder}/state/open/epoch={epoch}")
-    spark.createDataFrame([(clock,)], "clock bigint").write.mode("overwrite") \
-        .parquet(f"{folder}/state/clock/epoch={epoch}")
+    # One pass over the micro-batch: counts per window and the batch's latest time.
+    counts = (batch.select(F.col(key).alias("id"), F.col(time_col).alias("t"),
+                           window_end_ms(F.col(time_col), size_ms).alias("window_end_ms"))
+              .groupBy("id", "window_end_ms").agg(F.count(F.lit(1)).alias("n"), F.max("t").alias("t_max"))
+              .persist())
+    try:
+        batch_clock = counts.agg(F.max("t_max")).first()[0]
+        known = [v for v in (clock_prev, batch_clock) if v is not None]
+        clock = max(known) if known else None
+        merged = (open_prev.join(counts.drop("t_max"), ["id", "window_end_ms"], "full_outer")
+                  .select("id", "window_end_ms",
+                          (F.coalesce(F.col("count"), F.lit(0)) + F.coalesce(F.col("n"), F.lit(0))).alias("count")))
+        closed = F.col("window_end_ms") <= F.lit(clock) if clock is not None else F.lit(False)
+        merged.where(closed).write.mode("overwrite").parquet(f"{folder}/out/epoch={epoch}")
+        merged.where(~closed).write.mode("overwrite").parquet(f"{folder}/state/open/epoch={epoch}")
+        spark.createDataFrame([(clock,)], "clock bigint").write.mode("overwrite") \
+            .parquet(f"{folder}/state/clock/epoch={epoch}")
+    finally:
+        counts.unpersist()
 
 
 def flush(spark: SparkSession, folder: str) -> None:
