@@ -42,7 +42,7 @@ def test_threshold_tags_edges(spark):
 
 def test_word_count_of_sample_lines(spark):
     # Six short lines as in the classic word-count sample.
-    lines = ["Hello world", "Hello flink", "How are you", "fine", "thank", "you"]
+    lines = ["Hello world", "Hello spark", "How are you", "fine", "thank", "you"]
     df = spark.createDataFrame([(i, v) for i, v in enumerate(lines)], "line_id long, value string")
     toks = words.tokens(df)
     counts = {r.word: r["count"] for r in words.word_count(toks).collect()}
