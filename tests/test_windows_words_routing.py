@@ -77,3 +77,24 @@ def test_watermark_delay_profile(spark, small_dir):
         assert abs(g.late_share_2s - (v > 2000).mean()) < 1e-12
         assert g.p50_delay_ms in set(v.tolist())
         assert (v <= g.p50_delay_ms).mean() >= 0.5 - 1.0 / len(v) - 1e-9
+
+
+def test_resend_report_matches_plain_python(spark, small_dir):
+    import pyarrow.parquet as pq
+
+    from thermoflow.plans.lines import resend_report
+
+    rows = sorted(pq.read_table(f"{small_dir}/sensor_lines.parquet").to_pylist(), key=lambda r: r["seq"])
+    first, per_file = {}, {}
+    for r in rows:
+        ms = int(r["arrived_at"].timestamp() * 1000)
+        f = per_file.setdefault(r["source_file"], [0, 0, None])
+        f[0] += 1
+        if r["line"] in first:
+            f[1] += 1
+            d = ms - first[r["line"]]
+            f[2] = d if f[2] is None else max(f[2], d)
+        else:
+            first[r["line"]] = ms
+    got = {r.source_file: [r.lines, r.repeats, r.max_repeat_delay_ms] for r in resend_report(spark, small_dir).collect()}
+    assert got == per_file

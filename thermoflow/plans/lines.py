@@ -168,3 +168,26 @@ def watermark_delay_profile(spark: SparkSession, tables_dir: str, accuracy: int
         F.avg(F.when(F.col("delay_ms") < 0, 1.0).otherwise(0.0)).alias("early_share"))
     return agg.select("id", "rows", F.col("p")[0].alias("p50_delay_ms"), F.col("p")[1].alias("p95_delay_ms"),
                       F.col("p")[2].alias("p99_delay_ms"), "max_delay_ms", "late_share_2s", "early_share")
+
+
+def resend_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per landing file, how many lines repeat a line that arrived earlier, and how much later.
+
+    A line is a repeat when the exact same text arrived before it (smaller
+    seq) in any file; its delay is the time since that text first arrived.
+    The first arrival of each text is one map-side combined aggregate and is
+    joined back on the text, so an often-repeated text (empty or header
+    lines) is reduced before the shuffle and never collected by one task.
+    Output: ``source_file, lines, repeats, repeat_share, max_repeat_delay_ms``.
+    """
+    rows = tables.sensor_lines(spark, tables_dir, ["seq", "source_file", "line", "arrived_at"])
+    first = rows.groupBy("line").agg(F.min(F.struct("seq", "arrived_at")).alias("first"))
+    marked = rows.join(first, "line").select(
+        "source_file",
+        (F.col("seq") > F.col("first.seq")).alias("repeat"),
+        (F.unix_millis("arrived_at") - F.unix_millis("first.arrived_at")).alias("delay_ms"))
+    return marked.groupBy("source_file").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.sum(F.col("repeat").cast("bigint")).alias("repeats"),
+        F.avg(F.col("repeat").cast("double")).alias("repeat_share"),
+        F.max(F.when(F.col("repeat"), F.col("delay_ms"))).alias("max_repeat_delay_ms"))
