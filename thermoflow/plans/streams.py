@@ -20,7 +20,7 @@ from thermoflow.operators import prefix, words
 from thermoflow.session import run_folder
 from thermoflow.sinks import sqltable
 from thermoflow.sources import tables
-from thermoflow.streaming import closing_windows, late_windows, stateful
+from thermoflow.streaming import closing_windows, epochs, late_windows, stateful
 from thermoflow.streaming.replay import landing_steps, replay_stream
 
 LINES_SCHEMA = "seq long, source_file string, line string, arrived_at timestamp"
@@ -114,13 +114,7 @@ def stream_word_count(spark: SparkSession, tables_dir: str, legs: int = DEFAULT_
             stage = f"{folder}/stage/epoch={epoch}"
             toks.write.mode("overwrite").parquet(stage)
             toks = spark_.read.parquet(stage)
-            try:
-                saved = spark_.read.parquet(f"{folder}/totals")
-                last = saved.where(F.col("epoch") < epoch).agg(F.max("epoch")).first()[0]
-            except AnalysisException:
-                last = None
-            prior = (spark_.createDataFrame([], "word string, total long") if last is None
-                     else saved.where(F.col("epoch") == last).select("word", "total"))
+            prior = epochs.previous(spark_, f"{folder}/totals", epoch, "word string, total long")
             counted = words.running_word_count(toks, ["line_id", "position"])
             out = counted.join(prior, "word", "left").select(
                 "line_id", "position", "word",
@@ -244,21 +238,16 @@ def stream_sql_upsert_latest(spark: SparkSession, tables_dir: str, legs: int = D
 
         def merge(batch: DataFrame, epoch: int):
             spark_ = batch.sparkSession
-            try:
-                versions = spark_.read.parquet(f"{folder}/table").where(F.col("epoch") < epoch)
-                last = versions.agg(F.max("epoch")).first()[0]
-            except AnalysisException:
-                last = None
-            current = start if last is None else versions.where(F.col("epoch") == last).select("id", "temp")
+            current = epochs.previous(spark_, f"{folder}/table", epoch, "id string, temp double")
+            if epoch == 0 or current.isEmpty():
+                current = start
             winners = sqltable.latest_finite(batch)
             sqltable.upserted(current, winners).write.mode("overwrite").parquet(f"{folder}/table/epoch={epoch}")
 
         return stream.writeStream.foreachBatch(merge)
 
     folder = _run_legs(spark, path, READINGS_SCHEMA, "seq", build, legs, "stream_sql_upsert_latest")
-    versions = spark.read.parquet(f"{folder}/table")
-    last = versions.agg(F.max("epoch")).first()[0]
-    return versions.where(F.col("epoch") == last).select("id", "temp")
+    return epochs.latest(spark, f"{folder}/table", "id string, temp double").select("id", "temp")
 
 
 def event_time_window_min_late(spark: SparkSession, tables_dir: str, legs: int = DEFAULT_LEGS) -> DataFrame:

@@ -12,7 +12,6 @@ from __future__ import annotations
 
 import os
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,12 +20,14 @@ from thermoflow.operators import routing
 from thermoflow.plans.topics import alert_text
 from thermoflow.session import local_path, run_folder
 from thermoflow.sources import tables, topic
-from thermoflow.streaming import closing_windows
+from thermoflow.streaming import closing_windows, epochs
 from thermoflow.streaming.stateful import run_available, state_partitions
 
 RECORD_SCHEMA = ("topic string, partition int, offset bigint, key binary, value binary, "
                  "timestamp timestamp, timestamp_type int")
 RUNS = 2
+HASH_SCHEMA = ("id string, o struct<record_time:timestamp,partition:int,offset:bigint>, "
+               "temperature double")
 
 
 def file_stream_path(path: str) -> str:
@@ -138,13 +139,8 @@ def topic_latest_temperature(spark: SparkSession, tables_dir: str, bootstrap_ser
             spark_ = batch.sparkSession
             good = topic.good_records(batch).select(
                 "id", F.struct("record_time", "partition", "offset").alias("o"), "temperature")
-            try:
-                saved = spark_.read.parquet(f"{folder}/hash")
-                last = saved.where(F.col("epoch") < epoch).agg(F.max("epoch")).first()[0]
-            except AnalysisException:
-                last = None
-            merged = good if last is None else \
-                saved.where(F.col("epoch") == last).drop("epoch").unionByName(good)
+            prior = epochs.previous(spark_, f"{folder}/hash", epoch, HASH_SCHEMA)
+            merged = prior.unionByName(good)
             current = merged.groupBy("id").agg(F.max_by(F.struct("o", "temperature"), "o").alias("w")) \
                 .select("id", F.col("w.o").alias("o"), F.col("w.temperature").alias("temperature"))
             current.write.mode("overwrite").parquet(f"{folder}/hash/epoch={epoch}")
@@ -152,7 +148,5 @@ def topic_latest_temperature(spark: SparkSession, tables_dir: str, bootstrap_ser
         return stream.writeStream.foreachBatch(step)
 
     folder = _run(spark, tables_dir, build, "topic_latest_temperature", bootstrap_servers)
-    saved = spark.read.parquet(f"{folder}/hash")
-    last = saved.agg(F.max("epoch")).first()[0]
-    current = saved.where(F.col("epoch") == last)
+    current = epochs.latest(spark, f"{folder}/hash", HASH_SCHEMA)
     return current.select(F.col("id").alias("field"), number_text(F.col("temperature")).alias("value"))

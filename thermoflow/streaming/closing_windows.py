@@ -14,25 +14,18 @@ micro-batch's epoch, so a replayed epoch overwrites what it wrote.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from thermoflow.functions.timecols import window_end_ms
+from thermoflow.streaming import epochs
 
 OPEN_SCHEMA = "id string, window_end_ms bigint, count bigint"
 END_EPOCH = 1 << 62
 
 
 def _latest(spark: SparkSession, folder: str, name: str, epoch: int, schema: str) -> DataFrame:
-    try:
-        saved = spark.read.parquet(f"{folder}/state/{name}")
-    except AnalysisException:
-        return spark.createDataFrame([], schema)
-    last = saved.where(F.col("epoch") < epoch).agg(F.max("epoch")).first()[0]
-    if last is None:
-        return spark.createDataFrame([], schema)
-    return saved.where(F.col("epoch") == last).drop("epoch")
+    return epochs.previous(spark, f"{folder}/state/{name}", epoch, schema)
 
 
 def process_batch(batch: DataFrame, epoch: int, folder: str, time_col: str, size_ms: int = 15_000,

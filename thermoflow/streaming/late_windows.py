@@ -20,12 +20,12 @@ ends, :func:`flush` fires the windows still open.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from thermoflow.functions.timecols import event_time_ms, window_end_ms
 from thermoflow.operators import lateness, prefix
+from thermoflow.streaming import epochs
 
 REC = "struct<t:double,s:bigint,ts:bigint>"
 # Epoch label of the firings made when the input ends.
@@ -38,18 +38,11 @@ def _rec() -> F.Column:
 
 def _latest_state(spark: SparkSession, folder: str, name: str, epoch: int, schema: str) -> DataFrame:
     """The state table ``name`` written by the latest epoch before ``epoch`` (empty if none)."""
-    try:
-        saved = spark.read.parquet(f"{folder}/state/{name}")
-    except AnalysisException:
-        return spark.createDataFrame([], schema)
-    last = saved.where(F.col("epoch") < epoch).agg(F.max("epoch")).first()[0]
-    if last is None:
-        return spark.createDataFrame([], schema)
-    return saved.where(F.col("epoch") == last).drop("epoch")
+    return epochs.previous(spark, f"{folder}/state/{name}", epoch, schema)
 
 
 def _save(df: DataFrame, folder: str, name: str, epoch: int) -> None:
-    df.write.mode("overwrite").parquet(f"{folder}/state/{name}/epoch={epoch}")
+    epochs.write(df, f"{folder}/state/{name}", epoch)
 
 
 def process_batch(batch: DataFrame, epoch: int, folder: str, window_ms: int = lateness.WINDOW_MS,
