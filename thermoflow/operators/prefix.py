@@ -62,7 +62,7 @@ def first_of(name: str, value: Column) -> Agg:
     return Agg(name, "first", value)
 
 
-def _window_agg(a: Agg, col: Column | None, order_struct: Column | None):
+def _window_agg(a: Agg, col: Column | None):
     if a.kind == "count":
         return F.count(F.lit(1))
     if a.kind == "max":
@@ -74,10 +74,10 @@ def _window_agg(a: Agg, col: Column | None, order_struct: Column | None):
     raise ValueError(f"unknown running aggregate kind {a.kind!r}")
 
 
-def _bucket_agg(a: Agg, col: Column | None, order_struct: Column):
+def _bucket_agg(a: Agg, col: Column | None, order_key: Column):
     if a.kind == "first":
-        return F.min_by(col, order_struct)
-    return _window_agg(a, col, order_struct)
+        return F.min_by(col, order_key)
+    return _window_agg(a, col)
 
 
 def _prefix_of_buckets(a: Agg, col: Column):
@@ -190,7 +190,9 @@ def running(df: DataFrame, keys: list[str], order: list[str], aggs: list[Agg],
         if by_value:
             return w.rangeBetween(Window.unboundedPreceding, -1)
         return w.rowsBetween(Window.unboundedPreceding, frame_end)
-    order_struct = F.struct(*order_cols)
+
+    # A single order column keeps the per-bucket aggregate a hash aggregate.
+    order_key = order_cols[0] if len(order_cols) == 1 else F.struct(*order_cols)
 
     plan = plan if plan is not None else plan_buckets(df, order[0], rows_per_bucket)
     buckets = plan.buckets
@@ -208,7 +210,7 @@ def running(df: DataFrame, keys: list[str], order: list[str], aggs: list[Agg],
         w = frame(Window.partitionBy(*keys).orderBy(*order_cols))
         out = base
         for a in aggs:
-            local = _window_agg(a, val(a), order_struct).over(w)
+            local = _window_agg(a, val(a)).over(w)
             if a.kind == "count":
                 local = F.coalesce(local, F.lit(0)) if not inclusive else local
             out = out.withColumn(a.name, local)
@@ -217,7 +219,7 @@ def running(df: DataFrame, keys: list[str], order: list[str], aggs: list[Agg],
     base = plan.assign(base, order[0])
 
     per_bucket = base.groupBy(*keys, "_bucket").agg(
-        *[_bucket_agg(a, val(a), order_struct).alias(f"_b{i}") for i, a in enumerate(aggs)]
+        *[_bucket_agg(a, val(a), order_key).alias(f"_b{i}") for i, a in enumerate(aggs)]
     )
     wb = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     prefix = per_bucket.select(
@@ -231,7 +233,7 @@ def running(df: DataFrame, keys: list[str], order: list[str], aggs: list[Agg],
     w = frame(Window.partitionBy(*keys, "_bucket").orderBy(*order_cols))
     out = joined
     for i, a in enumerate(aggs):
-        local = _window_agg(a, val(a), order_struct).over(w)
+        local = _window_agg(a, val(a)).over(w)
         out = out.withColumn(a.name, _combine(a, F.col(f"_p{i}"), local))
     drop = ["_bucket", *tmp_cols.values(), *[f"_p{i}" for i in range(len(aggs))]]
     return out.drop(*drop)
