@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from thermoflow.functions.timecols import event_time_ms, window_end_ms
 from thermoflow.operators import prefix
+from thermoflow.session import checkpoint_root
 
 ON_TIME = "on_time"
 LATE_ACCEPTED = "late_accepted"
@@ -113,6 +114,10 @@ def firings(readings: DataFrame, window_ms: int = WINDOW_MS, delay_ms: int = DEL
                                       rows_per_bucket)
     c = classify(readings, window_ms, delay_ms, lateness_ms, rows_per_bucket, plan=seq_plan).select(
         "seq", "id", "timestamp", "temperature", "event_time_ms", "window_end_ms", "class")
+    # Three branches read the classified rows; checkpoint them once to the shared
+    # checkpoint folder so the watermark is computed a single time.
+    checkpoint_root(readings.sparkSession)
+    c = c.checkpoint(eager=True)
     rec = F.struct(F.col("temperature").alias("t"), F.col("seq").alias("s"), F.col("timestamp").alias("ts"))
 
     on_time = (c.where(F.col("class") == ON_TIME)
