@@ -92,12 +92,20 @@ def _fire_points(classified: DataFrame, delay_ms: int, rows_per_bucket: int, pla
 
 def firings(readings: DataFrame, window_ms: int = WINDOW_MS, delay_ms: int = DELAY_MS,
             lateness_ms: int = LATENESS_MS, rows_per_bucket: int = R) -> DataFrame:
+    """Every firing of the keyed event-time minimum window (see :func:`firings_and_side_output`)."""
+    return firings_and_side_output(readings, window_ms, delay_ms, lateness_ms, rows_per_bucket)[0]
+
+
+def firings_and_side_output(readings: DataFrame, window_ms: int = WINDOW_MS, delay_ms: int = DELAY_MS,
+                            lateness_ms: int = LATENESS_MS, rows_per_bucket: int = R) -> tuple[DataFrame, DataFrame]:
     """Every firing of the keyed event-time minimum window.
 
     One row per firing: ``id, window_end_ms, fire_seq, late`` and the
     ``seq, timestamp, temperature`` of the window's coldest row so far
     (lowest seq on ties, NaN above numbers).  ``fire_seq`` is the seq of the
-    row that caused the firing, null for a firing at the end of input.
+    row that caused the firing, null for a firing at the end of input.  The
+    side output holds the too-late rows unchanged (``seq, id, timestamp,
+    temperature``).  Both come from one classification of the rows.
     """
     stats = readings.agg(F.min("seq").alias("s_lo"), F.max("seq").alias("s_hi"), F.count(F.lit(1)).alias("n"),
                          F.min("timestamp").alias("t_lo"), F.max("timestamp").alias("t_hi")).first()
@@ -138,8 +146,10 @@ def firings(readings: DataFrame, window_ms: int = WINDOW_MS, delay_ms: int = DEL
         F.least(F.col("_run_min"), F.col("first_min")).alias("m"))
 
     both = on_time_firings.unionByName(late_firings)
-    return both.select("id", "window_end_ms", "fire_seq", "late",
-                       F.col("m.s").alias("seq"), F.col("m.ts").alias("timestamp"), F.col("m.t").alias("temperature"))
+    fired = both.select("id", "window_end_ms", "fire_seq", "late",
+                        F.col("m.s").alias("seq"), F.col("m.ts").alias("timestamp"), F.col("m.t").alias("temperature"))
+    side = c.where(F.col("class") == TOO_LATE).select("seq", "id", "timestamp", "temperature")
+    return fired, side
 
 
 def audit(classified: DataFrame) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from thermoflow.functions.text import number_text, record_text
+from thermoflow.functions.timecols import event_time_ms, window_end_ms
 from thermoflow.operators import lateness, partitioning, routing, udf, windows
 from thermoflow.operators.rolling import global_running_count
 from thermoflow.plans.lines import good_lines
@@ -219,8 +220,9 @@ def topic_event_window_min(spark: SparkSession, tables_dir: str) -> DataFrame:
      .select(F.col("count").alias("seq"), "id", "timestamp", "temperature")
      .write.mode("overwrite").parquet(stage))
     readings = spark.read.parquet(stage)
-    fired = lateness.firings(readings).withColumn("output", F.lit("main"))
-    late = (lateness.classify(readings).where(F.col("class") == lateness.TOO_LATE)
-            .select(F.lit("late").alias("output"), "id", "window_end_ms", F.lit(None).cast("bigint").alias("fire_seq"),
-                    F.lit(None).cast("boolean").alias("late"), "seq", "timestamp", "temperature"))
-    return fired.unionByName(late)
+    fired, side = lateness.firings_and_side_output(readings)
+    late = side.select(F.lit("late").alias("output"), "id",
+                       window_end_ms(event_time_ms(F.col("timestamp")), lateness.WINDOW_MS).alias("window_end_ms"),
+                       F.lit(None).cast("bigint").alias("fire_seq"), F.lit(None).cast("boolean").alias("late"),
+                       "seq", "timestamp", "temperature")
+    return fired.withColumn("output", F.lit("main")).unionByName(late)
