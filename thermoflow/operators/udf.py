@@ -20,6 +20,7 @@ puts an unbounded group in one task:
 
 from __future__ import annotations
 
+import itertools
 import pickle
 from collections.abc import Callable, Iterator
 
@@ -253,21 +254,41 @@ def aggregate_with(df: DataFrame, keys: list[str], acc: Accumulator, fields: lis
     return per_group(partials, keys, [], final, out_schema)
 
 
+def _lazy_groups(batches: Iterator[pa.RecordBatch], keys: list[str]):
+    """Key-sorted Arrow batches as ``(key, row iterator)`` pairs; one batch in memory at a time."""
+    def rows():
+        for b in batches:
+            yield from b.to_pylist()
+
+    return itertools.groupby(rows(), key=lambda r: tuple(r[c] for c in keys))
+
+
 def apply_to_windows(df: DataFrame, key: str, end_col: str, size_ms: int,
-                     fn: Callable[[object, int, int, list[dict]], list[dict]], schema: str,
+                     fn: Callable[[object, int, int, Iterator[dict]], list[dict]], schema: str,
                      order: list[str] | None = None) -> DataFrame:
     """Call ``fn(key, window_start_ms, window_end_ms, rows)`` once per keyed window.
 
-    ``rows`` are the window's rows as dicts (in ``order`` when given) and
-    ``fn`` returns output rows as dicts.  The function sees the whole
-    window, as a window function must; size the windows so that one window
-    of the hottest key fits a task.  Use :func:`aggregate_with` when the
-    logic is a mergeable aggregate.
+    ``rows`` iterates over the window's rows as dicts (in ``order`` when
+    given), read lazily from the key-sorted partition, so a function that
+    streams through them (a count, a running extreme) needs constant memory
+    however many rows the hottest window holds; ``fn`` returns output rows
+    as dicts.  Use :func:`aggregate_with` when the logic is a mergeable
+    aggregate, which also spreads one window over many tasks.
     """
     ship_library(df.sparkSession)
+    out_schema = _ddl(schema)
+    arrow_schema = _arrow_schema(out_schema)
 
-    def run(k, rows):
-        end = int(k[1])
-        return fn(k[0], end - size_ms, end, rows)
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        out: list[dict] = []
+        for k, rows in _lazy_groups(batches, [key, end_col]):
+            end = int(k[1])
+            out.extend(fn(k[0], end - size_ms, end, rows))
+            if len(out) >= OUTPUT_BATCH_ROWS:
+                yield pa.RecordBatch.from_pylist(out, schema=arrow_schema)
+                out = []
+        if out:
+            yield pa.RecordBatch.from_pylist(out, schema=arrow_schema)
 
-    return per_group(df, [key, end_col], order or [], run, schema)
+    arranged = df.repartition(F.col(key), F.col(end_col)).sortWithinPartitions(key, end_col, *(order or []))
+    return arranged.mapInArrow(run, out_schema)

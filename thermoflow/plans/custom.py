@@ -151,9 +151,9 @@ def udaf_accumulator(spark: SparkSession, tables_dir: str) -> DataFrame:
                               "avg_temperature", "double")
 
 
-def _count_window(key, start_ms, end_ms, rows: list[dict]) -> list[dict]:
-    """User window function: the key, the window's bounds and its number of rows."""
-    return [{"id": key, "window_start_ms": start_ms, "window_end_ms": end_ms, "count": len(rows)}]
+def _count_window(key, start_ms, end_ms, rows) -> list[dict]:
+    """User window function: the key, the window's bounds and its number of rows (streamed, not held)."""
+    return [{"id": key, "window_start_ms": start_ms, "window_end_ms": end_ms, "count": sum(1 for _ in rows)}]
 
 
 def udf_window_function(spark: SparkSession, tables_dir: str) -> DataFrame:
