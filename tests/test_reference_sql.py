@@ -6,7 +6,7 @@ from collections import Counter
 import duckdb
 import pytest
 
-from thermoflow.plans import lines, readings, reference_sql as R, words
+from thermoflow.plans import lines, readings, reference_sql as R, sinks, words
 
 JOBS = {
     "THRESHOLD_TAGS_SQL": readings.threshold_tags,
@@ -33,6 +33,15 @@ JOBS = {
     "LINES_WITH_PREFIX_SQL": lines.lines_with_prefix,
     "WORDS_WITH_POSITION_SQL": words.words_with_position,
     "FILE_WORD_COUNT_SQL": words.file_word_count,
+    "BULK_INGEST_SENSOR_LINES_SQL": lines.bulk_ingest_sensor_lines,
+    "SENSOR_ROW_SHARE_SQL": lines.sensor_row_share,
+    "FILE_ROLLING_MAX_SQL": readings.file_rolling_max,
+    "FILE_ROLLING_REDUCE_SQL": readings.file_rolling_reduce,
+    "THRESHOLD_CONNECT_WARNINGS_SQL": readings.threshold_connect_warnings,
+    "THRESHOLD_SPLIT_SELECT_SQL": readings.threshold_split_select,
+    "PROCESSING_TIME_WINDOW_COUNT_SQL": readings.arrival_window_count,
+    "SQL_UPSERT_LATEST_TEMPERATURE_SQL": sinks.sql_upsert_latest_temperature,
+    "LINE_FIELDS_SQL": lines.line_fields,
 }
 
 
@@ -48,7 +57,7 @@ def _norm(v):
 def duck(request, data_root):
     folder = f"{data_root}/{request.param}"
     con = duckdb.connect()
-    for t in ["sensor_lines", "sensor_readings", "text_lines", "events"]:
+    for t in ["sensor_lines", "sensor_readings", "text_lines", "events", "sensor_tmp"]:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
     return folder, con
 

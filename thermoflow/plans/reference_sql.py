@@ -199,3 +199,75 @@ SELECT line_id, position, word FROM {_TOKENS}
 FILE_WORD_COUNT_SQL = f"""
 SELECT word, count(*) AS count FROM {_TOKENS} GROUP BY word
 """
+
+# A good reading line, as one pattern over the whole line (groups: id, timestamp, temperature).
+_LINE = ("^([^,]*),([+-]?[0-9]+),[\\x00-\\x20]*"
+         "([+-]?(?:NaN|Infinity|(?:[0-9]+(?:\\.[0-9]*)?|\\.[0-9]+)(?:[eE][+-]?[0-9]+)?))"
+         "[\\x00-\\x20]*(?:,.*)?$")
+
+_GOOD_LINES = f"""(
+  SELECT * FROM (
+    SELECT seq, source_file, arrived_at,
+           regexp_extract(line, '(?s){_LINE}', 1) AS id,
+           TRY_CAST(regexp_extract(line, '(?s){_LINE}', 2) AS BIGINT) AS "timestamp",
+           TRY_CAST(regexp_extract(line, '(?s){_LINE}', 3) AS DOUBLE) AS temperature
+    FROM sensor_lines WHERE regexp_full_match(line, '(?s){_LINE}'))
+  WHERE "timestamp" IS NOT NULL)"""
+
+BULK_INGEST_SENSOR_LINES_SQL = f"""
+SELECT seq, source_file, id, "timestamp", temperature FROM {_GOOD_LINES}
+"""
+
+SENSOR_ROW_SHARE_SQL = f"""
+SELECT id, count(*) AS rows, count(*) / sum(count(*)) OVER () AS share FROM {_GOOD_LINES} GROUP BY id
+"""
+
+FILE_ROLLING_MAX_SQL = f"""
+SELECT seq, id,
+       first_value("timestamp") OVER (PARTITION BY id ORDER BY seq ROWS UNBOUNDED PRECEDING) AS "timestamp",
+       max(temperature) OVER (PARTITION BY id ORDER BY seq ROWS UNBOUNDED PRECEDING) AS temperature
+FROM {_GOOD_LINES}
+"""
+
+FILE_ROLLING_REDUCE_SQL = f"""
+SELECT seq, id, "timestamp",
+       max(temperature) OVER (PARTITION BY id ORDER BY seq ROWS UNBOUNDED PRECEDING) AS temperature
+FROM {_GOOD_LINES}
+"""
+
+THRESHOLD_CONNECT_WARNINGS_SQL = f"""
+SELECT seq, id, temperature,
+       CASE WHEN isnan(temperature) THEN 'Normal' WHEN temperature > 30 THEN 'High Warning' ELSE 'Normal' END
+         AS status
+FROM {_GOOD_LINES}
+"""
+
+THRESHOLD_SPLIT_SELECT_SQL = f"""
+SELECT CASE WHEN isnan(temperature) THEN 'low' WHEN temperature > 30 THEN 'high' ELSE 'low' END AS branch,
+       seq, id, "timestamp", temperature FROM {_GOOD_LINES}
+UNION ALL
+SELECT 'all' AS branch, seq, id, "timestamp", temperature FROM {_GOOD_LINES}
+"""
+
+PROCESSING_TIME_WINDOW_COUNT_SQL = f"""
+SELECT id, epoch_ms(arrived_at) - ((epoch_ms(arrived_at) % 15000) + 15000) % 15000 + 15000 AS window_end_ms,
+       count(*) AS count
+FROM {_GOOD_LINES} GROUP BY 1, 2
+"""
+
+SQL_UPSERT_LATEST_TEMPERATURE_SQL = f"""
+WITH w AS (
+  SELECT id, arg_max(temperature, seq) AS temp FROM {_GOOD_LINES}
+  WHERE NOT isnan(temperature) AND NOT isinf(temperature) GROUP BY id)
+SELECT coalesce(c.id, w.id) AS id, CASE WHEN w.id IS NOT NULL THEN w.temp ELSE c.temp END AS temp
+FROM sensor_tmp c FULL OUTER JOIN w ON c.id = w.id
+"""
+
+# Fields of a line split on ',' with empty fields at the end dropped.
+LINE_FIELDS_SQL = """
+SELECT seq, CAST(generate_subscripts(f, 1) - 1 AS INTEGER) AS position, unnest(f) AS field FROM (
+  SELECT seq, CASE WHEN line = '' THEN ['']
+                   WHEN rtrim(line, ',') = '' THEN CAST([] AS VARCHAR[])
+                   ELSE string_split(rtrim(line, ','), ',') END AS f
+  FROM sensor_lines)
+"""
