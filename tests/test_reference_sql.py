@@ -42,6 +42,8 @@ JOBS = {
     "PROCESSING_TIME_WINDOW_COUNT_SQL": readings.arrival_window_count,
     "SQL_UPSERT_LATEST_TEMPERATURE_SQL": sinks.sql_upsert_latest_temperature,
     "LINE_FIELDS_SQL": lines.line_fields,
+    "PARSE_ERROR_REPORT_SQL": lines.parse_error_report,
+    "DOCUMENTS_WORD_COUNT_SQL": words.documents_word_count,
 }
 
 
@@ -57,7 +59,7 @@ def _norm(v):
 def duck(request, data_root):
     folder = f"{data_root}/{request.param}"
     con = duckdb.connect()
-    for t in ["sensor_lines", "sensor_readings", "text_lines", "events", "sensor_tmp"]:
+    for t in ["sensor_lines", "sensor_readings", "text_lines", "events", "sensor_tmp", "documents"]:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
     return folder, con
 

@@ -271,3 +271,29 @@ SELECT seq, CAST(generate_subscripts(f, 1) - 1 AS INTEGER) AS position, unnest(f
                    ELSE string_split(rtrim(line, ','), ',') END AS f
   FROM sensor_lines)
 """
+
+PARSE_ERROR_REPORT_SQL = f"""
+WITH s AS (
+  SELECT source_file, line,
+         CASE WHEN line = '' THEN ['']
+              WHEN rtrim(line, ',') = '' THEN CAST([] AS VARCHAR[])
+              ELSE string_split(rtrim(line, ','), ',') END AS f
+  FROM sensor_lines),
+r AS (
+  SELECT source_file,
+         CASE WHEN len(f) < 3 THEN 'too_few_fields'
+              WHEN NOT regexp_full_match(f[2], '[+-]?[0-9]+') OR TRY_CAST(f[2] AS BIGINT) IS NULL
+                THEN 'bad_timestamp'
+              WHEN NOT regexp_full_match(line, '(?s){_LINE}') THEN 'bad_temperature'
+         END AS reason
+  FROM s)
+SELECT source_file, reason, count(*) AS bad_lines FROM r WHERE reason IS NOT NULL GROUP BY 1, 2
+"""
+
+DOCUMENTS_WORD_COUNT_SQL = """
+WITH l AS (SELECT unnest(string_split(text, chr(10))) AS line FROM documents WHERE text IS NOT NULL),
+t AS (SELECT unnest(CASE WHEN line = '' THEN ['']
+                         WHEN rtrim(line, ' ') = '' THEN CAST([] AS VARCHAR[])
+                         ELSE string_split(rtrim(line, ' '), ' ') END) AS word FROM l)
+SELECT word, count(*) AS count FROM t GROUP BY word
+"""
