@@ -44,9 +44,24 @@ JOBS = {
     "LINE_FIELDS_SQL": lines.line_fields,
     "PARSE_ERROR_REPORT_SQL": lines.parse_error_report,
     "DOCUMENTS_WORD_COUNT_SQL": words.documents_word_count,
+    "FORMAT_READING_TEXT_SQL": readings.format_reading_text,
+    "LABELLED_TEXT_SINK_SQL": readings.labelled_text_sink,
+    "BULK_EXPORT_FORMATTED_READINGS_SQL": lines.bulk_export_formatted_readings,
+    "COLLECTION_SOURCE_PRINT_SQL": readings.collection_source_print,
+    "KV_HASH_LATEST_TEMPERATURE_SQL": sinks.kv_hash_latest_temperature,
 }
 
 
+def test_java_number_text_in_sql():
+    import brute
+    from thermoflow.plans.reference_sql import _java_number
+
+    values = [22.52, 30.0, 1e7, 1.5e7, 12345678.9, 1e16, 1.234e17, 1e-4, 1.5e-5, 0.000999, -2.5e-7, -3e8,
+              0.001, 9999999.0, -0.0, 100.0, float("nan"), float("inf"), -float("inf")]
+    got = duckdb.sql("SELECT " + ", ".join(_java_number(f"CAST('{v!r}' AS DOUBLE)") for v in values)).fetchall()[0]
+    assert list(got) == [brute.java_double(v) for v in values]
+
+
 def _norm(v):
     if isinstance(v, float):
         return "NaN" if math.isnan(v) else round(v, 9)

@@ -297,3 +297,58 @@ t AS (SELECT unnest(CASE WHEN line = '' THEN ['']
                          ELSE string_split(rtrim(line, ' '), ' ') END) AS word FROM l)
 SELECT word, count(*) AS count FROM t GROUP BY word
 """
+
+
+def _java_number(x: str) -> str:
+    """SQL text of double ``x`` in Java's form: shortest digits, '.0' for whole values,
+    exponent form such as 1.0E7 or 1.0E-4 outside [0.001, 10^7), NaN and Infinity."""
+    s = f"CAST(abs({x}) AS VARCHAR)"
+    sign = f"CASE WHEN {x} < 0 THEN '-' ELSE '' END"
+    big_digits = f"rtrim(split_part({s}, '.', 1) || split_part({s}, '.', 2), '0')"
+    small_frac = f"split_part({s}, '.', 2)"
+    small_digits = f"ltrim({small_frac}, '0')"
+    return f"""(CASE
+      WHEN {x} IS NULL THEN NULL
+      WHEN CAST({x} AS VARCHAR) = 'nan' THEN 'NaN'
+      WHEN {x} = CAST('inf' AS DOUBLE) THEN 'Infinity'
+      WHEN {x} = CAST('-inf' AS DOUBLE) THEN '-Infinity'
+      WHEN {x} = 0 OR (abs({x}) >= 0.001 AND abs({x}) < 10000000) THEN CAST({x} AS VARCHAR)
+      WHEN contains({s}, 'e') THEN {sign}
+           || CASE WHEN contains(split_part({s}, 'e', 1), '.') THEN split_part({s}, 'e', 1)
+                   ELSE split_part({s}, 'e', 1) || '.0' END
+           || 'E' || CAST(CAST(split_part({s}, 'e', 2) AS INTEGER) AS VARCHAR)
+      WHEN abs({x}) >= 10000000 THEN {sign} || left({big_digits}, 1) || '.'
+           || coalesce(nullif(substr({big_digits}, 2), ''), '0')
+           || 'E' || CAST(length(split_part({s}, '.', 1)) - 1 AS VARCHAR)
+      ELSE {sign} || left({small_digits}, 1) || '.' || coalesce(nullif(substr({small_digits}, 2), ''), '0')
+           || 'E-' || CAST(length({small_frac}) - length({small_digits}) + 1 AS VARCHAR)
+    END)"""
+
+
+def _record_text(id_: str, ts: str, temp: str) -> str:
+    return (f"'SensorReading{{id=''' || coalesce({id_}, 'null') || ''', timestamp=' "
+            f"|| coalesce(CAST({ts} AS VARCHAR), 'null') || ', temperature=' "
+            f"|| coalesce({_java_number(temp)}, 'null') || '}}'")
+
+
+FORMAT_READING_TEXT_SQL = f"""
+SELECT seq, {_record_text('id', '"timestamp"', 'temperature')} AS text FROM sensor_readings
+"""
+
+LABELLED_TEXT_SINK_SQL = f"""
+SELECT seq, 'data> ' || {_record_text('id', '"timestamp"', 'temperature')} AS text FROM sensor_readings
+"""
+
+BULK_EXPORT_FORMATTED_READINGS_SQL = f"""
+SELECT seq, {_record_text('id', '"timestamp"', 'temperature')} AS text FROM {_GOOD_LINES}
+"""
+
+COLLECTION_SOURCE_PRINT_SQL = f"""
+SELECT row_number() OVER (ORDER BY seq) - 1 AS position, id, "timestamp", temperature,
+       'data> ' || {_record_text('id', '"timestamp"', 'temperature')} AS text
+FROM {_COMPLETE}
+"""
+
+KV_HASH_LATEST_TEMPERATURE_SQL = f"""
+SELECT id AS field, {_java_number('arg_max(temperature, seq)')} AS value FROM {_GOOD_LINES} GROUP BY id
+"""
