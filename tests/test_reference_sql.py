@@ -88,3 +88,35 @@ def test_job_equals_sql(spark, duck, name):
     assert df.columns == columns
     got = Counter(tuple(_norm(x) for x in r) for r in df.collect())
     assert got == Counter(tuple(_norm(x) for x in r) for r in expected)
+
+
+STREAM_JOBS = {
+    "KEYED_STATE_RUNNING_COUNT_SQL": "keyed_state_running_count",
+    "OPERATOR_STATE_RUNNING_COUNT_SQL": "operator_state_running_count",
+    "COUNT_WINDOW_AVERAGE_SQL": "count_window_average",
+    "STREAM_WORD_COUNT_SQL": "stream_word_count",
+    "STORED_READINGS_REPLAY_SOURCE_SQL": "stored_readings_replay_source",
+    "STREAM_SQL_UPSERT_LATEST_SQL": "stream_sql_upsert_latest",
+}
+
+
+@pytest.mark.parametrize("name", sorted(STREAM_JOBS))
+def test_stream_equals_sql(spark, data_root, name):
+    from thermoflow.plans import streams
+
+    folder = f"{data_root}/sf0.001"
+    con = duckdb.connect()
+    for t in ["sensor_lines", "sensor_readings", "text_lines", "sensor_tmp"]:
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
+    expected = con.execute(getattr(R, name)).fetchall()
+    df = getattr(streams, STREAM_JOBS[name])(spark, folder)
+    assert df.columns == [c[0] for c in con.description]
+    got = Counter(tuple(_norm(x) for x in r) for r in df.collect())
+    assert got == Counter(tuple(_norm(x) for x in r) for r in expected)
+
+
+def test_resend_report_equals_sql(spark, duck):
+    folder, con = duck
+    expected = con.execute(R.RESEND_REPORT_SQL).fetchall()
+    got = Counter(tuple(_norm(x) for x in r) for r in lines.resend_report(spark, folder).collect())
+    assert got == Counter(tuple(_norm(x) for x in r) for r in expected)

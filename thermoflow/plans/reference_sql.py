@@ -352,3 +352,48 @@ FROM {_COMPLETE}
 KV_HASH_LATEST_TEMPERATURE_SQL = f"""
 SELECT id AS field, {_java_number('arg_max(temperature, seq)')} AS value FROM {_GOOD_LINES} GROUP BY id
 """
+
+KEYED_STATE_RUNNING_COUNT_SQL = f"""
+SELECT seq, id, row_number() OVER (PARTITION BY id ORDER BY seq) AS count FROM {_GOOD_LINES}
+"""
+
+OPERATOR_STATE_RUNNING_COUNT_SQL = f"""
+SELECT seq, row_number() OVER (ORDER BY seq) AS count FROM {_GOOD_LINES}
+"""
+
+COUNT_WINDOW_AVERAGE_SQL = f"""
+SELECT id, seq, avg_temperature FROM (
+  SELECT id, seq,
+         avg(temperature) OVER (PARTITION BY id ORDER BY seq ROWS BETWEEN 9 PRECEDING AND CURRENT ROW)
+           AS avg_temperature,
+         row_number() OVER (PARTITION BY id ORDER BY seq) AS k
+  FROM {_GOOD_LINES})
+WHERE k % 2 = 0
+"""
+
+STREAM_WORD_COUNT_SQL = f"""
+SELECT line_id, position, word,
+       row_number() OVER (PARTITION BY word ORDER BY line_id, position) AS count
+FROM {_TOKENS}
+"""
+
+STORED_READINGS_REPLAY_SOURCE_SQL = """
+SELECT seq, id, "timestamp", temperature FROM sensor_readings
+"""
+
+STREAM_SQL_UPSERT_LATEST_SQL = f"""
+WITH w AS (
+  SELECT id, arg_max(temperature, seq) AS temp FROM sensor_readings
+  WHERE id IS NOT NULL AND temperature IS NOT NULL AND NOT {_NAN} AND NOT isinf(temperature) GROUP BY id)
+SELECT coalesce(c.id, w.id) AS id, CASE WHEN w.id IS NOT NULL THEN w.temp ELSE c.temp END AS temp
+FROM sensor_tmp c FULL OUTER JOIN w ON c.id = w.id
+"""
+
+RESEND_REPORT_SQL = """
+WITH f AS (SELECT line, min({'seq': seq, 'at': arrived_at}) AS first FROM sensor_lines GROUP BY line),
+m AS (SELECT l.source_file, l.seq > f.first.seq AS rep, epoch_ms(l.arrived_at) - epoch_ms(f.first.at) AS delay_ms
+      FROM sensor_lines l JOIN f ON l.line = f.line)
+SELECT source_file, count(*) AS lines, sum(CAST(rep AS BIGINT)) AS repeats, avg(CAST(rep AS DOUBLE)) AS repeat_share,
+       max(CASE WHEN rep THEN delay_ms END) AS max_repeat_delay_ms
+FROM m GROUP BY source_file
+"""
