@@ -49,6 +49,8 @@ JOBS = {
     "BULK_EXPORT_FORMATTED_READINGS_SQL": lines.bulk_export_formatted_readings,
     "COLLECTION_SOURCE_PRINT_SQL": readings.collection_source_print,
     "KV_HASH_LATEST_TEMPERATURE_SQL": sinks.kv_hash_latest_temperature,
+    "ALLOWED_LATENESS_FIRINGS_SQL": readings.allowed_lateness_firings,
+    "EVENT_TIME_WINDOW_MIN_LATE_SQL": readings.landed_lines_late_firings,
 }
 
 
@@ -97,6 +99,7 @@ STREAM_JOBS = {
     "STREAM_WORD_COUNT_SQL": "stream_word_count",
     "STORED_READINGS_REPLAY_SOURCE_SQL": "stored_readings_replay_source",
     "STREAM_SQL_UPSERT_LATEST_SQL": "stream_sql_upsert_latest",
+    "EVENT_TIME_WINDOW_MIN_LATE_SQL": "event_time_window_min_late",
 }
 
 

@@ -397,3 +397,49 @@ SELECT source_file, count(*) AS lines, sum(CAST(rep AS BIGINT)) AS repeats, avg(
        max(CASE WHEN rep THEN delay_ms END) AS max_repeat_delay_ms
 FROM m GROUP BY source_file
 """
+
+
+def _classified(source: str) -> str:
+    return f"""(
+  SELECT *, CASE WHEN watermark_ms IS NULL OR watermark_ms < window_end_ms - 1 THEN 'on_time'
+                 WHEN watermark_ms < window_end_ms - 1 + 60000 THEN 'late_accepted'
+                 ELSE 'too_late' END AS class
+  FROM (SELECT seq, id, "timestamp", temperature, {_END15} AS window_end_ms,
+               max("timestamp" * 1000) OVER (ORDER BY seq RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - 2000
+                 AS watermark_ms
+        FROM {source}))"""
+
+
+def _firings(source: str) -> str:
+    """Firings of the 15 s coldest-reading window over ``source``: 2 s delay, 60 s allowed lateness."""
+    return f"""
+WITH k AS {_classified(source)},
+t AS (SELECT *, "timestamp" * 1000 AS tm FROM k),
+pt AS (SELECT tm, min(seq) AS mseq FROM t GROUP BY tm),
+sfx AS (SELECT tm, min(mseq) OVER (ORDER BY tm DESC ROWS UNBOUNDED PRECEDING) AS first_seq FROM pt),
+ontime AS (
+  SELECT id, window_end_ms,
+         arg_min({{'s': seq, 'ts': "timestamp", 't': temperature}}, {{'t': temperature, 's': seq}}) AS m
+  FROM t WHERE class = 'on_time' GROUP BY id, window_end_ms),
+fire AS (
+  SELECT o.*, (SELECT first_seq FROM sfx WHERE sfx.tm >= o.window_end_ms - 1 + 2000
+               ORDER BY sfx.tm LIMIT 1) AS fire_seq
+  FROM ontime o),
+cand AS (SELECT id, window_end_ms, seq, "timestamp", temperature, class FROM t
+         WHERE class IN ('on_time', 'late_accepted')),
+late AS (
+  SELECT l.id, l.window_end_ms, l.seq AS fire_seq,
+         (SELECT arg_min({{'s': c.seq, 'ts': c."timestamp", 't': c.temperature}},
+                         {{'t': c.temperature, 's': c.seq}})
+          FROM cand c WHERE c.id = l.id AND c.window_end_ms = l.window_end_ms
+            AND (c.class = 'on_time' OR c.seq <= l.seq)) AS m
+  FROM t l WHERE l.class = 'late_accepted')
+SELECT id, window_end_ms, fire_seq, false AS late, m.s AS seq, m.ts AS "timestamp", m.t AS temperature FROM fire
+UNION ALL
+SELECT id, window_end_ms, fire_seq, true AS late, m.s AS seq, m.ts AS "timestamp", m.t AS temperature FROM late
+"""
+
+
+ALLOWED_LATENESS_FIRINGS_SQL = _firings(_COMPLETE)
+
+EVENT_TIME_WINDOW_MIN_LATE_SQL = _firings(_GOOD_LINES)
