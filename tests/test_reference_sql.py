@@ -6,7 +6,7 @@ from collections import Counter
 import duckdb
 import pytest
 
-from thermoflow.plans import lines, readings, reference_sql as R, sinks, words
+from thermoflow.plans import custom, lines, readings, reference_sql as R, sinks, words
 
 JOBS = {
     "THRESHOLD_TAGS_SQL": readings.threshold_tags,
@@ -51,6 +51,8 @@ JOBS = {
     "KV_HASH_LATEST_TEMPERATURE_SQL": sinks.kv_hash_latest_temperature,
     "ALLOWED_LATENESS_FIRINGS_SQL": readings.allowed_lateness_firings,
     "EVENT_TIME_WINDOW_MIN_LATE_SQL": readings.landed_lines_late_firings,
+    "UDF_WINDOW_FUNCTION_SQL": custom.udf_window_function,
+    "UDF_SCALAR_TAGGING_SQL": custom.udf_scalar_tagging,
 }
 
 
@@ -123,3 +125,15 @@ def test_resend_report_equals_sql(spark, duck):
     expected = con.execute(R.RESEND_REPORT_SQL).fetchall()
     got = Counter(tuple(_norm(x) for x in r) for r in lines.resend_report(spark, folder).collect())
     assert got == Counter(tuple(_norm(x) for x in r) for r in expected)
+
+
+SHARED = [("ROLLING_REDUCE_MAX_TEMP_SQL", custom.udf_ordered_fold), ("WORDS_WITH_POSITION_SQL", custom.udtf_flatmap),
+          ("BULK_INGEST_SENSOR_LINES_SQL", lines.bulk_ingest_sensor_lines)]
+
+
+@pytest.mark.parametrize("name,job", SHARED, ids=[n for n, _ in SHARED])
+def test_user_function_jobs_equal_sql(spark, duck, name, job):
+    folder, con = duck
+    expected = con.execute(getattr(R, name)).fetchall()
+    got = Counter(tuple(_norm(x) for x in r) for r in job(spark, folder).collect())
+    assert got == Counter(tuple(_norm(x) for x in r) for r in expected)

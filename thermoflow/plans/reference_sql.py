@@ -443,3 +443,14 @@ SELECT id, window_end_ms, fire_seq, true AS late, m.s AS seq, m.ts AS "timestamp
 ALLOWED_LATENESS_FIRINGS_SQL = _firings(_COMPLETE)
 
 EVENT_TIME_WINDOW_MIN_LATE_SQL = _firings(_GOOD_LINES)
+
+UDF_WINDOW_FUNCTION_SQL = f"""
+SELECT id, {_END15} - 15000 AS window_start_ms, {_END15} AS window_end_ms, count(*) AS count
+FROM {_COMPLETE} GROUP BY id, {_END15}
+"""
+
+UDF_SCALAR_TAGGING_SQL = f"""
+SELECT seq, id, temperature,
+       [CASE WHEN {_NAN} THEN 'low' WHEN temperature > 30 THEN 'high' ELSE 'low' END] AS tags
+FROM sensor_readings WHERE temperature IS NOT NULL
+"""
