@@ -16,14 +16,12 @@ bounds what is broadcast.
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -71,17 +69,17 @@ def pieces(texts: list[bytes]) -> Iterator[tuple[int, list[bytes]]]:
 def counts(docs: DataFrame, depth: int) -> DataFrame:
     """``kind, key, n``: of runs (kind 0) and words (kind 1), how often they occur in rows with ``train``."""
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words: Counter[bytes] = Counter()
-        keys, sums = [np.empty(0, np.uint64)], [np.empty(0, np.int64)]
-
-        def added() -> None:
-            every, of = np.unique(np.concatenate(keys), return_inverse=True)
-            keys[:], sums[:] = [every], [np.bincount(of, np.concatenate(sums), len(every)).astype(np.int64)]
-
-        def out(kind: int, key: np.ndarray, n: np.ndarray) -> Iterator[pa.RecordBatch]:
-            for k in range(0, len(key), 100_000):
-                part = key[k:k + 100_000]
-                yield record_batch([np.full(len(part), kind, np.int32), part.view(np.int64), n[k:k + 100_000]], ["kind", "key", "n"])
+        tables = {0: ([], []), 1: ([], [])}
+        hashes = WordHashes()
+
+        def add(kind: int, keys: np.ndarray, n: np.ndarray) -> None:
+            """Add counts of different keys, and bring them together when they are many."""
+            held, sums = tables[kind]
+            held.append(keys)
+            sums.append(n)
+            if sum(map(len, held)) > 3_000_000:
+                keys, of = np.unique(np.concatenate(held), return_inverse=True)
+                held[:], sums[:] = [keys], [np.bincount(of, np.concatenate(sums), len(keys)).astype(np.int64)]
 
         for batch in batches:
             texts = [modelled(t) for t in column_bytes(batch.column(0))]
@@ -91,29 +89,19 @@ def counts(docs: DataFrame, depth: int) -> DataFrame:
                     chosen = [t for k, t in enumerate(part, first) if train[k] == seen]
                     if chosen:
                         every, n = np.unique(runs(chosen, depth), return_counts=True)
-                        keys.append(every)
-                        sums.append(n if seen else np.zeros(len(n), np.int64))
-                    if seen:
-                        for t in chosen:
-                            words.update(t.split())
-                if sum(map(len, keys)) > 4_000_000:
-                    added()
-                if len(words) > 400_000:
-                    yield from out(1, *word_counts(words))
-                    words.clear()
-        added()
-        yield from out(0, keys[0], sums[0])
-        yield from out(1, *word_counts(words))
+                        add(0, every, n if seen else np.zeros(len(n), np.int64))
+                    if seen and chosen:
+                        add(1, *np.unique(hashes.of(chosen)[0], return_counts=True))
+        for kind, (held, sums) in tables.items():
+            for keys, n in zip(held, sums, strict=True):
+                for k in range(0, len(keys), 100_000):
+                    part = keys[k:k + 100_000]
+                    yield record_batch([np.full(len(part), kind, np.int32), part.view(np.int64), n[k:k + 100_000]], ["kind", "key", "n"])
 
     return (run_tasks(docs.select("text", "train"), work, "kind int, key long, n long")
             .groupBy("kind", "key").agg(F.sum("n").alias("n")))
 
 
-def word_counts(words: Counter[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    hashed = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
-    return hashed, np.fromiter(words.values(), np.int64, len(words))
-
-
 def log_gamma(x: np.ndarray) -> np.ndarray:
     """Stirling's series, for x of a half and more."""
     shift = np.log(x) + np.log(x + 1) + np.log(x + 2) + np.log(x + 3) + np.log(x + 4) + np.log(x + 5)
@@ -230,10 +218,10 @@ def score_texts(docs: DataFrame, train: str, text: str = "text", depth: int = 5,
     total, distinct = (seen["n"] or 0) + ends, seen["v"] + (ends > 0)
 
     least = _threshold(words, frequent)
-    logp = probabilities(table, depth).toPandas()
-    often = words.where(F.col("n") >= least).toPandas()
-    shared = spark.sparkContext.broadcast((logp["key"].to_numpy().view(np.uint64), logp["logp"].to_numpy(np.float32),
-                                           often["key"].to_numpy().view(np.uint64), often["n"].to_numpy(np.float32)))
+    logp = probabilities(table, depth).toArrow()
+    often = words.where(F.col("n") >= least).toArrow()
+    shared = spark.sparkContext.broadcast((logp["key"].to_numpy().view(np.uint64), logp["logp"].to_numpy().astype(np.float32),
+                                           often["key"].to_numpy().view(np.uint64), often["n"].to_numpy().astype(np.float32)))
     scored = save(add_columns(docs, SCORES + ", bytes long", scorer(shared, text, depth, ends)), "context-tree/scores")
     rare = (scored.select("row_id", F.explode(F.arrays_zip("rare", "rare_counts")).alias("word"))
             .select("row_id", F.col("word.rare").alias("key"), F.col("word.rare_counts").alias("times"))
@@ -270,9 +258,10 @@ def scorer(shared, text: str, depth: int, ends: int) -> Callable[[pa.StructArray
             found = runs_of.of(runs(part, depth)).astype(np.float64)
             score.append(np.add.reduceat(found, np.cumsum([0, *map(len, part[:-1])])))
         n_tokens, known, logs, rare, times = [], [], [], [], []
-        for t in texts:
-            words = hashes.of(t.split())
-            n = count_of.of(words)
+        every, cuts = hashes.of(texts)
+        counted = count_of.of(every)
+        for low, high in zip(cuts[:-1], cuts[1:], strict=True):
+            words, n = every[low:high], counted[low:high]
             often = n > 0
             key, many = np.unique(words[~often], return_counts=True)
             n_tokens.append(len(words) + 1)

@@ -52,18 +52,20 @@ class FMIndex:
             bits = column >> shift & 1
             self.levels.append(BitVector(bits))
             column = np.concatenate([column[bits == 0], column[bits == 1]])
+        words = np.arange(len(self.first) - 1)
+        self.offset = self.first[:-1] - self._place(np.zeros(len(words), np.int64), words)
 
     def extend(self, low: np.ndarray, high: np.ndarray, word: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Ranges of the patterns with one more word in front."""
-        start = np.zeros(len(word), np.int64)
+        ends = self._place(np.concatenate([low, high]), np.concatenate([word, word])) + np.concatenate([self.offset[word]] * 2)
+        return ends[:len(word)], ends[len(word):]
+
+    def _place(self, ends: np.ndarray, word: np.ndarray) -> np.ndarray:
+        """Where the lowest level has the words that equal ``word`` among the first ``ends``."""
         for level, shift in zip(self.levels, self.shifts, strict=True):
-            one = (word >> shift & 1).astype(bool)
-            ends = []
-            for end in (start, low, high):
-                ones = level.ones(end)
-                ends.append(np.where(one, level.zeros + ones, end - ones))
-            start, low, high = ends
-        return self.first[word] + low - start, self.first[word] + high - start
+            ones = level.ones(ends)
+            ends = np.where(word >> shift & 1, level.zeros + ones, ends - ones)
+        return ends
 
     def repeats(self, tokens: np.ndarray, starts: np.ndarray, ends: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Longest stretches of ``least`` words or more that occur twice or more, in each passage [start, end).

@@ -5,8 +5,8 @@ sizes that differ in at most ``h`` shingles are the same in one of ``h`` + 1
 segments, or differ by one shingle in a segment that counts for two.  So each
 set is indexed under its segments and, for the double ones, under what is
 left when one shingle is deleted.  How many segments are double, and how
-many are added so that empty ones need no entry, is chosen for each band of
-sizes by estimated cost.
+many are added so that those with few shingles need no entry, is chosen for
+each band of sizes by estimated cost.
 
 Sets that share an entry are candidates; their true similarity decides.  An
 entry's sets are not all compared with each other: they are compared with a
@@ -25,28 +25,51 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from thermoflow.llm.components import components
-from thermoflow.llm.tasks import WordHashes, broadcast_if_small, column_bytes, mixed, record_batch, run_tasks, save, window_hashes
+from thermoflow.llm.tasks import WordHashes, broadcast_if_small, column_bytes, mixed, record_batch, run_tasks, save, window_hashes, word_chunks
 
-LOWER = bytes(range(256)).translate(bytes.maketrans(bytes(range(65, 91)), bytes(range(97, 123))))
-#: Chance that two shingles of different texts are equal, and how many index entries a comparison costs.
-SAME_SHINGLE, COMPARISON = 1e-4, 50
+#: How many index entries a comparison of two sets costs.
+COMPARISON = 500
 
 
-def shingles(text: bytes, size: int, hashes: WordHashes) -> np.ndarray:
-    """The distinct ``size``-word shingles in lower case, hashed and sorted; all words as one if there are fewer."""
-    words = hashes.of(text.translate(LOWER).split())
-    return np.unique(window_hashes(words, min(size, len(words)))) if len(words) else words
+def shingle_sets(texts: list[bytes], size: int, hashes: WordHashes) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Distinct ``size``-word shingles of each text, hashed and sorted; all words as one if there are fewer.
+
+    Comes in chunks: the first text's index, the shingles of its texts, and
+    where each one's start and the last's end.
+    """
+    for first, words, ends in word_chunks(texts, hashes):
+        count = np.diff(ends)
+        found = np.zeros(len(words), np.uint64)
+        found[:max(0, len(words) - size + 1)] = window_hashes(words, size)
+        keep = np.zeros(len(words), bool)
+        for k in range(len(count)):
+            start, n = ends[k], count[k]
+            if n == 0:
+                continue
+            if n < size:
+                found[start] = window_hashes(words[start:start + n], n)[0]
+            own = found[start:start + max(1, n - size + 1)]
+            own.sort()
+            keep[start] = True
+            np.not_equal(own[1:], own[:-1], out=keep[start + 1:start + len(own)])
+        yield first, found[keep], np.concatenate([[0], np.cumsum(keep)])[ends]
 
 
-def set_key(found: np.ndarray) -> int:
-    """One number for a whole set."""
-    with np.errstate(over="ignore"):
-        return int(mixed(np.array([found.sum(dtype=np.uint64) + np.uint64(len(found))], np.uint64)).view(np.int64)[0])
+def set_keys(found: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """One number for each whole set."""
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mixed(found))])[ends]
+    return mixed(np.diff(sums) + np.diff(ends).astype(np.uint64)).view(np.int64)
 
 
 @dataclass(frozen=True)
 class Segments:
-    """Segments of a band: ``single`` ones, ``double`` ones, and how many empty single ones need no entry."""
+    """Segments of a band: ``single`` and ``double`` ones.
+
+    Every set leaves its ``spare`` weakest single segments out of the index:
+    those with the fewest shingles, by content where they have as many.
+    Similar sets agree in more than ``spare`` segments, and the strongest of
+    those is among the left-out ones of neither.
+    """
 
     single: int
     double: int
@@ -70,75 +93,79 @@ class Bands:
         Cost is index entries, plus comparisons of sets that agree in a
         segment by chance.
         """
-        def cost(found: Segments) -> float:
+        def share(mean: float, n: int) -> float:
+            return math.exp(-mean + n * math.log(mean) - math.lgamma(n + 1))
+
+        def cost(found: Segments, few: int) -> float:
             mean = size / (found.single + 2 * found.double)
-            shared = mean * mean * SAME_SHINGLE
-            single = math.exp(-2 * mean) * (shared + (found.spare == 0))
-            double = math.exp(-4 * mean) * (1 + 4 * shared) * (1 + 4 * mean)
-            chance = found.single * single + found.double * double
+            # Unlike texts have n shingles in common less and less often; common phrases make it likelier than chance.
+            agree = lambda m, least: sum(share(m, n) ** 2 * (10.0 ** -(2 + n) if n else 1) for n in range(least, 12))
+            chance = found.single * agree(mean, few + 1) + found.double * agree(2 * mean, 0) * (1 + 4 * mean)
             return sets * (found.single + found.double * (1 + 2 * mean)) + COMPARISON * sets * sets / 2 * chance
 
         options = []
-        for spare in (0, 1, 2):
+        for few in range(-1, 4):
+            spare = 0
+            for _ in range(3):  # more segments have fewer shingles each
+                parts = differ + 1 + spare
+                expected = parts * sum(share(size / parts, n) for n in range(few + 1))
+                spare = math.ceil(expected + 2 * math.sqrt(expected))
             parts = differ + 1 + spare
-            options += [Segments(parts - 2 * double, double, spare) for double in {0, parts // 4, parts // 2}]
-        return min(options, key=cost)
-
-    def entries(self, found: np.ndarray) -> list[np.ndarray]:
-        """Index entries of a set, in its own band and as the smaller partner of sets in the next one."""
-        band = int(np.searchsorted(self.tops, len(found)))
-        out = []
-        for k in (band, band + 1):
-            plan = self.segments[k]
-            single, parts = plan.single, plan.single + 2 * plan.double
-            place = ((found >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int64)
-            if plan.double:
-                place = np.where(place < single, place, single + (place - single) // 2)
-            order = np.argsort(place, kind="stable")
-            place, values = place[order], mixed(found[order])
-            start = np.flatnonzero(np.concatenate([[True], place[1:] != place[:-1]]))
-            sums = np.add.reduceat(values, start)
-            total = np.zeros(single + plan.double, np.uint64)
-            total[place[start]] = sums
-            salt = np.arange(len(total), dtype=np.uint64) + np.uint64(k << 32)
-            filled = total != 0
-            wanted = filled.copy()
-            if (~filled[:single]).sum() > plan.spare:
-                wanted[:single] = True
-            wanted[single:] = True
-            out.append(mixed(total + mixed(salt))[wanted])
-            if plan.double:
-                inside = place >= single
-                out.append(mixed(total[place[inside]] - values[inside] + mixed(salt[place[inside]])))
-        return out
+            for double in {0, parts // 4, parts // 2}:
+                if parts - 2 * double >= spare:
+                    found = Segments(parts - 2 * double, double, spare)
+                    options.append((cost(found, few), double, spare, found))
+        return min(options)[-1]
+
+    def entries(self, found: np.ndarray, ends: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Index entries of many sets: in each one's own band, and as the smaller partner of sets in the next one.
+
+        Gives entries and the numbers of their sets.
+        """
+        size = np.diff(ends)
+        owner, values = np.repeat(np.arange(len(size)), size), mixed(found)
+        band = np.searchsorted(self.tops, size)
+        for k in np.unique(band[size > 0]):
+            chosen = np.flatnonzero((band == k) & (size > 0))
+            row = np.full(len(size), -1)
+            row[chosen] = np.arange(len(chosen))
+            inside = row[owner] >= 0
+            for scheme in (k, k + 1):
+                yield from self._entries(scheme, found[inside], values[inside], row[owner[inside]], chosen)
+
+    def _entries(self, scheme: int, found: np.ndarray, values: np.ndarray, row: np.ndarray, sets: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        plan = self.segments[scheme]
+        parts, width = plan.single + 2 * plan.double, plan.single + plan.double
+        segment = ((found >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int64)
+        if plan.double:
+            segment = np.where(segment < plan.single, segment, plan.single + (segment - plan.single) // 2)
+        cell = row * width + segment
+        # Sums of halves stay below 2 ** 53, where floats are exact.
+        low, high = (np.bincount(cell, part.astype(float), len(sets) * width).astype(np.uint64) for part in (values & np.uint64(2 ** 32 - 1), values >> np.uint64(32)))
+        total = low + (high << np.uint64(32))
+        salt = mixed(np.arange(width, dtype=np.uint64) + np.uint64(int(scheme) << 32))
+        entry = mixed(total.reshape(-1, width) + salt)
+        wanted = np.ones(entry.shape, bool)
+        if plan.spare:
+            filled = np.bincount(cell, minlength=len(sets) * width).reshape(-1, width).astype(np.uint64)
+            strength = (filled << np.uint64(40) | entry >> np.uint64(24))[:, :plan.single]
+            weakest = np.argpartition(strength, plan.spare - 1, axis=1)[:, :plan.spare]
+            np.put_along_axis(wanted, weakest, False, axis=1)
+        yield entry[wanted], sets[np.nonzero(wanted)[0]]
+        if plan.double:
+            double = segment >= plan.single
+            yield mixed(total[cell[double]] - values[double] + salt[segment[double]]), sets[row[double]]
 
 
 def indexed(docs: DataFrame, text: str, size: int, bands: Bands) -> DataFrame:
-    """``entry, key``: every set under its entries, equal sets of a batch once."""
+    """``entry, key``: every set under its entries, equal sets of a chunk once."""
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes = WordHashes()
+        hashes = WordHashes(lower=True)
         for batch in batches:
-            done: set[int] = set()
-            entries, keys = [], []
-
-            def out() -> pa.RecordBatch:
-                found = record_batch([np.concatenate(entries).view(np.int64), np.concatenate(keys)], ["entry", "key"])
-                entries.clear()
-                keys.clear()
-                return found
-
-            for raw in column_bytes(batch.column(0)):
-                found = shingles(raw, size, hashes)
-                key = set_key(found)
-                if len(found) and key not in done:
-                    done.add(key)
-                    own = np.concatenate(bands.entries(found))
-                    entries.append(own)
-                    keys.append(np.full(len(own), key))
-                    if len(entries) >= 500:
-                        yield out()
-            if entries:
-                yield out()
+            for _, found, ends in shingle_sets(list(dict.fromkeys(column_bytes(batch.column(0)))), size, hashes):
+                keys = set_keys(found, ends)
+                for entry, which in bands.entries(found, ends):
+                    yield record_batch([entry.view(np.int64), keys[which]], ["entry", "key"])
 
     return run_tasks(docs.select(text), work, "entry long, key long")
 
@@ -177,15 +204,13 @@ def described(docs: DataFrame, text: str, ident: str, size: int, with_sets: bool
     kind = docs.schema[ident].dataType.simpleString()
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes = WordHashes()
+        hashes = WordHashes(lower=True)
+        names = [ident, "key", "n_shingles", *["shingles"] * with_sets]
         for batch in batches:
-            for part in (batch.slice(k, 1000) for k in range(0, batch.num_rows, 1000)):
-                found = [shingles(raw, size, hashes) for raw in column_bytes(part.column(1))]
-                columns = [part.column(0), np.array([set_key(x) for x in found], np.int64), np.array([len(x) for x in found], np.int64)]
-                names = [ident, "key", "n_shingles"]
+            for first, found, ends in shingle_sets(column_bytes(batch.column(1)), size, hashes):
+                columns = [batch.column(0).slice(first, len(ends) - 1), set_keys(found, ends), np.diff(ends)]
                 if with_sets:
-                    columns.append(pa.array([x.view(np.int64) for x in found], pa.list_(pa.int64())))
-                    names.append("shingles")
+                    columns.append(pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(found.view(np.int64))))
                 yield record_batch(columns, names)
 
     return run_tasks(docs.select(F.col(ident).alias("ident"), F.col(text).alias("text")), work,
@@ -193,7 +218,13 @@ def described(docs: DataFrame, text: str, ident: str, size: int, with_sets: bool
 
 
 def similar_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """``a, b`` of those ``pairs`` whose sets are as similar as asked, by their true intersection."""
+    """``a, b`` of those ``pairs`` whose sets are as similar as asked, by their true intersection.
+
+    Sizes alone rule out many pairs before any set is moved.
+    """
+    for k in "ab":
+        pairs = pairs.join(broadcast_if_small(sets.select(F.col("key").alias(k), F.col("n_shingles").alias(f"n_{k}"))), k)
+    pairs = pairs.where("100 * least(n_a, n_b) >= %d * greatest(n_a, n_b)" % percent).select("a", "b")
     left, right = (sets.select(F.col("key").alias(k), F.col("shingles").alias(f"of_{k}")) for k in "ab")
     both = F.size(F.array_intersect("of_a", "of_b"))
     return (pairs.join(left, "a").where(F.size("of_a") > 0).join(right, "b")
@@ -203,30 +234,31 @@ def similar_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 def link_sets(index: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """``node, root``: components of the sets that share entries and are similar.
 
-    In each round, every set is compared with the next leaders of its entries
-    that are not in its component yet.  Leaders double from round to round;
-    it ends when no entry has two sets left that are neither compared nor in
-    one component.
+    First each set is compared with the one that leads most of its entries,
+    which settles most groups.  Then, in each round, every set is compared
+    with the next leaders of its entries that are not in its component yet.
+    Leaders grow fourfold from round to round; it ends when no entry has two sets
+    left that are neither compared nor in one component.
     """
+    leaders = index.where("place = 0").select("entry", F.col("key").alias("b"))
+    pairs = (index.where("place > 0").join(leaders, "entry").groupBy(F.col("key").alias("a"), "b").agg(F.count("*").alias("shared"))
+             .groupBy("a").agg(F.max_by("b", F.struct("shared", "b")).alias("b")))
+    links = save(similar_pairs(pairs, sets, percent), "jaccard/links")
+    roots = components(links)
     first, many = 0, 1
-    links = roots = None
     while True:
         ahead = index.where(F.col("place") >= first)
-        if roots is None:
-            ahead = ahead.withColumn("root", F.col("key"))
-        else:
-            ahead = ahead.join(broadcast_if_small(roots), F.col("key") == F.col("node"), "left").withColumn("root", F.coalesce("root", "key"))
-            unlike = ahead.groupBy("entry").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high").select("entry")
-            ahead = save(ahead.select("entry", "key", "place", "root").join(unlike, "entry", "left_semi"), "jaccard/ahead")
-            if ahead.limit(1).count() == 0:
-                return roots
+        ahead = ahead.join(broadcast_if_small(roots), F.col("key") == F.col("node"), "left").withColumn("root", F.coalesce("root", "key"))
+        unlike = ahead.groupBy("entry").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high").select("entry")
+        ahead = save(ahead.select("entry", "key", "place", "root").join(unlike, "entry", "left_semi"), "jaccard/ahead")
+        if ahead.limit(1).count() == 0:
+            return roots
         leaders = ahead.where(F.col("place") < first + many).select("entry", F.col("key").alias("b"), F.col("place").alias("rank"), F.col("root").alias("of_b"))
         pairs = (ahead.join(leaders, "entry").where((F.col("place") > F.col("rank")) & (F.col("root") != F.col("of_b")))
                  .select(F.col("key").alias("a"), "b").distinct())
-        found = save(similar_pairs(pairs, sets, percent), "jaccard/links")
-        links = found if links is None else links.union(found)
+        links = links.union(save(similar_pairs(pairs, sets, percent), "jaccard/links"))
         roots = components(links)
-        first, many = first + many, many * 2
+        first, many = first + many, many * 4
 
 
 def near_duplicates(docs: DataFrame, text: str = "text", ident: str = "doc_id", percent: int = 85, size: int = 4) -> DataFrame:

@@ -167,7 +167,7 @@ def learn_rules(docs: DataFrame, labels: DataFrame, text: str = "text", ident: s
     """Rules from ``labels.quality`` (0 is poor), fitted on at most ``examples`` labelled texts."""
     sample = measured(labelled_sample(docs.sparkSession, docs, labels, "quality", examples, text, ident), text)
     seen = sample.selectExpr(f"row.`{ident}` AS ident", "row.label AS label", *(f"{sql} AS {name}" for name, sql in FEATURES.items()))
-    rows = seen.toPandas().sort_values("ident", ignore_index=True)
+    rows = seen.toArrow().to_pandas().sort_values("ident", ignore_index=True)
     return learn(rows, rows["label"].to_numpy() == 0)
 
 

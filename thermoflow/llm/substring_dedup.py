@@ -79,26 +79,29 @@ def passages(texts: DataFrame, window: int) -> DataFrame:
         names = ["shard", "passage", "words", "n", "key", "start"]
         for batch in batches:
             at = dict(zip(batch.schema.names, batch.columns, strict=True))
-            copies, done = Counter(at["key"].to_pylist()), set()
+            copies = Counter(at["key"].to_pylist())
+            chosen = {key: (text, k) for k, (key, text) in enumerate(zip(at["key"].to_pylist(), column_bytes(at["text"]), strict=True))}
+            keys, texts = list(chosen), [text for text, _ in chosen.values()]
+            lists = [at[name].take(pa.array([k for _, k in chosen.values()])) for name in ("wanted", "common")]
             rows: list[tuple] = []
-            for key, text, wanted, common in zip(at["key"].to_pylist(), column_bytes(at["text"]), at["wanted"], at["common"], strict=True):
-                if key in done:
-                    continue
-                done.add(key)
-                words = text.split()
-                hashed = hashes.of(words)
-                least, _ = window_anchors(hashed, np.array([0, len(words)]), window)
-                split = np.array(common.as_py() or [], np.int64).view(np.uint64)
-                known = np.concatenate([np.array(wanted.as_py() or [], np.int64).view(np.uint64), split])
-                good, alone = np.isin(least, known), np.isin(least, split)
-                new = np.concatenate([[True], (least[1:] != least[:-1]) | alone[1:]])
-                starts = np.flatnonzero(new)
-                for start, end in zip(starts.tolist(), [*starts[1:].tolist(), len(least)], strict=True):
-                    for first in range(start, end, RUN) if good[start] else ():
-                        said = b" ".join(words[first:min(first + RUN, end) + window - 1])
-                        passage = xxhash.xxh3_64_intdigest(said) - 2 ** 63
-                        shard = passage if alone[start] else int(least[start]) - 2 ** 63
-                        rows.append((shard, passage, said, copies[key], key, first))
+            for first, hashed, ends in word_chunks(texts, hashes):
+                least, _ = window_anchors(hashed, ends, window)
+                for k, (low, high) in enumerate(zip(ends[:-1], ends[1:], strict=True), first):
+                    if high - low < window:
+                        continue
+                    own = least[low:high - window + 1]
+                    wanted, split = (x[k].values.to_numpy().view(np.uint64) for x in lists)
+                    alone = np.isin(own, split) if len(split) else np.zeros(len(own), bool)
+                    good = np.isin(own, wanted) | alone
+                    starts = np.flatnonzero(np.concatenate([[True], (own[1:] != own[:-1]) | alone[1:]]))
+                    stops = np.append(starts[1:], len(own))
+                    words = texts[k].split()
+                    for start, stop in zip(starts[good[starts]].tolist(), stops[good[starts]].tolist(), strict=True):
+                        for at_word in range(start, stop, RUN):
+                            said = b" ".join(words[at_word:min(at_word + RUN, stop) + window - 1])
+                            passage = xxhash.xxh3_64_intdigest(said) - 2 ** 63
+                            shard = passage if alone[start] else int(own[start]) - 2 ** 63
+                            rows.append((shard, passage, said, copies[keys[k]], keys[k], at_word))
                 if len(rows) > 50_000:
                     yield record_batch(list(map(pa.array, zip(*rows, strict=True))), names)
                     rows = []

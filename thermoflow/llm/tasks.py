@@ -7,7 +7,6 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import xxhash
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,8 +17,8 @@ from thermoflow.session import run_folder, ship_library
 #: What separates words: space, tab, line feed, vertical tab, form feed, carriage return.
 WHITE = b" \t\n\x0b\x0c\r"
 
-#: Words that one numpy pass takes at most, unless a single text has more.
-CHUNK_WORDS = 500_000
+#: Bytes after which a numpy pass over texts ends.
+CHUNK_BYTES = 2 << 20
 
 
 def save(df: DataFrame, job: str) -> DataFrame:
@@ -70,30 +69,50 @@ def column_bytes(column: pa.Array) -> list[bytes]:
     return pc.fill_null(column.cast(pa.binary()), b"").to_pylist()
 
 
-class WordHashes(dict):
-    """64-bit hash of each word, remembered up to a bounded number of words."""
+class WordHashes:
+    """64-bit hashes of all words of many texts, by numpy over their joined bytes.
 
-    limit = 1_000_000
-
-    def __missing__(self, word: bytes) -> int:
-        if len(self) >= self.limit:
-            self.clear()
-        value = self[word] = xxhash.xxh3_64_intdigest(word)
-        return value
+    A word's hash is a polynomial of its bytes, so one running sum over a
+    chunk gives those of all its words; equal words have equal hashes
+    anywhere.  With ``lower``, A-Z count as a-z.
+    """
 
-    def of(self, words: list[bytes]) -> np.ndarray:
-        return np.fromiter(map(self.__getitem__, words), np.uint64, len(words))
+    factor = 0x9E3779B97F4A7C15
+
+    def __init__(self, lower: bool = False):
+        self.table = mixed(np.arange(1, 257, dtype=np.uint64))
+        if lower:
+            self.table[65:91] = self.table[97:123]
+        self.white = np.isin(np.arange(256), list(WHITE))
+        self.table[self.white] = 0
+        self.powers = self.inverse = np.ones(0, np.uint64)
+
+    def of(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """Hashes of all words in order, and where each text's words start and the last's end."""
+        joined = np.frombuffer(b"\n".join(texts) + b"\n", np.uint8)
+        if len(self.powers) < len(joined):
+            size = 2 * len(joined)
+            self.powers, self.inverse = (np.cumprod(np.full(size, f, np.uint64)) for f in (self.factor, pow(self.factor, -1, 1 << 64)))
+        white = self.white[joined]
+        edges = np.flatnonzero(white[1:] != white[:-1]) + 1
+        if not white[0]:
+            edges = np.concatenate([[0], edges])
+        start, end = edges[::2], edges[1::2]
+        sums = self.table[joined]
+        sums *= self.powers[:len(joined)]
+        np.cumsum(sums, out=sums)
+        before = np.where(start > 0, sums[start - 1], np.uint64(0))
+        return mixed((sums[end - 1] - before) * self.inverse[start]), np.searchsorted(start, np.cumsum([0, *(len(t) + 1 for t in texts)]))
 
 
 def word_chunks(texts: list[bytes], hashes: WordHashes) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """Word hashes of several texts at a time: first text's index, hashes, and where each text starts and the last ends."""
-    first, parts, size = 0, [], 0
+    first, size = 0, 0
     for k, text in enumerate(texts):
-        parts.append(hashes.of(text.split()))
-        size += len(parts[-1])
-        if size >= CHUNK_WORDS or k == len(texts) - 1:
-            yield first, np.concatenate(parts), np.cumsum([0, *map(len, parts)])
-            first, parts, size = k + 1, [], 0
+        size += len(text)
+        if size >= CHUNK_BYTES or k == len(texts) - 1:
+            yield first, *hashes.of(texts[first:k + 1])
+            first, size = k + 1, 0
 
 
 def mixed(x: np.ndarray) -> np.ndarray:
@@ -117,10 +136,6 @@ def window_hashes(words: np.ndarray, size: int) -> np.ndarray:
     return mixed(out)
 
 
-def sum_by(index: np.ndarray, weights: np.ndarray, size: int) -> np.ndarray:
-    return np.bincount(index, weights=weights, minlength=size)
-
-
 def labelled_sample(spark: SparkSession, docs: DataFrame, labels: DataFrame, label: str, limit: int,
                     text: str = "text", ident: str = "doc_id") -> DataFrame:
     """At most ``limit`` labelled texts, spread evenly over the ids, as ``ident, text, label``.
