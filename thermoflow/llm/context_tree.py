@@ -29,7 +29,7 @@ from thermoflow.llm.tasks import WordHashes, add_columns, column_bytes, record_b
 
 LOWER = bytes(range(256)).translate(bytes.maketrans(bytes(range(65, 91)), bytes(range(97, 123))))
 #: Bytes that one numpy pass takes at most, unless a single text has more.
-CHUNK = 4 << 20
+CHUNK = 1 << 20
 EMPTY = np.uint64(2 ** 64 - 1)
 
 
@@ -253,22 +253,21 @@ def scorer(shared, text: str, depth: int, ends: int) -> Callable[[pa.StructArray
             ready.extend((Lookup(keys, logp), Lookup(words, n), WordHashes()))
         runs_of, count_of, hashes = ready
         texts = [modelled(t) for t in column_bytes(pc.struct_field(row, text))]
-        score = []
+        score, n_tokens, known, logs, rare, times = [], [], [], [], [], []
         for _, part in pieces(texts):
             found = runs_of.of(runs(part, depth)).astype(np.float64)
             score.append(np.add.reduceat(found, np.cumsum([0, *map(len, part[:-1])])))
-        n_tokens, known, logs, rare, times = [], [], [], [], []
-        every, cuts = hashes.of(texts)
-        counted = count_of.of(every)
-        for low, high in zip(cuts[:-1], cuts[1:], strict=True):
-            words, n = every[low:high], counted[low:high]
-            often = n > 0
-            key, many = np.unique(words[~often], return_counts=True)
-            n_tokens.append(len(words) + 1)
-            known.append(int(often.sum()) + (ends > 0))
-            logs.append(float(np.log10(n[often] + 1.0).sum() + np.log10(ends + 1)))
-            rare.append(key.view(np.int64))
-            times.append(many.astype(np.int32))
+            every, cuts = hashes.of(part)
+            counted = count_of.of(every)
+            for low, high in zip(cuts[:-1], cuts[1:], strict=True):
+                words, n = every[low:high], counted[low:high]
+                often = n > 0
+                key, many = np.unique(words[~often], return_counts=True)
+                n_tokens.append(len(words) + 1)
+                known.append(int(often.sum()) + (ends > 0))
+                logs.append(float(np.log10(n[often] + 1.0).sum() + np.log10(ends + 1)))
+                rare.append(key.view(np.int64))
+                times.append(many.astype(np.int32))
         return [np.arange(start, start + len(texts)), np.concatenate(score), np.array(n_tokens), np.array(known, np.int64), np.array(logs),
                 pa.array(rare, pa.list_(pa.int64())), pa.array(times, pa.list_(pa.int32())), np.array([len(t) for t in texts])]
 

@@ -29,6 +29,8 @@ from thermoflow.llm.tasks import WordHashes, broadcast_if_small, column_bytes, m
 
 #: How many index entries a comparison of two sets costs.
 COMPARISON = 500
+#: Entries that similar sets share at least.
+SHARED = 4
 
 
 def shingle_sets(texts: list[bytes], size: int, hashes: WordHashes) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -66,9 +68,10 @@ class Segments:
     """Segments of a band: ``single`` and ``double`` ones.
 
     Every set leaves its ``spare`` weakest single segments out of the index:
-    those with the fewest shingles, by content where they have as many.
-    Similar sets agree in more than ``spare`` segments, and the strongest of
-    those is among the left-out ones of neither.
+    those with the fewest uncommon shingles, by content where they have as many.
+    Similar sets agree in ``spare`` + ``SHARED`` segments or more, and the
+    strongest of those are among the left-out ones of neither.  A double
+    segment counts for two where both agree wholly, so it has two entries.
     """
 
     single: int
@@ -79,7 +82,8 @@ class Segments:
 class Bands:
     """Bands of set sizes so wide that similar sets are in one band or in neighbours, with their segments."""
 
-    def __init__(self, percent: int, largest: int, sets: int):
+    def __init__(self, percent: int, largest: int, sets: int, common: np.ndarray):
+        self.common = np.sort(common)
         self.tops = [1]
         while self.tops[-1] < largest:
             self.tops.append(max(self.tops[-1] + 1, self.tops[-1] * 100 // percent))
@@ -107,10 +111,10 @@ class Bands:
         for few in range(-1, 4):
             spare = 0
             for _ in range(3):  # more segments have fewer shingles each
-                parts = differ + 1 + spare
+                parts = differ + SHARED + spare
                 expected = parts * sum(share(size / parts, n) for n in range(few + 1))
                 spare = math.ceil(expected + 2 * math.sqrt(expected))
-            parts = differ + 1 + spare
+            parts = differ + SHARED + spare
             for double in {0, parts // 4, parts // 2}:
                 if parts - 2 * double >= spare:
                     found = Segments(parts - 2 * double, double, spare)
@@ -147,16 +151,38 @@ class Bands:
         entry = mixed(total.reshape(-1, width) + salt)
         wanted = np.ones(entry.shape, bool)
         if plan.spare:
-            filled = np.bincount(cell, minlength=len(sets) * width).reshape(-1, width).astype(np.uint64)
+            uncommon = ~np.isin(found, self.common)
+            filled = np.bincount(cell, uncommon, len(sets) * width).reshape(-1, width).astype(np.uint64)
             strength = (filled << np.uint64(40) | entry >> np.uint64(24))[:, :plan.single]
             weakest = np.argpartition(strength, plan.spare - 1, axis=1)[:, :plan.spare]
             np.put_along_axis(wanted, weakest, False, axis=1)
         yield entry[wanted], sets[np.nonzero(wanted)[0]]
+        if plan.double:
+            again = mixed(entry[:, plan.single:])
+            yield again.ravel(), np.repeat(sets, plan.double)
         if plan.double:
             double = segment >= plan.single
             yield mixed(total[cell[double]] - values[double] + salt[segment[double]]), sets[row[double]]
 
 
+def common_shingles(docs: DataFrame, text: str, size: int, rows: int, share: float = 0.002) -> np.ndarray:
+    """Shingles that stand in at least ``share`` of all texts, counted where they are as common among a chunk's texts.
+
+    There are at most an average set's size divided by ``share``.  They only
+    decide which segments are weak, so a missed one costs time, not links.
+    """
+    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hashes = WordHashes(lower=True)
+        for batch in batches:
+            for _, found, ends in shingle_sets(column_bytes(batch.column(0)), size, hashes):
+                every, n = np.unique(found, return_counts=True)
+                often = n >= max(2, share * (len(ends) - 1))
+                yield record_batch([every[often].view(np.int64), n[often]], ["shingle", "n"])
+
+    found = run_tasks(docs.select(text), work, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n"))
+    return found.where(F.col("n") >= max(3, share * rows)).select("shingle").toArrow()["shingle"].to_numpy().view(np.uint64)
+
+
 def indexed(docs: DataFrame, text: str, size: int, bands: Bands) -> DataFrame:
     """``entry, key``: every set under its entries, equal sets of a chunk once."""
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -274,7 +300,9 @@ def near_duplicates(docs: DataFrame, text: str = "text", ident: str = "doc_id",
     """
     info = save(described(docs, text, ident, size), "jaccard/info")
     total = info.agg(F.max("n_shingles").alias("largest"), F.count("*").alias("rows")).first()
-    index = save(shared_entries(indexed(docs, text, size, Bands(percent, total["largest"] or 1, total["rows"]))), "jaccard/index")
+    bands = Bands(percent, total["largest"] or 1, total["rows"], common_shingles(docs, text, size, total["rows"]))
+    index = save(shared_entries(indexed(docs, text, size, bands)), "jaccard/entries")
+    index = save(index.join(index.groupBy("key").count().where(F.col("count") >= SHARED), "key", "left_semi"), "jaccard/index")
     chosen = save(info.join(index.select("key").distinct(), "key", "left_semi").groupBy("key").agg(F.min(ident).alias("one")), "jaccard/chosen")
     texts = docs.select(ident, text).join(broadcast_if_small(chosen.select("one")), F.col(ident).eqNullSafe(F.col("one")), "left_semi")
     sets = save(described(texts, text, ident, size, with_sets=True).join(chosen.select("key"), "key", "left_semi"), "jaccard/sets")
