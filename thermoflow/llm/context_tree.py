@@ -258,7 +258,7 @@ def scorer(shared, text: str, depth: int, ends: int) -> Callable[[pa.StructArray
             found = runs_of.of(runs(part, depth)).astype(np.float64)
             score.append(np.add.reduceat(found, np.cumsum([0, *map(len, part[:-1])])))
             every, cuts = hashes.of(part)
-            counted = count_of.of(every)
+            counted = count_of.of(every).astype(np.float64)
             for low, high in zip(cuts[:-1], cuts[1:], strict=True):
                 words, n = every[low:high], counted[low:high]
                 often = n > 0
