@@ -13,11 +13,16 @@ from pyspark.sql import functions as F
 
 SECOND_MS = 1000
 DAY_MS = 86_400_000
+# The farthest epoch second, either way, that is told apart: its milliseconds
+# still fit 64 bits when delays and window sizes are added.
+FARTHEST_SECOND = 9_000_000_000_000_000
 
 
 def event_time_ms(seconds: Column) -> Column:
-    """Epoch seconds to epoch milliseconds."""
-    return seconds.cast("bigint") * F.lit(SECOND_MS)
+    """Epoch seconds to epoch milliseconds; times beyond ``FARTHEST_SECOND`` count as that one."""
+    far = F.lit(FARTHEST_SECOND).cast("bigint")
+    whole = seconds.cast("bigint")
+    return F.when(whole > far, far).when(whole < -far, -far).otherwise(whole) * F.lit(SECOND_MS)
 
 
 def window_end_ms(time_ms: Column, size_ms: int) -> Column:

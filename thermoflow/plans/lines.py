@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from thermoflow.functions.timecols import event_time_ms
 from thermoflow.functions import parse
 from thermoflow.functions.text import record_text, split_dropping_trailing
 from thermoflow.sources import tables
@@ -159,7 +160,7 @@ def watermark_delay_profile(spark: SparkSession, tables_dir: str, accuracy: int
     lines more than 2 s late, and the share arriving before their event time.
     """
     good = good_lines(spark, tables_dir, keep=("seq", "arrived_at"))
-    delay = (F.unix_millis("arrived_at") - F.col("timestamp") * 1000).alias("delay_ms")
+    delay = (F.unix_millis("arrived_at") - event_time_ms(F.col("timestamp"))).alias("delay_ms")
     d = good.select("id", delay)
     pct = F.percentile_approx("delay_ms", [0.5, 0.95, 0.99], accuracy)
     agg = d.groupBy("id").agg(

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from thermoflow.functions.timecols import event_time_ms
 from thermoflow.functions.text import labelled, record_text
 from thermoflow.functions.timecols import DAY_MS, timestamp_ms
 from thermoflow.operators import lateness, prefix, rolling, routing, windows
@@ -156,7 +157,7 @@ def count_window_avg_readings(spark: SparkSession, tables_dir: str) -> DataFrame
 def watermark_bounded(spark: SparkSession, tables_dir: str, delay_ms: int = lateness.DELAY_MS) -> DataFrame:
     """Event time and the bounded-out-of-orderness watermark before every reading."""
     r = tables.sensor_readings(spark, tables_dir).where(F.col("timestamp").isNotNull())
-    r = r.select("seq", "id", (F.col("timestamp") * 1000).alias("event_time_ms"))
+    r = r.select("seq", "id", event_time_ms(F.col("timestamp")).alias("event_time_ms"))
     marked = lateness.with_watermark(r, delay_ms)
     behind = F.coalesce(F.col("event_time_ms") <= F.col("watermark_ms"), F.lit(False))
     return marked.select("seq", "id", "event_time_ms", "watermark_ms", behind.alias("behind"))
@@ -165,7 +166,7 @@ def watermark_bounded(spark: SparkSession, tables_dir: str, delay_ms: int = late
 def watermark_ascending(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Watermark for input assumed in time order (1 ms behind the greatest time), with violations flagged."""
     r = tables.sensor_readings(spark, tables_dir).where(F.col("timestamp").isNotNull())
-    r = r.select("seq", "id", (F.col("timestamp") * 1000).alias("event_time_ms"))
+    r = r.select("seq", "id", event_time_ms(F.col("timestamp")).alias("event_time_ms"))
     marked = lateness.with_watermark(r, 1)
     out_of_order = F.coalesce(F.col("event_time_ms") < F.col("max_before"), F.lit(False))
     return marked.select("seq", "id", "event_time_ms", "watermark_ms", out_of_order.alias("out_of_order"))
