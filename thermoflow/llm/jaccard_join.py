@@ -29,8 +29,6 @@ from thermoflow.llm.tasks import WordHashes, broadcast_if_small, column_bytes, m
 
 #: How many index entries a comparison of two sets costs.
 COMPARISON = 500
-#: Entries that similar sets share at least.
-SHARED = 4
 
 
 def shingle_sets(texts: list[bytes], size: int, hashes: WordHashes) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -69,9 +67,8 @@ class Segments:
 
     Every set leaves its ``spare`` weakest single segments out of the index:
     those with the fewest uncommon shingles, by content where they have as many.
-    Similar sets agree in ``spare`` + ``SHARED`` segments or more, and the
-    strongest of those are among the left-out ones of neither.  A double
-    segment counts for two where both agree wholly, so it has two entries.
+    Similar sets agree in more than ``spare`` segments, and the strongest of
+    those is among the left-out ones of neither.
     """
 
     single: int
@@ -111,10 +108,10 @@ class Bands:
         for few in range(-1, 4):
             spare = 0
             for _ in range(3):  # more segments have fewer shingles each
-                parts = differ + SHARED + spare
+                parts = differ + 1 + spare
                 expected = parts * sum(share(size / parts, n) for n in range(few + 1))
                 spare = math.ceil(expected + 2 * math.sqrt(expected))
-            parts = differ + SHARED + spare
+            parts = differ + 1 + spare
             for double in {0, parts // 4, parts // 2}:
                 if parts - 2 * double >= spare:
                     found = Segments(parts - 2 * double, double, spare)
@@ -157,9 +154,6 @@ class Bands:
             weakest = np.argpartition(strength, plan.spare - 1, axis=1)[:, :plan.spare]
             np.put_along_axis(wanted, weakest, False, axis=1)
         yield entry[wanted], sets[np.nonzero(wanted)[0]]
-        if plan.double:
-            again = mixed(entry[:, plan.single:])
-            yield again.ravel(), np.repeat(sets, plan.double)
         if plan.double:
             double = segment >= plan.single
             yield mixed(total[cell[double]] - values[double] + salt[segment[double]]), sets[row[double]]
@@ -301,8 +295,7 @@ def near_duplicates(docs: DataFrame, text: str = "text", ident: str = "doc_id",
     info = save(described(docs, text, ident, size), "jaccard/info")
     total = info.agg(F.max("n_shingles").alias("largest"), F.count("*").alias("rows")).first()
     bands = Bands(percent, total["largest"] or 1, total["rows"], common_shingles(docs, text, size, total["rows"]))
-    index = save(shared_entries(indexed(docs, text, size, bands)), "jaccard/entries")
-    index = save(index.join(index.groupBy("key").count().where(F.col("count") >= SHARED), "key", "left_semi"), "jaccard/index")
+    index = save(shared_entries(indexed(docs, text, size, bands)), "jaccard/index")
     chosen = save(info.join(index.select("key").distinct(), "key", "left_semi").groupBy("key").agg(F.min(ident).alias("one")), "jaccard/chosen")
     texts = docs.select(ident, text).join(broadcast_if_small(chosen.select("one")), F.col(ident).eqNullSafe(F.col("one")), "left_semi")
     sets = save(described(texts, text, ident, size, with_sets=True).join(chosen.select("key"), "key", "left_semi"), "jaccard/sets")
