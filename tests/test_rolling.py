@@ -84,6 +84,19 @@ def test_global_count_is_distributed_and_exact(spark):
     assert [r["count"] for r in got] == list(range(1, 5001))
 
 
+def test_global_prefix_over_several_spans_of_buckets(spark, monkeypatch):
+    from thermoflow.operators import prefix
+
+    monkeypatch.setattr(prefix, "BUCKETS_PER_SPAN", 7)
+    df = spark.range(0, 3000).select((F.col("id") * 5 - 4000).alias("seq"), F.pmod(F.col("id") * 37, F.lit(1009)).alias("v"))
+    got = prefix.running(df, [], ["seq"], [prefix.count("n"), prefix.max_of("top", F.col("v")), prefix.first_of("first", F.col("v"))],
+                         rows_per_bucket=50).orderBy("seq").collect()
+    top = 0
+    for i, r in enumerate(got):
+        top = max(top, i * 37 % 1009)
+        assert (r["n"], r["top"], r["first"]) == (i + 1, top, 0)
+
+
 def test_buckets_stay_balanced_when_arrivals_cluster(spark):
     from thermoflow.operators import prefix
 
@@ -91,8 +104,7 @@ def test_buckets_stay_balanced_when_arrivals_cluster(spark):
     spread = spark.range(0, 10_000).select((F.col("id") * 1000).alias("seq"))
     burst = spark.range(0, 5_000).select((F.lit(20_000_000) + F.col("id")).alias("seq"))
     df = spread.unionByName(burst).withColumn("id", F.lit("hot"))
-    plan = prefix.plan_buckets(df, "seq", 1_000)
-    sizes = [r["count"] for r in plan.assign(df, "seq").groupBy("_bucket").count().collect()]
-    assert max(sizes) <= 1_600 and sum(sizes) == 15_000
+    sizes = [r["count"] for r in prefix.with_bucket(df, "seq", 1_000).groupBy("_bucket").count().collect()]
+    assert max(sizes) <= 1_000 and sum(sizes) == 15_000
     got = rolling.keyed_running_count(df, rows_per_bucket=1_000).orderBy("seq").collect()
     assert [r["count"] for r in got] == list(range(1, 15_001))

@@ -3,6 +3,8 @@ import os
 import sqlite3
 import tempfile
 
+import pytest
+from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
 from thermoflow.operators import rolling, udf
@@ -81,6 +83,22 @@ def test_ordered_fold_in_chunks(spark, sample):
     assert got.exceptAll(native).count() == 0 and native.exceptAll(got).count() == 0
 
 
+@pytest.mark.parametrize("rows_per_bucket", [3, 1_000_000])
+def test_ordered_fold_refuses_a_reduce_that_is_not_associative(spark, rows_per_bucket):
+    def smooth(acc, row):
+        return {"v": 0.5 * acc["v"] + 0.5 * row["v"]}
+
+    df = spark.createDataFrame([(i, "a", float(i)) for i in range(8)], "seq long, id string, v double")
+    with pytest.raises(PythonException, match="not associative"):
+        udf.ordered_fold(df, "id", "seq", smooth, ["v"], "seq long, id string, v double", rows_per_bucket).collect()
+
+
+def test_accumulators_are_handed_on_when_a_task_has_many_keys(spark):
+    df = spark.range(0, 1000, 1, 2).select((F.col("id") % 50).alias("k"), F.col("id").cast("double").alias("temperature"))
+    got = udf.aggregate_with(df, ["k"], custom.MeanAccumulator(), ["temperature"], "mean", "double", accumulators=7)
+    assert {r.k: r["mean"] for r in got.collect()} == {k: k + 475.0 for k in range(50)}
+
+
 def test_partition_views(spark, small_dir):
     df = custom.shuffle_and_key_partitioning(spark, small_dir, n=3)
     assert df.where("partition_index < 0 or partition_index >= 3").count() == 0

@@ -33,20 +33,18 @@ TOO_LATE = "too_late"
 WINDOW_MS = 15_000
 DELAY_MS = 2_000
 LATENESS_MS = 60_000
-# Broadcast the per-window fire table only up to this many windows.
-BROADCAST_WINDOW_ENDS = 2_000_000
 
 R = prefix.DEFAULT_ROWS_PER_BUCKET
 
 
 def with_watermark(df: DataFrame, delay_ms: int = DELAY_MS, order: str = "seq", time_col: str = "event_time_ms",
-                   rows_per_bucket: int = R, plan=None) -> DataFrame:
+                   rows_per_bucket: int = R) -> DataFrame:
     """Add ``max_before`` (greatest earlier event time) and ``watermark_ms``.
 
     Both are null for the first row in ``order``.
     """
     out = prefix.running(df, [], [order], [prefix.max_of("max_before", F.col(time_col))],
-                         inclusive=False, rows_per_bucket=rows_per_bucket, plan=plan)
+                         inclusive=False, rows_per_bucket=rows_per_bucket)
     return out.withColumn("watermark_ms", F.col("max_before") - F.lit(delay_ms))
 
 
@@ -58,7 +56,7 @@ def lateness_class(watermark: F.Column, end_ms: F.Column, lateness_ms: int = LAT
 
 
 def classify(readings: DataFrame, window_ms: int = WINDOW_MS, delay_ms: int = DELAY_MS,
-             lateness_ms: int = LATENESS_MS, rows_per_bucket: int = R, plan=None) -> DataFrame:
+             lateness_ms: int = LATENESS_MS, rows_per_bucket: int = R) -> DataFrame:
     """Label every reading with its window end, the watermark before it and its class.
 
     Input columns: ``seq, id, timestamp`` (epoch seconds) and any others;
@@ -66,27 +64,28 @@ def classify(readings: DataFrame, window_ms: int = WINDOW_MS, delay_ms: int = DE
     """
     timed = readings.withColumn("event_time_ms", event_time_ms(F.col("timestamp")))
     timed = timed.withColumn("window_end_ms", window_end_ms(F.col("event_time_ms"), window_ms))
-    marked = with_watermark(timed, delay_ms, rows_per_bucket=rows_per_bucket, plan=plan)
+    marked = with_watermark(timed, delay_ms, rows_per_bucket=rows_per_bucket)
     return marked.withColumn("class", lateness_class(F.col("watermark_ms"), F.col("window_end_ms"), lateness_ms))
 
 
-def _fire_points(classified: DataFrame, delay_ms: int, rows_per_bucket: int, plan) -> DataFrame:
-    """For every window end ``e``, the seq of the row that fires it on time.
+def fire_points(ends: DataFrame, rows: DataFrame, delay_ms: int, rows_per_bucket: int = R) -> DataFrame:
+    """``window_end_ms, fire_seq``: for each of the ``ends``, the seq of the row that fires it on time.
 
-    That row is the first in arrival order whose event time reaches
-    ``e - 1 + delay``; the lookup is a suffix minimum of seq over event
-    time (descending), again through the bucketed prefix.  Ends that no row
-    reaches get a null fire seq (they fire at the end of input).
+    That row is the first in arrival order (``seq``) whose ``event_time_ms``
+    reaches ``e - 1 + delay``; the lookup is a suffix minimum of seq over event
+    time (descending), again through the bucketed prefix, so no pairs of rows
+    and ends are formed.  It runs over distinct times, so an odd time far from
+    the others only adds a range of its own.  Ends that no row reaches get a
+    null fire seq.
     """
-    per_time = (classified.groupBy("event_time_ms").agg(F.min("seq").alias("mseq"))
+    per_time = (rows.groupBy("event_time_ms").agg(F.min("seq").alias("mseq"))
                 .select((-F.col("event_time_ms")).alias("_ord"), F.lit(0).alias("_typ"),
                         F.col("mseq"), F.lit(None).cast("bigint").alias("window_end_ms")))
-    ends = (classified.select("window_end_ms").distinct()
-            .select((-(F.col("window_end_ms") - 1 + F.lit(delay_ms))).alias("_ord"), F.lit(1).alias("_typ"),
-                    F.lit(None).cast("bigint").alias("mseq"), F.col("window_end_ms")))
-    probe = prefix.running(per_time.unionByName(ends), [], ["_ord", "_typ"],
-                           [prefix.min_of("fire_seq", F.col("mseq"))], rows_per_bucket=rows_per_bucket,
-                           plan=plan)
+    probes = (ends.select("window_end_ms").distinct()
+              .select((-(F.col("window_end_ms") - 1 + F.lit(delay_ms))).alias("_ord"), F.lit(1).alias("_typ"),
+                      F.lit(None).cast("bigint").alias("mseq"), F.col("window_end_ms")))
+    probe = prefix.running(per_time.unionByName(probes), [], ["_ord", "_typ"],
+                           [prefix.min_of("fire_seq", F.col("mseq"))], rows_per_bucket=rows_per_bucket)
     return probe.where(F.col("_typ") == 1).select("window_end_ms", "fire_seq")
 
 
@@ -107,20 +106,7 @@ def firings_and_side_output(readings: DataFrame, window_ms: int = WINDOW_MS, del
     side output holds the too-late rows unchanged (``seq, id, timestamp,
     temperature``).  Both come from one classification of the rows.
     """
-    stats = readings.agg(F.min("seq").alias("s_lo"), F.max("seq").alias("s_hi"), F.count(F.lit(1)).alias("n"),
-                         F.min("timestamp").alias("t_lo"), F.max("timestamp").alias("t_hi")).first()
-    if stats["n"] == 0:
-        seq_plan, ord_plan, n_ends = prefix.BucketPlan(), prefix.BucketPlan(), 0
-    else:
-        n = int(stats["n"])
-        seq_plan = prefix.plan_buckets(readings, "seq", rows_per_bucket)
-        t_lo, t_hi = int(stats["t_lo"]) * 1000, int(stats["t_hi"]) * 1000
-        n_ends = (t_hi - t_lo) // window_ms + 2
-        # Order values of the fire-point lookup: -event time and -(end - 1 + delay).  They
-        # are distinct times, so equal-width ranges of time hold balanced counts.
-        ord_plan = prefix.bucket_plan(-(t_hi + window_ms + delay_ms), -(t_lo - window_ms), n + n_ends,
-                                      rows_per_bucket)
-    c = classify(readings, window_ms, delay_ms, lateness_ms, rows_per_bucket, plan=seq_plan).select(
+    c = classify(readings, window_ms, delay_ms, lateness_ms, rows_per_bucket).select(
         "seq", "id", "timestamp", "temperature", "event_time_ms", "window_end_ms", "class")
     # Three branches read the classified rows; checkpoint them once to the shared
     # checkpoint folder so the watermark is computed a single time.
@@ -131,16 +117,12 @@ def firings_and_side_output(readings: DataFrame, window_ms: int = WINDOW_MS, del
     on_time = (c.where(F.col("class") == ON_TIME)
                 .groupBy("id", "window_end_ms").agg(F.min(rec).alias("first_min")))
 
-    fire_points = _fire_points(c, delay_ms, rows_per_bucket, ord_plan)
-    if n_ends <= BROADCAST_WINDOW_ENDS:
-        fire_points = F.broadcast(fire_points)
-    on_time_firings = on_time.join(fire_points, "window_end_ms", "left").select(
+    on_time_firings = on_time.join(fire_points(on_time, c, delay_ms, rows_per_bucket), "window_end_ms", "left").select(
         "id", "window_end_ms", "fire_seq", F.lit(False).alias("late"), F.col("first_min").alias("m"))
 
     late = c.where(F.col("class") == LATE_ACCEPTED).withColumn("_rec", rec)
     late_running = prefix.running(late, ["id", "window_end_ms"], ["seq"],
-                                  [prefix.min_of("_run_min", F.col("_rec"))], rows_per_bucket=rows_per_bucket,
-                                  plan=seq_plan)
+                                  [prefix.min_of("_run_min", F.col("_rec"))], rows_per_bucket=rows_per_bucket)
     late_firings = late_running.join(on_time, ["id", "window_end_ms"], "left").select(
         "id", "window_end_ms", F.col("seq").alias("fire_seq"), F.lit(True).alias("late"),
         F.least(F.col("_run_min"), F.col("first_min")).alias("m"))

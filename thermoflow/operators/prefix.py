@@ -7,21 +7,18 @@ task; a key holding a third of the data, or a global prefix with no key at
 all, then lands on a single task.
 
 :func:`running` instead cuts the order column into ranges ("buckets") of a
-bounded number of rows and works in two passes:
-
-Buckets hold about the same number of rows (split points come from a
-quantile sketch of the order column), so a burst of arrivals in a narrow
-range does not make one bucket large.
+fixed number of values.  Arrival numbers are unique, so a range never holds
+more rows than that, however large the table is and however its arrivals
+cluster.  It works in two passes:
 
 1. aggregate each (key, bucket) - a map-side combined aggregate - and take
-   the exclusive prefix of those partial results over the buckets of each
-   key (a small table);
+   the exclusive prefix of those totals over the buckets of each key;
 2. attach that prefix to every row and finish with a window inside each
-   (key, bucket), which never holds more than ``rows_per_bucket`` rows.
+   (key, bucket).
 
-When the whole input fits in one bucket the first pass is skipped and the
-plan is a plain keyed window.  Only decomposable aggregates are offered:
-count, max, min and first (by order).
+The plan is the same for every input, and needs no query of its own to size
+it.  Only decomposable aggregates are offered: count, max, min and first (by
+order).
 """
 
 from __future__ import annotations
@@ -31,10 +28,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Rows per bucket: the most rows a single window task sees.
-DEFAULT_ROWS_PER_BUCKET = 4_000_000
-# A bucket table up to this many rows is broadcast (its size is known exactly).
-BROADCAST_BUCKETS = 200_000
+# Order values per bucket: the most rows a single window task sees when the order is unique.
+DEFAULT_ROWS_PER_BUCKET = 1_000_000
+# Buckets per span: a global prefix takes its bucket totals in spans of this many.
+BUCKETS_PER_SPAN = 100_000
 
 
 @dataclass(frozen=True)
@@ -80,14 +77,13 @@ def _bucket_agg(a: Agg, col: Column | None, order_key: Column):
     return _window_agg(a, col)
 
 
-def _prefix_of_buckets(a: Agg, col: Column):
+def _merged(a: Agg, col: Column, order_key: Column | None = None) -> Column:
+    """One total of several totals; ``order_key`` orders them where they are grouped, not windowed."""
     if a.kind == "count":
         return F.sum(col)
-    if a.kind == "max":
-        return F.max(col)
-    if a.kind == "min":
-        return F.min(col)
-    return F.first(col)
+    if a.kind == "first":
+        return F.first(col) if order_key is None else F.min_by(col, order_key)
+    return _window_agg(a, col)
 
 
 def _combine(a: Agg, prefix: Column, local: Column) -> Column:
@@ -100,76 +96,32 @@ def _combine(a: Agg, prefix: Column, local: Column) -> Column:
     return F.when(prefix.isNotNull(), prefix).otherwise(local)
 
 
-@dataclass(frozen=True)
-class BucketPlan:
-    """How to cut an order column into buckets.
-
-    Either equal-width ranges (``lo``, ``width``), for value domains that are
-    dense by construction, or explicit ``splits`` taken from approximate
-    quantiles, so every bucket holds about the same number of rows however
-    the values cluster.
-    """
-
-    buckets: int = 1
-    lo: int = 0
-    width: int = 1
-    splits: tuple[float, ...] = ()
+def with_bucket(df: DataFrame, order_col: str, values: int, out: str = "_bucket") -> DataFrame:
+    """Add ``out``, the number of the range of ``values`` order values that a row is in."""
+    return df.withColumn(out, F.expr(f"`{order_col}` div {values}"))
 
-    def assign(self, df: DataFrame, order_col: str, out: str = "_bucket") -> DataFrame:
-        """Add the bucket index of each row as ``out``."""
-        if self.buckets <= 1:
-            return df.withColumn(out, F.lit(0).cast("bigint"))
-        if not self.splits:
-            b = F.floor((F.col(order_col) - F.lit(self.lo)) / F.lit(self.width)).cast("bigint")
-            return df.withColumn(out, b)
-        # Binary search over the split points, inside the JVM.
-        from pyspark.ml.feature import Bucketizer
 
-        staged = df.withColumn("_order_value", F.col(order_col).cast("double"))
-        cut = Bucketizer(splits=[float("-inf"), *self.splits, float("inf")], inputCol="_order_value",
-                         outputCol=out, handleInvalid="keep")
-        return cut.transform(staged).withColumn(out, F.col(out).cast("bigint")).drop("_order_value")
-
-
-# Relative rank error of the quantile sketch, as a fraction of one bucket.
-QUANTILE_SLACK = 0.25
-
-
-def plan_buckets(df: DataFrame, order_col: str, rows_per_bucket: int) -> BucketPlan:
-    """Plan buckets of about ``rows_per_bucket`` rows over ``order_col``.
-
-    One small aggregate (count, min, max of the order column) sizes the
-    plan; only when more than one bucket is needed does a distributed
-    quantile sketch choose the split points, which come back to the driver
-    as one number per bucket.
-    """
-    stats = df.agg(F.min(order_col).alias("lo"), F.max(order_col).alias("hi"),
-                   F.count(F.lit(1)).alias("n")).first()
-    if stats is None or stats["n"] == 0 or stats["lo"] is None:
-        return BucketPlan()
-    n = int(stats["n"])
-    buckets = max(1, -(-n // max(1, rows_per_bucket)))
-    if buckets <= 1:
-        return BucketPlan()
-    probabilities = [i / buckets for i in range(1, buckets)]
-    points = df.approxQuantile(order_col, probabilities, QUANTILE_SLACK / buckets)
-    splits = tuple(sorted(set(float(p) for p in points if p is not None)))
-    if not splits:
-        return BucketPlan()
-    return BucketPlan(buckets=len(splits) + 1, splits=splits)
-
-
-def bucket_plan(lo: int, hi: int, n: int, rows_per_bucket: int) -> BucketPlan:
-    """Equal-width plan for ``n`` rows whose order values lie in ``[lo, hi]``."""
-    buckets = max(1, -(-n // max(1, rows_per_bucket)))
-    span = hi - lo + 1
-    width = max(1, -(-span // buckets))
-    return BucketPlan(buckets=-(-span // width), lo=lo, width=width)
+def _before(totals: DataFrame, keys: list[str], aggs: list[Agg]) -> DataFrame:
+    """``keys, _bucket, _p0, _p1, ...``: what the buckets before each one add up to."""
+    earlier = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    if keys:
+        return totals.select(*keys, "_bucket", *[_merged(a, F.col(f"_b{i}")).over(earlier).alias(f"_p{i}")
+                                                 for i, a in enumerate(aggs)])
+    # No key splits a global prefix, so its totals are taken in two levels: spans, then the buckets of each.
+    totals = with_bucket(totals, "_bucket", BUCKETS_PER_SPAN, "_span")
+    spans = totals.groupBy("_span").agg(*[_merged(a, F.col(f"_b{i}"), F.col("_bucket")).alias(f"_t{i}")
+                                          for i, a in enumerate(aggs)])
+    earlier_spans = Window.orderBy("_span").rowsBetween(Window.unboundedPreceding, -1)
+    spans = spans.select("_span", *[_merged(a, F.col(f"_t{i}")).over(earlier_spans).alias(f"_s{i}")
+                                    for i, a in enumerate(aggs)])
+    inside = Window.partitionBy("_span").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    return totals.join(spans, "_span").select(
+        "_bucket", *[_combine(a, F.col(f"_s{i}"), _merged(a, F.col(f"_b{i}")).over(inside)).alias(f"_p{i}")
+                     for i, a in enumerate(aggs)])
 
 
 def running(df: DataFrame, keys: list[str], order: list[str], aggs: list[Agg],
-            inclusive: bool = True, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
-            plan: BucketPlan | None = None) -> DataFrame:
+            inclusive: bool = True, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
     """Add one running-aggregate column per ``Agg`` to every row of ``df``.
 
     ``keys`` scope the aggregate (none means one global prefix), ``order``
@@ -178,62 +130,32 @@ def running(df: DataFrame, keys: list[str], order: list[str], aggs: list[Agg],
     row itself; otherwise the value covers strictly earlier rows and is
     null for a key's first row; with one order column "strictly earlier"
     means a smaller order value, so rows that share a value never see each
-    other.  Key columns must not be null.  ``plan``
-    (from :func:`plan_buckets`) skips the sizing query when the caller
-    already knows the range and size of the order column.
+    other.  Key columns must not be null.
+
+    A bucket spans ``rows_per_bucket`` values of the first order column.
+    Where many rows share a value, pass fewer: 1 leaves only the rows of one
+    value together.
     """
     frame_end = 0 if inclusive else -1
     by_value = not inclusive and len(order) == 1
     order_cols = [F.col(c) for c in order]
-
-    def frame(w):
-        if by_value:
-            return w.rangeBetween(Window.unboundedPreceding, -1)
-        return w.rowsBetween(Window.unboundedPreceding, frame_end)
-
     # A single order column keeps the per-bucket aggregate a hash aggregate.
     order_key = order_cols[0] if len(order_cols) == 1 else F.struct(*order_cols)
 
-    plan = plan if plan is not None else plan_buckets(df, order[0], rows_per_bucket)
-    buckets = plan.buckets
-    base = df
-    tmp_cols = {}
+    base = with_bucket(df, order[0], rows_per_bucket)
+    values = {}
     for i, a in enumerate(aggs):
         if a.value is not None:
-            tmp_cols[a.name] = f"_v{i}"
+            values[a.name] = F.col(f"_v{i}")
             base = base.withColumn(f"_v{i}", a.value)
 
-    def val(a: Agg):
-        return F.col(tmp_cols[a.name]) if a.name in tmp_cols else None
-
-    if buckets <= 1:
-        w = frame(Window.partitionBy(*keys).orderBy(*order_cols))
-        out = base
-        for a in aggs:
-            local = _window_agg(a, val(a)).over(w)
-            if a.kind == "count":
-                local = F.coalesce(local, F.lit(0)) if not inclusive else local
-            out = out.withColumn(a.name, local)
-        return out.drop(*tmp_cols.values())
-
-    base = plan.assign(base, order[0])
-
-    per_bucket = base.groupBy(*keys, "_bucket").agg(
-        *[_bucket_agg(a, val(a), order_key).alias(f"_b{i}") for i, a in enumerate(aggs)]
-    )
-    wb = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    prefix = per_bucket.select(
-        *keys, "_bucket",
-        *[_prefix_of_buckets(a, F.col(f"_b{i}")).over(wb).alias(f"_p{i}") for i, a in enumerate(aggs)]
-    )
-    if not keys and buckets <= BROADCAST_BUCKETS:
-        prefix = F.broadcast(prefix)
-    joined = base.join(prefix, on=[*keys, "_bucket"], how="left")
-
-    w = frame(Window.partitionBy(*keys, "_bucket").orderBy(*order_cols))
-    out = joined
+    totals = base.groupBy(*keys, "_bucket").agg(
+        *[_bucket_agg(a, values.get(a.name), order_key).alias(f"_b{i}") for i, a in enumerate(aggs)])
+    out = base.join(_before(totals, keys, aggs), on=[*keys, "_bucket"], how="left")
+
+    w = Window.partitionBy(*keys, "_bucket").orderBy(*order_cols)
+    w = (w.rangeBetween(Window.unboundedPreceding, -1) if by_value
+         else w.rowsBetween(Window.unboundedPreceding, frame_end))
     for i, a in enumerate(aggs):
-        local = _window_agg(a, val(a)).over(w)
-        out = out.withColumn(a.name, _combine(a, F.col(f"_p{i}"), local))
-    drop = ["_bucket", *tmp_cols.values(), *[f"_p{i}" for i in range(len(aggs))]]
-    return out.drop(*drop)
+        out = out.withColumn(a.name, _combine(a, F.col(f"_p{i}"), _window_agg(a, values.get(a.name)).over(w)))
+    return out.drop("_bucket", *[f"_v{i}" for i in range(len(aggs))], *[f"_p{i}" for i in range(len(aggs))])

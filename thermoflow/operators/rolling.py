@@ -66,17 +66,11 @@ def global_running_count(df: DataFrame, order: str = "seq", rows_per_bucket: int
 def _last_rows_frame(df: DataFrame, key: str, order: str, n: int, rows_per_bucket: int):
     """Return ``(frame_df, window)`` so that ``agg.over(window)`` sees each row's last ``n`` rows.
 
-    Small inputs use one window per key.  Larger ones number each key's rows
-    with the bucketed running count and cut them into chunks of
-    ``rows_per_bucket``; the last ``n - 1`` rows of a chunk are copied into
-    the next chunk as a halo, so every frame is complete inside one chunk
-    and no key needs a single task.  Halo copies are marked ``_halo``.
+    The bucketed running count numbers each key's rows (``_k``), which are cut
+    into chunks of ``rows_per_bucket``; the last ``n - 1`` rows of a chunk are
+    copied into the next chunk as a halo, so every frame is complete inside one
+    chunk and no key needs a single task.  Halo copies are marked ``_halo``.
     """
-    buckets = prefix.plan_buckets(df, order, rows_per_bucket).buckets
-    frame = (Window.unboundedPreceding if n is None else -(n - 1))
-    if buckets <= 1:
-        w = Window.partitionBy(key).orderBy(order).rowsBetween(frame, 0)
-        return df.withColumn("_halo", F.lit(False)), w, Window.partitionBy(key).orderBy(order)
     counted = prefix.running(df, [key], [order], [prefix.count("_k")], rows_per_bucket=rows_per_bucket)
     chunk = max(rows_per_bucket, n)
     counted = counted.withColumn("_chunk", F.floor((F.col("_k") - 1) / F.lit(chunk)).cast("bigint"))
@@ -84,14 +78,13 @@ def _last_rows_frame(df: DataFrame, key: str, order: str, n: int, rows_per_bucke
     copies = F.when(in_tail, F.array(F.lit(False), F.lit(True))).otherwise(F.array(F.lit(False)))
     expanded = (counted.withColumn("_halo", F.explode(copies))
                 .withColumn("_chunk", F.col("_chunk") + F.col("_halo").cast("bigint")))
-    w = Window.partitionBy(key, "_chunk").orderBy("_k").rowsBetween(frame, 0)
-    return expanded, w, Window.partitionBy(key, "_chunk").orderBy("_k")
+    return expanded, Window.partitionBy(key, "_chunk").orderBy("_k").rowsBetween(-(n - 1), 0)
 
 
 def last_n_values(readings: DataFrame, n: int = 10, key: str = "id", order: str = "seq",
                   value: str = "temperature", rows_per_bucket: int = R) -> DataFrame:
     """For every row, the key's last ``n`` values up to it, oldest first."""
-    framed, w, _ = _last_rows_frame(readings, key, order, n, rows_per_bucket)
+    framed, w = _last_rows_frame(readings, key, order, n, rows_per_bucket)
     out = framed.withColumn("history", F.collect_list(F.col(value)).over(w))
     return out.where(~F.col("_halo")).select(order, key, "history")
 
@@ -102,9 +95,7 @@ def count_window_average(readings: DataFrame, size: int = 10, slide: int = 2, ke
 
     Partial windows fire; rows between firings emit nothing.
     """
-    framed, w, w_rank = _last_rows_frame(readings, key, order, size, rows_per_bucket)
-    if "_k" not in framed.columns:
-        framed = framed.withColumn("_k", F.row_number().over(w_rank))
+    framed, w = _last_rows_frame(readings, key, order, size, rows_per_bucket)
     out = framed.withColumn("avg_temperature", F.avg(F.col(value)).over(w))
     fired = out.where(~F.col("_halo") & (F.pmod(F.col("_k"), F.lit(slide)) == 0))
     return fired.select(key, order, "avg_temperature")

@@ -20,9 +20,11 @@ puts an unbounded group in one task:
 
 from __future__ import annotations
 
+import functools
 import itertools
+import math
 import pickle
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import pandas as pd
 import pyarrow as pa
@@ -81,40 +83,27 @@ def _ddl(schema: str | T.StructType) -> T.StructType:
     return schema if isinstance(schema, T.StructType) else T.DataType.fromDDL(schema)
 
 
-def _iter_groups(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[tuple[tuple, list[dict]]]:
-    """Split key-sorted Arrow batches into whole groups of row dicts, also across batch boundaries."""
-    pend_key, pend_rows = None, []
-    for b in batches:
-        for row in b.to_pylist():
-            k = tuple(row[c] for c in keys)
-            if pend_rows and k != pend_key:
-                yield pend_key, pend_rows
-                pend_rows = []
-            pend_key = k
-            pend_rows.append(row)
-    if pend_rows:
-        yield pend_key, pend_rows
+def _groups(batches: Iterator[pa.RecordBatch], keys: list[str]):
+    """Key-sorted Arrow batches as ``(key, row iterator)`` pairs; one batch in memory at a time."""
+    rows = (row for batch in batches for row in batch.to_pylist())
+    return itertools.groupby(rows, key=lambda r: tuple(r[c] for c in keys))
 
 
 def per_group(df: DataFrame, keys: list[str], order: list[str],
-              fn: Callable[[tuple, list[dict]], list[dict]], schema: str | T.StructType) -> DataFrame:
-    """Call ``fn(key, rows)`` once per group, rows as dicts sorted by ``order``.
+              fn: Callable[[tuple, Iterator[dict]], Iterable[dict]], schema: str | T.StructType) -> DataFrame:
+    """Call ``fn(key, rows)`` once per group; ``rows`` iterates over dicts sorted by ``order``.
 
     Groups are formed inside hash partitions sorted by key and order, so
     there is one Python call per partition rather than one Arrow round trip
-    per group; Arrow keeps NaN and null apart.
+    per group; Arrow keeps NaN and null apart.  Rows are read and results
+    handed on as they come, so a group is never held whole.
     """
     out_schema = _ddl(schema)
     arrow_schema = _arrow_schema(out_schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        out: list[dict] = []
-        for key, rows in _iter_groups(batches, keys):
-            out.extend(fn(key, rows))
-            if len(out) >= OUTPUT_BATCH_ROWS:
-                yield pa.RecordBatch.from_pylist(out, schema=arrow_schema)
-                out = []
-        if out:
+        found = (row for key, rows in _groups(batches, keys) for row in fn(key, rows))
+        while out := list(itertools.islice(found, OUTPUT_BATCH_ROWS)):
             yield pa.RecordBatch.from_pylist(out, schema=arrow_schema)
 
     arranged = df.repartition(*[F.col(k) for k in keys]).sortWithinPartitions(*keys, *order)
@@ -138,66 +127,70 @@ def flat_map(df: DataFrame, fn: Callable[[tuple], Iterator[tuple]], schema: str
     return df.select(*columns).mapInArrow(run, out_schema)
 
 
+def _alike(a: dict, b: dict, fields: list[str]) -> bool:
+    """Whether two records hold the same values, up to the rounding of floating-point sums."""
+    def same(x, y):
+        if isinstance(x, float) and isinstance(y, float):
+            return math.isclose(x, y, rel_tol=1e-9, abs_tol=1e-12) or (math.isnan(x) and math.isnan(y))
+        return x == y
+
+    return all(same(a[f], b[f]) for f in fields)
+
+
 def ordered_fold(df: DataFrame, key: str, order: str, reduce_fn: Callable[[dict, dict], dict],
                  fields: list[str], schema: str, rows_per_bucket: int = prefix.DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
     """Fold each key's rows in ``order`` with ``reduce_fn(acc, row) -> acc``, emitting every step.
 
     Rows are dicts of ``fields``; the first row of a key passes through as
     the first accumulator, and the output holds ``order``, ``key`` and the
-    accumulator's ``fields`` for every input row.  The input is cut into
-    arrival-order chunks of at most ``rows_per_bucket`` rows: each chunk is
-    folded on its own, the chunk results are folded per key (a small
+    accumulator's ``fields`` for every input row.  ``order`` is unique and
+    integral; ``reduce_fn`` returns a new record and leaves its arguments alone.
+
+    The input is cut into chunks of ``rows_per_bucket`` order values: each
+    chunk is folded on its own, the chunk results are folded per key (a small
     table), and every chunk is then replayed from the fold of the chunks
-    before it.  That is exact for an associative ``reduce_fn`` - the same
-    requirement a combinable reduce has - and no key is ever held whole by
-    one task.
+    before it, so no key is ever held whole by one task.  That needs an
+    associative ``reduce_fn``.  Every chunk, also the only one of a small
+    input, checks that folding its rows first gives the same end; the job
+    fails with an error if it does not.
     """
     ship_library(df.sparkSession)
-    plan = prefix.plan_buckets(df, order, rows_per_bucket)
-    buckets = plan.buckets
-    base = df.select(*dict.fromkeys([order, key, *fields]))
-
-    def replay(start: dict | None, rows: list[dict]) -> list[dict]:
-        acc, out = start, []
-        for rec in rows:
-            acc = dict(rec) if acc is None else reduce_fn(acc, rec)
-            step = dict(acc)
-            step[order], step[key] = rec[order], rec[key]
-            out.append(step)
-        return out
-
-    if buckets <= 1:
-        return per_group(base, [key], [order], lambda k, rows: replay(None, rows), schema)
-
-    key_type = df.schema[key].dataType
-    chunked = plan.assign(base, order)
+    chunked = prefix.with_bucket(df.select(*dict.fromkeys([order, key, *fields])), order, rows_per_bucket)
+    key_field, chunk_field = T.StructField(key, df.schema[key].dataType), T.StructField("_bucket", T.LongType())
 
     def fold_chunk(k, rows):
-        return [{key: k[0], "_bucket": k[1], "_acc": pickle.dumps(replay(None, rows)[-1])}]
+        acc = functools.reduce(reduce_fn, ({f: r[f] for f in fields} for r in rows))
+        yield {key: k[0], "_bucket": k[1], "_acc": pickle.dumps(acc)}
 
-    summary_schema = T.StructType([T.StructField(key, key_type), T.StructField("_bucket", T.LongType()),
-                                   T.StructField("_acc", T.BinaryType())])
-    summaries = per_group(chunked, [key, "_bucket"], [order], fold_chunk, summary_schema)
+    summaries = per_group(chunked, [key, "_bucket"], [order], fold_chunk,
+                          T.StructType([key_field, chunk_field, T.StructField("_acc", T.BinaryType())]))
 
     def chunk_starts(k, rows):
-        acc, out = None, []
+        acc = None
         for r in rows:
-            out.append({key: k[0], "_bucket": r["_bucket"], "_start": None if acc is None else pickle.dumps(acc)})
+            yield {key: k[0], "_bucket": r["_bucket"], "_start": None if acc is None else pickle.dumps(acc)}
             part = pickle.loads(r["_acc"])
             acc = part if acc is None else reduce_fn(acc, part)
-        return out
 
-    start_schema = T.StructType([T.StructField(key, key_type), T.StructField("_bucket", T.LongType()),
-                                 T.StructField("_start", T.BinaryType())])
-    starts = per_group(summaries, [key], ["_bucket"], chunk_starts, start_schema)
-    joined = chunked.join(starts, [key, "_bucket"], "left")
+    starts = per_group(summaries, [key], ["_bucket"], chunk_starts,
+                       T.StructType([key_field, chunk_field, T.StructField("_start", T.BinaryType())]))
 
-    def fold_from_start(k, rows):
-        blob = rows[0]["_start"]
-        start = None if blob is None else pickle.loads(blob)
-        return replay(start, [{c: r[c] for c in r if c not in ("_bucket", "_start")} for r in rows])
+    def replay(k, rows):
+        start = acc = own = None
+        for r in rows:
+            row = {f: r[f] for f in fields}
+            if start is None and r["_start"] is not None:
+                start = acc = pickle.loads(r["_start"])
+            if start is None:
+                start = acc = row
+            else:
+                acc = reduce_fn(acc, row)
+                own = row if own is None else reduce_fn(own, row)
+            yield {**acc, order: r[order], key: k[0]}
+        if own is not None and not _alike(reduce_fn(start, own), acc, fields):
+            raise ValueError(f"the reduce function is not associative: key {k[0]!r} ends differently when its rows are folded in parts")
 
-    return per_group(joined, [key, "_bucket"], [order], fold_from_start, schema)
+    return per_group(chunked.join(starts, [key, "_bucket"], "left"), [key, "_bucket"], [order], replay, schema)
 
 
 class Accumulator:
@@ -217,13 +210,14 @@ class Accumulator:
 
 
 def aggregate_with(df: DataFrame, keys: list[str], acc: Accumulator, fields: list[str],
-                   result_name: str, result_type: str) -> DataFrame:
+                   result_name: str, result_type: str, accumulators: int = 100_000) -> DataFrame:
     """Aggregate ``fields`` per ``keys`` with a user accumulator.
 
     Each task first folds its own rows into one accumulator per key
     (``create`` + ``add``), so only partial accumulators cross the shuffle;
     the reducers ``merge`` the partials and call ``result``.  A hot key
-    therefore reaches its reducer as one small value per map task.
+    therefore reaches its reducer as few small values per map task.  A task
+    holds at most ``accumulators`` of them and hands them on when it has more keys.
     """
     ship_library(df.sparkSession)
     key_fields = [df.schema[k] for k in keys]
@@ -232,14 +226,22 @@ def aggregate_with(df: DataFrame, keys: list[str], acc: Accumulator, fields: lis
 
     def partial(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         state: dict = {}
+
+        def handed_on() -> pa.RecordBatch:
+            rows = [{**dict(zip(keys, k)), "_acc": pickle.dumps(a)} for k, a in state.items()]
+            state.clear()
+            return pa.RecordBatch.from_pylist(rows, schema=partial_arrow)
+
         for batch in batches:
             for rec in batch.to_pylist():
                 k = tuple(rec[c] for c in keys)
-                a = state.get(k)
-                state[k] = acc.add(acc.create() if a is None else a, rec)
+                if k not in state:
+                    if len(state) >= accumulators:
+                        yield handed_on()
+                    state[k] = acc.create()
+                state[k] = acc.add(state[k], rec)
         if state:
-            rows = [{**dict(zip(keys, k)), "_acc": pickle.dumps(a)} for k, a in state.items()]
-            yield pa.RecordBatch.from_pylist(rows, schema=partial_arrow)
+            yield handed_on()
 
     partials = df.select(*dict.fromkeys([*keys, *fields])).mapInArrow(partial, partial_schema)
     out_schema = T.StructType([*key_fields, T.StructField(result_name, T.DataType.fromDDL(result_type))])
@@ -254,15 +256,6 @@ def aggregate_with(df: DataFrame, keys: list[str], acc: Accumulator, fields: lis
     return per_group(partials, keys, [], final, out_schema)
 
 
-def _lazy_groups(batches: Iterator[pa.RecordBatch], keys: list[str]):
-    """Key-sorted Arrow batches as ``(key, row iterator)`` pairs; one batch in memory at a time."""
-    def rows():
-        for b in batches:
-            yield from b.to_pylist()
-
-    return itertools.groupby(rows(), key=lambda r: tuple(r[c] for c in keys))
-
-
 def apply_to_windows(df: DataFrame, key: str, end_col: str, size_ms: int,
                      fn: Callable[[object, int, int, Iterator[dict]], list[dict]], schema: str,
                      order: list[str] | None = None) -> DataFrame:
@@ -276,19 +269,8 @@ def apply_to_windows(df: DataFrame, key: str, end_col: str, size_ms: int,
     aggregate, which also spreads one window over many tasks.
     """
     ship_library(df.sparkSession)
-    out_schema = _ddl(schema)
-    arrow_schema = _arrow_schema(out_schema)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        out: list[dict] = []
-        for k, rows in _lazy_groups(batches, [key, end_col]):
-            end = int(k[1])
-            out.extend(fn(k[0], end - size_ms, end, rows))
-            if len(out) >= OUTPUT_BATCH_ROWS:
-                yield pa.RecordBatch.from_pylist(out, schema=arrow_schema)
-                out = []
-        if out:
-            yield pa.RecordBatch.from_pylist(out, schema=arrow_schema)
+    def call(k, rows):
+        return fn(k[0], int(k[1]) - size_ms, int(k[1]), rows)
 
-    arranged = df.repartition(F.col(key), F.col(end_col)).sortWithinPartitions(key, end_col, *(order or []))
-    return arranged.mapInArrow(run, out_schema)
+    return per_group(df, [key, end_col], order or [], call, schema)

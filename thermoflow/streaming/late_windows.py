@@ -79,8 +79,11 @@ def process_batch(batch: DataFrame, epoch: int, folder: str, window_ms: int = la
                   .select("id", "window_end_ms", F.least("m", "m_b").alias("m")))
 
     # The first row of this batch whose event time reaches end - 1 + delay fires the window.
-    fire = _fire_seqs(candidates.select("window_end_ms").distinct(), c.select("seq", "event_time_ms"), delay_ms)
-    with_fire = candidates.join(fire, "window_end_ms", "left")
+    with_fire = candidates.join(lateness.fire_points(candidates, c, delay_ms), "window_end_ms", "left")
+    # Firings, open and active windows all derive from these, so they are written once.
+    joined = f"{folder}/joined/epoch={epoch}"
+    with_fire.write.mode("overwrite").parquet(joined)
+    with_fire = spark.read.parquet(joined)
     fired_now = with_fire.where(F.col("fire_seq").isNotNull())
     still_open = with_fire.where(F.col("fire_seq").isNull()).select("id", "window_end_ms", "m")
 
@@ -112,21 +115,6 @@ def process_batch(batch: DataFrame, epoch: int, folder: str, window_ms: int = la
     _save(active, folder, "active", epoch)
 
 
-def _fire_seqs(ends: DataFrame, reach: DataFrame, delay_ms: int) -> DataFrame:
-    """For each window end, the lowest seq among rows whose event time reaches ``end - 1 + delay``.
-
-    A suffix minimum of seq over event time (descending) through the
-    bucketed prefix; no pairs of rows and ends are formed.
-    """
-    per_time = (reach.groupBy("event_time_ms").agg(F.min("seq").alias("mseq"))
-                .select((-F.col("event_time_ms")).alias("_ord"), F.lit(0).alias("_typ"), "mseq",
-                        F.lit(None).cast("bigint").alias("window_end_ms")))
-    probes = ends.select((-(F.col("window_end_ms") - 1 + F.lit(delay_ms))).alias("_ord"), F.lit(1).alias("_typ"),
-                         F.lit(None).cast("bigint").alias("mseq"), "window_end_ms")
-    out = prefix.running(per_time.unionByName(probes), [], ["_ord", "_typ"], [prefix.min_of("fire_seq", F.col("mseq"))])
-    return out.where(F.col("_typ") == 1).select("window_end_ms", "fire_seq")
-
-
 def flush(spark: SparkSession, folder: str) -> None:
     """At the end of input, fire every window still open (fire seq null)."""
     final = _latest_state(spark, folder, "open", END_EPOCH, f"id string, window_end_ms bigint, m {REC}")
