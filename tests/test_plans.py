@@ -22,7 +22,7 @@ def test_prefix_filter_and_pruning_reach_the_scan(spark, small_dir):
 
 @pytest.mark.parametrize("job", [readings.rolling_max, readings.lateness_classification, readings.event_window_min_by,
                                  readings.allowed_lateness_firings, readings.keyed_last_n_values,
-                                 words.file_word_count, lines.bulk_ingest_sensor_lines])
+                                 words.words_with_position, lines.good_lines])
 def test_native_jobs_run_without_python(spark, small_dir, job):
     plan = _plan(job(spark, small_dir))
     assert not any(node in plan for node in PYTHON_NODES)

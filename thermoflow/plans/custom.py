@@ -14,11 +14,11 @@ from pyspark.sql import functions as F
 
 from thermoflow.functions.text import number_text, record_text
 from thermoflow.functions.timecols import event_time_ms, window_end_ms
-from thermoflow.operators import lateness, partitioning, routing, udf, windows
-from thermoflow.operators.rolling import global_running_count
+from thermoflow.operators import lateness, partitioning, prefix, routing, udf, windows
 from thermoflow.plans.lines import good_lines
-from thermoflow.session import local_path, run_folder
+from thermoflow.session import run_folder
 from thermoflow.sinks import custom, keyvalue
+from thermoflow.sinks.folders import write_table
 from thermoflow.sources import tables, topic
 
 DEFAULT_PARALLELISM = 4
@@ -36,7 +36,8 @@ def _close_counter(resource):
     resource.clear()
 
 
-def rich_map_partition_index(spark: SparkSession, tables_dir: str, n: int = DEFAULT_PARALLELISM) -> DataFrame:
+def rich_map_partition_index(spark: SparkSession, tables_dir: str, n: int = DEFAULT_PARALLELISM,
+                             out_dir: str | None = None) -> DataFrame:
     """Each good line's id and the index of the task (of ``n``) that mapped it."""
     good = good_lines(spark, tables_dir).select("seq", "id")
 
@@ -45,12 +46,17 @@ def rich_map_partition_index(spark: SparkSession, tables_dir: str, n: int = DEFA
         return pd.DataFrame({"seq": batch["seq"], "id": batch["id"],
                              "task_index": np.full(len(batch), resource["task"], dtype="int32")})
 
-    return udf.map_with_lifecycle(partitioning.shuffled(good, n), tag, "seq long, id string, task_index int",
-                                  _open_counter, _close_counter)
+    tagged = udf.map_with_lifecycle(partitioning.shuffled(good, n), tag, "seq long, id string, task_index int",
+                                    _open_counter, _close_counter)
+    return write_table(tagged, "rich_map_partition_index", out_dir)
+
 
+def shuffle_and_key_partitioning(spark: SparkSession, tables_dir: str, n: int = DEFAULT_PARALLELISM,
+                                 out_dir: str | None = None) -> DataFrame:
+    """Lines as read, after a round-robin shuffle, and after keying by parsed id, with partition indexes.
 
-def shuffle_and_key_partitioning(spark: SparkSession, tables_dir: str, n: int = DEFAULT_PARALLELISM) -> DataFrame:
-    """Lines as read, after a round-robin shuffle, and after keying by parsed id, with partition indexes."""
+    Each of the three is written to its own folder.
+    """
     lines = tables.sensor_lines(spark, tables_dir, ["seq", "line"])
     read = partitioning.with_partition_index(partitioning.as_read(lines, n)).select(
         F.lit("input").alias("branch"), "seq", F.col("line").alias("value"), "partition_index")
@@ -58,7 +64,7 @@ def shuffle_and_key_partitioning(spark: SparkSession, tables_dir: str, n: int =
         F.lit("shuffle").alias("branch"), "seq", F.col("line").alias("value"), "partition_index")
     keyed = partitioning.with_partition_index(partitioning.by_key(good_lines(spark, tables_dir), n, "id")).select(
         F.lit("keyBy").alias("branch"), "seq", F.col("id").alias("value"), "partition_index")
-    return read.unionByName(spread).unionByName(keyed)
+    return write_table(read.unionByName(spread).unionByName(keyed), "shuffle_and_key_partitioning", out_dir, branch="branch")
 
 
 def udf_lifecycle(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -168,7 +174,7 @@ def udf_window_function(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def custom_sink_writer(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored readings sent through a user writer (one connection per task), read back from the store."""
-    store = local_path(run_folder(spark, "custom_sink_writer"))
+    store = run_folder(spark, "custom_sink_writer")
     custom.write_rows(tables.sensor_readings(spark, tables_dir), store)
     return spark.read.schema("seq long, id string, timestamp long, temperature double, task int").json(store)
 
@@ -176,24 +182,20 @@ def custom_sink_writer(spark: SparkSession, tables_dir: str) -> DataFrame:
 def fan_out_branches(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One parse of the landed lines feeding three sinks: record text, alerts and the latest value per id.
 
-    The parsed readings are persisted so the three writes read the source
-    once; the result is what the three sinks hold.
+    The parsed readings are written once, and the three sinks fed from there;
+    the result is what the three sinks hold.
     """
     folder = run_folder(spark, "fan_out_branches")
-    parsed = good_lines(spark, tables_dir).persist()
-    try:
-        parsed.select(F.col("seq").cast("string").alias("key"),
-                      record_text(F.col("id"), F.col("timestamp"), F.col("temperature")).alias("value")) \
-            .write.mode("overwrite").parquet(f"{folder}/records")
-        high = parsed.where(routing.is_high(F.col("temperature")))
-        high.select(F.col("seq").cast("string").alias("key"),
-                    F.concat(F.lit("("), F.col("id"), F.lit(","), number_text(F.col("temperature")),
-                             F.lit(",High Warning)")).alias("value")) \
-            .write.mode("overwrite").parquet(f"{folder}/alerts")
-        keyvalue.latest_fields(parsed).select(F.col("field").alias("key"), "value") \
-            .write.mode("overwrite").parquet(f"{folder}/latest")
-    finally:
-        parsed.unpersist()
+    parsed = write_table(good_lines(spark, tables_dir), "fan_out_branches", f"{folder}/parsed")
+    parsed.select(F.col("seq").cast("string").alias("key"),
+                  record_text(F.col("id"), F.col("timestamp"), F.col("temperature")).alias("value")) \
+        .write.parquet(f"{folder}/records")
+    high = parsed.where(routing.is_high(F.col("temperature")))
+    high.select(F.col("seq").cast("string").alias("key"),
+                F.concat(F.lit("("), F.col("id"), F.lit(","), number_text(F.col("temperature")),
+                         F.lit(",High Warning)")).alias("value")) \
+        .write.parquet(f"{folder}/alerts")
+    keyvalue.latest_fields(parsed).select(F.col("field").alias("key"), "value").write.parquet(f"{folder}/latest")
     return (spark.read.parquet(f"{folder}/records").withColumn("branch", F.lit("records"))
             .unionByName(spark.read.parquet(f"{folder}/alerts").withColumn("branch", F.lit("alerts")))
             .unionByName(spark.read.parquet(f"{folder}/latest").withColumn("branch", F.lit("latest")))
@@ -213,13 +215,10 @@ def topic_event_window_min(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     records = topic.stored_records(spark, tables_dir).dropDuplicates(["partition", "offset"])
     good = topic.good_records(records).withColumn("arrival_ms", F.unix_millis("record_time"))
-    numbered = global_running_count(good.select("arrival_ms", "partition", "offset"), order="arrival_ms",
-                                    extra_order=["partition", "offset"])
-    stage = run_folder(spark, "topic_event_window_min")
-    (good.join(numbered, ["arrival_ms", "partition", "offset"])
-     .select(F.col("count").alias("seq"), "id", "timestamp", "temperature")
-     .write.mode("overwrite").parquet(stage))
-    readings = spark.read.parquet(stage)
+    # Records of one millisecond are a range of their own, as any number can share a few of them.
+    numbered = prefix.running(good.select("arrival_ms", "partition", "offset", "id", "timestamp", "temperature"), [],
+                              ["arrival_ms", "partition", "offset"], [prefix.count("seq")], rows_per_bucket=1)
+    readings = write_table(numbered.select("seq", "id", "timestamp", "temperature"), "topic_event_window_min")
     fired, side = lateness.firings_and_side_output(readings)
     late = side.select(F.lit("late").alias("output"), "id",
                        window_end_ms(event_time_ms(F.col("timestamp")), lateness.WINDOW_MS).alias("window_end_ms"),

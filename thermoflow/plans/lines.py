@@ -6,12 +6,15 @@ folder-writing forms live beside them and take explicit output paths.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from thermoflow.functions.timecols import event_time_ms
 from thermoflow.functions import parse
 from thermoflow.functions.text import record_text, split_dropping_trailing
+from thermoflow.session import run_folder
+from thermoflow.sinks.folders import write_table, write_text
 from thermoflow.sources import tables
 
 DEFAULT_PREFIX = "sensor_1"
@@ -22,9 +25,10 @@ def utf16_length(col: F.Column) -> F.Column:
     return (F.octet_length(F.encode(col, "UTF-16BE")) / F.lit(2)).cast("int")
 
 
-def text_file_source_print(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every landed line, good or bad, unchanged: ``seq, source_file, line``."""
-    return tables.sensor_lines(spark, tables_dir, ["seq", "source_file", "line"])
+def text_file_source_print(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Every landed line, good or bad, written unchanged to a text folder: ``seq, source_file, line``."""
+    return write_text(tables.sensor_lines(spark, tables_dir, ["seq", "source_file", "line"]),
+                      "text_file_source_print", out_dir, "line")
 
 
 def line_lengths(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -68,16 +72,10 @@ def fanout_rows(lines: DataFrame, prefix: str = DEFAULT_PREFIX) -> DataFrame:
                        F.col("r.value").alias("value"))
 
 
-def line_transform_fanout(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Line lengths, comma fields and prefixed lines as three labelled branches of one scan."""
-    return fanout_rows(tables.spread(tables.sensor_lines(spark, tables_dir, ["seq", "line"]), "seq"))
-
-
-def write_fanout(rows: DataFrame, out_dir: str) -> None:
-    """Write each branch to its own labelled folder ``branch=<name>`` in one pass."""
-    rows.select("branch", F.concat_ws(",", F.col("seq").cast("string"), F.coalesce(F.col("position").cast("string"),
-                                                                                    F.lit("")), "value").alias("value")) \
-        .write.mode("overwrite").partitionBy("branch").text(out_dir)
+def line_transform_fanout(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Line lengths, comma fields and prefixed lines of one scan, each branch written to its own folder."""
+    rows = fanout_rows(tables.spread(tables.sensor_lines(spark, tables_dir, ["seq", "line"]), "seq"))
+    return write_table(rows, "line_transform_fanout", out_dir, branch="branch")
 
 
 def parsed_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -92,9 +90,15 @@ def good_lines(spark: SparkSession, tables_dir: str, keep: tuple[str, ...] = ("s
     return parse.good_readings(lines, "line", keep)
 
 
-def bulk_ingest_sensor_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Typed readings from every line that parses: ``seq, source_file, id, timestamp, temperature``."""
-    return good_lines(spark, tables_dir, keep=("seq", "source_file"))
+def bulk_ingest_sensor_lines(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Typed readings from every line that parses: ``seq, source_file, id, timestamp, temperature``.
+
+    They are what the readings table in ``out_dir`` holds after the job; lines
+    that do not parse go to the quarantine table beside it.
+    """
+    out_dir = out_dir or f"{run_folder(spark, 'bulk_ingest_sensor_lines')}/tables"
+    ingest_to_tables(parsed_lines(spark, tables_dir), out_dir)
+    return ingested(spark, out_dir, "readings").select("seq", "source_file", "id", "timestamp", "temperature")
 
 
 def quarantine_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -103,22 +107,29 @@ def quarantine_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return parse.bad_lines(lines, "line", keep=("seq", "source_file"))
 
 
-def ingest_to_tables(parsed: DataFrame, readings_path: str, quarantine_path: str) -> None:
-    """Write good rows and quarantined lines, partitioned by landing file.
+INGESTED = "seq bigint, source_file string, id string, timestamp bigint, temperature double, line string, reason string, `table` string"
+
 
-    Dynamic partition overwrite replaces exactly the files being
-    re-ingested, so a rerun never duplicates them.
+def ingested(spark: SparkSession, out_dir: str, table: str) -> DataFrame:
+    """The ``readings`` or the ``quarantine`` table that :func:`ingest_to_tables` keeps in ``out_dir``."""
+    return spark.read.schema(INGESTED).parquet(out_dir).where(F.col("table") == table)
+
+
+def ingest_to_tables(parsed: DataFrame, out_dir: str) -> None:
+    """Append parsed lines to the tables in ``out_dir``: ``table=readings`` and ``table=quarantine``.
+
+    Both are written by one pass that commits as a whole.  Landing files that
+    are in either table already are skipped, so a rerun never repeats them.
     """
-    spark = parsed.sparkSession
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    good = F.col("reason").isNull()
+    rows = parsed.select("seq", "source_file", "id", "timestamp", "temperature", F.when(~good, F.col("line")).alias("line"),
+                         "reason", F.when(good, "readings").otherwise("quarantine").alias("table"))
     try:
-        good = parsed.where(F.col("reason").isNull()).select("seq", "id", "timestamp", "temperature", "source_file")
-        bad = parsed.where(F.col("reason").isNotNull()).select("seq", "line", "reason", "source_file")
-        good.write.mode("overwrite").partitionBy("source_file").parquet(readings_path)
-        bad.write.mode("overwrite").partitionBy("source_file").parquet(quarantine_path)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+        seen = parsed.sparkSession.read.schema(INGESTED).parquet(out_dir).select(F.col("source_file").alias("seen")).distinct()
+        rows = rows.join(seen, F.col("source_file").eqNullSafe(F.col("seen")), "left_anti")
+    except AnalysisException:  # nothing has been ingested yet
+        pass
+    rows.write.mode("append").partitionBy("table").parquet(out_dir)
 
 
 def parse_error_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -140,15 +151,11 @@ def sensor_row_share(spark: SparkSession, tables_dir: str) -> DataFrame:
     return per_id.select("id", "rows", (F.col("rows") / total).cast("double").alias("share"))
 
 
-def bulk_export_formatted_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Record text of every line that parses: ``seq, text``."""
+def bulk_export_formatted_readings(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Record text of every line that parses, written to a text folder: ``seq, text``."""
     good = good_lines(spark, tables_dir)
-    return good.select("seq", record_text(F.col("id"), F.col("timestamp"), F.col("temperature")).alias("text"))
-
-
-def export_text(rows: DataFrame, out_dir: str, text_col: str = "text") -> None:
-    """Write one text line per row to ``out_dir``."""
-    rows.select(text_col).write.mode("overwrite").text(out_dir)
+    text = record_text(F.col("id"), F.col("timestamp"), F.col("temperature")).alias("text")
+    return write_text(good.select("seq", text), "bulk_export_formatted_readings", out_dir)
 
 
 def watermark_delay_profile(spark: SparkSession, tables_dir: str, accuracy: int = 10_000) -> DataFrame:
@@ -176,19 +183,20 @@ def resend_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     A line is a repeat when the exact same text arrived before it (smaller
     seq) in any file; its delay is the time since that text first arrived.
-    The first arrival of each text is one map-side combined aggregate and is
-    joined back on the text, so an often-repeated text (empty or header
-    lines) is reduced before the shuffle and never collected by one task.
+    Lines are reduced to one row per text and file before any join, so a text
+    that a large share of all lines repeat (an empty or a header line) crosses
+    the shuffle once per file.  That relies on ``arrived_at`` rising with seq
+    within a file.
     Output: ``source_file, lines, repeats, repeat_share, max_repeat_delay_ms``.
     """
     rows = tables.sensor_lines(spark, tables_dir, ["seq", "source_file", "line", "arrived_at"])
-    first = rows.groupBy("line").agg(F.min(F.struct("seq", "arrived_at")).alias("first"))
-    marked = rows.join(first, "line").select(
-        "source_file",
-        (F.col("seq") > F.col("first.seq")).alias("repeat"),
-        (F.unix_millis("arrived_at") - F.unix_millis("first.arrived_at")).alias("delay_ms"))
-    return marked.groupBy("source_file").agg(
-        F.count(F.lit(1)).alias("lines"),
-        F.sum(F.col("repeat").cast("bigint")).alias("repeats"),
-        F.avg(F.col("repeat").cast("double")).alias("repeat_share"),
-        F.max(F.when(F.col("repeat"), F.col("delay_ms"))).alias("max_repeat_delay_ms"))
+    per_file = rows.groupBy("line", "source_file").agg(
+        F.count(F.lit(1)).alias("n"), F.min(F.struct("seq", "arrived_at")).alias("own"), F.max("arrived_at").alias("last"))
+    first = per_file.groupBy("line").agg(F.min("own").alias("first"))
+    marked = per_file.join(first, "line").select(
+        "source_file", "n", (F.col("n") - (F.col("own.seq") == F.col("first.seq")).cast("bigint")).alias("repeats"),
+        (F.unix_millis("last") - F.unix_millis("first.arrived_at")).alias("delay_ms"))
+    return marked.groupBy("source_file").agg(F.sum("n").alias("lines"), F.sum("repeats").alias("repeats"),
+                                             F.max(F.when(F.col("repeats") > 0, F.col("delay_ms"))).alias("delay_ms")) \
+        .select("source_file", "lines", "repeats", (F.col("repeats") / F.col("lines")).alias("repeat_share"),
+                F.col("delay_ms").alias("max_repeat_delay_ms"))

@@ -10,6 +10,7 @@ from thermoflow.functions.text import labelled, record_text
 from thermoflow.functions.timecols import DAY_MS, timestamp_ms
 from thermoflow.operators import lateness, prefix, rolling, routing, windows
 from thermoflow.plans.lines import good_lines
+from thermoflow.sinks.folders import write_table, write_text
 from thermoflow.sources import tables
 
 # ---------------------------------------------------------------- rendering
@@ -21,11 +22,11 @@ def format_reading_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     return r.select("seq", record_text(F.col("id"), F.col("timestamp"), F.col("temperature")).alias("text"))
 
 
-def labelled_text_sink(spark: SparkSession, tables_dir: str, label: str = "data") -> DataFrame:
-    """Every reading as ``label> record text`` (no prefix for an empty label)."""
+def labelled_text_sink(spark: SparkSession, tables_dir: str, label: str = "data", out_dir: str | None = None) -> DataFrame:
+    """Every reading written to a text folder as ``label> record text`` (no prefix for an empty label)."""
     r = tables.sensor_readings(spark, tables_dir)
-    return r.select("seq", labelled(label, record_text(F.col("id"), F.col("timestamp"), F.col("temperature")))
-                    .alias("text"))
+    text = labelled(label, record_text(F.col("id"), F.col("timestamp"), F.col("temperature"))).alias("text")
+    return write_text(r.select("seq", text), "labelled_text_sink", out_dir)
 
 
 def collection_source_print(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -56,16 +57,16 @@ def select_high_readings(spark: SparkSession, tables_dir: str, threshold: float
     return routing.select_tags(tagged, wanted).select("seq", "id", "timestamp", "temperature")
 
 
-def threshold_split_select(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Parsed lines split at the threshold into ``high``, ``low`` and ``all`` branches."""
-    good = good_lines(spark, tables_dir)
-    return routing.split_branches(good).select("branch", "seq", "id", "timestamp", "temperature")
+def threshold_split_select(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Parsed lines split at the threshold into ``high``, ``low`` and ``all`` branches, each in its own folder."""
+    rows = routing.split_branches(good_lines(spark, tables_dir)).select("branch", "seq", "id", "timestamp", "temperature")
+    return write_table(rows, "threshold_split_select", out_dir, branch="branch")
 
 
-def threshold_connect_warnings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Parsed lines as ``High Warning`` or ``Normal`` rows, one merged stream."""
-    good = good_lines(spark, tables_dir)
-    return routing.connect_warnings(good).select("seq", "id", "temperature", "status")
+def threshold_connect_warnings(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Parsed lines as ``High Warning`` or ``Normal`` rows, merged into one table."""
+    rows = routing.connect_warnings(good_lines(spark, tables_dir)).select("seq", "id", "temperature", "status")
+    return write_table(rows, "threshold_connect_warnings", out_dir)
 
 
 def connect_mixed_types(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -123,14 +124,14 @@ def rolling_reduce_max_temp(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rolling.rolling_reduce_max(tables.complete_readings(spark, tables_dir))
 
 
-def file_rolling_max(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Running maximum per parsed id over landed lines, keeping the key's first timestamp."""
-    return rolling.rolling_max(good_lines(spark, tables_dir))
+def file_rolling_max(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Running maximum per parsed id over landed lines, keeping the key's first timestamp, written as a table."""
+    return write_table(rolling.rolling_max(good_lines(spark, tables_dir)), "file_rolling_max", out_dir)
 
 
-def file_rolling_reduce(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Running maximum per parsed id over landed lines, with each line's own timestamp."""
-    return rolling.rolling_reduce_max(good_lines(spark, tables_dir))
+def file_rolling_reduce(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Running maximum per parsed id over landed lines, with each line's own timestamp, written as a table."""
+    return write_table(rolling.rolling_reduce_max(good_lines(spark, tables_dir)), "file_rolling_reduce", out_dir)
 
 
 def keyed_running_count(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -87,15 +87,21 @@ def topic_ingest_to_table(spark: SparkSession, tables_dir: str, bootstrap_server
 
 
 def topic_to_topic_etl(spark: SparkSession, tables_dir: str, bootstrap_servers: str | None = None) -> DataFrame:
-    """Record-text messages for topic ``sinktest``, one per good record, without key."""
+    """Record-text messages for topic ``sinktest``, one per good record, without key.
+
+    Records that are null or do not parse go to the quarantine beside it,
+    with the value as it came and the reason.
+    """
     def build(stream, folder):
-        good = topic.good_records(stream)
-        return _sink(good.select("partition", "offset",
-                                 record_text(F.col("id"), F.col("timestamp"), F.col("temperature")).alias("value")),
-                     folder)
+        good = F.col("reason").isNull()
+        text = record_text(F.col("id"), F.col("timestamp"), F.col("temperature"))
+        rows = topic.parsed_records(stream).select(
+            "partition", "offset", F.when(good, text).alias("value"), F.when(~good, F.col("value")).alias("record"), "reason",
+            F.when(good, "sinktest").otherwise("quarantine").alias("output"))
+        return _sink(rows, folder).partitionBy("output")
 
     folder = _run(spark, tables_dir, build, "topic_to_topic_etl", bootstrap_servers)
-    return spark.read.parquet(f"{folder}/out").select("partition", "offset", "value")
+    return spark.read.parquet(f"{folder}/out").where("output = 'sinktest'").select("partition", "offset", "value")
 
 
 def high_temperature_alert_topic(spark: SparkSession, tables_dir: str,

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from thermoflow.operators import words
+from thermoflow.sinks.folders import write_table
 from thermoflow.sources import tables
 
 
@@ -13,9 +14,9 @@ def words_with_position(spark: SparkSession, tables_dir: str) -> DataFrame:
     return words.tokens(tables.spread(tables.text_lines(spark, tables_dir).select("line_id", "value"), "line_id"))
 
 
-def file_word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Final number of occurrences of every token over all note lines."""
-    return words.word_count(words_with_position(spark, tables_dir))
+def file_word_count(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Final number of occurrences of every token over all note lines, written as a table."""
+    return write_table(words.word_count(words_with_position(spark, tables_dir)), "file_word_count", out_dir)
 
 
 def documents_word_count(spark: SparkSession, tables_dir: str) -> DataFrame:

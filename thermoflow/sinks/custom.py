@@ -10,27 +10,32 @@ files this job wrote.  A retried task therefore never leaves duplicates.
 from __future__ import annotations
 
 import json
-import os
 import uuid
 
+from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.datasource import DataSource, DataSourceWriter, WriterCommitMessage
 
-from thermoflow.session import ship_library
+from thermoflow.session import local_path, ship_library
 
 FORMAT = "thermoflow_jsonlines"
 
 
+def _store(path: str) -> tuple[fs.FileSystem, str]:
+    """The file system that holds ``path``, and the path there: a local folder, or an address such as ``hdfs://...``."""
+    return fs.FileSystem.from_uri(local_path(path))
+
+
 class _Connection:
     """A connection to the store: an open attempt file."""
 
     def __init__(self, path: str):
-        self.path = path
-        self.handle = open(path, "w", encoding="utf-8")
+        store, place = _store(path)
+        self.handle = store.open_output_stream(place)
 
     def send(self, record: dict) -> None:
-        self.handle.write(json.dumps(record, allow_nan=True) + "\n")
+        self.handle.write((json.dumps(record, allow_nan=True) + "\n").encode())
 
     def close(self) -> None:
         self.handle.close()
@@ -51,8 +56,8 @@ class _Writer(DataSourceWriter):
     def write(self, iterator):
         ctx = TaskContext.get()
         part, attempt = ctx.partitionId(), ctx.attemptNumber()
-        attempt_file = os.path.join(self.path, f".attempt-{self.job}-{part}-{attempt}.jsonl")
-        final_file = os.path.join(self.path, f"part-{self.job}-{part:05d}.jsonl")
+        attempt_file = f"{self.path}/.attempt-{self.job}-{part}-{attempt}.jsonl"
+        final_file = f"{self.path}/part-{self.job}-{part:05d}.jsonl"
         conn = _Connection(attempt_file)
         n = 0
         try:
@@ -68,12 +73,15 @@ class _Writer(DataSourceWriter):
     def commit(self, messages):
         for m in messages:
             if m is not None:
-                os.replace(m.attempt_file, m.final_file)
+                store, place = _store(m.attempt_file)
+                store.move(place, _store(m.final_file)[1])
 
     def abort(self, messages):
         for m in messages:
-            if m is not None and os.path.exists(m.attempt_file):
-                os.remove(m.attempt_file)
+            if m is not None:
+                store, place = _store(m.attempt_file)
+                if store.get_file_info(place).type == fs.FileType.File:
+                    store.delete_file(place)
 
 
 class JsonLinesStore(DataSource):
@@ -95,6 +103,7 @@ def register(spark: SparkSession) -> None:
 def write_rows(df: DataFrame, path: str) -> None:
     """Send every row of ``df`` to the store at ``path`` (a folder shared by all workers)."""
     register(df.sparkSession)
-    os.makedirs(path, exist_ok=True)
+    store, place = _store(path)
+    store.create_dir(place, recursive=True)
     df.write.format(FORMAT).option("path", path).option("job", uuid.uuid4().hex).mode("append").save()
 
