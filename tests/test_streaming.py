@@ -1,45 +1,97 @@
-from thermoflow.operators import rolling
-from thermoflow.plans import readings, streams, words
-from thermoflow.plans.lines import good_lines
-
-
-def _same(a, b):
-    return a.count() == b.count() and a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
-
-
-def test_replay_source_delivers_every_row_once_across_restarts(spark, small_dir):
-    got = streams.stored_readings_replay_source(spark, small_dir, legs=3)
-    src = spark.read.parquet(f"{small_dir}/sensor_readings.parquet").select("seq", "id", "timestamp", "temperature")
-    assert _same(got, src)
-
+"""Streams over tables that land in several files equal the batch jobs, also when a job stops and goes on."""
 
-def test_stream_rolling_max_equals_batch(spark, small_dir):
-    assert _same(streams.stream_rolling_max(spark, small_dir, legs=3), readings.rolling_max(spark, small_dir))
-
-
-def test_stream_counts_equal_batch(spark, small_dir):
-    keyed = streams.keyed_state_running_count(spark, small_dir, legs=2)
-    assert _same(keyed, rolling.keyed_running_count(good_lines(spark, small_dir).select("seq", "id")))
-    total = streams.operator_state_running_count(spark, small_dir, legs=3)
-    assert _same(total, rolling.global_running_count(good_lines(spark, small_dir).select("seq")))
-
-
-def test_stream_word_counts_equal_batch(spark, small_dir):
-    assert _same(streams.stream_word_count_totals(spark, small_dir, legs=2), words.file_word_count(spark, small_dir))
-    assert _same(streams.stream_word_count(spark, small_dir, legs=2), words.running_word_count(spark, small_dir))
+import pytest
+from pyspark.sql import functions as F
 
+from thermoflow.operators import lateness, rolling
+from thermoflow.plans import lines, readings, streams, words
+from thermoflow.plans.lines import good_lines
+from thermoflow.streaming.replay import replay_stream
 
-def test_count_window_stream_equals_batch(spark, small_dir):
-    good = good_lines(spark, small_dir).select("seq", "id", "temperature")
-    assert _same(streams.count_window_average(spark, small_dir, legs=2), rolling.count_window_average(good))
+ORDER = {"sensor_lines": "seq", "sensor_readings": "seq", "text_lines": "line_id"}
+PARTS = 3
 
 
-def test_streaming_late_windows_equal_batch_firings(spark, small_dir):
-    from thermoflow.operators import lateness
-    streamed = streams.event_time_window_min_late(spark, small_dir, legs=3)
-    assert _same(streamed, lateness.firings(good_lines(spark, small_dir)))
+def _same(a, b):
+    return a.count() == b.count() and a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
 
 
-def test_arrival_clock_windows_stream_equals_batch(spark, small_dir):
-    assert _same(streams.processing_time_window_count(spark, small_dir, legs=3),
-                 readings.arrival_window_count(spark, small_dir))
+def _land(spark, source, target, table, part):
+    """One third of a stored table, by arrival, as a new file of the table in ``target``."""
+    rows = spark.read.parquet(f"{source}/{table}.parquet")
+    cuts = rows.approxQuantile(ORDER[table], [i / PARTS for i in range(1, PARTS)], 0.01)
+    low, high = ([float("-inf")] + cuts)[part], (cuts + [float("inf")])[part]
+    order = F.col(ORDER[table])
+    rows.where((order > low) & (order <= high)).coalesce(1).write.mode("append").parquet(f"{target}/{table}.parquet")
+
+
+@pytest.fixture(scope="module")
+def landed(spark, small_dir, tmp_path_factory):
+    target = str(tmp_path_factory.mktemp("landed"))
+    for table in ORDER:
+        for part in range(PARTS):
+            _land(spark, small_dir, target, table, part)
+    return target
+
+
+CASES = {
+    "stream_rolling_max": readings.rolling_max,
+    "stream_rolling_max_by_record": readings.rolling_max_by_record,
+    "stream_rolling_reduce": readings.rolling_reduce_max_temp,
+    "stream_keyed_last_n": readings.keyed_last_n_values,
+    "resumable_keyed_count": readings.keyed_running_count,
+    "keyed_state_running_count": lambda s, d: rolling.keyed_running_count(good_lines(s, d).select("seq", "id")),
+    "operator_state_running_count": lambda s, d: rolling.global_running_count(good_lines(s, d).select("seq")),
+    "count_window_average": lambda s, d: rolling.count_window_average(good_lines(s, d).select("seq", "id", "temperature")),
+    "stream_word_count": words.running_word_count,
+    "stream_word_count_totals": words.file_word_count,
+    "event_time_window_min_late": lambda s, d: lateness.firings(good_lines(s, d)),
+    "processing_time_window_count": readings.arrival_window_count,
+    "landing_folder_incremental_ingest": lines.bulk_ingest_sensor_lines,
+}
+
+
+@pytest.mark.parametrize("name", CASES)
+def test_micro_batches_equal_one_batch(spark, small_dir, landed, name):
+    # A limit of one byte makes each file a micro-batch of its own.
+    assert _same(getattr(streams, name)(spark, landed, batch_bytes=1), CASES[name](spark, small_dir))
+
+
+@pytest.mark.parametrize("name", ["resumable_keyed_count", "stream_rolling_reduce"])
+def test_a_stopped_job_goes_on_with_what_landed_since(spark, small_dir, tmp_path, name):
+    tables, folder = str(tmp_path / "tables"), str(tmp_path / "job")
+    seen = 0
+    for part in range(PARTS):
+        _land(spark, small_dir, tables, "sensor_readings", part)
+        got = getattr(streams, name)(spark, tables, folder)
+        assert got.count() > seen
+        seen = got.count()
+    assert _same(got, CASES[name](spark, small_dir))
+
+
+def test_stream_takes_a_reduce_function_of_the_user(spark, small_dir, landed):
+    def latest_minimum(acc, row):
+        return {"timestamp": row["timestamp"], "temperature": min(acc["temperature"], row["temperature"])}
+
+    got = streams.stream_rolling_reduce(spark, landed, batch_bytes=1, reduce_fn=latest_minimum)
+    one = got.where("id = 'sensor_7'").orderBy("seq").collect()
+    rows = readings.rolling_reduce_max_temp(spark, small_dir).where("id = 'sensor_7'").orderBy("seq").collect()
+    assert [(r.seq, r.timestamp) for r in one] == [(r.seq, r.timestamp) for r in rows]
+    temperatures = [r.temperature for r in one if r.temperature == r.temperature]
+    assert temperatures == sorted(temperatures, reverse=True)
+
+
+def test_replay_source_sees_rows_that_land_while_it_runs(spark, small_dir, tmp_path):
+    tables = str(tmp_path / "tables")
+    _land(spark, small_dir, tables, "sensor_readings", 0)
+    stream = replay_stream(spark, f"{tables}/sensor_readings.parquet", streams.READINGS_SCHEMA, rows_per_slice=500)
+    query = (stream.writeStream.format("parquet").option("path", str(tmp_path / "out"))
+             .option("checkpointLocation", str(tmp_path / "checkpoint")).start())
+    try:
+        for part in range(1, PARTS):
+            query.processAllAvailable()
+            _land(spark, small_dir, tables, "sensor_readings", part)
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert _same(spark.read.parquet(str(tmp_path / "out")), spark.read.parquet(f"{small_dir}/sensor_readings.parquet"))

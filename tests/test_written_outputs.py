@@ -85,8 +85,8 @@ def test_stores_hold_one_entry_for_each_key(spark, small_dir, job, key, value):
 
 def test_topic_quarantine_holds_what_is_not_published(spark, odd_dir, monkeypatch):
     folders = []
-    made = topic_streams.run_folder
-    monkeypatch.setattr(topic_streams, "run_folder", lambda *a: folders.append(made(*a)) or folders[-1])
+    run = topic_streams.run_job
+    monkeypatch.setattr(topic_streams, "run_job", lambda *a: folders.append(run(*a)) or folders[-1])
     published = topic_streams.topic_to_topic_etl(spark, odd_dir)
     held = spark.read.parquet(f"{folders[0]}/out").where("output = 'quarantine'")
     records = spark.read.parquet(f"{odd_dir}/sensor_messages.parquet")

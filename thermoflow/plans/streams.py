@@ -1,42 +1,32 @@
 """Structured Streaming jobs: keyed state, restartable counts, incremental ingest, upserts.
 
-Each job replays a stored table as a stream in arrival order (the seq-range
-replay source), lets it land in ``legs`` steps - every step is a separate
-run that restarts from the same checkpoint - and returns what the job's
-sink holds at the end.  Per-record operators keep keyed state with
-``applyInPandasWithState``; jobs that need one value across all keys or a
-table merge use ``foreachBatch`` and write per-epoch outputs, so a replayed
-micro-batch overwrites exactly what it wrote before.
+Each job reads a stored table as its files land, processes all that is there
+and returns what its sink holds then.  Given the ``folder`` of an earlier run,
+it goes on from that run's checkpoint.  Jobs that need one value across all
+keys, a table merge or a running value of a hot key use ``foreachBatch`` and
+write per-epoch outputs, so a replayed micro-batch overwrites exactly what it
+wrote before.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
 
 from thermoflow.functions import parse
-from thermoflow.operators import prefix, words
-from thermoflow.session import run_folder
+from thermoflow.operators import prefix, rolling, udf, words
 from thermoflow.sinks import sqltable
 from thermoflow.sources import tables
-from thermoflow.streaming import closing_windows, epochs, late_windows, stateful
-from thermoflow.streaming.replay import landing_steps, replay_stream
+from thermoflow.streaming import continued, epochs, late_windows, stateful
+from thermoflow.streaming.replay import replay_stream
+from thermoflow.streaming.runs import BATCH_BYTES, run_job, table_stream
 
 LINES_SCHEMA = "seq long, source_file string, line string, arrived_at timestamp"
 READINGS_SCHEMA = "seq long, id string, timestamp long, temperature double"
 TEXT_SCHEMA = "line_id long, file_name string, line_no int, value string"
-DEFAULT_LEGS = 2
-
-
-def _run_legs(spark: SparkSession, path: str, schema: str, order: str, build, legs: int, job: str) -> str:
-    """Run ``build(stream) -> DataStreamWriter`` once per landing step; return the job's folder."""
-    folder = run_folder(spark, job)
-    with stateful.state_partitions(spark):
-        for until in landing_steps(path, legs, order):
-            stream = replay_stream(spark, path, schema, order=order, until=until)
-            stateful.run_available(build(stream, folder), f"{folder}/checkpoint")
-    return folder
 
 
 def _parquet_sink(df: DataFrame, folder: str):
@@ -49,55 +39,94 @@ def _parsed_lines(stream: DataFrame, keep=("seq",)) -> DataFrame:
 
 # ---------------------------------------------------------------- keyed state
 
-def keyed_state_running_count(spark: SparkSession, tables_dir: str, legs: int = DEFAULT_LEGS) -> DataFrame:
+def keyed_state_running_count(spark: SparkSession, tables_dir: str, folder: str | None = None,
+                              batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """Streamed good lines with each id's running count, kept as restartable keyed state."""
-    path = tables.table_path(tables_dir, "sensor_lines")
+    stream = table_stream(spark, tables_dir, "sensor_lines", LINES_SCHEMA, batch_bytes)
 
     def build(stream, folder):
         return _parquet_sink(stateful.keyed_count(_parsed_lines(stream).select("seq", "id")), folder)
 
-    folder = _run_legs(spark, path, LINES_SCHEMA, "seq", build, legs, "keyed_state_running_count")
+    folder = run_job(stream, "keyed_state_running_count", build, folder)
     return spark.read.parquet(f"{folder}/out").select("seq", "id", "count")
 
 
-def resumable_keyed_count(spark: SparkSession, tables_dir: str, legs: int = DEFAULT_LEGS) -> DataFrame:
+def resumable_keyed_count(spark: SparkSession, tables_dir: str, folder: str | None = None,
+                          batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """Per-sensor running count over stored readings that land in several runs, resumed each time."""
-    path = tables.table_path(tables_dir, "sensor_readings")
+    stream = table_stream(spark, tables_dir, "sensor_readings", READINGS_SCHEMA, batch_bytes)
 
     def build(stream, folder):
         kept = stream.where(F.col("id").isNotNull()).select("seq", "id")
         return _parquet_sink(stateful.keyed_count(kept), folder)
 
-    folder = _run_legs(spark, path, READINGS_SCHEMA, "seq", build, legs, "resumable_keyed_count")
+    folder = run_job(stream, "resumable_keyed_count", build, folder)
     return spark.read.parquet(f"{folder}/out").select("seq", "id", "count")
 
 
-def count_window_average(spark: SparkSession, tables_dir: str, legs: int = DEFAULT_LEGS) -> DataFrame:
+def count_window_average(spark: SparkSession, tables_dir: str, folder: str | None = None,
+                         batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """Streamed good lines: every second line of an id, the mean of its last ten temperatures."""
-    path = tables.table_path(tables_dir, "sensor_lines")
+    stream = table_stream(spark, tables_dir, "sensor_lines", LINES_SCHEMA, batch_bytes)
 
     def build(stream, folder):
         good = _parsed_lines(stream).select("seq", "id", "temperature")
         return _parquet_sink(stateful.count_window_average(good), folder)
 
-    folder = _run_legs(spark, path, LINES_SCHEMA, "seq", build, legs, "count_window_average")
+    folder = run_job(stream, "count_window_average", build, folder)
     return spark.read.parquet(f"{folder}/out").select("id", "seq", "avg_temperature")
 
 
-def stream_rolling_max(spark: SparkSession, tables_dir: str, legs: int = DEFAULT_LEGS) -> DataFrame:
+def _continued(spark: SparkSession, tables_dir: str, job: str, columns: list[str], operator, carried, folder: str | None,
+               batch_bytes: str) -> DataFrame:
+    """What ``operator`` gives for each stored reading that has all ``columns``, continued over micro-batches."""
+    stream = table_stream(spark, tables_dir, "sensor_readings", READINGS_SCHEMA, batch_bytes).select(*columns).dropna(subset=["id"])
+    for name in columns[2:]:  # NaN is a value here, and dropna would drop it
+        stream = stream.where(F.col(name).isNotNull())
+    folder = run_job(stream, job, lambda rows, place: continued.continue_running(rows, place, operator, carried), folder)
+    return spark.read.parquet(f"{folder}/out").drop("epoch")
+
+
+READING = ["seq", "id", "timestamp", "temperature"]
+
+
+def stream_rolling_max(spark: SparkSession, tables_dir: str, folder: str | None = None,
+                       batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """Streaming running maximum per sensor, one row per reading, restartable."""
-    path = tables.table_path(tables_dir, "sensor_readings")
+    return _continued(spark, tables_dir, "stream_rolling_max", READING, rolling.rolling_max, continued.last_record, folder, batch_bytes)
 
-    def build(stream, folder):
-        kept = stream.where(F.col("id").isNotNull() & F.col("timestamp").isNotNull()
-                            & F.col("temperature").isNotNull())
-        return _parquet_sink(stateful.rolling_max(kept), folder)
 
-    folder = _run_legs(spark, path, READINGS_SCHEMA, "seq", build, legs, "stream_rolling_max")
-    return spark.read.parquet(f"{folder}/out").select("seq", "id", "timestamp", "temperature")
+def stream_rolling_max_by_record(spark: SparkSession, tables_dir: str, folder: str | None = None,
+                                 batch_bytes: int = BATCH_BYTES) -> DataFrame:
+    """After every streamed reading, the earliest whole reading that holds its sensor's maximum so far."""
+    return _continued(spark, tables_dir, "stream_rolling_max_by_record", READING, rolling.rolling_max_by, continued.last_record,
+                      folder, batch_bytes)
 
 
-def stream_word_count(spark: SparkSession, tables_dir: str, legs: int = DEFAULT_LEGS) -> DataFrame:
+def stream_rolling_reduce(spark: SparkSession, tables_dir: str, folder: str | None = None, batch_bytes: int = BATCH_BYTES,
+                          reduce_fn: Callable[[dict, dict], dict] | None = None) -> DataFrame:
+    """Each sensor's streamed readings reduced to one record so far, after every reading.
+
+    ``reduce_fn`` takes and returns records of ``timestamp`` and ``temperature``
+    and must be associative.  Without one, the record is the maximum
+    temperature so far with the current reading's own timestamp.
+    """
+    def fold(readings: DataFrame) -> DataFrame:
+        return udf.ordered_fold(readings, "id", "seq", reduce_fn, ["timestamp", "temperature"], READINGS_SCHEMA)
+
+    return _continued(spark, tables_dir, "stream_rolling_reduce", READING, fold if reduce_fn else rolling.rolling_reduce_max,
+                      continued.last_record, folder, batch_bytes)
+
+
+def stream_keyed_last_n(spark: SparkSession, tables_dir: str, folder: str | None = None, batch_bytes: int = BATCH_BYTES,
+                        n: int = 10) -> DataFrame:
+    """With every streamed reading, its sensor's last ``n`` temperatures, oldest first."""
+    return _continued(spark, tables_dir, "stream_keyed_last_n", ["seq", "id", "temperature"],
+                      lambda readings: rolling.last_n_values(readings, n), continued.last_values, folder, batch_bytes)
+
+
+def stream_word_count(spark: SparkSession, tables_dir: str, folder: str | None = None,
+                      batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """Streaming word count emitting, for every token, its word's running count; restartable.
 
     The most common word holds about a tenth of all tokens, so a micro-batch
@@ -105,7 +134,7 @@ def stream_word_count(spark: SparkSession, tables_dir: str, legs: int = DEFAULT_
     task) and offset by the word totals saved by earlier epochs; the new
     totals are saved under the batch's epoch.
     """
-    path = tables.table_path(tables_dir, "text_lines")
+    stream = table_stream(spark, tables_dir, "text_lines", TEXT_SCHEMA, batch_bytes)
 
     def build(stream, folder):
         def step(batch: DataFrame, epoch: int):
@@ -127,38 +156,46 @@ def stream_word_count(spark: SparkSession, tables_dir: str, legs: int = DEFAULT_
 
         return stream.writeStream.foreachBatch(step)
 
-    folder = _run_legs(spark, path, TEXT_SCHEMA, "line_id", build, legs, "stream_word_count")
+    folder = run_job(stream, "stream_word_count", build, folder)
     return spark.read.parquet(f"{folder}/out").select("line_id", "position", "word", "count")
 
 
 # ---------------------------------------------------------------- foreachBatch jobs
 
-def stream_word_count_totals(spark: SparkSession, tables_dir: str, legs: int = DEFAULT_LEGS) -> DataFrame:
-    """Current total per word, upserted each micro-batch; a replayed batch never counts twice.
+def upserted_totals(totals: DataFrame, keys: list[str], job: str, folder: str | None = None) -> DataFrame:
+    """The latest ``count`` of each of the ``keys`` that a streaming aggregate gives.
 
-    Totals come from Spark's streaming aggregation (state in the
-    checkpoint).  Each micro-batch's changed totals are written under its
-    own epoch, overwriting on replay; the table's content is each word's
-    total from its latest epoch.
+    Each micro-batch's changed totals are written under its own epoch,
+    overwriting on replay, so a replayed batch never counts twice; the table's
+    content is each key's total from its latest epoch.
     """
-    path = tables.table_path(tables_dir, "text_lines")
-
     def build(stream, folder):
-        toks = words.tokens(stream.select("line_id", "value"))
-        totals = toks.groupBy("word").agg(F.count(F.lit(1)).alias("count"))
-
         def upsert(batch: DataFrame, epoch: int):
-            batch.withColumn("epoch", F.lit(epoch).cast("bigint")).write.mode("overwrite") \
-                .parquet(f"{folder}/changes/epoch={epoch}")
+            epochs.write(batch, f"{folder}/changes", epoch)
+
+        return stream.writeStream.outputMode("update").foreachBatch(upsert)
+
+    folder = run_job(totals, job, build, folder)
+    changes = totals.sparkSession.read.parquet(f"{folder}/changes")
+    return changes.groupBy(*keys).agg(F.max_by("count", "epoch").alias("count"))
+
 
-        return totals.writeStream.outputMode("update").foreachBatch(upsert)
+def stream_word_count_totals(spark: SparkSession, tables_dir: str, folder: str | None = None,
+                             batch_bytes: int = BATCH_BYTES) -> DataFrame:
+    """Current total per word, from Spark's streaming aggregation, upserted each micro-batch."""
+    lines = table_stream(spark, tables_dir, "text_lines", TEXT_SCHEMA, batch_bytes)
+    totals = words.tokens(lines.select("line_id", "value")).groupBy("word").agg(F.count(F.lit(1)).alias("count"))
+    return upserted_totals(totals, ["word"], "stream_word_count_totals", folder)
 
-    folder = _run_legs(spark, path, TEXT_SCHEMA, "line_id", build, legs, "stream_word_count_totals")
-    changes = spark.read.parquet(f"{folder}/changes")
-    return changes.groupBy("word").agg(F.max_by("count", "epoch").alias("count"))
 
+def window_counts(rows: DataFrame, time_col: str, size: str = "15 seconds") -> DataFrame:
+    """Streaming counts per ``id`` and tumbling window of a clock: ``id, window_end_ms, count``."""
+    counts = rows.groupBy("id", F.window(time_col, size).alias("w")).agg(F.count(F.lit(1)).alias("count"))
+    return counts.select("id", F.unix_millis("w.end").alias("window_end_ms"), "count")
 
-def operator_state_running_count(spark: SparkSession, tables_dir: str, legs: int = DEFAULT_LEGS) -> DataFrame:
+
+def operator_state_running_count(spark: SparkSession, tables_dir: str, folder: str | None = None,
+                                 batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """Running total of streamed good lines; the count is saved per micro-batch and restored as their sum.
 
     Each micro-batch numbers its own rows with the bucketed global prefix
@@ -166,7 +203,7 @@ def operator_state_running_count(spark: SparkSession, tables_dir: str, legs: int
     parts), then saves its own count.  Both writes are per epoch, so a
     replayed batch rewrites the same values.
     """
-    path = tables.table_path(tables_dir, "sensor_lines")
+    stream = table_stream(spark, tables_dir, "sensor_lines", LINES_SCHEMA, batch_bytes)
 
     def build(stream, folder):
         good = _parsed_lines(stream).select("seq")
@@ -187,18 +224,19 @@ def operator_state_running_count(spark: SparkSession, tables_dir: str, legs: int
 
         return good.writeStream.foreachBatch(step)
 
-    folder = _run_legs(spark, path, LINES_SCHEMA, "seq", build, legs, "operator_state_running_count")
+    folder = run_job(stream, "operator_state_running_count", build, folder)
     return spark.read.parquet(f"{folder}/out").select("seq", "count")
 
 
-def landing_folder_incremental_ingest(spark: SparkSession, tables_dir: str, legs: int = DEFAULT_LEGS) -> DataFrame:
+def landing_folder_incremental_ingest(spark: SparkSession, tables_dir: str, folder: str | None = None,
+                                      batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """Landed lines ingested incrementally, each exactly once across stops: the readings table.
 
     Good rows and quarantined lines are appended per micro-batch under the
     batch's epoch (overwritten on replay), so the final tables equal one
     batch ingest however the input is split.
     """
-    path = tables.table_path(tables_dir, "sensor_lines")
+    stream = table_stream(spark, tables_dir, "sensor_lines", LINES_SCHEMA, batch_bytes)
 
     def build(stream, folder):
         def ingest(batch: DataFrame, epoch: int):
@@ -210,29 +248,27 @@ def landing_folder_incremental_ingest(spark: SparkSession, tables_dir: str, legs
 
         return stream.writeStream.foreachBatch(ingest)
 
-    folder = _run_legs(spark, path, LINES_SCHEMA, "seq", build, legs, "landing_folder_incremental_ingest")
+    folder = run_job(stream, "landing_folder_incremental_ingest", build, folder)
     return spark.read.parquet(f"{folder}/readings").select("seq", "source_file", "id", "timestamp", "temperature")
 
 
-def stored_readings_replay_source(spark: SparkSession, tables_dir: str, legs: int = DEFAULT_LEGS) -> DataFrame:
+def stored_readings_replay_source(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
     """Stored readings replayed through the seq-range stream source, every row exactly once."""
-    path = tables.table_path(tables_dir, "sensor_readings")
-
-    def build(stream, folder):
-        return _parquet_sink(stream, folder)
-
-    folder = _run_legs(spark, path, READINGS_SCHEMA, "seq", build, legs, "stored_readings_replay_source")
+    stream = replay_stream(spark, tables.table_path(tables_dir, "sensor_readings"), READINGS_SCHEMA)
+    folder = run_job(stream, "stored_readings_replay_source", _parquet_sink, folder)
     return spark.read.parquet(f"{folder}/out").select("seq", "id", "timestamp", "temperature")
 
 
-def stream_sql_upsert_latest(spark: SparkSession, tables_dir: str, legs: int = DEFAULT_LEGS) -> DataFrame:
+def stream_sql_upsert_latest(spark: SparkSession, tables_dir: str, folder: str | None = None,
+                             batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """Streaming upsert of each sensor's latest finite reading into ``sensor_tmp``.
 
     Each micro-batch is reduced to one row per id, then merged into the
     previous table version; the new version is written under the batch's
     epoch, so a replayed batch produces the same version again.
     """
-    path = tables.table_path(tables_dir, "sensor_readings")
+    stream = table_stream(spark, tables_dir, "sensor_readings", READINGS_SCHEMA, batch_bytes)
+
     def build(stream, folder):
         start = tables.sensor_tmp(spark, tables_dir)
 
@@ -246,17 +282,18 @@ def stream_sql_upsert_latest(spark: SparkSession, tables_dir: str, legs: int = D
 
         return stream.writeStream.foreachBatch(merge)
 
-    folder = _run_legs(spark, path, READINGS_SCHEMA, "seq", build, legs, "stream_sql_upsert_latest")
+    folder = run_job(stream, "stream_sql_upsert_latest", build, folder)
     return epochs.latest(spark, f"{folder}/table", "id string, temp double").select("id", "temp")
 
 
-def event_time_window_min_late(spark: SparkSession, tables_dir: str, legs: int = DEFAULT_LEGS) -> DataFrame:
+def event_time_window_min_late(spark: SparkSession, tables_dir: str, folder: str | None = None,
+                               batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """Streamed good lines: 15-second coldest-reading windows, 2 s watermark, 60 s lateness, late side output.
 
     Firings and the side output go to separate sinks in the job's folder;
     the result is the firing log, including the end-of-input firings.
     """
-    path = tables.table_path(tables_dir, "sensor_lines")
+    stream = table_stream(spark, tables_dir, "sensor_lines", LINES_SCHEMA, batch_bytes)
 
     def build(stream, folder):
         good = _parsed_lines(stream)
@@ -266,24 +303,19 @@ def event_time_window_min_late(spark: SparkSession, tables_dir: str, legs: int =
 
         return good.writeStream.foreachBatch(step)
 
-    folder = _run_legs(spark, path, LINES_SCHEMA, "seq", build, legs, "event_time_window_min_late")
+    folder = run_job(stream, "event_time_window_min_late", build, folder)
     late_windows.flush(spark, folder)
     return late_windows.firings(spark, folder).select(
         "id", "window_end_ms", "fire_seq", "late", "seq", "timestamp", "temperature")
 
 
-def processing_time_window_count(spark: SparkSession, tables_dir: str, legs: int = DEFAULT_LEGS) -> DataFrame:
-    """Streamed good lines counted per id and 15-second window of the arrival clock, each window once."""
-    path = tables.table_path(tables_dir, "sensor_lines")
-
-    def build(stream, folder):
-        good = _parsed_lines(stream, keep=("seq", "arrived_at")).withColumn("arrival_ms", F.unix_millis("arrived_at"))
-
-        def step(batch: DataFrame, epoch: int):
-            closing_windows.process_batch(batch, epoch, folder, "arrival_ms")
-
-        return good.writeStream.foreachBatch(step)
+def processing_time_window_count(spark: SparkSession, tables_dir: str, folder: str | None = None,
+                                 batch_bytes: int = BATCH_BYTES) -> DataFrame:
+    """Streamed good lines counted per id and 15-second window of the arrival clock.
 
-    folder = _run_legs(spark, path, LINES_SCHEMA, "seq", build, legs, "processing_time_window_count")
-    closing_windows.flush(spark, folder)
-    return closing_windows.table(spark, folder).select("id", "window_end_ms", "count")
+    The arrival clock only moves on from file to file, so a window is final and
+    leaves the state once the clock has passed its end.
+    """
+    lines = table_stream(spark, tables_dir, "sensor_lines", LINES_SCHEMA, batch_bytes)
+    good = _parsed_lines(lines, keep=("seq", "arrived_at")).withWatermark("arrived_at", "0 seconds")
+    return upserted_totals(window_counts(good, "arrived_at"), ["id", "window_end_ms"], "processing_time_window_count", folder)

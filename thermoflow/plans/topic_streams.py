@@ -3,58 +3,38 @@
 With ``bootstrap_servers`` the jobs subscribe to topic ``sensor``; without
 it they stream the stored topic records through Spark's file source, which
 records every processed file in the checkpoint, so a restart never reads a
-record twice.  Each job runs its query to the end of the available input,
-then once more from the same checkpoint (which must find nothing new), and
+record twice.  Each job runs its query to the end of the available input and
 returns what its sink holds.
 """
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from thermoflow.functions.text import number_text, record_text
 from thermoflow.operators import routing
 from thermoflow.plans.topics import alert_text
-from thermoflow.session import local_path, run_folder
-from thermoflow.sources import tables, topic
-from thermoflow.streaming import closing_windows, epochs
-from thermoflow.streaming.stateful import run_available, state_partitions
+from thermoflow.plans.streams import upserted_totals, window_counts
+from thermoflow.sources import topic
+from thermoflow.streaming import epochs
+from thermoflow.streaming.runs import run_job, table_stream
 
 RECORD_SCHEMA = ("topic string, partition int, offset bigint, key binary, value binary, "
                  "timestamp timestamp, timestamp_type int")
-RUNS = 2
 HASH_SCHEMA = ("id string, o struct<record_time:timestamp,partition:int,offset:bigint>, "
                "temperature double")
 
 
-def file_stream_path(path: str) -> str:
-    """A path the file stream source accepts: folders as they are, a single file as a one-file glob."""
-    if os.path.isdir(local_path(path)):
-        return path
-    head, name = path[:-1], path[-1]
-    return f"{head}[{name}]"
-
-
-def record_stream(spark: SparkSession, tables_dir: str, bootstrap_servers: str | None = None,
-                  files_per_trigger: int = 1) -> DataFrame:
+def record_stream(spark: SparkSession, tables_dir: str, bootstrap_servers: str | None = None) -> DataFrame:
     """The sensor topic as a stream: a live subscription, or the stored records."""
     if bootstrap_servers:
         return topic.subscribe(spark, bootstrap_servers)
-    path = file_stream_path(tables.table_path(tables_dir, "sensor_messages"))
-    return (spark.readStream.schema(RECORD_SCHEMA).option("maxFilesPerTrigger", files_per_trigger)
-            .parquet(path))
+    return table_stream(spark, tables_dir, "sensor_messages", RECORD_SCHEMA)
 
 
 def _run(spark: SparkSession, tables_dir: str, build, job: str, bootstrap_servers: str | None = None) -> str:
-    folder = run_folder(spark, job)
-    with state_partitions(spark):
-        for _ in range(RUNS):
-            stream = record_stream(spark, tables_dir, bootstrap_servers)
-            run_available(build(stream, folder), f"{folder}/checkpoint")
-    return folder
+    return run_job(record_stream(spark, tables_dir, bootstrap_servers), job, build)
 
 
 def _sink(df: DataFrame, folder: str):
@@ -118,18 +98,13 @@ def high_temperature_alert_topic(spark: SparkSession, tables_dir: str,
 
 def topic_processing_window_count(spark: SparkSession, tables_dir: str,
                                   bootstrap_servers: str | None = None) -> DataFrame:
-    """Good records per id and 15-second window of the record create time, each window emitted once."""
-    def build(stream, folder):
-        good = topic.good_records(stream).withColumn("time_ms", F.unix_millis("record_time"))
+    """Good records per id and 15-second window of the record create time.
 
-        def step(batch: DataFrame, epoch: int):
-            closing_windows.process_batch(batch, epoch, folder, "time_ms")
-
-        return good.writeStream.foreachBatch(step)
-
-    folder = _run(spark, tables_dir, build, "topic_processing_window_count", bootstrap_servers)
-    closing_windows.flush(spark, folder)
-    return closing_windows.table(spark, folder).select("id", "window_end_ms", "count")
+    Create times interleave across topic partitions, so there is no time after
+    which a window is sure to be complete: every total stays open to updates.
+    """
+    good = topic.good_records(record_stream(spark, tables_dir, bootstrap_servers))
+    return upserted_totals(window_counts(good, "record_time"), ["id", "window_end_ms"], "topic_processing_window_count")
 
 
 def topic_latest_temperature(spark: SparkSession, tables_dir: str, bootstrap_servers: str | None = None) -> DataFrame:

@@ -2,21 +2,21 @@
 
 Offsets are values of an integral order column (``seq``).  A micro-batch
 covers everything that has landed since the last one: the range from the
-committed offset up to the greatest order value present (or ``until``, the
-last value that has landed so far).  ``partitions`` splits the range into
-slices read in parallel on the executors, each with a range filter that
-Parquet row-group statistics can skip on.  Because a micro-batch is always
-a contiguous range above every earlier one, stateful operators downstream
-see arrival order across batches, and a restart from the checkpoint
-resumes at the next seq.  The reader keeps no state of its own, so the
-checkpoint alone decides where a run starts.
+committed offset up to the greatest order value present.  The range is read in
+slices of ``rows_per_slice`` order values, in parallel on the executors, each
+with a range filter that Parquet row-group statistics can skip on and with its
+rows in order.  A restart from the checkpoint resumes at the next seq, so new
+rows have to have higher numbers than those that landed before.
+
+Use it where offsets must be arrival numbers; :mod:`thermoflow.streaming.runs`
+reads tables with Spark's own file source.
 """
 
 from __future__ import annotations
 
 import pyarrow.compute as pc
 import pyarrow.dataset as ds
-import pyarrow.parquet as pq
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPartition
 
@@ -31,63 +31,57 @@ class _Range(InputPartition):
         self.hi = hi
 
 
-def _order_bounds(path: str, order: str) -> tuple[int | None, int | None]:
-    """Min and max of ``order`` from Parquet footers only (no data pages are read)."""
-    lo = hi = None
-    for fragment in ds.dataset(path, format="parquet").get_fragments():
-        meta = pq.ParquetFile(fragment.path).metadata
-        idx = meta.schema.names.index(order)
-        for g in range(meta.num_row_groups):
-            st = meta.row_group(g).column(idx).statistics
-            if st is None or not st.has_min_max:
-                mm = pc.min_max(fragment.to_table(columns=[order]).column(order))
-                gmin, gmax = mm["min"].as_py(), mm["max"].as_py()
-            else:
-                gmin, gmax = st.min, st.max
-            if gmin is not None:
-                lo = gmin if lo is None else min(lo, gmin)
-                hi = gmax if hi is None else max(hi, gmax)
-    return lo, hi
+def _dataset(path: str) -> ds.Dataset:
+    store, place = fs.FileSystem.from_uri(local_path(path))
+    return ds.dataset(place, format="parquet", filesystem=store)
+
+
+def _file_bounds(fragment: ds.ParquetFileFragment, order: str) -> tuple[int, int] | None:
+    """Least and greatest ``order`` of a file: from its footer, or from the column where the footer has no statistics."""
+    found = [group.statistics.get(order) if group.statistics else None for group in fragment.row_groups]
+    if None in found:
+        both = pc.min_max(fragment.to_table(columns=[order]).column(order)).as_py()
+        found = [both] if both["min"] is not None else []
+    return (min(f["min"] for f in found), max(f["max"] for f in found)) if found else None
 
 
 class _Reader(DataSourceStreamReader):
     def __init__(self, schema, options):
-        self.path = local_path(options["path"])
+        self.path = options["path"]
         self.order = options.get("order", "seq")
-        self.parts = int(options.get("partitions", "4"))
+        self.rows_per_slice = int(options.get("rows_per_slice", "1000000"))
         self.columns = [f.name for f in schema.fields]
-        lo, hi = _order_bounds(self.path, self.order)
-        self.first = (lo - 1) if lo is not None else 0
-        self.last = hi if hi is not None else 0
-        if "until" in options:
-            # Only rows up to this order value have landed so far.
-            self.last = min(self.last, int(options["until"]))
+        self.files = {}
+
+    def _bounds(self) -> tuple[int, int]:
+        """Range of all files that have landed by now; each footer is read once."""
+        for fragment in _dataset(self.path).get_fragments():
+            if fragment.path not in self.files:
+                self.files[fragment.path] = _file_bounds(fragment, self.order)
+        known = [b for b in self.files.values() if b]
+        return (min(b[0] for b in known), max(b[1] for b in known)) if known else (1, 0)
 
     def initialOffset(self):
-        return {"seq": self.first}
+        return {"seq": self._bounds()[0] - 1}
 
     def latestOffset(self):
-        return {"seq": self.last}
+        return {"seq": self._bounds()[1]}
 
     def partitions(self, start, end):
         lo, hi = start["seq"], end["seq"]
-        if hi <= lo:
-            return []
-        step = max(1, -(-(hi - lo) // self.parts))
-        return [_Range(a, min(hi, a + step)) for a in range(lo, hi, step)]
+        return [_Range(a, min(hi, a + self.rows_per_slice)) for a in range(lo, hi, self.rows_per_slice)]
 
     def commit(self, end):
         pass
 
     def read(self, partition):
-        dataset = ds.dataset(self.path, format="parquet")
         field = ds.field(self.order)
-        table = dataset.to_table(columns=self.columns, filter=(field > partition.lo) & (field <= partition.hi))
-        yield from table.to_batches()
+        table = _dataset(self.path).to_table(columns=self.columns, filter=(field > partition.lo) & (field <= partition.hi))
+        yield from table.sort_by(self.order).to_batches()
 
 
 class SeqReplaySource(DataSource):
-    """Options: ``path``, ``order`` (default ``seq``), ``partitions``, ``until``; schema is required."""
+    """Options: ``path``, ``order`` (default ``seq``), ``rows_per_slice``; schema is required."""
 
     @classmethod
     def name(cls):
@@ -97,44 +91,9 @@ class SeqReplaySource(DataSource):
         return _Reader(schema, self.options)
 
 
-def replay_stream(spark: SparkSession, path: str, schema: str, partitions: int = 4,
-                  order: str = "seq", until: int | None = None) -> DataFrame:
-    """A streaming DataFrame over the Parquet table at ``path``, in ``order`` ranges.
-
-    ``until`` caps the range: rows above it have not landed yet.
-    """
+def replay_stream(spark: SparkSession, path: str, schema: str, order: str = "seq", rows_per_slice: int = 1_000_000) -> DataFrame:
+    """A streaming DataFrame over the Parquet table at ``path``, in ``order`` ranges."""
     ship_library(spark)
     spark.dataSource.register(SeqReplaySource)
-    reader = (spark.readStream.format(FORMAT).schema(schema)
-              .option("path", path).option("order", order).option("partitions", str(partitions)))
-    if until is not None:
-        reader = reader.option("until", str(until))
-    return reader.load()
-
-
-def _row_count(path: str) -> int:
-    """Rows of the Parquet table at ``path``, from footers only."""
-    return sum(pq.ParquetFile(f.path).metadata.num_rows
-               for f in ds.dataset(path, format="parquet").get_fragments())
-
-
-# Rows per landing step when replaying a backlog: bounds each micro-batch.
-MAX_ROWS_PER_STEP = 4_000_000
-
-
-def landing_steps(path: str, legs: int, order: str = "seq",
-                  max_rows_per_step: int = MAX_ROWS_PER_STEP) -> list[int | None]:
-    """``until`` values that let a table land in steps; the last is ``None`` (everything).
-
-    At least ``legs`` steps, and more when needed so that a step holds about
-    ``max_rows_per_step`` rows at most (arrival numbers are assumed to
-    spread evenly over the range).
-    """
-    local = local_path(path)
-    lo, hi = _order_bounds(local, order)
-    if lo is None:
-        return [None]
-    steps = max(legs, -(-_row_count(local) // max(1, max_rows_per_step)))
-    if steps <= 1:
-        return [None]
-    return [lo + (hi - lo) * i // steps for i in range(1, steps)] + [None]
+    return (spark.readStream.format(FORMAT).schema(schema).option("path", path).option("order", order)
+            .option("rows_per_slice", str(rows_per_slice)).load())

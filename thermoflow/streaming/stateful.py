@@ -1,11 +1,11 @@
-"""Per-key state functions for ``applyInPandasWithState`` and a run-to-completion helper.
+"""Per-key state functions for ``applyInPandasWithState`` of streams.
 
 Spark rejects ``OVER`` windows on streams, so the per-record operators keep
 their running values in keyed state instead.  Each function receives all of
 a key's rows of one micro-batch, sorts them by arrival order, continues
 from the stored state, emits one row per input row and stores the new
-state.  The replay source delivers micro-batches as increasing seq ranges,
-so the stream's result equals the batch operators' result.
+state.  Files land in arrival order, so the stream's result equals the batch
+operators' result.
 
 Arrow would turn a NaN produced in pandas into null, so functions that may
 emit NaN also emit a ``_nan`` flag; :func:`restore_nan` puts NaN back.
@@ -14,13 +14,11 @@ emit NaN also emit a ``_nan`` flag; :func:`restore_nan` puts NaN back.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from contextlib import contextmanager
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from thermoflow.session import ship_library
@@ -53,49 +51,6 @@ def keyed_count(stream: DataFrame, key: str = "id", order: str = "seq") -> DataF
         step, f"{order} long, {key} string, count long", "count long", "append", GroupStateTimeout.NoTimeout)
 
 
-def keyed_token_count(stream: DataFrame) -> DataFrame:
-    """``line_id, position, word, count``: running count of each word in (line_id, position) order."""
-    ship_library(stream.sparkSession)
-
-    def step(k, pdfs, state: GroupState):
-        pdf = _rows(pdfs, ["line_id", "position"])
-        start = state.get[0] if state.exists else 0
-        counts = start + np.arange(1, len(pdf) + 1, dtype="int64")
-        state.update((int(counts[-1]),))
-        yield pd.DataFrame({"line_id": pdf["line_id"].astype("int64"), "position": pdf["position"].astype("int32"),
-                            "word": k[0], "count": counts})
-
-    return stream.groupBy("word").applyInPandasWithState(
-        step, "line_id long, position int, word string, count long", "count long", "append",
-        GroupStateTimeout.NoTimeout)
-
-
-# ---------------------------------------------------------------- running maximum per key
-
-def rolling_max(stream: DataFrame, key: str = "id", order: str = "seq") -> DataFrame:
-    """``order, key, timestamp, temperature``: running maximum with the key's first timestamp."""
-    ship_library(stream.sparkSession)
-
-    def step(k, pdfs, state: GroupState):
-        pdf = _rows(pdfs, [order])
-        t = pdf["temperature"].to_numpy(dtype="float64")
-        if state.exists:
-            first_ts, best, best_nan = state.get
-        else:
-            first_ts, best, best_nan = int(pdf["timestamp"].iloc[0]), -np.inf, False
-        nan_seen = np.logical_or.accumulate(np.isnan(t)) | best_nan
-        running = np.fmax.accumulate(np.concatenate([[best], t]))[1:]
-        state.update((int(first_ts), float(running[-1]), bool(nan_seen[-1])))
-        yield pd.DataFrame({order: pdf[order].astype("int64"), key: k[0],
-                            "timestamp": np.full(len(pdf), first_ts, dtype="int64"),
-                            "temperature": np.where(nan_seen, 0.0, running), "_nan": nan_seen})
-
-    out = stream.groupBy(key).applyInPandasWithState(
-        step, f"{order} long, {key} string, timestamp long, temperature double, _nan boolean",
-        "first_ts long, best double, best_nan boolean", "append", GroupStateTimeout.NoTimeout)
-    return restore_nan(out, "temperature")
-
-
 # ---------------------------------------------------------------- sliding count window per key
 
 def count_window_average(stream: DataFrame, size: int = 10, slide: int = 2, key: str = "id",
@@ -141,37 +96,3 @@ def count_window_average(stream: DataFrame, size: int = 10, slide: int = 2, key:
         step, f"{key} string, {order} long, avg_temperature double, _nan boolean",
         "count long, vals array<double>, nans array<boolean>", "append", GroupStateTimeout.NoTimeout)
     return restore_nan(out, "avg_temperature")
-
-
-# ---------------------------------------------------------------- running a stream to its end
-
-def run_available(query_builder, checkpoint: str) -> StreamingQuery:
-    """Start ``query_builder`` (a DataStreamWriter) with ``checkpoint``, process all input, stop."""
-    q = query_builder.option("checkpointLocation", checkpoint).start()
-    try:
-        q.processAllAvailable()
-    finally:
-        q.stop()
-    if q.exception() is not None:
-        raise q.exception()
-    return q
-
-
-@contextmanager
-def state_partitions(spark: SparkSession, per_core: int = 2):
-    """Start streaming queries with ``per_core`` state partitions per core of the cluster.
-
-    A stateful query fixes its number of state partitions in the checkpoint
-    when it first starts; the session-wide shuffle setting is sized for
-    batch jobs, so it is lowered to the cluster's cores while the query
-    starts (never raised) and restored afterwards.
-    """
-    key = "spark.sql.shuffle.partitions"
-    previous = spark.conf.get(key)
-    wanted = max(1, spark.sparkContext.defaultParallelism * per_core)
-    if int(previous) > wanted:
-        spark.conf.set(key, str(wanted))
-    try:
-        yield
-    finally:
-        spark.conf.set(key, previous)
