@@ -41,14 +41,13 @@ def test_threshold_tags_edges(spark):
 
 
 def test_word_count_of_sample_lines(spark):
-    # Six short lines as in the classic word-count sample.
-    lines = ["Hello world", "Hello spark", "How are you", "fine", "thank", "you"]
+    lines = ["cold morning", "cold rain again", "wind from west", "rain", "sun", "late sun"]
     df = spark.createDataFrame([(i, v) for i, v in enumerate(lines)], "line_id long, value string")
     toks = words.tokens(df)
     counts = {r.word: r["count"] for r in words.word_count(toks).collect()}
-    assert counts["Hello"] == 2 and counts["you"] == 2 and sum(counts.values()) == 10
+    assert counts["cold"] == 2 and counts["sun"] == 2 and sum(counts.values()) == 12
     running = words.running_word_count(toks, ["line_id", "position"], rows_per_bucket=2).collect()
-    assert sorted(r["count"] for r in running if r.word == "Hello") == [1, 2]
+    assert sorted(r["count"] for r in running if r.word == "cold") == [1, 2]
     odd = spark.createDataFrame([(0, "a  b "), (1, " a"), (2, ""), (3, "  ")], "line_id long, value string")
     got = sorted((r.line_id, r.position, r.word) for r in words.tokens(odd).collect())
     assert got == [(0, 0, "a"), (0, 1, ""), (0, 2, "b"), (1, 0, ""), (1, 1, "a"), (2, 0, "")]

@@ -8,12 +8,11 @@ compose with ``df.transform``:
 * ``operators``  batch operators: routing, running (per-record) aggregates,
   event-time windows, watermarks and late data, word counts, partitioning
   and user-function adapters.
-* ``sources``    table readers, topic-record decoding and a seq-range
-  replay stream source.
+* ``sources``    table readers and topic-record decoding.
 * ``sinks``      payload builders and per-partition writers for key-value
   hashes, search indexes, SQL tables, topics and text folders.
-* ``streaming``  Structured Streaming forms of the order-dependent
-  operators, backed by ``applyInPandasWithState``.
+* ``streaming``  stored tables as streams, and Structured Streaming forms
+  of the order-dependent operators.
 * ``plans``      the named jobs: each takes ``(spark, tables_dir)`` and
   returns the job's result as a DataFrame.
 """
