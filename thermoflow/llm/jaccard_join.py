@@ -10,7 +10,8 @@ each band of sizes by estimated cost.
 
 Sets that share an entry are candidates; their true similarity decides.  An
 entry's sets are not all compared with each other: they are compared with a
-few leaders, and only as long as they are in different components.
+few leaders, and only as long as they are in different components.  Parity
+bits of both sets rule out most unlike pairs before any set is moved.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from thermoflow.llm.components import components
@@ -29,6 +30,8 @@ from thermoflow.llm.tasks import WordHashes, broadcast_if_small, column_bytes, m
 
 #: How many index entries a comparison of two sets costs.
 COMPARISON = 500
+#: 64-bit words of parity bits that outline a set.
+OUTLINE = 8
 
 
 def shingle_sets(texts: list[bytes], size: int, hashes: WordHashes) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -61,6 +64,21 @@ def set_keys(found: np.ndarray, ends: np.ndarray) -> np.ndarray:
     return mixed(np.diff(sums) + np.diff(ends).astype(np.uint64)).view(np.int64)
 
 
+def parities(found: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """``OUTLINE`` words of bits for each set: whether the number of its shingles that fall on a bit is odd.
+
+    Every bit in which two sets differ takes a shingle that only one of them has.
+    """
+    out = np.zeros((len(ends) - 1, OUTLINE), np.uint64)
+    filled = np.diff(ends) > 0
+    if filled.any():
+        bit = np.uint64(1) << (found & np.uint64(63))
+        word = (found >> np.uint64(6)) % np.uint64(OUTLINE)
+        for k in range(OUTLINE):
+            out[filled, k] = np.bitwise_xor.reduceat(np.where(word == k, bit, np.uint64(0)), ends[:-1][filled])
+    return out
+
+
 @dataclass(frozen=True)
 class Segments:
     """Segments of a band: ``single`` and ``double`` ones.
@@ -220,31 +238,39 @@ def shared_entries(index: DataFrame) -> DataFrame:
 
 
 def described(docs: DataFrame, text: str, ident: str, size: int, with_sets: bool = False) -> DataFrame:
-    """``ident, key, n_shingles`` of each row, and the ``shingles`` themselves if asked for."""
+    """``ident, key, n_shingles`` of each row, and the ``shingles`` themselves with their ``parity`` bits if asked for."""
     kind = docs.schema[ident].dataType.simpleString()
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = WordHashes(lower=True)
-        names = [ident, "key", "n_shingles", *["shingles"] * with_sets]
+        names = [ident, "key", "n_shingles", *["shingles", "parity"] * with_sets]
         for batch in batches:
             for first, found, ends in shingle_sets(column_bytes(batch.column(1)), size, hashes):
                 columns = [batch.column(0).slice(first, len(ends) - 1), set_keys(found, ends), np.diff(ends)]
                 if with_sets:
                     columns.append(pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(found.view(np.int64))))
+                    bits = parities(found, ends).view(np.int64)
+                    columns.append(pa.ListArray.from_arrays(pa.array(np.arange(len(ends)) * OUTLINE, pa.int32()), pa.array(bits.ravel())))
                 yield record_batch(columns, names)
 
     return run_tasks(docs.select(F.col(ident).alias("ident"), F.col(text).alias("text")), work,
-                     f"`{ident}` {kind}, key long, n_shingles long" + ", shingles array<long>" * with_sets)
+                     f"`{ident}` {kind}, key long, n_shingles long" + ", shingles array<long>, parity array<long>" * with_sets)
 
 
-def similar_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """``a, b`` of those ``pairs`` whose sets are as similar as asked, by their true intersection.
+def outlines(sets: DataFrame, side: str) -> DataFrame:
+    """Key, size and parity bits of each set, named for one ``side`` of a pair."""
+    return sets.select(F.col("key").alias(side), F.col("n_shingles").alias(f"n_{side}"), F.col("parity").alias(f"parity_{side}"))
 
-    Sizes alone rule out many pairs before any set is moved.
-    """
-    for k in "ab":
-        pairs = pairs.join(broadcast_if_small(sets.select(F.col("key").alias(k), F.col("n_shingles").alias(f"n_{k}"))), k)
-    pairs = pairs.where("100 * least(n_a, n_b) >= %d * greatest(n_a, n_b)" % percent).select("a", "b")
+
+def may_be_similar(percent: int) -> Column:
+    """False for pairs ``a, b`` that sizes or parity bits prove to be less similar than asked."""
+    differ = sum(F.bit_count(F.col("parity_a")[k].bitwiseXOR(F.col("parity_b")[k])) for k in range(OUTLINE))
+    sizes = 100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b")
+    return sizes & ((100 + percent) * differ <= (100 - percent) * (F.col("n_a") + F.col("n_b")))
+
+
+def similar_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """``a, b`` of those ``pairs`` whose sets are as similar as asked, by their true intersection."""
     left, right = (sets.select(F.col("key").alias(k), F.col("shingles").alias(f"of_{k}")) for k in "ab")
     both = F.size(F.array_intersect("of_a", "of_b"))
     return (pairs.join(left, "a").where(F.size("of_a") > 0).join(right, "b")
@@ -263,6 +289,8 @@ def link_sets(index: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     leaders = index.where("place = 0").select("entry", F.col("key").alias("b"))
     pairs = (index.where("place > 0").join(leaders, "entry").groupBy(F.col("key").alias("a"), "b").agg(F.count("*").alias("shared"))
              .groupBy("a").agg(F.max_by("b", F.struct("shared", "b")).alias("b")))
+    of_a, of_b = (broadcast_if_small(outlines(sets, k), 250_000) for k in "ab")
+    pairs = pairs.join(of_a, "a").join(of_b, "b").where(may_be_similar(percent)).select("a", "b")
     links = save(similar_pairs(pairs, sets, percent), "jaccard/links")
     roots = components(links)
     first, many = 0, 1
@@ -273,9 +301,11 @@ def link_sets(index: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         ahead = save(ahead.select("entry", "key", "place", "root").join(unlike, "entry", "left_semi"), "jaccard/ahead")
         if ahead.limit(1).count() == 0:
             return roots
-        leaders = ahead.where(F.col("place") < first + many).select("entry", F.col("key").alias("b"), F.col("place").alias("rank"), F.col("root").alias("of_b"))
-        pairs = (ahead.join(leaders, "entry").where((F.col("place") > F.col("rank")) & (F.col("root") != F.col("of_b")))
-                 .select(F.col("key").alias("a"), "b").distinct())
+        leaders = (ahead.where(F.col("place") < first + many)
+                   .select("entry", F.col("key").alias("b"), F.col("place").alias("rank"), F.col("root").alias("root_b")).join(of_b, "b"))
+        others = ahead.withColumnRenamed("key", "a").join(of_a, "a")
+        pairs = (others.join(leaders, (others["entry"] == leaders["entry"]) & (F.col("place") > F.col("rank"))
+                             & (F.col("root") != F.col("root_b")) & may_be_similar(percent)).select("a", "b").distinct())
         links = links.union(save(similar_pairs(pairs, sets, percent), "jaccard/links"))
         roots = components(links)
         first, many = first + many, many * 4
