@@ -306,8 +306,10 @@ def link_sets(index: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         others = ahead.withColumnRenamed("key", "a").join(of_a, "a")
         pairs = (others.join(leaders, (others["entry"] == leaders["entry"]) & (F.col("place") > F.col("rank"))
                              & (F.col("root") != F.col("root_b")) & may_be_similar(percent)).select("a", "b").distinct())
-        links = links.union(save(similar_pairs(pairs, sets, percent), "jaccard/links"))
-        roots = components(links)
+        found = save(similar_pairs(pairs, sets, percent), "jaccard/links")
+        if found.limit(1).count():
+            links = links.union(found)
+            roots = components(links)
         first, many = first + many, many * 4
 
 
