@@ -24,6 +24,18 @@ def test_context_tree_learns_and_adds_up(spark):
     assert score_texts(docs.limit(0), "true").count() == 0
 
 
+def test_context_stays_deep_beside_many_runs(spark):
+    """Only the fifth byte back tells what follows; millions of random runs are scored beside it."""
+    pick = random.Random(4)
+    rows = [(k, "".join(pick.choice(["a....x", "b....y"]) for _ in range(200))) for k in range(40)]
+    noise = spark.range(1000, 1110).selectExpr(
+        "id AS doc_id", "array_join(transform(sequence(1, 1400), k -> base64(unhex(sha2(concat(id, '-', k), 256)))), '') AS text")
+    docs = spark.createDataFrame(rows, "doc_id long, text string").unionByName(noise)
+    found = {r.doc_id: r for r in score_texts(docs, "doc_id < 30").select("row.doc_id", "score", "bytes").collect()}
+    assert len(found) == 150
+    assert all(-found[k].score * math.log2(10) / found[k].bytes < 0.2 for k in range(30, 40))  # one bit for each six bytes
+
+
 def test_toxicity_on_held_out_rows(spark):
     """Invented insults stand for toxic words."""
     pick = random.Random(3)

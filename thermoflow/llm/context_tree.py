@@ -6,12 +6,17 @@ Trofimov; weighting mixes the estimates of all depths, by how well each
 would have coded the corpus.
 
 Everything comes from one table, how often each run of ``depth`` + 1 bytes
-occurs in the training texts.  Tasks count runs in bulk, a shuffle adds the
-counts, and the trees are worked out apart for each nearest byte.  The root
-is always split: no corpus is better coded without any context.  The table
-also lists the runs of the texts to be scored, so each lookup hits.  The
-depth is the largest for which the table keeps to ``most_runs``, which
-bounds what is broadcast.
+occurs in the training texts.  Tasks count runs in bulk and a shuffle adds
+the counts.  The table also lists the runs of the texts to be scored, so each
+lookup hits.  The root is always split: no corpus is better coded without any
+context.
+
+Trees are cut at ``NEAR`` bytes of context.  What lies deeper is worked out in
+parts, each with all runs that share those bytes.  The levels above have few
+nodes, however long the corpus is, and every part gets them whole.
+
+Texts are scored in blocks.  A block's distinct runs meet their probabilities
+in a join and then the block's texts, so no task holds the whole table.
 """
 
 from __future__ import annotations
@@ -26,10 +31,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from thermoflow.llm.tasks import WordHashes, add_columns, column_bytes, record_batch, run_tasks, save
+from thermoflow.session import ship_library
 
 LOWER = bytes(range(256)).translate(bytes.maketrans(bytes(range(65, 91)), bytes(range(97, 123))))
 #: Bytes that one numpy pass takes at most, unless a single text has more.
 CHUNK = 1 << 20
+#: Bytes of text that are scored together, unless a single text has more.
+BLOCK = 8 << 20
+#: Bytes of context that the runs of a part share.
+NEAR = 3
+#: Runs that are weighed in one go, unless a single part has more.
+WEIGHED = 400_000
 EMPTY = np.uint64(2 ** 64 - 1)
 
 
@@ -109,52 +121,105 @@ def log_gamma(x: np.ndarray) -> np.ndarray:
     return (y - 0.5) * np.log(y) - y + 0.5 * np.log(2 * np.pi) + 1 / (12 * y) - 1 / (360 * y ** 3) - shift
 
 
-def weigh(code: np.ndarray, n: np.ndarray, depth: int) -> np.ndarray:
-    """Natural log of each run's last byte's probability after the bytes before it.
+def parent(node: np.ndarray) -> np.ndarray:
+    """The node with one byte of context less, the deepest."""
+    return node >> np.uint64(16) << np.uint64(8) | node & np.uint64(255)
+
+
+class Branches:
+    """Some levels of the trees, deepest first, over rows that each belong to one ``node`` of the deepest level.
 
-    ``code`` holds runs of one nearest byte, each once.
+    A node is its context and, in the last byte, the bits already known of the
+    next byte after a leading one.  ``below`` has the log weights of the rows'
+    own trees; without it, the trees end here.
     """
-    byte = (code & np.uint64(255)).astype(np.int64)
-    context = code >> np.uint64(8)
-    total = np.zeros(len(code))
-    for bit in range(7, -1, -1):
-        opening = (byte >> (bit + 1)).astype(np.uint64)
-        one = (byte >> bit & 1).astype(bool)
-        # Nodes of each depth, deepest first: counts of both bits, and each node's parent.
-        node, zeros, ones = context << np.uint64(8) | opening, np.where(one, 0, n).astype(float), np.where(one, n, 0).astype(float)
-        levels, row = [], None
-        for d in range(depth, 0, -1):
-            if d < depth:
-                node = node >> np.uint64(16) << np.uint64(8) | node & np.uint64(255)
-            node, of = np.unique(node, return_inverse=True)
+
+    def __init__(self, node: np.ndarray, zeros: np.ndarray, ones: np.ndarray, below: np.ndarray | None, levels: int):
+        self.levels = []
+        for level in range(levels):
+            node, of = np.unique(parent(node) if level else node, return_inverse=True)
             zeros, ones = np.bincount(of, zeros, len(node)), np.bincount(of, ones, len(node))
-            levels.append((of, zeros, ones))
-        weighted, shares = None, []
-        for d, (of, a, b) in enumerate(levels):
-            own = log_gamma(a + 0.5) + log_gamma(b + 0.5) - log_gamma(a + b + 1) - np.log(np.pi)
-            if d == 0:
-                weighted = own
-                shares.append(np.ones(len(a)))
+            own = log_gamma(zeros + 0.5) + log_gamma(ones + 0.5) - log_gamma(zeros + ones + 1) - np.log(np.pi)
+            if below is None:
+                below, share = own, np.ones(len(node))
             else:
-                below = np.bincount(of, weighted, len(a))
-                weighted = np.logaddexp(own, below) - np.log(2)
-                shares.append(np.exp(own - np.log(2) - weighted))
-        row, p = np.arange(len(code)), np.zeros(len(code))
-        for (of, a, b), share in zip(levels, shares, strict=True):
+                below = np.logaddexp(own, np.bincount(of, below, len(node))) - np.log(2)
+                share = np.exp(own - np.log(2) - below)
+            self.levels.append((of, zeros, ones, share))
+        self.node, self.zeros, self.ones, self.weight = node, zeros, ones, below
+
+    def mix(self, one: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """For each row, the probability of its bit by these levels, and its node at the top."""
+        row, p = np.arange(len(one)), np.zeros(len(one))
+        for of, a, b, share in self.levels:
             row = of[row]
-            estimate = (np.where(one, b[row], a[row]) + 0.5) / (a[row] + b[row] + 1)
-            p = share[row] * estimate + (1 - share[row]) * p
-        total += np.log(p)
-    return total
+            p = share[row] * (np.where(one, b[row], a[row]) + 0.5) / (a[row] + b[row] + 1) + (1 - share[row]) * p
+        return p, row
 
 
-def probabilities(table: DataFrame, depth: int) -> DataFrame:
-    """``key, logp`` (base 10) for every run in ``key, n``."""
-    def work(rows: pd.DataFrame) -> pd.DataFrame:
-        code = rows["key"].to_numpy().view(np.uint64)
-        return pd.DataFrame({"key": rows["key"], "logp": weigh(code, rows["n"].to_numpy(), depth) / np.log(10)})
+def bits(code: np.ndarray, n: np.ndarray, levels: int) -> Iterator[tuple[np.ndarray, Branches]]:
+    """For each bit of the last byte, whether it is one and the deepest ``levels`` of its trees."""
+    byte = code & np.uint64(255)
+    for bit in range(7, -1, -1):
+        opening = byte >> np.uint64(bit + 1) | np.uint64(1 << 7 - bit)
+        one = (byte >> np.uint64(bit) & np.uint64(1)).astype(bool)
+        node = code >> np.uint64(8) << np.uint64(8) | opening
+        yield one, Branches(node, np.where(one, 0, n), np.where(one, n, 0), None, levels)
+
+
+def whole_parts(batches: Iterator[pa.RecordBatch], shift: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Runs and counts in order, many parts at a time and none of them cut."""
+    held, size, enough = [], 0, WEIGHED
+    for batch in batches:
+        held.append((batch.column(0).to_numpy().view(np.uint64), batch.column(1).to_numpy()))
+        size += batch.num_rows
+        if size >= enough:
+            code, n = map(np.concatenate, zip(*held, strict=True))
+            others = np.flatnonzero(code >> np.uint64(shift) != code[-1] >> np.uint64(shift))
+            cut = others[-1] + 1 if len(others) else 0
+            if cut:
+                yield code[:cut], n[:cut]
+            held, size = [(code[cut:], n[cut:])], len(code) - cut
+            enough = max(WEIGHED, 2 * size)
+    if size:
+        yield tuple(map(np.concatenate, zip(*held, strict=True)))
 
-    return table.groupBy(F.shiftrightunsigned("key", 8 * depth).alias("nearest")).applyInPandas(work, "key long, logp double")
+
+def probabilities(table: DataFrame, depth: int) -> DataFrame:
+    """``key, logp`` (base 10) for every run in ``key, n``: its last byte's probability after the bytes before it."""
+    near = min(NEAR, depth)
+    shift = 8 * (depth + 1 - near)
+    parts = table.select("key", "n").repartition(F.shiftrightunsigned("key", shift)).sortWithinPartitions("key")
+
+    def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for code, n in whole_parts(batches, shift):
+            for _, deep in bits(code, n, depth - near + 1):
+                # Multiples of a power of two have the same sum in any order.
+                weight = np.round(deep.weight * 2 ** 24) / 2 ** 24
+                yield record_batch([parent(deep.node).view(np.int64), deep.zeros, deep.ones, weight], ["node", "zeros", "ones", "below"])
+
+    def upper(rows: pd.DataFrame) -> pd.DataFrame:
+        node = rows["node"].to_numpy().view(np.uint64)
+        high = Branches(node, *(rows[c].to_numpy() for c in ("zeros", "ones", "below")), near - 1)
+        return pd.DataFrame({"node": rows["node"], **{name: high.mix(np.full(len(node), name == "one"))[0] for name in ("zero", "one")}})
+
+    nodes = (run_tasks(parts, weigh, "node long, zeros double, ones double, below double")
+             .groupBy("node").agg(*(F.sum(c).alias(c) for c in ("zeros", "ones", "below"))))
+    top = (nodes.groupBy(F.shiftrightunsigned("node", 8 * max(near - 1, 1)).alias("nearest"))
+           .applyInPandas(upper, "node long, zero double, one double").toArrow().sort_by("node"))
+    shared = table.sparkSession.sparkContext.broadcast(tuple(top[c].to_numpy() for c in ("node", "zero", "one")))
+
+    def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        above, if_zero, if_one = shared.value
+        for code, n in whole_parts(batches, shift):
+            total = np.zeros(len(code))
+            for one, deep in bits(code, n, depth - near + 1):
+                p, row = deep.mix(one)
+                at = np.searchsorted(above, parent(deep.node).view(np.int64))[row]
+                total += np.log(np.where(one, if_one[at], if_zero[at]) + (1 - if_zero[at] - if_one[at]) * p)
+            yield record_batch([code.view(np.int64), total / np.log(10)], ["key", "logp"])
+
+    return run_tasks(parts, finish, "key long, logp double")
 
 
 class Lookup:
@@ -187,12 +252,55 @@ class Lookup:
         return out
 
 
-SCORES = ("row_id long, score double, n_tokens long, frequent_known long, frequent_logs double, "
+def block_runs(texts: DataFrame, depth: int) -> DataFrame:
+    """``block, key``: the distinct runs of each block in ``block, text``; some come twice where tasks share a block."""
+    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        block, held = None, []
+
+        def flush() -> Iterator[pa.RecordBatch]:
+            keys = np.unique(np.concatenate(held)).view(np.int64)
+            for k in range(0, len(keys), 100_000):
+                part = keys[k:k + 100_000]
+                yield record_batch([np.full(len(part), block), part], ["block", "key"])
+            held.clear()
+
+        for batch in batches:
+            blocks = batch.column(0).to_numpy()
+            raw = column_bytes(batch.column(1))
+            cuts = [0, *(np.flatnonzero(blocks[1:] != blocks[:-1]) + 1), len(blocks)]
+            for low, high in zip(cuts[:-1], cuts[1:], strict=True):
+                if low == high:
+                    continue
+                if held and blocks[low] != block:
+                    yield from flush()
+                block = blocks[low]
+                held.extend(np.unique(runs(part, depth)) for _, part in pieces([modelled(t) for t in raw[low:high]]))
+        if held:
+            yield from flush()
+
+    return run_tasks(texts, work, "block long, key long")
+
+
+def tree_scores(texts: DataFrame, logp: DataFrame, depth: int) -> DataFrame:
+    """``row_id, score`` of each text in ``block, row_id, text``: the sum of its runs' ``logp``."""
+    def work(rows: pa.Table, known: pa.Table) -> pa.Table:
+        found = Lookup(known["key"].to_numpy().view(np.uint64), known["logp"].to_numpy())
+        score = []
+        for _, part in pieces([modelled(t) for t in column_bytes(rows["text"].combine_chunks())]):
+            score.append(np.add.reduceat(found.of(runs(part, depth)).astype(np.float64), np.cumsum([0, *map(len, part[:-1])])))
+        return pa.table({"row_id": rows["row_id"], "score": np.concatenate(score)})
+
+    ship_library(texts.sparkSession)
+    # Runs take far more room than the text that Spark estimates them by, so neither side may be broadcast.
+    known = block_runs(texts.select("block", "text"), depth).join(logp.hint("merge"), "key").select("block", "key", "logp")
+    return texts.groupBy("block").cogroup(known.groupBy("block")).applyInArrow(work, "row_id long, score double")
+
+
+SCORES = ("row_id long, block long, n_tokens long, frequent_known long, frequent_logs double, "
           "rare array<long>, rare_counts array<int>")
 
 
-def score_texts(docs: DataFrame, train: str, text: str = "text", depth: int = 5, most_runs: int = 6_000_000,
-                frequent: int = 1_000_000) -> DataFrame:
+def score_texts(docs: DataFrame, train: str, text: str = "text", depth: int = 5, frequent: int = 1_000_000) -> DataFrame:
     """``docs`` packed in ``row``, beside the scores of the whole text in lower case.
 
     ``train`` is a condition that says which rows to learn from.  ``score`` is
@@ -209,26 +317,22 @@ def score_texts(docs: DataFrame, train: str, text: str = "text", depth: int = 5,
     chosen = docs.select(F.col(text).cast("string").alias("text"), F.coalesce(F.expr(train), F.lit(False)).alias("train"))
     counted = save(counts(chosen, depth), "context-tree/counts")
     table, words = counted.where("kind = 0").select("key", "n"), counted.where("kind = 1").select("key", "n")
-    while depth > 1 and table.count() > most_runs:
-        # The deepest byte is the lowest of the context.
-        table = table.groupBy(F.expr("shiftleft(shiftrightunsigned(key, 16), 8) | (key & 255)").alias("key")).agg(F.sum("n").alias("n"))
-        depth -= 1
     ends = chosen.where("train").count()
     seen = words.agg(F.sum("n").alias("n"), F.count("*").alias("v")).first()
     total, distinct = (seen["n"] or 0) + ends, seen["v"] + (ends > 0)
 
     least = _threshold(words, frequent)
-    logp = probabilities(table, depth).toArrow()
     often = words.where(F.col("n") >= least).toArrow()
-    shared = spark.sparkContext.broadcast((logp["key"].to_numpy().view(np.uint64), logp["logp"].to_numpy().astype(np.float32),
-                                           often["key"].to_numpy().view(np.uint64), often["n"].to_numpy().astype(np.float32)))
-    scored = save(add_columns(docs, SCORES + ", bytes long", scorer(shared, text, depth, ends)), "context-tree/scores")
+    shared = spark.sparkContext.broadcast((often["key"].to_numpy().view(np.uint64), often["n"].to_numpy().astype(np.float32)))
+    scored = save(add_columns(docs, SCORES + ", bytes long", scorer(shared, text, ends)), "context-tree/words")
+    texts = scored.select("block", "row_id", F.col("row").getField(text).cast("string").alias("text"))
+    scores = save(tree_scores(texts, probabilities(table, depth), depth), "context-tree/scores")
     rare = (scored.select("row_id", F.explode(F.arrays_zip("rare", "rare_counts")).alias("word"))
             .select("row_id", F.col("word.rare").alias("key"), F.col("word.rare_counts").alias("times"))
             .join(words.where(F.col("n") < least), "key")
             .groupBy("row_id").agg(F.sum("times").alias("rare_known"), F.sum(F.expr("times * log10(n + 1)")).alias("rare_logs")))
     logs = F.expr("frequent_logs + coalesce(rare_logs, 0)") - F.col("n_tokens") * F.log10(F.lit(float(total + distinct + 1)))
-    return scored.join(rare, "row_id", "left").select(
+    return scored.join(scores, "row_id").join(rare, "row_id", "left").select(
         "row", "n_tokens", F.expr("frequent_known + coalesce(rare_known, 0)").alias("n_known"), F.lit(total).cast("long").alias("train_tokens"),
         logs.alias("base_score"), "score", "bytes")
 
@@ -243,20 +347,24 @@ def _threshold(words: DataFrame, most: int) -> int:
     return least
 
 
-def scorer(shared, text: str, depth: int, ends: int) -> Callable[[pa.StructArray, int], list]:
-    """Scores of a batch; words that aren't frequent are listed for a join."""
+def scorer(shared, text: str, ends: int) -> Callable[[pa.StructArray, int], list]:
+    """Block and word scores of each row of a batch; words that aren't frequent are listed for a join."""
     ready: list = []
+    block, filled = 0, BLOCK
 
     def work(row: pa.StructArray, start: int) -> list:
+        nonlocal block, filled
         if not ready:
-            keys, logp, words, n = shared.value
-            ready.extend((Lookup(keys, logp), Lookup(words, n), WordHashes()))
-        runs_of, count_of, hashes = ready
+            ready.extend((Lookup(*shared.value), WordHashes()))
+        count_of, hashes = ready
         texts = [modelled(t) for t in column_bytes(pc.struct_field(row, text))]
-        score, n_tokens, known, logs, rare, times = [], [], [], [], [], []
+        blocks, n_tokens, known, logs, rare, times = [], [], [], [], [], []
+        for k, one in enumerate(texts, start):
+            if filled + len(one) > BLOCK:
+                block, filled = k, 0
+            filled += len(one)
+            blocks.append(block)
         for _, part in pieces(texts):
-            found = runs_of.of(runs(part, depth)).astype(np.float64)
-            score.append(np.add.reduceat(found, np.cumsum([0, *map(len, part[:-1])])))
             every, cuts = hashes.of(part)
             counted = count_of.of(every).astype(np.float64)
             for low, high in zip(cuts[:-1], cuts[1:], strict=True):
@@ -268,7 +376,7 @@ def scorer(shared, text: str, depth: int, ends: int) -> Callable[[pa.StructArray
                 logs.append(float(np.log10(n[often] + 1.0).sum() + np.log10(ends + 1)))
                 rare.append(key.view(np.int64))
                 times.append(many.astype(np.int32))
-        return [np.arange(start, start + len(texts)), np.concatenate(score), np.array(n_tokens), np.array(known, np.int64), np.array(logs),
+        return [np.arange(start, start + len(texts)), np.array(blocks), np.array(n_tokens), np.array(known, np.int64), np.array(logs),
                 pa.array(rare, pa.list_(pa.int64())), pa.array(times, pa.list_(pa.int32())), np.array([len(t) for t in texts])]
 
     return work
