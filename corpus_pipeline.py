@@ -30,8 +30,8 @@ def without_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of similar ones."""
-    return drop_near_duplicates(docs)
+    """One document of each group that shares 80 per cent of its five-word shingles."""
+    return drop_near_duplicates(docs, percent=80, size=5)
 
 
 def without_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

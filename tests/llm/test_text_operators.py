@@ -9,6 +9,7 @@ import re
 import numpy as np
 import pytest
 
+from corpus_pipeline import without_near_copies
 from thermoflow.llm.exact_dedup import drop_exact_copies, exact_groups
 from thermoflow.llm.jaccard_join import drop_near_duplicates, near_duplicates
 from thermoflow.llm.packing import pack
@@ -83,12 +84,18 @@ def test_near_duplicates(docs, rows, none):
     for k, (ident, *_) in enumerate(rows):
         ids = [rows[j][0] for j in range(len(rows)) if root[j] == root[k] and rows[j][0] is not None]
         expected[ident, len(sets[k]), min(ids, default=None)] += 1
-    found = near_duplicates(docs).collect()
+    found = near_duplicates(docs, percent=85, size=4).collect()
     assert collections.Counter((r.doc_id, r.n_shingles, r.component_id) for r in found) == expected
     assert near_duplicates(none).count() == 0
     assert drop_near_duplicates(docs).columns == docs.columns
 
 
+def test_pipeline_drops_a_copy_with_a_fifth_more_text(spark):
+    words = [f"w{k}" for k in range(240)]
+    docs = spark.createDataFrame([(1, " ".join(words[:200])), (2, " ".join(words)), (3, "another text")], "doc_id long, text string")
+    assert {r.doc_id for r in without_near_copies(spark, docs, "").collect()} == {1, 3}
+
+
 def test_remove_repeats(docs, rows, none):
     words = [WORD.findall(text or "") for _, text, *_ in rows]
     seen = collections.Counter(tuple(w[k:k + 35]) for w in words for k in range(len(w) - 34))

@@ -313,7 +313,7 @@ def link_sets(index: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         first, many = first + many, many * 4
 
 
-def near_duplicates(docs: DataFrame, text: str = "text", ident: str = "doc_id", percent: int = 85, size: int = 4) -> DataFrame:
+def near_duplicates(docs: DataFrame, text: str = "text", ident: str = "doc_id", percent: int = 80, size: int = 5) -> DataFrame:
     """``ident, n_shingles, component_id`` for each row, and the ``key`` of its set.
 
     Two texts are linked when their sets of ``size``-word shingles in lower
@@ -338,7 +338,7 @@ def near_duplicates(docs: DataFrame, text: str = "text", ident: str = "doc_id",
         ident, "n_shingles", F.when(F.col("n_shingles") > 0, F.col("least")).otherwise(F.col(ident)).alias("component_id"), "key")
 
 
-def drop_near_duplicates(docs: DataFrame, text: str = "text", ident: str = "doc_id", percent: int = 85, size: int = 4) -> DataFrame:
+def drop_near_duplicates(docs: DataFrame, text: str = "text", ident: str = "doc_id", percent: int = 80, size: int = 5) -> DataFrame:
     """``docs`` with one row of each component, the one with the smallest id, all columns as they were.
 
     Rows that repeat an id are told apart only by their position, so such

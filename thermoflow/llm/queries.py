@@ -93,7 +93,7 @@ def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per document, the component of documents that share 85 per cent of their four-word shingles."""
-    return near_duplicates(read_table(spark, tables_dir, "documents")).drop("key")
+    return near_duplicates(read_table(spark, tables_dir, "documents"), percent=85, size=4).drop("key")
 
 
 def repeated_passages_removed(spark: SparkSession, tables_dir: str) -> DataFrame:
