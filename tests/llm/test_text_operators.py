@@ -96,6 +96,16 @@ def test_pipeline_drops_a_copy_with_a_fifth_more_text(spark):
     assert {r.doc_id for r in without_near_copies(spark, docs, "").collect()} == {1, 3}
 
 
+def test_near_copies_go_by_row(spark):
+    """Ids that are null or repeat neither take other rows along nor keep copies."""
+    text = lambda name: " ".join(f"{name}{k}" for k in range(50))
+    rows = [(1, text("a")), (None, text("a")), (None, text("b")), (None, text("c")), (None, text("c")), (2, text("d")), (2, text("d")),
+            (3, text("e")), (4, text("e")), (4, text("f")), (None, None), (None, "")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    kept = collections.Counter(map(tuple, drop_near_duplicates(docs).collect()))
+    assert kept == collections.Counter([rows[k] for k in (0, 2, 3, 5, 7, 9, 10, 11)])
+
+
 def test_remove_repeats(docs, rows, none):
     words = [WORD.findall(text or "") for _, text, *_ in rows]
     seen = collections.Counter(tuple(w[k:k + 35]) for w in words for k in range(len(w) - 34))

@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from thermoflow.llm.components import components
-from thermoflow.llm.tasks import WordHashes, broadcast_if_small, column_bytes, mixed, record_batch, run_tasks, save, window_hashes, word_chunks
+from thermoflow.llm.tasks import WordHashes, add_columns, broadcast_if_small, column_bytes, mixed, record_batch, run_tasks, save, window_hashes, word_chunks
 
 #: How many index entries a comparison of two sets costs.
 COMPARISON = 500
@@ -341,10 +341,15 @@ def near_duplicates(docs: DataFrame, text: str = "text", ident: str = "doc_id",
 def drop_near_duplicates(docs: DataFrame, text: str = "text", ident: str = "doc_id", percent: int = 80, size: int = 5) -> DataFrame:
     """``docs`` with one row of each component, the one with the smallest id, all columns as they were.
 
-    Rows that repeat an id are told apart only by their position, so such
-    tables should have lost their exact copies before; of rows with both id
-    and text alike, all stay or all go.
+    Rows are told apart by a number of their own, so ids may repeat or be
+    null.  A null id comes last, and of rows with equal ids one stays.
     """
-    groups = near_duplicates(docs, text, ident, percent, size)
-    gone = save(groups.where(~F.col(ident).eqNullSafe(F.col("component_id"))).select(F.col(ident).alias("gone")), "jaccard/gone")
-    return docs.join(broadcast_if_small(gone), F.col(ident).eqNullSafe(F.col("gone")), "left_anti")
+    rows = save(add_columns(docs, "row_id long", lambda row, start: [np.arange(start, start + len(row))]), "jaccard/rows")
+    texts = rows.select("row_id", F.col("row").getField(text).alias("text"))
+    groups = near_duplicates(texts, "text", "row_id", percent, size)
+    others = save(groups.where("row_id <> component_id").select("row_id", "component_id"), "jaccard/others")
+    members = others.union(others.select(F.col("component_id").alias("row_id"), "component_id").distinct())
+    ranked = members.join(rows.select("row_id", F.col("row").getField(ident).alias("id")), "row_id")
+    stay = ranked.groupBy("component_id").agg(F.min(F.struct(F.col("id").isNull(), "id", "row_id"))["row_id"].alias("stay"))
+    gone = save(members.join(stay, "component_id").where("row_id <> stay").select(F.col("row_id").alias("gone")), "jaccard/gone")
+    return rows.join(broadcast_if_small(gone), F.col("row_id") == F.col("gone"), "left_anti").select("row.*")
