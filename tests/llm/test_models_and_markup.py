@@ -67,6 +67,23 @@ def test_template_that_rewrites_history():
     assert not render(marked_turns, turns)[2]
 
 
+def test_text_spans_where_a_turn_depends_on_all_before():
+    """Made-up turns; one template numbers them, the other insists on a user's turn first."""
+    def numbered(turns):
+        return "".join(f"{k}. {role}: {text}\n" for k, (role, text) in enumerate(turns, 1))
+
+    def strict(turns):
+        if turns and turns[0][0] != "user":
+            raise ValueError("the user speaks first")
+        return marked_turns(turns)
+
+    for many in (12, 150):
+        turns = [("assistant" if k % 2 else "user", f"text {k}") for k in range(many)]
+        for template in (numbered, strict):
+            whole, spans, rewrites = render(template, turns)
+            assert not rewrites and [whole[s[3]:s[4]] for s in spans] == [t for _, t in turns]
+
+
 def test_main_text(spark):
     frame = "<nav>menu</nav><div><p>same on all pages</p></div>{}<aside>side</aside><form>f</form><script>x='</p>'</script>"
     html = lambda k: frame.format(f"<section><h1>T{k}</h1><p>A &amp; b{k}\n  c<br>d<p>e{k}</section>")

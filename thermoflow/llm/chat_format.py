@@ -57,6 +57,30 @@ def growth(template: Template, turns: list[Turn], start: int) -> list[str] | Non
     return added
 
 
+def after_one(template: Template, before: list[Turn], turn: Turn) -> str | None:
+    """What ``turn`` adds after ``before``; None if the template refuses turns that lack their beginning."""
+    try:
+        return template([*before, turn])[len(template(before)):]
+    except Exception:
+        return None
+
+
+def frame(template: Template, turns: list[Turn], k: int, at: int, part: str) -> tuple[int, int]:
+    """How many characters stand before and after the text of turn ``k`` in its ``part`` of the output, which starts ``at``.
+
+    In long conversations the turn is first tried after only the one before
+    it; that holds if its real text then gives the same part.
+    """
+    role = turns[k][0]
+    around = None
+    if k >= FROM_START and after_one(template, turns[k - 1:k], turns[k]) == part:
+        around = after_one(template, turns[k - 1:k], (role, PROBE))
+    if around is None:
+        around = template([*turns[:k], (role, PROBE)])[at:]
+    head = around.index(PROBE)
+    return head, len(around) - head - 1
+
+
 def render(template: Template, turns: list[Turn]) -> tuple[str, list[tuple[str, int, int, int, int]], bool]:
     """The whole output, the span of each turn and of its text there, and whether the template rewrites history.
 
@@ -70,7 +94,10 @@ def render(template: Template, turns: list[Turn]) -> tuple[str, list[tuple[str,
     if len(turns) > FROM_START:
         parts = growth(template, turns[:FROM_START], 0)
         for k in range(FROM_START, len(turns), FROM_START):
-            more = growth(template, turns[k - 1:k + FROM_START], 1)
+            try:
+                more = growth(template, turns[k - 1:k + FROM_START], 1)
+            except Exception:  # a template may refuse turns that lack their beginning
+                more = None
             parts = parts + more if parts is not None and more is not None else None
     if parts is None or opening + "".join(parts) != whole:
         parts = growth(template, turns, 0)
@@ -79,9 +106,7 @@ def render(template: Template, turns: list[Turn]) -> tuple[str, list[tuple[str,
     spans, at = [], len(opening)
     for k, part in enumerate(parts):
         role = turns[k][0]
-        before = turns[max(0, k - 1):k]
-        around = template([*before, (role, PROBE)])[len(template(before)):]
-        head, tail = around.index(PROBE), len(around) - around.index(PROBE) - 1
+        head, tail = frame(template, turns, k, at, part)
         spans.append((role, at, at + len(part), at + head, at + len(part) - tail))
         at += len(part)
     return whole, spans, False
