@@ -148,7 +148,7 @@ def test_packing_round_trip(docs, rows, none):
 
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True
+    assert 50256 in tokenizer.encode("a<|endoftext|>b", add_special_tokens=False).ids
     pieces = pack(docs, path).collect()
     whole = collections.defaultdict(list)
     for p in pieces:

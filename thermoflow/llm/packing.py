@@ -33,13 +33,14 @@ def byte_order() -> dict[str, int]:
 
 
 class ByteTokenizer:
-    """Ids by a byte-level BPE vocabulary file of the ``tokenizers`` library; special tokens are ordinary text.
+    """Ids by a byte-level BPE vocabulary file of the ``tokenizers`` library, as with its default settings.
 
     The vocabulary runs in tiktoken's encoder, which gives the same ids in a
     quarter of the time.  A space never joins what stands before it, so words
     with the space or line feed before them are encoded apart, and every
     distinct one once.  A text with longer runs of white space is encoded in
-    one piece.
+    one piece.  Texts that hold an added token of the vocabulary, such as
+    ``<|endoftext|>``, are left to the library, which gives the token's own id.
     """
 
     limit = 400_000
@@ -50,9 +51,10 @@ class ByteTokenizer:
 
         with open(path, encoding="utf-8") as file:
             read = json.load(file)
-        special = {t["content"] for t in read["added_tokens"]}
+        self.path, self.library = path, None
+        self.added = {t["content"] for t in read["added_tokens"]}
         order = byte_order()
-        ranks = {bytes(map(order.__getitem__, piece)): k for piece, k in read["model"]["vocab"].items() if piece not in special}
+        ranks = {bytes(map(order.__getitem__, piece)): k for piece, k in read["model"]["vocab"].items() if piece not in self.added}
         self.encoding = tiktoken.Encoding("byte-level", pat_str=self.pattern, mergeable_ranks=ranks, special_tokens={})
         self.width = np.zeros(max(ranks.values()) + 1, np.int64)
         for piece, k in ranks.items():
@@ -62,6 +64,13 @@ class ByteTokenizer:
     def whole(self, text: str) -> bytes:
         return np.array(self.encoding.encode_ordinary(text), "<u4").tobytes()
 
+    def _by_library(self, text: str) -> bytes:
+        if self.library is None:
+            from tokenizers import Tokenizer
+
+            self.library = Tokenizer.from_file(self.path)
+        return np.array(self.library.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+
     def _learn(self, words: list[str]) -> None:
         """Encode new words in one call and cut the ids where the bytes of each word end."""
         if len(self.known) > self.limit:
@@ -79,6 +88,8 @@ class ByteTokenizer:
 
     def encode(self, text: str) -> bytes:
         """Little-endian 32-bit ids of a text."""
+        if any(token in text for token in self.added):
+            return self._by_library(text)
         first, *words = text.replace("\n", " \n").split(" ")
         if first != first.rstrip():
             return self.whole(text)
