@@ -14,6 +14,7 @@ from thermoflow.llm.jaccard_join import near_duplicates
 from thermoflow.llm.packing import pack
 from thermoflow.llm.piece_codec import encode_texts
 from thermoflow.llm.quality_rules import judge
+from thermoflow.llm.ranked_search import search
 from thermoflow.llm.site_text import main_text
 from thermoflow.llm.substring_dedup import remove_repeats
 from thermoflow.llm.toxicity import score_toxicity
@@ -100,3 +101,28 @@ def repeated_passages_removed(spark: SparkSession, tables_dir: str) -> DataFrame
     """Per document, what stays when passages of 35 words and more that occur twice are removed."""
     cut = remove_repeats(read_table(spark, tables_dir, "documents", ["doc_id", "text"]))
     return cut.select("row.doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def ranked_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per benchmark item, the 50 documents that its terms score highest."""
+    found = search(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark", ["item_id", "text"]))
+    return found.select("query.item_id", "rank", F.col("id").alias("doc_id"), "score")
+
+
+#: DuckDB statement of ``ranked_documents``: every document scored for every item.
+RANKED_DOCUMENTS_SQL = r"""
+WITH words AS (
+  SELECT doc_id, unnest(regexp_extract_all(translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+    '[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+')) AS term FROM documents),
+counts AS (SELECT doc_id, term, count(*) AS tf FROM words GROUP BY ALL),
+lengths AS (SELECT doc_id, sum(tf)::BIGINT AS n FROM counts GROUP BY doc_id),
+totals AS (SELECT count(*) AS docs, sum(n)::BIGINT AS terms FROM lengths),
+asked AS (SELECT DISTINCT item_id, unnest(regexp_extract_all(translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+    '[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+')) AS term FROM benchmark),
+weights AS (SELECT term, floor(1000 * ln((2 * any_value(docs) + 2) / (2 * count(*) + 1)))::BIGINT AS w FROM counts, totals GROUP BY term),
+scores AS (
+  SELECT item_id, doc_id, sum(w * ((1000000000 * tf) // (1000 * tf + 20 * (50 + (50 * n * docs) // terms))))::BIGINT AS score
+  FROM asked JOIN counts USING (term) JOIN weights USING (term) JOIN lengths USING (doc_id), totals GROUP BY item_id, doc_id)
+SELECT item_id, row_number() OVER (PARTITION BY item_id ORDER BY score DESC, doc_id)::INTEGER AS rank, doc_id, score
+FROM scores WHERE score > 0 QUALIFY rank <= 50
+"""
