@@ -102,19 +102,23 @@ STREAM_JOBS = {
     "STORED_READINGS_REPLAY_SOURCE_SQL": "stored_readings_replay_source",
     "STREAM_SQL_UPSERT_LATEST_SQL": "stream_sql_upsert_latest",
     "EVENT_TIME_WINDOW_MIN_LATE_SQL": "event_time_window_min_late",
+    "KEYED_STATE_USER_FUNCTION_SQL": "keyed_state_user_function",
+    "COUNT_WINDOW_USER_AGGREGATE_SQL": "count_window_user_aggregate",
+    "HIGH_TEMPERATURE_EPISODES_SQL": "high_temperature_episodes",
 }
 
 
 @pytest.mark.parametrize("name", sorted(STREAM_JOBS))
 def test_stream_equals_sql(spark, data_root, name):
-    from thermoflow.plans import streams
+    from thermoflow.plans import keyed_streams, streams
 
     folder = f"{data_root}/sf0.001"
     con = duckdb.connect()
     for t in ["sensor_lines", "sensor_readings", "text_lines", "sensor_tmp"]:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
     expected = con.execute(getattr(R, name)).fetchall()
-    df = getattr(streams, STREAM_JOBS[name])(spark, folder)
+    job = STREAM_JOBS[name]
+    df = getattr(streams if hasattr(streams, job) else keyed_streams, job)(spark, folder)
     assert df.columns == [c[0] for c in con.description]
     got = Counter(tuple(_norm(x) for x in r) for r in df.collect())
     assert got == Counter(tuple(_norm(x) for x in r) for r in expected)

@@ -17,8 +17,8 @@ cluster.  It works in two passes:
    (key, bucket).
 
 The plan is the same for every input, and needs no query of its own to size
-it.  Only decomposable aggregates are offered: count, max, min and first (by
-order).
+it.  Only decomposable aggregates are offered: count, sum, max, min and first
+(by order).
 """
 
 from __future__ import annotations
@@ -39,7 +39,7 @@ class Agg:
     """One running aggregate: output column ``name`` of ``kind`` over ``value``."""
 
     name: str
-    kind: str  # "count", "max", "min" or "first"
+    kind: str  # "count", "sum", "max", "min" or "first"
     value: Column | None = None
 
 
@@ -47,6 +47,10 @@ def count(name: str) -> Agg:
     return Agg(name, "count")
 
 
+def sum_of(name: str, value: Column) -> Agg:
+    return Agg(name, "sum", value)
+
+
 def max_of(name: str, value: Column) -> Agg:
     return Agg(name, "max", value)
 
@@ -62,6 +66,8 @@ def first_of(name: str, value: Column) -> Agg:
 def _window_agg(a: Agg, col: Column | None):
     if a.kind == "count":
         return F.count(F.lit(1))
+    if a.kind == "sum":
+        return F.sum(col)
     if a.kind == "max":
         return F.max(col)
     if a.kind == "min":
@@ -79,7 +85,7 @@ def _bucket_agg(a: Agg, col: Column | None, order_key: Column):
 
 def _merged(a: Agg, col: Column, order_key: Column | None = None) -> Column:
     """One total of several totals; ``order_key`` orders them where they are grouped, not windowed."""
-    if a.kind == "count":
+    if a.kind in ("count", "sum"):
         return F.sum(col)
     if a.kind == "first":
         return F.first(col) if order_key is None else F.min_by(col, order_key)
@@ -87,7 +93,7 @@ def _merged(a: Agg, col: Column, order_key: Column | None = None) -> Column:
 
 
 def _combine(a: Agg, prefix: Column, local: Column) -> Column:
-    if a.kind == "count":
+    if a.kind in ("count", "sum"):
         return F.coalesce(prefix, F.lit(0)) + F.coalesce(local, F.lit(0))
     if a.kind == "max":
         return F.greatest(prefix, local)

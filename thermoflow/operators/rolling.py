@@ -63,22 +63,26 @@ def global_running_count(df: DataFrame, order: str = "seq", rows_per_bucket: int
     return out.select(*cols, F.col("count").cast("bigint").alias("count"))
 
 
-def _last_rows_frame(df: DataFrame, key: str, order: str, n: int, rows_per_bucket: int):
-    """Return ``(frame_df, window)`` so that ``agg.over(window)`` sees each row's last ``n`` rows.
+def in_chunks(df: DataFrame, key: str, order: str, n: int, rows_per_bucket: int) -> DataFrame:
+    """Rows with their number in their key (``_k``) and the ``_chunk`` in which their last ``n`` rows stand together.
 
-    The bucketed running count numbers each key's rows (``_k``), which are cut
-    into chunks of ``rows_per_bucket``; the last ``n - 1`` rows of a chunk are
-    copied into the next chunk as a halo, so every frame is complete inside one
-    chunk and no key needs a single task.  Halo copies are marked ``_halo``.
+    The bucketed running count numbers each key's rows, which are cut into
+    chunks of ``rows_per_bucket``; the last ``n - 1`` rows of a chunk are copied
+    into the next chunk as a halo, so no key needs a single task.  Halo copies
+    are marked ``_halo``.
     """
     counted = prefix.running(df, [key], [order], [prefix.count("_k")], rows_per_bucket=rows_per_bucket)
     chunk = max(rows_per_bucket, n)
     counted = counted.withColumn("_chunk", F.floor((F.col("_k") - 1) / F.lit(chunk)).cast("bigint"))
     in_tail = F.pmod(F.col("_k") - 1, F.lit(chunk)) >= F.lit(chunk - (n - 1))
     copies = F.when(in_tail, F.array(F.lit(False), F.lit(True))).otherwise(F.array(F.lit(False)))
-    expanded = (counted.withColumn("_halo", F.explode(copies))
-                .withColumn("_chunk", F.col("_chunk") + F.col("_halo").cast("bigint")))
-    return expanded, Window.partitionBy(key, "_chunk").orderBy("_k").rowsBetween(-(n - 1), 0)
+    return (counted.withColumn("_halo", F.explode(copies))
+            .withColumn("_chunk", F.col("_chunk") + F.col("_halo").cast("bigint")))
+
+
+def _last_rows_frame(df: DataFrame, key: str, order: str, n: int, rows_per_bucket: int):
+    """Return ``(frame_df, window)`` so that ``agg.over(window)`` sees each row's last ``n`` rows."""
+    return in_chunks(df, key, order, n, rows_per_bucket), Window.partitionBy(key, "_chunk").orderBy("_k").rowsBetween(-(n - 1), 0)
 
 
 def last_n_values(readings: DataFrame, n: int = 10, key: str = "id", order: str = "seq",

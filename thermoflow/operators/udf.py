@@ -12,6 +12,7 @@ puts an unbounded group in one task:
 * :func:`flat_map`             zero or more output rows per input row;
 * :func:`ordered_fold`         an associative reduce per key in arrival order,
   emitting every intermediate result, cut into bounded chunks;
+* :func:`aggregate_sliding`    the same accumulator over each key's last rows;
 * :func:`aggregate_with`       a mergeable accumulator (create, add, merge,
   result), combined map-side before the shuffle;
 * :func:`apply_to_windows`     a function of all rows of a keyed window and
@@ -34,7 +35,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from thermoflow.operators import prefix
+from thermoflow.operators import prefix, rolling
 from thermoflow.session import ship_library
 
 
@@ -256,6 +257,60 @@ def aggregate_with(df: DataFrame, keys: list[str], acc: Accumulator, fields: lis
     return per_group(partials, keys, [], final, out_schema)
 
 
+class SlidingTotal:
+    """The total of the last ``size`` rows, kept with ``merge`` alone.
+
+    New rows join the total of the newer part.  The older part is kept as the
+    totals from each of its rows to its end, so its oldest row leaves by being
+    dropped; when none is left, the newer part becomes the older one.  A row is
+    merged about three times in all, whatever the size.
+    """
+
+    def __init__(self, acc: Accumulator, size: int):
+        self.acc, self.size = acc, size
+        self.older, self.newer, self.newer_total = [], [], None
+
+    def push(self, row: dict) -> None:
+        if len(self.older) + len(self.newer) == self.size:
+            if not self.older:
+                total = None
+                while self.newer:
+                    part = self.newer.pop()
+                    total = part if total is None else self.acc.merge(part, total)
+                    self.older.append(total)
+                self.newer_total = None
+            self.older.pop()
+        part = self.acc.add(self.acc.create(), row)
+        self.newer.append(part)
+        self.newer_total = part if self.newer_total is None else self.acc.merge(self.newer_total, part)
+
+    def total(self):
+        return self.acc.merge(self.older[-1], self.newer_total) if self.older else self.newer_total
+
+
+def aggregate_sliding(df: DataFrame, key: str, order: str, acc: Accumulator, fields: list[str], size: int, slide: int,
+                      result_name: str, result_type: str, rows_per_bucket: int = prefix.DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
+    """A user accumulator over each key's last ``size`` rows, at every ``slide``-th row: ``key, order, result_name``.
+
+    Windows with fewer rows fire too.  Older rows are merged first, so the
+    result may depend on their order; ``merge`` returns a new accumulator and
+    leaves its arguments alone.  A key's rows are cut into chunks, so a hot key
+    spreads over tasks.
+    """
+    ship_library(df.sparkSession)
+    rows = df.select(*dict.fromkeys([order, key, *fields]))
+
+    def fire(k, rows):
+        window = SlidingTotal(acc, size)
+        for row in rows:
+            window.push(row)
+            if not row["_halo"] and row["_k"] % slide == 0:
+                yield {key: k[0], order: row[order], result_name: acc.result(window.total())}
+
+    schema = T.StructType([df.schema[key], df.schema[order], T.StructField(result_name, T.DataType.fromDDL(result_type))])
+    return per_group(rolling.in_chunks(rows, key, order, size, rows_per_bucket), [key, "_chunk"], ["_k"], fire, schema)
+
+
 def apply_to_windows(df: DataFrame, key: str, end_col: str, size_ms: int,
                      fn: Callable[[object, int, int, Iterator[dict]], list[dict]], schema: str,
                      order: list[str] | None = None) -> DataFrame:

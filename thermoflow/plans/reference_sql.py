@@ -454,3 +454,29 @@ SELECT seq, id, temperature,
        [CASE WHEN {_NAN} THEN 'low' WHEN temperature > 30 THEN 'high' ELSE 'low' END] AS tags
 FROM sensor_readings WHERE temperature IS NOT NULL
 """
+
+KEYED_STATE_USER_FUNCTION_SQL = """
+WITH kept AS (
+  SELECT seq, id, temperature, lag(temperature) OVER own AS previous_temperature,
+    list(temperature) OVER (own ROWS BETWEEN 10 PRECEDING AND 1 PRECEDING) AS history
+  FROM sensor_readings WHERE id IS NOT NULL AND isfinite(temperature) WINDOW own AS (PARTITION BY id ORDER BY seq))
+SELECT seq, id, previous_temperature, temperature, history FROM kept WHERE abs(temperature - previous_temperature) > 2
+"""
+
+COUNT_WINDOW_USER_AGGREGATE_SQL = """
+SELECT id, seq, temperature_range FROM (
+  SELECT id, seq, row_number() OVER own AS n,
+    max(temperature) OVER (own ROWS 9 PRECEDING) - min(temperature) OVER (own ROWS 9 PRECEDING) AS temperature_range
+  FROM sensor_readings WHERE id IS NOT NULL AND isfinite(temperature) WINDOW own AS (PARTITION BY id ORDER BY seq))
+WHERE n % 2 = 0
+"""
+
+HIGH_TEMPERATURE_EPISODES_SQL = """
+WITH kept AS (
+  SELECT id, seq, temperature, temperature > 30 AND NOT isnan(temperature) AS high, max(seq) OVER (PARTITION BY id) AS last_seq
+  FROM sensor_readings WHERE id IS NOT NULL AND timestamp IS NOT NULL AND temperature IS NOT NULL),
+counted AS (SELECT *, count(*) FILTER (NOT high) OVER (PARTITION BY id ORDER BY seq) AS breaks FROM kept)
+SELECT id, min(seq) AS start_seq, max(seq) AS end_seq, count(*) AS readings, max(temperature) AS peak_temperature,
+  max(seq) = any_value(last_seq) AS open
+FROM counted WHERE high GROUP BY id, breaks
+"""

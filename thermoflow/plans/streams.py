@@ -20,7 +20,7 @@ from thermoflow.functions import parse
 from thermoflow.operators import prefix, rolling, udf, words
 from thermoflow.sinks import sqltable
 from thermoflow.sources import tables
-from thermoflow.streaming import continued, epochs, late_windows, stateful
+from thermoflow.streaming import continued, epochs, late_windows
 from thermoflow.streaming.replay import replay_stream
 from thermoflow.streaming.runs import BATCH_BYTES, run_job, table_stream
 
@@ -39,41 +39,37 @@ def _parsed_lines(stream: DataFrame, keep=("seq",)) -> DataFrame:
 
 # ---------------------------------------------------------------- keyed state
 
+def _keyed_counts(ids: DataFrame, job: str, folder: str | None) -> DataFrame:
+    """How many rows its id has sent up to each row of ``ids``."""
+    def count(rows: DataFrame) -> DataFrame:
+        counted = prefix.running(rows, ["id"], ["seq"], [prefix.sum_of("_so_far", F.col("count"))])
+        return counted.select("seq", "id", F.col("_so_far").alias("count"))
+
+    ids = ids.select("seq", "id", F.lit(1).cast("bigint").alias("count"))
+    folder = run_job(ids, job, lambda rows, place: continued.continue_running(rows, place, count, continued.last_count), folder)
+    return ids.sparkSession.read.parquet(f"{folder}/out").select("seq", "id", "count")
+
+
 def keyed_state_running_count(spark: SparkSession, tables_dir: str, folder: str | None = None,
                               batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """Streamed good lines with each id's running count, kept as restartable keyed state."""
     stream = table_stream(spark, tables_dir, "sensor_lines", LINES_SCHEMA, batch_bytes)
-
-    def build(stream, folder):
-        return _parquet_sink(stateful.keyed_count(_parsed_lines(stream).select("seq", "id")), folder)
-
-    folder = run_job(stream, "keyed_state_running_count", build, folder)
-    return spark.read.parquet(f"{folder}/out").select("seq", "id", "count")
+    return _keyed_counts(_parsed_lines(stream), "keyed_state_running_count", folder)
 
 
 def resumable_keyed_count(spark: SparkSession, tables_dir: str, folder: str | None = None,
                           batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """Per-sensor running count over stored readings that land in several runs, resumed each time."""
     stream = table_stream(spark, tables_dir, "sensor_readings", READINGS_SCHEMA, batch_bytes)
-
-    def build(stream, folder):
-        kept = stream.where(F.col("id").isNotNull()).select("seq", "id")
-        return _parquet_sink(stateful.keyed_count(kept), folder)
-
-    folder = run_job(stream, "resumable_keyed_count", build, folder)
-    return spark.read.parquet(f"{folder}/out").select("seq", "id", "count")
+    return _keyed_counts(stream.where("id IS NOT NULL"), "resumable_keyed_count", folder)
 
 
 def count_window_average(spark: SparkSession, tables_dir: str, folder: str | None = None,
-                         batch_bytes: int = BATCH_BYTES) -> DataFrame:
+                         batch_bytes: int = BATCH_BYTES, size: int = 10, slide: int = 2) -> DataFrame:
     """Streamed good lines: every second line of an id, the mean of its last ten temperatures."""
-    stream = table_stream(spark, tables_dir, "sensor_lines", LINES_SCHEMA, batch_bytes)
-
-    def build(stream, folder):
-        good = _parsed_lines(stream).select("seq", "id", "temperature")
-        return _parquet_sink(stateful.count_window_average(good), folder)
-
-    folder = run_job(stream, "count_window_average", build, folder)
+    stream = _parsed_lines(table_stream(spark, tables_dir, "sensor_lines", LINES_SCHEMA, batch_bytes)).select("seq", "id", "temperature")
+    folder = run_job(stream, "count_window_average", lambda rows, place: continued.continue_windows(
+        rows, place, lambda held: rolling.count_window_average(held, size, slide), size, slide), folder)
     return spark.read.parquet(f"{folder}/out").select("id", "seq", "avg_temperature")
 
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -45,3 +45,35 @@ def continue_running(stream: DataFrame, folder: str, operator: Callable[[DataFra
         epochs.write(state.join(newest, "id", "left_anti").select(*found.columns).unionByName(newest), f"{folder}/state", epoch)
 
     return stream.writeStream.foreachBatch(step)
+
+
+def last_count(state: DataFrame) -> DataFrame:
+    """Each key's latest ``count``, as one row that stands for so many."""
+    return state.select(F.lit(-1).cast("bigint").alias("seq"), "id", "count")
+
+
+def last_rows(rows: DataFrame, size: int, slide: int) -> DataFrame:
+    """The rows that the next windows of the last ``size`` rows can still hold, as rows before all others.
+
+    A few more are kept where that makes every ``slide``-th row the same one as
+    if all rows had been kept.
+    """
+    back = F.row_number().over(Window.partitionBy("id").orderBy(F.desc("seq")))
+    last = rows.withColumn("_back", back).where(F.col("_back") <= size + slide - 2)
+    kept = F.least(F.col("count"), size - 1 + F.pmod(F.col("count") - (size - 1), F.lit(slide)))
+    counts = rows.groupBy("id").agg(F.count("*").alias("count")).select("id", kept.alias("_kept"))
+    return last.join(counts, "id").where("_back <= _kept").withColumn("seq", -F.col("_back").cast("bigint")).select(*rows.columns)
+
+
+def continue_windows(stream: DataFrame, folder: str, operator: Callable[[DataFrame], DataFrame], size: int,
+                     slide: int) -> DataStreamWriter:
+    """Write to ``<folder>/out`` what ``operator`` gives at every ``slide``-th row of a key over its last ``size`` rows."""
+    def step(batch: DataFrame, epoch: int) -> None:
+        rows = batch.unionByName(epochs.previous(batch.sparkSession, f"{folder}/rows", epoch, batch.schema)).persist()
+        try:
+            epochs.write(operator(rows).where("seq >= 0"), f"{folder}/out", epoch)
+            epochs.write(last_rows(rows, size, slide), f"{folder}/rows", epoch)
+        finally:
+            rows.unpersist()
+
+    return stream.writeStream.foreachBatch(step)
