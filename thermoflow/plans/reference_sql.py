@@ -473,7 +473,7 @@ WHERE n % 2 = 0
 
 HIGH_TEMPERATURE_EPISODES_SQL = """
 WITH kept AS (
-  SELECT id, seq, temperature, temperature > 30 AND NOT isnan(temperature) AS high, max(seq) OVER (PARTITION BY id) AS last_seq
+  SELECT id, seq, temperature, temperature > 30 AND CAST(temperature AS VARCHAR) <> 'nan' AS high, max(seq) OVER (PARTITION BY id) AS last_seq
   FROM sensor_readings WHERE id IS NOT NULL AND timestamp IS NOT NULL AND temperature IS NOT NULL),
 counted AS (SELECT *, count(*) FILTER (NOT high) OVER (PARTITION BY id ORDER BY seq) AS breaks FROM kept)
 SELECT id, min(seq) AS start_seq, max(seq) AS end_seq, count(*) AS readings, max(temperature) AS peak_temperature,
