@@ -88,7 +88,7 @@ def test_topic_quarantine_holds_what_is_not_published(spark, odd_dir, monkeypatc
     run = topic_streams.run_job
     monkeypatch.setattr(topic_streams, "run_job", lambda *a: folders.append(run(*a)) or folders[-1])
     published = topic_streams.topic_to_topic_etl(spark, odd_dir)
-    held = spark.read.parquet(f"{folders[0]}/out").where("output = 'quarantine'")
+    held = spark.read.parquet(f"{folders[0]}/out").where("value IS NULL")
     records = spark.read.parquet(f"{odd_dir}/sensor_messages.parquet")
     assert held.where("reason is null").count() == 0 < held.where("record is null").count()
     assert _same(held.select("partition", "offset").union(published.select("partition", "offset")), records.select("partition", "offset"))

@@ -20,7 +20,7 @@ from thermoflow.functions import parse
 from thermoflow.operators import prefix, rolling, udf, words
 from thermoflow.sinks import sqltable
 from thermoflow.sources import tables
-from thermoflow.streaming import continued, epochs, late_windows
+from thermoflow.streaming import clock_windows, continued, epochs, late_windows
 from thermoflow.streaming.replay import replay_stream
 from thermoflow.streaming.runs import BATCH_BYTES, run_job, table_stream
 
@@ -184,12 +184,6 @@ def stream_word_count_totals(spark: SparkSession, tables_dir: str, folder: str |
     return upserted_totals(totals, ["word"], "stream_word_count_totals", folder)
 
 
-def window_counts(rows: DataFrame, time_col: str, size: str = "15 seconds") -> DataFrame:
-    """Streaming counts per ``id`` and tumbling window of a clock: ``id, window_end_ms, count``."""
-    counts = rows.groupBy("id", F.window(time_col, size).alias("w")).agg(F.count(F.lit(1)).alias("count"))
-    return counts.select("id", F.unix_millis("w.end").alias("window_end_ms"), "count")
-
-
 def operator_state_running_count(spark: SparkSession, tables_dir: str, folder: str | None = None,
                                  batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """Running total of streamed good lines; the count is saved per micro-batch and restored as their sum.
@@ -255,26 +249,27 @@ def stored_readings_replay_source(spark: SparkSession, tables_dir: str, folder:
     return spark.read.parquet(f"{folder}/out").select("seq", "id", "timestamp", "temperature")
 
 
-def stream_sql_upsert_latest(spark: SparkSession, tables_dir: str, folder: str | None = None,
-                             batch_bytes: int = BATCH_BYTES) -> DataFrame:
+def stream_sql_upsert_latest(spark: SparkSession, tables_dir: str, folder: str | None = None, batch_bytes: int = BATCH_BYTES,
+                             connect: Callable[[], object] | None = None) -> DataFrame:
     """Streaming upsert of each sensor's latest finite reading into ``sensor_tmp``.
 
-    Each micro-batch is reduced to one row per id, then merged into the
-    previous table version; the new version is written under the batch's
-    epoch, so a replayed batch produces the same version again.
+    Each micro-batch is reduced to one row per id.  Given ``connect``, which
+    opens a connection to the database, these rows are merged into its table.
+    The job's folder keeps the table's content as well, under the batch's epoch.
+    A replayed batch sets the same values again, in both places.
     """
     stream = table_stream(spark, tables_dir, "sensor_readings", READINGS_SCHEMA, batch_bytes)
 
     def build(stream, folder):
-        start = tables.sensor_tmp(spark, tables_dir)
-
         def merge(batch: DataFrame, epoch: int):
             spark_ = batch.sparkSession
-            current = epochs.previous(spark_, f"{folder}/table", epoch, "id string, temp double")
-            if epoch == 0 or current.isEmpty():
-                current = start
-            winners = sqltable.latest_finite(batch)
-            sqltable.upserted(current, winners).write.mode("overwrite").parquet(f"{folder}/table/epoch={epoch}")
+            epochs.write(sqltable.latest_finite(batch), f"{folder}/winners", epoch)
+            winners = spark_.read.parquet(f"{folder}/winners/epoch={epoch}")
+            if connect:
+                sqltable.upsert_partitions(winners, connect)
+            current = (epochs.previous(spark_, f"{folder}/table", epoch, "id string, temp double") if epoch
+                       else tables.sensor_tmp(spark_, tables_dir))
+            epochs.write(sqltable.upserted(current, winners), f"{folder}/table", epoch)
 
         return stream.writeStream.foreachBatch(merge)
 
@@ -305,13 +300,16 @@ def event_time_window_min_late(spark: SparkSession, tables_dir: str, folder: str
         "id", "window_end_ms", "fire_seq", "late", "seq", "timestamp", "temperature")
 
 
+def closed_windows(rows: DataFrame, job: str, folder: str | None) -> DataFrame:
+    """Count ``rows`` per id and 15-second window of their clock up to the end of the input."""
+    folder = run_job(rows, job, clock_windows.count_windows, folder)
+    clock_windows.close_all(rows.sparkSession, folder)
+    return clock_windows.written(rows.sparkSession, folder)
+
+
 def processing_time_window_count(spark: SparkSession, tables_dir: str, folder: str | None = None,
                                  batch_bytes: int = BATCH_BYTES) -> DataFrame:
-    """Streamed good lines counted per id and 15-second window of the arrival clock.
-
-    The arrival clock only moves on from file to file, so a window is final and
-    leaves the state once the clock has passed its end.
-    """
-    lines = table_stream(spark, tables_dir, "sensor_lines", LINES_SCHEMA, batch_bytes)
-    good = _parsed_lines(lines, keep=("seq", "arrived_at")).withWatermark("arrived_at", "0 seconds")
-    return upserted_totals(window_counts(good, "arrived_at"), ["id", "window_end_ms"], "processing_time_window_count", folder)
+    """Streamed good lines counted per id and 15-second window of the arrival clock, each window written when it closes."""
+    lines = table_stream(spark, tables_dir, "sensor_lines", LINES_SCHEMA, batch_bytes).select("line", "arrived_at")
+    rows = parse.with_parsed(lines).select("id", F.lit("landing").alias("source"), F.col("arrived_at").alias("time"))
+    return closed_windows(rows, "processing_time_window_count", folder)

@@ -35,6 +35,23 @@ def previous(spark: SparkSession, base: str, epoch: int, schema: str) -> DataFra
     return saved.where(F.col("epoch") == last).drop("epoch")
 
 
+def exists(spark: SparkSession, base: str, epoch: int) -> bool:
+    """Whether ``epoch`` has written its table."""
+    try:
+        spark.read.parquet(f"{base}/epoch={epoch}")
+    except AnalysisException:
+        return False
+    return True
+
+
+def last(spark: SparkSession, base: str) -> int | None:
+    """The last epoch that has written rows."""
+    try:
+        return spark.read.parquet(base).agg(F.max("epoch")).first()[0]
+    except AnalysisException:
+        return None
+
+
 def latest(spark: SparkSession, base: str, schema: str) -> DataFrame:
     """The table written by the last epoch (after the stream has stopped)."""
     try:
