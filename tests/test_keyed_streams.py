@@ -2,15 +2,18 @@
 
 import collections
 import itertools
+import os
 
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from conftest import READINGS_DDL
+from conftest import READINGS_DDL, replay_last
 from thermoflow.operators import episodes, udf
 from thermoflow.operators.routing import is_high
 from thermoflow.plans import keyed_streams
-from thermoflow.streaming import continued
+from thermoflow.sinks import custom
+from thermoflow.streaming import continued, whole_windows
 
 INF = float("inf")
 
@@ -141,3 +144,79 @@ def test_kept_rows_continue_the_windows(spark, size, slide):
         kept = continued.last_rows(rows, size, slide).orderBy("seq").collect()
         assert len(kept) % slide == n % slide and len(kept) >= min(n, size - 1)
         assert [r.seq for r in kept] == list(range(-len(kept), 0))
+
+
+def plain_window_means(rows):
+    """Late rows by a row-at-a-time watermark; then each window's temperatures, each weighted by the seconds that it holds."""
+    windows, late, reached = collections.defaultdict(list), [], None
+    for row in rows:
+        if row[1] is None or row[2] is None or not finite(row):
+            continue
+        end = (row[2] // 15 + 1) * 15_000
+        if reached is not None and reached * 1000 - 2000 >= end - 1 + 60_000:
+            late.append(row)
+        else:
+            windows[row[1], end].append((row[2], row[0], row[3]))
+        reached = row[2] if reached is None else max(reached, row[2])
+    means = {}
+    for (key, end), own in windows.items():
+        own.sort()
+        until = [r[0] for r in own[1:]] + [end // 1000]
+        means[key, end] = len(own), sum(r[2] * (t - r[0]) for r, t in zip(own, until)) / (end // 1000 - own[0][0])
+    return means, late
+
+
+def test_whole_windows_over_micro_batches_and_a_stop(spark, odd_dir, tmp_path):
+    rows = stored(spark, odd_dir)
+    cut = len(rows) // 4
+    tables, folder = str(tmp_path / "tables"), str(tmp_path / "job")
+    for legs in ((0, 1, 2), (3,)):
+        for part in legs:
+            land(spark, tables, rows[part * cut:(part + 1) * cut if part < 3 else None])
+        got = {(r.id, r.window_end_ms): (r.readings, r.mean_temperature) for r in
+               keyed_streams.stream_window_user_function(spark, tables, folder, batch_bytes=1).collect()}
+        means, late = plain_window_means(rows[:(legs[-1] + 1) * cut] if legs[-1] < 3 else rows)
+        assert got.keys() == means.keys()
+        assert all(n == means[k][0] and m == pytest.approx(means[k][1]) for k, (n, m) in got.items())
+    assert late and found(whole_windows.side_output(spark, folder)) == sorted(late)
+    assert spark.read.parquet(f"{folder}/out").count() > 0.5 * len(means)  # most were worked out when they closed
+
+
+def test_stream_to_a_user_writer(spark, odd_dir, tmp_path):
+    """Rows come into the store once, over three micro-batches, a stop and a micro-batch that is delivered again."""
+    rows = stored(spark, odd_dir)
+    cut = len(rows) // 3
+    tables, folder = str(tmp_path / "tables"), str(tmp_path / "job")
+    for part in range(3):
+        land(spark, tables, rows[part * cut:(part + 1) * cut if part < 2 else None])
+        if part:
+            keyed_streams.stream_custom_sink_writer(spark, tables, folder, batch_bytes=1)
+    replay_last(folder)
+    got = keyed_streams.stream_custom_sink_writer(spark, tables, folder, batch_bytes=1)
+    expected = spark.read.parquet(f"{tables}/sensor_readings.parquet")
+    assert got.count() == len(rows) and got.exceptAll(expected).count() == 0
+    assert sorted(os.listdir(f"{folder}/store/commits")) == ["batch-0.json", "batch-1.json", "batch-2.json"]
+
+
+def test_a_failed_micro_batch_leaves_nothing(spark, tmp_path):
+    class Refusing(custom.JsonLinesStore):
+        """Made-up store whose connection breaks once the rows are sent."""
+
+        @classmethod
+        def name(cls):
+            return "refusing"
+
+        def streamWriter(self, schema, overwrite):
+            class Writer(custom.StreamWriter):
+                def write(self, iterator):
+                    super().write(iterator)
+                    raise OSError("connection lost")
+
+            return Writer(self.options["path"])
+
+    tables, folder = str(tmp_path / "tables"), str(tmp_path / "job")
+    land(spark, tables, [(k, "a", k, 1.0) for k in range(5)])
+    with pytest.raises(StreamingQueryException):
+        keyed_streams.stream_custom_sink_writer(spark, tables, folder, store=Refusing)
+    assert custom.stored_rows(spark, f"{folder}/store", READINGS_DDL).count() == 0
+    assert keyed_streams.stream_custom_sink_writer(spark, tables, folder).count() == 5  # and the next attempt adds it whole

@@ -1,11 +1,11 @@
 """Jobs that feed topics and stores lose nothing and repeat nothing over stops, new input and replayed micro-batches."""
 
-import os
 import sqlite3
 
 import pytest
 from pyspark.sql import functions as F
 
+from conftest import replay_last
 from thermoflow.plans import readings, streams, topic_streams, topics
 from thermoflow.streaming import clock_windows
 
@@ -21,15 +21,6 @@ def land(spark, source, target, table, part):
     rows.where(third == part).coalesce(1).write.mode("append").parquet(f"{target}/{table}.parquet")
 
 
-def replay_last(folder):
-    """Make the checkpoint forget that its last micro-batch was completed, as after a crash."""
-    commits = f"{folder}/checkpoint/commits"
-    last = max(int(name) for name in os.listdir(commits) if name.isdigit())
-    os.remove(f"{commits}/{last}")
-    if os.path.exists(f"{commits}/.{last}.crc"):
-        os.remove(f"{commits}/.{last}.crc")
-
-
 def same(a, b):
     return a.count() == b.count() and a.exceptAll(b).count() == 0
 

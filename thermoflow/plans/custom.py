@@ -176,7 +176,7 @@ def custom_sink_writer(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored readings sent through a user writer (one connection per task), read back from the store."""
     store = run_folder(spark, "custom_sink_writer")
     custom.write_rows(tables.sensor_readings(spark, tables_dir), store)
-    return spark.read.schema("seq long, id string, timestamp long, temperature double, task int").json(store)
+    return custom.stored_rows(spark, store, "seq long, id string, timestamp long, temperature double, task int")
 
 
 def fan_out_branches(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -10,11 +10,13 @@ from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.datasource import DataSource
 from pyspark.sql.streaming import DataStreamWriter
 
 from thermoflow.operators import episodes, routing, udf
 from thermoflow.plans.streams import READINGS_SCHEMA
-from thermoflow.streaming import continued, epochs, keyed_functions
+from thermoflow.sinks import custom
+from thermoflow.streaming import continued, epochs, keyed_functions, whole_windows
 from thermoflow.streaming.runs import BATCH_BYTES, run_job, table_stream
 
 FINITE = "id IS NOT NULL AND abs(temperature) < double('Infinity')"
@@ -102,3 +104,37 @@ def high_temperature_episodes(spark: SparkSession, tables_dir: str, folder: str
     last = found.agg(F.max("epoch")).first()[0]
     return found.where((F.col("broken") | (F.col("epoch") == last)) & (F.col("readings") > 0)).select(
         "id", "start_seq", "end_seq", "readings", "peak_temperature", (~F.col("broken")).alias("open"))
+
+
+def time_weighted_mean(key: str, start_ms: int, end_ms: int, rows: Iterator[dict]) -> list[dict]:
+    """Mean temperature of a window in which each reading holds until the next one, the last until the end."""
+    mean, n, since, latest = 0.0, 0, None, None
+    low, high = float("inf"), float("-inf")
+    for row in rows:
+        at = row["event_time_ms"]
+        if n:
+            mean += latest * ((at - since) / (end_ms - first))
+        else:
+            first = at
+        since, latest, n = at, row["temperature"], n + 1
+        low, high = min(low, latest), max(high, latest)
+    mean += latest * ((end_ms - since) / (end_ms - first))
+    return [{"id": key, "window_end_ms": end_ms, "readings": n, "mean_temperature": min(max(mean, low), high)}]  # despite rounding
+
+
+def stream_window_user_function(spark: SparkSession, tables_dir: str, folder: str | None = None, batch_bytes: int = BATCH_BYTES,
+                                function: whole_windows.WindowFunction = time_weighted_mean,
+                                schema: str = "id string, window_end_ms long, readings long, mean_temperature double") -> DataFrame:
+    """A user's function on each sensor's closed 15-second windows; by default, the time-weighted mean temperature."""
+    stream = table_stream(spark, tables_dir, "sensor_readings", READINGS_SCHEMA, batch_bytes).where(FINITE).where("timestamp IS NOT NULL")
+    folder = run_job(stream, "stream_window_user_function",
+                     lambda rows, place: whole_windows.apply_when_closed(rows, place, function, schema), folder)
+    return whole_windows.results(spark, folder, function, schema)
+
+
+def stream_custom_sink_writer(spark: SparkSession, tables_dir: str, folder: str | None = None, batch_bytes: int = BATCH_BYTES,
+                              store: type[DataSource] = custom.JsonLinesStore) -> DataFrame:
+    """Stored readings streamed through a user's writer, each micro-batch committed once, and read back from the store."""
+    stream = table_stream(spark, tables_dir, "sensor_readings", READINGS_SCHEMA, batch_bytes)
+    folder = run_job(stream, "stream_custom_sink_writer", lambda rows, place: custom.stream_rows(rows, f"{place}/store", store), folder)
+    return custom.stored_rows(spark, f"{folder}/store", READINGS_SCHEMA)

@@ -14,6 +14,8 @@ reads tables with Spark's own file source.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pyarrow.compute as pc
 import pyarrow.dataset as ds
 from pyarrow import fs
@@ -25,15 +27,23 @@ from thermoflow.session import local_path, ship_library
 FORMAT = "thermoflow_seq_replay"
 
 
+#: Footers that are read at a time.
+FOOTERS = 32
+
+
 class _Range(InputPartition):
-    def __init__(self, lo: int, hi: int):
+    """Order values above ``lo`` up to ``hi``, and the files that have some of them."""
+
+    def __init__(self, lo: int, hi: int, files: list[str]):
         self.lo = lo
         self.hi = hi
+        self.files = files
 
 
-def _dataset(path: str) -> ds.Dataset:
+def _dataset(path: str, files: list[str] | None = None) -> ds.Dataset:
+    """The table at ``path``, or only some of its files."""
     store, place = fs.FileSystem.from_uri(local_path(path))
-    return ds.dataset(place, format="parquet", filesystem=store)
+    return ds.dataset(files or place, format="parquet", filesystem=store)
 
 
 def _file_bounds(fragment: ds.ParquetFileFragment, order: str) -> tuple[int, int] | None:
@@ -55,9 +65,10 @@ class _Reader(DataSourceStreamReader):
 
     def _bounds(self) -> tuple[int, int]:
         """Range of all files that have landed by now; each footer is read once."""
-        for fragment in _dataset(self.path).get_fragments():
-            if fragment.path not in self.files:
-                self.files[fragment.path] = _file_bounds(fragment, self.order)
+        landed = [f for f in _dataset(self.path).get_fragments() if f.path not in self.files]
+        with ThreadPoolExecutor(FOOTERS) as readers:
+            bounds = readers.map(lambda fragment: _file_bounds(fragment, self.order), landed)
+            self.files.update(zip([f.path for f in landed], bounds))
         known = [b for b in self.files.values() if b]
         return (min(b[0] for b in known), max(b[1] for b in known)) if known else (1, 0)
 
@@ -69,14 +80,21 @@ class _Reader(DataSourceStreamReader):
 
     def partitions(self, start, end):
         lo, hi = start["seq"], end["seq"]
-        return [_Range(a, min(hi, a + self.rows_per_slice)) for a in range(lo, hi, self.rows_per_slice)]
+        self._bounds()  # a job that goes on from its checkpoint has not looked at the files yet
+        slices = []
+        for a in range(lo, hi, self.rows_per_slice):
+            b = min(hi, a + self.rows_per_slice)
+            files = [path for path, bounds in self.files.items() if bounds and bounds[0] <= b and bounds[1] > a]
+            if files:
+                slices.append(_Range(a, b, files))
+        return slices
 
     def commit(self, end):
         pass
 
     def read(self, partition):
         field = ds.field(self.order)
-        table = _dataset(self.path).to_table(columns=self.columns, filter=(field > partition.lo) & (field <= partition.hi))
+        table = _dataset(self.path, partition.files).to_table(columns=self.columns, filter=(field > partition.lo) & (field <= partition.hi))
         yield from table.sort_by(self.order).to_batches()
 
 
