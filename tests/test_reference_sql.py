@@ -27,7 +27,6 @@ JOBS = {
     "LATENESS_CLASSIFICATION_SQL": readings.lateness_classification,
     "LATE_SIDE_OUTPUT_SQL": readings.late_side_output,
     "LATE_DATA_AUDIT_SQL": readings.late_data_audit,
-    "EVENTS_DISORDERED_LATENESS_SQL": readings.events_disordered_lateness,
     "TEXT_FILE_SOURCE_PRINT_SQL": lines.text_file_source_print,
     "LINE_LENGTHS_SQL": lines.line_lengths,
     "LINES_WITH_PREFIX_SQL": lines.lines_with_prefix,

@@ -10,6 +10,7 @@ puts an unbounded group in one task:
   and the task context;
 * :func:`scalar_udf`           a vectorised per-row value, predicate or tag list;
 * :func:`flat_map`             zero or more output rows per input row;
+* :func:`table_function`       the same over grouped, ordered rows, called by name in SQL;
 * :func:`ordered_fold`         an associative reduce per key in arrival order,
   emitting every intermediate result, cut into bounded chunks;
 * :func:`aggregate_sliding`    the same accumulator over each key's last rows;
@@ -30,7 +31,7 @@ from collections.abc import Callable, Iterable, Iterator
 import pandas as pd
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -128,6 +129,30 @@ def flat_map(df: DataFrame, fn: Callable[[tuple], Iterator[tuple]], schema: str
     return df.select(*columns).mapInArrow(run, out_schema)
 
 
+def table_function(spark: SparkSession, name: str, fn: Callable[[dict, dict], Iterable[dict]], schema: str) -> None:
+    """Make ``fn(row, state)`` a function of SQL that takes a table and returns zero or more rows for each of its rows.
+
+    The query says how the rows are grouped and ordered::
+
+        SELECT * FROM name(TABLE(rows) PARTITION BY file ORDER BY line)
+
+    ``state`` is a dict that starts empty with each group.  Rows come in Arrow
+    batches, so a group is never held whole.
+    """
+    ship_library(spark)
+    arrow_schema = _arrow_schema(_ddl(schema))
+
+    class Function:
+        def __init__(self):
+            self.state = {}
+
+        def eval(self, rows: pa.RecordBatch) -> Iterator[pa.Table]:
+            found = [out for row in rows.to_pylist() for out in fn(row, self.state)]
+            yield pa.Table.from_pylist(found, schema=arrow_schema)
+
+    spark.udtf.register(name, F.arrow_udtf(Function, returnType=schema))
+
+
 def _alike(a: dict, b: dict, fields: list[str]) -> bool:
     """Whether two records hold the same values, up to the rounding of floating-point sums."""
     def same(x, y):

@@ -7,6 +7,8 @@ so the adapter's result can be checked against it.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -225,3 +227,24 @@ def topic_event_window_min(spark: SparkSession, tables_dir: str) -> DataFrame:
                        F.lit(None).cast("bigint").alias("fire_seq"), F.lit(None).cast("boolean").alias("late"),
                        "seq", "timestamp", "temperature")
     return fired.withColumn("output", F.lit("main")).unionByName(late)
+
+
+def number_words(row: dict, state: dict) -> Iterator[dict]:
+    """The words of a line, numbered on from the lines before."""
+    for _, _, word in _split_words((row["line_id"], row["value"])):
+        state["words"] = state.get("words", 0) + 1
+        yield {"file_name": row["file_name"], "word_no": state["words"], "line_id": row["line_id"], "word": word}
+
+
+def sql_table_function_words(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The words of each note file with their number in the file, by a user's flat map that SQL calls by name."""
+    udf.table_function(spark, "number_words", number_words, "file_name string, word_no long, line_id long, word string")
+    return spark.sql("""
+        SELECT * FROM number_words(TABLE(SELECT file_name, line_no, line_id, value FROM {lines})
+                                   PARTITION BY file_name ORDER BY (line_no, line_id))""", lines=tables.text_lines(spark, tables_dir))
+
+
+def balanced_key_partitions(spark: SparkSession, tables_dir: str, n: int = 4) -> DataFrame:
+    """Stored readings grouped by sensor into ``n`` partitions of nearly equal size: ``seq, id, partition_index``."""
+    rows = tables.sensor_readings(spark, tables_dir).where("id IS NOT NULL").select("seq", "id")
+    return partitioning.with_partition_index(partitioning.balanced(rows, n, "id"))

@@ -10,6 +10,7 @@ from thermoflow.plans.lines import good_lines
 from thermoflow.sinks import sqltable
 from thermoflow.sinks.folders import write_table
 from thermoflow.sources import tables
+from thermoflow.streaming import epochs
 
 MINUTE_MS = 60_000
 LONGEST = (1 << 63) - 1
@@ -89,3 +90,15 @@ def topic_partition_lag_report(spark: SparkSession, tables_dir: str) -> DataFram
     return reduced.withColumn("first", first).groupBy("topic", "partition", "minute_start_ms").agg(
         F.sum("n").alias("records"), F.sum(repeats).alias("retried_duplicates"),
         F.sum(F.when(F.col("value").isNull(), F.col("n")).otherwise(0)).alias("null_values"))
+
+
+def saved_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Each sensor's count in the saved state of a stopped counting job, beside the last count that it wrote.
+
+    ``folder`` is that of a keyed count (``resumable_keyed_count`` or
+    ``keyed_state_running_count``).  It is only read, so the job can go on.
+    """
+    saved = epochs.latest(spark, f"{folder}/state", "seq long, id string, count long").select("id", F.col("count").alias("saved_count"))
+    written = spark.read.parquet(f"{folder}/out").groupBy("id").agg(F.max("count").alias("written_count"))
+    both = saved.join(written, "id", "full_outer").na.fill(0, ["saved_count", "written_count"])
+    return both.withColumn("matches", F.col("saved_count") == F.col("written_count"))

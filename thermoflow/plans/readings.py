@@ -201,25 +201,3 @@ def allowed_lateness_firings(spark: SparkSession, tables_dir: str) -> DataFrame:
 def landed_lines_late_firings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Firings of the 15-second coldest-reading window over the good landed lines, in arrival order (batch)."""
     return lateness.firings(good_lines(spark, tables_dir))
-
-
-# Fixed disorder applied to the readings derived from events, so that late
-# data exists: shift back three days every 101st row, else six hours every 17th.
-DISORDER_EVERY_A, DISORDER_SHIFT_A = 101, 259_200
-DISORDER_EVERY_B, DISORDER_SHIFT_B = 17, 21_600
-
-
-def disordered_event_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Readings from ``events`` with the fixed disorder applied to their timestamps."""
-    r = tables.readings_from_events(spark, tables_dir)
-    shift = (F.when(F.pmod(F.col("seq"), F.lit(DISORDER_EVERY_A)) == 0, F.lit(DISORDER_SHIFT_A))
-              .when(F.pmod(F.col("seq"), F.lit(DISORDER_EVERY_B)) == 0, F.lit(DISORDER_SHIFT_B))
-              .otherwise(F.lit(0)))
-    return r.withColumn("timestamp", F.col("timestamp") - shift)
-
-
-def events_disordered_lateness(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Lateness classes of disordered event readings: 1-day windows, 2 h delay, 12 h lateness."""
-    r = disordered_event_readings(spark, tables_dir)
-    c = lateness.classify(r, window_ms=DAY_MS, delay_ms=7_200_000, lateness_ms=43_200_000)
-    return c.select("seq", "id", "timestamp", "window_end_ms", "class")

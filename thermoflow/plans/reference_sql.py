@@ -153,24 +153,6 @@ SELECT id, count(*) FILTER (WHERE class = 'on_time') AS on_time,
 FROM {_CLASSIFIED} GROUP BY id
 """
 
-EVENTS_DISORDERED_LATENESS_SQL = """
-WITH r AS (
-  SELECT event_id AS seq, 'sensor_' || CAST(user_id AS VARCHAR) AS id,
-         CAST(epoch_us(ts) // 1000000 AS BIGINT)
-           - CASE WHEN event_id % 101 = 0 THEN 259200 WHEN event_id % 17 = 0 THEN 21600 ELSE 0 END AS "timestamp"
-  FROM events WHERE ts IS NOT NULL AND user_id IS NOT NULL),
-w AS (
-  SELECT seq, id, "timestamp",
-         "timestamp" * 1000 - (("timestamp" * 1000) % 86400000 + 86400000) % 86400000 + 86400000 AS window_end_ms,
-         max("timestamp" * 1000) OVER (ORDER BY seq RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - 7200000
-           AS wm
-  FROM r)
-SELECT seq, id, "timestamp", window_end_ms,
-       CASE WHEN wm IS NULL OR wm < window_end_ms - 1 THEN 'on_time'
-            WHEN wm < window_end_ms - 1 + 43200000 THEN 'late_accepted' ELSE 'too_late' END AS class
-FROM w
-"""
-
 TEXT_FILE_SOURCE_PRINT_SQL = """
 SELECT seq, source_file, line FROM sensor_lines
 """

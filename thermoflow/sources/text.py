@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 READING_SCHEMA = "position long, id string, timestamp long, temperature double"
@@ -20,17 +20,21 @@ def from_collection(spark: SparkSession, readings: Sequence[tuple[str, int, floa
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Every line of the text files under ``path`` once: ``file, line_no, value``.
+    """Every line of the text files under ``path``: ``file, line_no, value`` and the columns that folder names hold.
 
-    Each file is read whole by one task (``wholetext``), so line numbers are
-    exact; files are independent, so the read spreads over files.
+    Only a line feed ends a line.  Spark cuts large files into blocks, so that
+    many tasks read one file; the lines of each block are counted first, and a
+    line's number is its place in the block after all lines of earlier blocks.
     """
-    files = spark.read.text(path, wholetext=True).select(
-        F.input_file_name().alias("file"), F.split(F.col("value"), "\r?\n", -1).alias("parts"))
-    lines = files.select("file", F.size("parts").alias("n"), F.posexplode("parts").alias("idx", "value"))
-    # A final line break ends the last line; it does not start an empty one.
-    trailing = (F.col("value") == "") & (F.col("idx") == F.col("n") - 1)
-    return lines.where(~trailing).select("file", (F.col("idx") + 1).cast("int").alias("line_no"), "value")
+    read = spark.read.option("lineSep", "\n").text(path)
+    # Ids rise by one from line to line of a block, wherever a task starts to count.
+    lines = read.select(F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("_block"),
+                        F.monotonically_increasing_id().alias("_at"), *read.columns)
+    earlier = Window.partitionBy("file").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = lines.groupBy("file", "_block").agg(F.min("_at").alias("_first"), F.count("*").alias("_lines"))
+    blocks = blocks.withColumn("_before", F.coalesce(F.sum("_lines").over(earlier), F.lit(0)))
+    return lines.join(blocks, ["file", "_block"]).select(
+        "file", (F.col("_before") + F.col("_at") - F.col("_first") + 1).alias("line_no"), *read.columns)
 
 
 def watch_lines(spark: SparkSession, folder: str, files_per_trigger: int = 100) -> DataFrame:
