@@ -9,6 +9,7 @@ import re
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from corpus_pipeline import without_near_copies
 from thermoflow.llm.exact_dedup import drop_exact_copies, exact_groups
 from thermoflow.llm.jaccard_join import drop_near_duplicates, near_duplicates
@@ -16,6 +17,7 @@ from thermoflow.llm.packing import pack
 from thermoflow.llm.piece_codec import encode_texts
 from thermoflow.llm.quality_rules import keep_good, measured
 from thermoflow.llm.substring_dedup import drop_repeats, remove_repeats
+from thermoflow.llm.tasks import WordHashes
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 #: Besides text and id, columns with names that operators use inside.
@@ -184,3 +186,35 @@ def test_piece_ids_equal_the_library(docs, rows, none):
     for r in found:
         assert (r.ids, r.decoded) == expected[texts[r.doc_id]]
     assert encode_texts(none, path).count() == 0
+
+
+def test_words_of_one_pattern_have_hashes_of_their_own():
+    """Two words of 1,024 letters that sums of powers modulo 2 ** 64 can't tell apart."""
+    x, y = b"a", b"b"
+    for _ in range(10):
+        x, y = x + y, y + x
+    (one, other, again), _ = WordHashes().of([x, y + b" " + x])
+    assert one == again != other
+
+
+def test_pipeline_on_odd_rows(spark, tmp_path):
+    """Nulls, repeated rows, clashing names and a very long text go through all stages; clean documents arrive whole."""
+    pick = random.Random(11)
+    words = ["".join(pick.choices("abcdefgh", k=pick.randint(2, 9))) for _ in range(3000)]
+    clean = [" ".join(pick.choices(words, k=200)) for _ in range(30)]
+    texts = [*clean, clean[0], clean[1] + " more", None, "", "a", " ".join(pick.choices(words, k=60_000))]
+    rows = [(k, t, "en", "s", len(t or ""), "row", 1) for k, t in enumerate(texts)] + [(0, clean[0], "en", "s", 1, "row", 1), (None, clean[2], None, None, None, None, None)]
+    ddl = "doc_id long, text string, lang string, source string, n_chars long, row string, key int"
+    spark.createDataFrame(rows, ddl).write.parquet(f"{tmp_path}/documents.parquet")
+    labels = [(k, int(k < 30)) for k in range(len(texts))]
+    spark.createDataFrame(labels, "doc_id long, quality int").write.parquet(f"{tmp_path}/labels.parquet")
+    docs = spark.read.parquet(f"{tmp_path}/documents.parquet")
+    for k, (name, stage) in enumerate(corpus_pipeline.STAGES[:-1]):
+        kept = stage(spark, docs, str(tmp_path))
+        assert kept.columns == docs.columns, name
+        kept.write.parquet(f"{tmp_path}/{k}")
+        docs = spark.read.parquet(f"{tmp_path}/{k}")
+        left = collections.Counter(r.text for r in docs.collect())
+        assert all(left[t] >= 1 for t in clean[2:]), name  # the first two have copies, of which one stays
+        assert k < 1 or max(left.values()) == 1, name
+    assert corpus_pipeline.run(spark, str(tmp_path)).count() > 0

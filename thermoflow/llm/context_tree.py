@@ -37,7 +37,7 @@ LOWER = bytes(range(256)).translate(bytes.maketrans(bytes(range(65, 91)), bytes(
 #: Bytes that one numpy pass takes at most, unless a single text has more.
 CHUNK = 1 << 20
 #: Bytes of text that are scored together, unless a single text has more.
-BLOCK = 8 << 20
+BLOCK = 16 << 20
 #: Bytes of context that the runs of a part share.
 NEAR = 3
 #: Runs that are weighed in one go, unless a single part has more.
@@ -292,7 +292,7 @@ def tree_scores(texts: DataFrame, logp: DataFrame, depth: int) -> DataFrame:
 
     ship_library(texts.sparkSession)
     # Runs take far more room than the text that Spark estimates them by, so neither side may be broadcast.
-    known = block_runs(texts.select("block", "text"), depth).join(logp.hint("merge"), "key").select("block", "key", "logp")
+    known = block_runs(texts.select("block", "text"), depth).join(logp.withColumn("logp", F.col("logp").cast("float")).hint("merge"), "key").select("block", "key", "logp")
     return texts.groupBy("block").cogroup(known.groupBy("block")).applyInArrow(work, "row_id long, score double")
 
 

@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from thermoflow.llm.tasks import WHITE, add_columns, column_bytes, field_bytes, record_batch, run_tasks, save
+from thermoflow.llm.tasks import WHITE, add_columns, broadcast_if_small, column_bytes, field_bytes, record_batch, run_tasks, save
 
 ENTRY = ("row_id long, digest binary, key long, lead long, size long, "
          "best_chars long, best_row long, members long")
@@ -155,7 +155,20 @@ def exact_groups(docs: DataFrame, text: str = "text", ident: str = "doc_id", cap
 
 
 def drop_exact_copies(docs: DataFrame, text: str = "text", ident: str = "doc_id", capacity: int = 64 << 20) -> DataFrame:
-    """``docs`` with one row of each text, all columns as they were."""
+    """``docs`` with one row of each text, all columns as they were.
+
+    The row that stays is that of :func:`exact_groups`: null and empty texts are
+    equal, so one of them stays; ids may repeat or be null.  An empty table
+    stays empty.  Rows that go are named in a small table, so the others aren't
+    moved.
+    """
     index = save(entries(docs, text, ident), "exact-dedup/entries")
-    stay = decisions(index, text, capacity).select("keep_row").distinct()
-    return index.join(stay, F.col("row_id") == F.col("keep_row"), "left_semi").select("row.*")
+    # A text whose key no other leader has needs no comparison, only the copies in its own batch go.
+    leaders = index.where("lead = row_id")
+    again = save(leaders.groupBy("key").count().where("count > 1").select("key"), "exact-dedup/again")
+    several = decisions(index.join(broadcast_if_small(again), "key", "left_semi"), text, capacity).select("lead", "keep_row")
+    alone = leaders.join(broadcast_if_small(again), "key", "left_anti").where("members > 1").select("lead", F.col("best_row").alias("keep_row"))
+    gone = (index.select("row_id", "lead").join(several.union(alone), "lead").where("row_id <> keep_row")
+            .select(F.col("row_id").alias("gone")))
+    gone = broadcast_if_small(save(gone, "exact-dedup/gone"))
+    return index.join(gone, F.col("row_id") == F.col("gone"), "left_anti").select("row.*")

@@ -3,16 +3,18 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from thermoflow.session import run_folder, ship_library
+from thermoflow.session import local_path, run_folder, ship_library
 
 #: What separates words: space, tab, line feed, vertical tab, form feed, carriage return.
 WHITE = b" \t\n\x0b\x0c\r"
@@ -21,9 +23,33 @@ WHITE = b" \t\n\x0b\x0c\r"
 CHUNK_BYTES = 2 << 20
 
 
+#: Where :func:`save` notes the folders that it makes, if anyone wants to know.
+_noted: list[list[str]] = []
+
+
+@contextmanager
+def noting(folders: list[str]) -> Iterator[None]:
+    """Add the folders of all tables that are saved meanwhile to ``folders``."""
+    _noted.append(folders)
+    try:
+        yield
+    finally:
+        _noted.remove(folders)
+
+
+def remove_saved(folders: list[str]) -> None:
+    """Remove noted folders, once nothing reads their tables any more."""
+    while folders:
+        store, place = fs.FileSystem.from_uri(local_path(folders.pop()))
+        if store.get_file_info(place).type == fs.FileType.Directory:
+            store.delete_dir(place)
+
+
 def save(df: DataFrame, job: str) -> DataFrame:
     """Write ``df`` to a new shared folder and read it back: computed once, and safe from lost executors."""
     path = run_folder(df.sparkSession, job)
+    for folders in _noted:
+        folders.append(path)
     df.write.mode("overwrite").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
@@ -72,37 +98,36 @@ def column_bytes(column: pa.Array) -> list[bytes]:
 class WordHashes:
     """64-bit hashes of all words of many texts, by numpy over their joined bytes.
 
-    A word's hash is a polynomial of its bytes, so one running sum over a
-    chunk gives those of all its words; equal words have equal hashes
-    anywhere.  With ``lower``, A-Z count as a-z.
+    A word's hash is a sum over its bytes, each times a random number of its
+    place in the word, so one running sum over a chunk gives those of all its
+    words; equal words have equal hashes anywhere.  With ``lower``, A-Z count
+    as a-z.
     """
 
-    factor = 0x9E3779B97F4A7C15
-
     def __init__(self, lower: bool = False):
         self.table = mixed(np.arange(1, 257, dtype=np.uint64))
         if lower:
             self.table[65:91] = self.table[97:123]
         self.white = np.isin(np.arange(256), list(WHITE))
         self.table[self.white] = 0
-        self.powers = self.inverse = np.ones(0, np.uint64)
+        self.places = np.empty(0, np.uint64)
 
     def of(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """Hashes of all words in order, and where each text's words start and the last's end."""
         joined = np.frombuffer(b"\n".join(texts) + b"\n", np.uint8)
-        if len(self.powers) < len(joined):
-            size = 2 * len(joined)
-            self.powers, self.inverse = (np.cumprod(np.full(size, f, np.uint64)) for f in (self.factor, pow(self.factor, -1, 1 << 64)))
+        if len(self.places) < len(joined):
+            self.places = mixed(np.arange(1, 2 * len(joined) + 1, dtype=np.uint64)) | np.uint64(1)
         white = self.white[joined]
         edges = np.flatnonzero(white[1:] != white[:-1]) + 1
         if not white[0]:
             edges = np.concatenate([[0], edges])
         start, end = edges[::2], edges[1::2]
+        place = np.arange(len(joined)) - np.repeat(np.r_[0, start], np.diff(np.r_[0, start, len(joined)]))
         sums = self.table[joined]
-        sums *= self.powers[:len(joined)]
+        sums *= self.places[place]
         np.cumsum(sums, out=sums)
         before = np.where(start > 0, sums[start - 1], np.uint64(0))
-        return mixed((sums[end - 1] - before) * self.inverse[start]), np.searchsorted(start, np.cumsum([0, *(len(t) + 1 for t in texts)]))
+        return mixed(sums[end - 1] - before), np.searchsorted(start, np.cumsum([0, *(len(t) + 1 for t in texts)]))
 
 
 def word_chunks(texts: list[bytes], hashes: WordHashes) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
