@@ -270,8 +270,17 @@ def may_be_similar(percent: int) -> Column:
 
 
 def similar_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """``a, b`` of those ``pairs`` whose sets are as similar as asked, by their true intersection."""
-    left, right = (sets.select(F.col("key").alias(k), F.col("shingles").alias(f"of_{k}")) for k in "ab")
+    """``a, b`` of those ``pairs`` whose sets are as similar as asked, by their true intersection.
+
+    Only sets that are in a pair are moved.
+    """
+    pairs = save(pairs, "jaccard/pairs")
+
+    def side(name: str) -> DataFrame:
+        needed = broadcast_if_small(pairs.select(F.col(name).alias("key")).distinct())
+        return sets.join(needed, "key", "left_semi").select(F.col("key").alias(name), F.col("shingles").alias(f"of_{name}"))
+
+    left, right = side("a"), side("b")
     both = F.size(F.array_intersect("of_a", "of_b"))
     return (pairs.join(left, "a").where(F.size("of_a") > 0).join(right, "b")
             .where(100 * both >= percent * (F.size("of_a") + F.size("of_b") - both)).select("a", "b"))
