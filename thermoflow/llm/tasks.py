@@ -20,7 +20,7 @@ from thermoflow.session import local_path, run_folder, ship_library
 WHITE = b" \t\n\x0b\x0c\r"
 
 #: Bytes after which a numpy pass over texts ends.
-CHUNK_BYTES = 2 << 20
+CHUNK_BYTES = 512 << 10
 
 
 #: Where :func:`save` notes the folders that it makes, if anyone wants to know.
