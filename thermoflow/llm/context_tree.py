@@ -35,7 +35,7 @@ from thermoflow.session import ship_library
 
 LOWER = bytes(range(256)).translate(bytes.maketrans(bytes(range(65, 91)), bytes(range(97, 123))))
 #: Bytes that one numpy pass takes at most, unless a single text has more.
-CHUNK = 512 << 10
+CHUNK = 1 << 20
 #: Bytes of text that are scored together, unless a single text has more.
 BLOCK = 16 << 20
 #: Bytes of context that the runs of a part share.
