@@ -94,3 +94,33 @@ def test_main_text(spark):
     assert [found[k] for k in range(8)] == [f"T{k}\n\nA & b{k} c d\n\ne{k}" for k in range(8)]
     assert (found[8], found[9], found[10]) == ("", "", "H\n\nin")
     assert main_text(pages.limit(0)).count() == 0
+
+
+def test_style_tree_overrules_markup(spark):
+    """Frames without a telling name go, articles in a branch named like a frame stay; both only by the tree."""
+    def html(k):
+        menu = "".join(f"<li><a href=/{w}>{w}{k % 3}</a></li>" for w in ("home", "news", "about"))
+        body = "".join(f"<{tag}>{' '.join(f'w{k}x{i}' for i in range(n))}</{tag}>" for tag, n in (("h2", 2 + k % 7), ("p", 3 + k * k), ("blockquote", 1 + 5 * (k % 5))))
+        return f"<div class=x1><ul>{menu}</ul></div><nav>{k} menu</nav><div class='layout sidebar'>{body}</div><div>Legal text of the site</div>"
+
+    pages = spark.createDataFrame([(k, f"http://site.example/{k}", html(k)) for k in range(40)], "page_id long, url string, html string")
+    blocks = lambda k: [" ".join(f"w{k}x{i}" for i in range(n)) for n in (2 + k % 7, 3 + k * k, 1 + 5 * (k % 5))]
+    found = {r.row.page_id: r.text for r in main_text(pages).collect()}
+    assert found == {k: "\n\n".join(blocks(k)) for k in range(40)}
+    alone = {r.row.page_id: r.text for r in main_text(pages, least_pages=1000).collect()}
+    assert alone == {k: f"home{k % 3}\n\nnews{k % 3}\n\nabout{k % 3}\n\nLegal text of the site" for k in range(40)}
+
+
+def test_page_markup(spark):
+    """Odd markup on hosts with one page each, repeated rows, and columns with the names that the operator uses itself."""
+    cases = {
+        "<article><header><h1>Head</h1></header><p>text</article><header>site</header>": "Head\n\ntext",
+        "<article><p>one <span class='ad'>buy <b>now</b></span>two</p></article>": "one two",
+        "<article><p>one <span class=ad>never ended<p>two</article>": "one\n\ntwo",
+        "<main><h1>Head</h1></main><div>the longer article text</div>": "Head\n\nthe longer article text",
+        "<article>" + "<p>" + "long " * 300_000 + "</article>": ("long " * 300_000).strip(),
+    }
+    rows = [(html, f"http://h{k}.example", "x", 1) for k, html in enumerate(cases)] * 2
+    pages = spark.createDataFrame(rows, "html string, url string, text string, paths int")
+    found = main_text(pages).collect()
+    assert len(found) == 2 * len(cases) and all(r.text == cases[r.row.html] for r in found)
