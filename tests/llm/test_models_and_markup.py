@@ -5,7 +5,7 @@ import random
 
 from thermoflow.llm.chat_format import format_chats, marked_turns, read_back, render
 from thermoflow.llm.context_tree import score_texts
-from thermoflow.llm.site_text import main_text
+from thermoflow.llm.site_text import main_text, with_paths
 from thermoflow.llm.toxicity import score_toxicity
 
 
@@ -124,3 +124,11 @@ def test_page_markup(spark):
     pages = spark.createDataFrame(rows, "html string, url string, text string, paths int")
     found = main_text(pages).collect()
     assert len(found) == 2 * len(cases) and all(r.text == cases[r.row.html] for r in found)
+
+
+def test_paths_of_hosts_dealt_over_groups(spark):
+    pages = spark.range(300).selectExpr("id", "concat('http://', if(id % 3 = 0, 'large', cast(id AS string)), '.example/') AS url")
+    found = spark.createDataFrame([("large.example", ["/a", "/b"]), ("7.example", ["/c"])], "host string, paths array<string>")
+    for most_bytes in (0, 1000):
+        rows = with_paths(pages, "url", found, most_bytes).collect()
+        assert sorted((r.page.id, r.paths) for r in rows) == [(k, ["/a", "/b"] if k % 3 == 0 else ["/c"] if k == 7 else None) for k in range(300)]

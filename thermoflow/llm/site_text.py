@@ -30,7 +30,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from thermoflow.llm.tasks import add_columns, column_bytes, field_bytes, record_batch, run_tasks
+from thermoflow.llm.tasks import add_columns, column_bytes, field_bytes, record_batch, run_tasks, save
 
 #: Elements that never hold main text.
 NEVER = frozenset("head form script style template noscript iframe object svg canvas button select textarea dialog title".split())
@@ -207,16 +207,22 @@ def judged(tree: DataFrame, least_pages: int, low: float, high: float) -> DataFr
     return tree.where(frame | article).groupBy("host").agg(F.collect_list("path").alias("paths"))
 
 
-def with_paths(pages: DataFrame, url: str, found: DataFrame, parts: int = 64) -> DataFrame:
+def with_paths(pages: DataFrame, url: str, found: DataFrame, most_bytes: int = 32 << 20, parts: int = 64) -> DataFrame:
     """``pages`` packed in ``page``, beside the judged ``paths`` of their host.
 
-    Hosts with more than a thousandth of all pages, so fewer than a thousand
-    hosts, are dealt over ``parts`` groups each.
+    Pages stay where they are if the table of judged paths has at most
+    ``most_bytes`` of text.  Else they are dealt by host, and hosts with more
+    than a thousandth of all pages, so fewer than a thousand hosts, over
+    ``parts`` groups each.
     """
-    hosts = pages.groupBy(host_of(url).alias("host")).agg(F.count("*").alias("n"))
+    found = save(found, "site_tree")
+    rows = pages.select(F.struct("*").alias("page"), host_of(url).alias("host"))
+    size = found.agg(F.expr("sum(octet_length(host) + octet_length(array_join(paths, ' ')))")).first()[0] or 0
+    if size <= most_bytes:
+        return rows.join(F.broadcast(found), "host", "left").select("page", "paths")
+    hosts = rows.groupBy("host").agg(F.count("*").alias("n"))
     large = F.broadcast(hosts.where(F.col("n") > pages.count() / 1000).select("host", F.lit(parts).alias("parts")))
-    rows = pages.select(F.struct("*").alias("page"), host_of(url).alias("host")).join(large, "host", "left")
-    rows = rows.withColumn("part", F.expr("if(parts IS NULL, 0, pmod(xxhash64(page), parts))"))
+    rows = rows.join(large, "host", "left").withColumn("part", F.expr("if(parts IS NULL, 0L, pmod(xxhash64(page), parts))"))
     spread = found.join(large, "host", "left").withColumn("part", F.explode(F.expr("sequence(0L, coalesce(parts, 1) - 1L)"))).drop("parts")
     return rows.join(spread, ["host", "part"], "left").select("page", "paths")
 
