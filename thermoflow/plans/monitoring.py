@@ -46,6 +46,25 @@ def sensor_silences(spark: SparkSession, tables_dir: str, gap: int = 600) -> Dat
             .where(F.col("silent_seconds") > gap).select("id", "silent_from", "silent_until", "silent_seconds"))
 
 
+def sensor_minute_series(spark: SparkSession, tables_dir: str, gap: int = 600, out_dir: str | None = None) -> DataFrame:
+    """An even series per sensor, written as a table: each minute's readings and their mean temperature.
+
+    Minutes without readings repeat the mean before them, if the minutes with
+    readings around them start at most ``gap`` seconds apart.
+    Output: ``id, minute_start, readings, avg_temperature``.
+    """
+    time = F.col("timestamp")
+    minute = F.coalesce(F.try_subtract(time, F.pmod(time, F.lit(60))), time)
+    finite = "id IS NOT NULL AND timestamp IS NOT NULL AND abs(temperature) < double('Infinity')"
+    minutes = (tables.sensor_readings(spark, tables_dir).where(finite).groupBy("id", minute.alias("first"))
+               .agg(F.count(F.lit(1)).alias("readings"), F.avg("temperature").alias("avg_temperature")))
+    following = F.lead("first").over(Window.partitionBy("id").orderBy("first"))  # a sensor has one row a minute here
+    filled = F.expr(f"if(try_subtract(following, first) <= {int(gap)}, sequence(first, following - 60, 60L), array(first))")
+    series = minutes.withColumn("following", following).select("*", F.explode(filled).alias("minute_start")).select(
+        "id", "minute_start", F.expr("if(minute_start = first, readings, 0L)").alias("readings"), "avg_temperature")
+    return write_table(series, "sensor_minute_series", out_dir)
+
+
 def sql_table_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per sensor, whether table ``sensor_tmp`` holds its latest finite temperature.
 

@@ -28,7 +28,7 @@ from thermoflow.plans.streams import closed_windows
 from thermoflow.sinks import keyvalue, text
 from thermoflow.sources import topic
 from thermoflow.streaming import epochs
-from thermoflow.streaming.runs import run_job, table_stream
+from thermoflow.streaming.runs import BATCH_BYTES, run_job, table_stream
 
 RECORD_SCHEMA = ("topic string, partition int, offset bigint, key binary, value binary, "
                  "timestamp timestamp, timestamp_type int")
@@ -36,11 +36,12 @@ HASH_SCHEMA = ("id string, o struct<record_time:timestamp,partition:int,offset:b
                "temperature double, sent boolean")
 
 
-def record_stream(spark: SparkSession, tables_dir: str, bootstrap_servers: str | None = None) -> DataFrame:
+def record_stream(spark: SparkSession, tables_dir: str, bootstrap_servers: str | None = None,
+                  batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """The sensor topic as a stream: a live subscription, or the stored records."""
     if bootstrap_servers:
         return topic.subscribe(spark, bootstrap_servers)
-    return table_stream(spark, tables_dir, "sensor_messages", RECORD_SCHEMA)
+    return table_stream(spark, tables_dir, "sensor_messages", RECORD_SCHEMA, batch_bytes)
 
 
 def _run(spark: SparkSession, tables_dir: str, build, job: str, bootstrap_servers: str | None, folder: str | None) -> str:

@@ -43,9 +43,9 @@ def count_windows(rows: DataFrame, folder: str, size_ms: int = 15_000) -> DataSt
     return rows.writeStream.foreachBatch(step)
 
 
-def still_open(spark: SparkSession, folder: str, epoch: int) -> DataFrame:
+def still_open(spark: SparkSession, folder: str, epoch: int, schema: str = WINDOWS) -> DataFrame:
     """The windows that were open when ``epoch`` began: none if the input had ended before it."""
-    found = epochs.previous(spark, f"{folder}/windows", epoch, WINDOWS).where("NOT closed").drop("closed")
+    found = epochs.previous(spark, f"{folder}/windows", epoch, schema).where("NOT closed").drop("closed")
     return found.limit(0) if epochs.exists(spark, f"{folder}/ends", epoch - 1) else found
 
 
