@@ -38,3 +38,14 @@ def test_bucketed_prefix_shuffles_on_key_and_bucket(spark, small_dir):
         if "SinglePartition" in line:
             assert "Exchange SinglePartition" in line
     assert "hashpartitioning(_bucket" in watermark
+
+
+def test_running_aggregates_sort_their_rows_once(spark, small_dir):
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)  # as with large tables
+    try:
+        plan = _plan(rolling.keyed_running_count(tables.complete_readings(spark, small_dir).select("seq", "id")))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    above, _, below = plan.partition("SortMergeJoin")
+    assert below and "Sort [" not in above

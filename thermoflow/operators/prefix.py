@@ -13,8 +13,7 @@ cluster.  It works in two passes:
 
 1. aggregate each (key, bucket) - a map-side combined aggregate - and take
    the exclusive prefix of those totals over the buckets of each key;
-2. attach that prefix to every row and finish with a window inside each
-   (key, bucket).
+2. take a window inside each (key, bucket), and add that prefix to every row.
 
 The plan is the same for every input, and needs no query of its own to size
 it.  Only decomposable aggregates are offered: count, sum, max, min and first
@@ -157,11 +156,12 @@ def running(df: DataFrame, keys: list[str], order: list[str], aggs: list[Agg],
 
     totals = base.groupBy(*keys, "_bucket").agg(
         *[_bucket_agg(a, values.get(a.name), order_key).alias(f"_b{i}") for i, a in enumerate(aggs)])
-    out = base.join(_before(totals, keys, aggs), on=[*keys, "_bucket"], how="left")
-
+    # The windows come before the join: their order also serves the join, so the rows are sorted once.
     w = Window.partitionBy(*keys, "_bucket").orderBy(*order_cols)
     w = (w.rangeBetween(Window.unboundedPreceding, -1) if by_value
          else w.rowsBetween(Window.unboundedPreceding, frame_end))
+    local = base.select("*", *[_window_agg(a, values.get(a.name)).over(w).alias(f"_l{i}") for i, a in enumerate(aggs)])
+    out = local.join(_before(totals, keys, aggs), on=[*keys, "_bucket"], how="left")
     for i, a in enumerate(aggs):
-        out = out.withColumn(a.name, _combine(a, F.col(f"_p{i}"), _window_agg(a, values.get(a.name)).over(w)))
-    return out.drop("_bucket", *[f"_v{i}" for i in range(len(aggs))], *[f"_p{i}" for i in range(len(aggs))])
+        out = out.withColumn(a.name, _combine(a, F.col(f"_p{i}"), F.col(f"_l{i}")))
+    return out.drop("_bucket", *[f"_{kind}{i}" for kind in "vlp" for i in range(len(aggs))])
