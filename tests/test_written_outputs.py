@@ -5,10 +5,12 @@ import os
 import tempfile
 
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from thermoflow.plans import custom, lines, readings, sinks, topic_streams, words
+from thermoflow.sinks.folders import write_table
 
 
 def _same(a, b):
@@ -92,3 +94,18 @@ def test_topic_quarantine_holds_what_is_not_published(spark, odd_dir, monkeypatc
     records = spark.read.parquet(f"{odd_dir}/sensor_messages.parquet")
     assert held.where("reason is null").count() == 0 < held.where("record is null").count()
     assert _same(held.select("partition", "offset").union(published.select("partition", "offset")), records.select("partition", "offset"))
+
+
+def test_branches_are_written_without_sorting(spark, out):
+    """Tasks report how many files they may keep open while the branches are written."""
+    setting = "spark.sql.maxConcurrentOutputFileWriters"
+
+    def open_files(batches):
+        for batch in batches:
+            yield batch.assign(files=int(TaskContext.get().getLocalProperty(setting) or 0))
+
+    before = spark.conf.get(setting)
+    rows = spark.range(0, 90, 1, 2).selectExpr("id", "cast(id % 3 AS string) AS branch").mapInPandas(open_files, "id long, branch string, files int")
+    found = write_table(rows, "branches", out, branch="branch").collect()
+    assert sorted((r.id, r.branch) for r in found) == [(k, str(k % 3)) for k in range(90)]
+    assert min(r.files for r in found) >= 3 and spark.conf.get(setting) == before

@@ -6,10 +6,28 @@ work folder.  A given ``out_dir`` must not exist yet: nothing is replaced.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
 
 from thermoflow.session import run_folder
 
+#: Folders whose files a task writes side by side; it sorts the rows of any further ones.
+OPEN_FILES = 16
+
+
+@contextmanager
+def side_by_side(spark: SparkSession) -> Iterator[None]:
+    """Let tasks that write to several folders keep a file open in each, instead of sorting all their rows by folder first."""
+    setting = "spark.sql.maxConcurrentOutputFileWriters"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, OPEN_FILES)
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
 
 def write_table(rows: DataFrame, job: str, out_dir: str | None = None, branch: str | None = None) -> DataFrame:
     """Write ``rows`` as a table and return what it holds.
@@ -18,7 +36,8 @@ def write_table(rows: DataFrame, job: str, out_dir: str | None = None, branch: s
     folder ``<branch>=<value>``, all in one pass.
     """
     path = out_dir or f"{run_folder(rows.sparkSession, job)}/table"
-    rows.write.partitionBy(*[branch] if branch else []).parquet(path)
+    with side_by_side(rows.sparkSession):
+        rows.write.partitionBy(*[branch] if branch else []).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
 
