@@ -29,6 +29,25 @@ def test_balanced_partitions(spark, sizes, n):
     assert all((held.total() - min(held.values())) * n <= len(rows) for held in parts.values())
 
 
+def test_partitions_of_a_large_input_are_spread_over_tasks(spark, tmp_path):
+    """Made-up lines in more files than there are partitions."""
+    lines = [(k, f"sensor_{k % 7},{k},20.5" if k % 5 else "no reading") for k in range(300)]
+    spark.createDataFrame(lines, "seq long, line string").repartition(10).write.parquet(str(tmp_path / "sensor_lines.parquet"))
+    cost = spark.conf.get("spark.sql.files.openCostInBytes")
+    spark.conf.set("spark.sql.files.openCostInBytes", "128m")  # a task for each file
+    try:
+        rows = custom.shuffle_and_key_partitioning(spark, str(tmp_path), 3, str(tmp_path / "out")).collect()
+    finally:
+        spark.conf.set("spark.sql.files.openCostInBytes", cost)
+    found = {branch: sorted((r.seq, r.value) for r in rows if r.branch == branch) for branch in ("input", "shuffle", "keyBy")}
+    assert found["input"] == found["shuffle"] == lines
+    assert found["keyBy"] == [(k, f"sensor_{k % 7}") for k, _ in lines if k % 5]
+    assert {r.partition_index for r in rows} == {0, 1, 2}
+    assert len({(r.value, r.partition_index) for r in rows if r.branch == "keyBy"}) == 7
+    for branch in ("input", "shuffle"):
+        assert len(list((tmp_path / "out" / f"branch={branch}").glob("*.parquet"))) > 3
+
+
 @pytest.mark.parametrize("block", ["64b", "128m"])
 def test_numbered_lines(spark, tmp_path, block):
     """Made-up files with empty and very long lines, carriage returns, and no line feed at the end."""

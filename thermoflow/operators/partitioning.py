@@ -6,6 +6,8 @@ redistribution spreads the data.  Rows are never changed.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,9 +17,20 @@ from thermoflow.operators import prefix
 HASHES = 1 << 20
 
 
-def with_partition_index(df: DataFrame, name: str = "partition_index") -> DataFrame:
-    """Add the index of the partition that holds each row."""
-    return df.withColumn(name, F.spark_partition_id())
+def with_partition_index(df: DataFrame, name: str = "partition_index", n: int | None = None) -> DataFrame:
+    """Add the index of the partition that holds each row; with ``n``, of the one of :func:`tasks_for` ``n`` partitions."""
+    index = F.spark_partition_id()
+    return df.withColumn(name, index if n is None else F.pmod(index, F.lit(n)))
+
+
+def tasks_for(df: DataFrame, n: int) -> int:
+    """How many tasks should hold ``n`` partitions of ``df``, so that none gets much more than one that reads ``df``.
+
+    It is a multiple of ``n``.  Partition ``p`` lies in the tasks ``p``, ``p + n``,
+    ``p + 2 * n`` and so on; a key's rows stay together in one task, and in the
+    partition that ``n`` tasks would give them.
+    """
+    return n * max(1, math.ceil(df.rdd.getNumPartitions() / n))
 
 
 def as_read(df: DataFrame, n: int) -> DataFrame:

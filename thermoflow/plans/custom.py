@@ -57,14 +57,16 @@ def shuffle_and_key_partitioning(spark: SparkSession, tables_dir: str, n: int =
                                  out_dir: str | None = None) -> DataFrame:
     """Lines as read, after a round-robin shuffle, and after keying by parsed id, with partition indexes.
 
-    Each of the three is written to its own folder.
+    Each of the three is written to its own folder.  Partitions of a large
+    input are spread over several tasks each.
     """
     lines = tables.sensor_lines(spark, tables_dir, ["seq", "line"])
-    read = partitioning.with_partition_index(partitioning.as_read(lines, n)).select(
+    tasks = partitioning.tasks_for(lines, n)
+    read = partitioning.with_partition_index(partitioning.as_read(lines, tasks), n=n).select(
         F.lit("input").alias("branch"), "seq", F.col("line").alias("value"), "partition_index")
-    spread = partitioning.with_partition_index(partitioning.shuffled(lines, n)).select(
+    spread = partitioning.with_partition_index(partitioning.shuffled(lines, tasks), n=n).select(
         F.lit("shuffle").alias("branch"), "seq", F.col("line").alias("value"), "partition_index")
-    keyed = partitioning.with_partition_index(partitioning.by_key(good_lines(spark, tables_dir), n, "id")).select(
+    keyed = partitioning.with_partition_index(partitioning.by_key(good_lines(spark, tables_dir), tasks, "id"), n=n).select(
         F.lit("keyBy").alias("branch"), "seq", F.col("id").alias("value"), "partition_index")
     return write_table(read.unionByName(spread).unionByName(keyed), "shuffle_and_key_partitioning", out_dir, branch="branch")
 
