@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from conftest import replay_last
 from thermoflow.plans import readings, streams, topic_streams, topics
-from thermoflow.streaming import clock_windows
+from thermoflow.streaming import clock_windows, continued
 
 ORDER = {"sensor_messages": "timestamp", "sensor_lines": "seq", "sensor_readings": "seq"}
 
@@ -102,3 +102,17 @@ def test_windows_are_written_when_they_close(spark, odd_dir, tmp_path):
     replay_last(folder)
     assert same(streams.processing_time_window_count(spark, tables, folder), readings.arrival_window_count(spark, odd_dir))
     assert clock_windows.still_open(spark, folder, 3).count() == 0  # the end of the input has closed them all
+
+
+def test_larger_micro_batches_have_more_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(continued, "TASK_BYTES", 1024**2)
+    advisory = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    before = spark.conf.get(advisory)
+    tables, folder = str(tmp_path / "tables"), str(tmp_path / "job")
+    rows = spark.range(400_000).select(F.col("id").alias("seq"), F.md5(F.col("id").cast("string")).alias("id"),
+                                       F.lit(0).cast("bigint").alias("timestamp"), F.lit(1.0).alias("temperature"))
+    rows.write.parquet(f"{tables}/sensor_readings.parquet")
+    assert streams.resumable_keyed_count(spark, tables, folder=folder).where("count = 1").count() == 400_000
+    tasks = list((tmp_path / "job" / "out" / "epoch=0").glob("part-*.parquet"))
+    assert len(tasks) > int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert spark.conf.get(advisory) == before

@@ -5,18 +5,35 @@ as rows that come before its own, so the batch operator itself goes on where it
 stopped, with its guard against hot keys.  Results and state are written under
 the micro-batch's epoch, so a replayed epoch overwrites what it wrote.
 Arrival numbers (``seq``) are 0 or more; carried rows have negative ones.
+
+Tasks sort their rows, so a micro-batch is cut into tasks of bounded size.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from thermoflow.streaming import epochs
 
+#: Shuffled data that one task of a micro-batch takes, compressed.
+TASK_BYTES = 16 * 1024**2
+#: Pieces that a shuffle is cut into at least, before small ones are put together; so many are written without sorting.
+SHUFFLE_PIECES = 200
+
+
+def bound_tasks(batch_session: SparkSession) -> None:
+    """Let a larger micro-batch have more tasks, not larger ones.
+
+    A micro-batch has a session of its own, so the caller's settings stay as they are.
+    """
+    batch_session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", TASK_BYTES)
+    pieces = max(SHUFFLE_PIECES, int(batch_session.conf.get("spark.sql.shuffle.partitions")))
+    batch_session.conf.set("spark.sql.adaptive.coalescePartitions.initialPartitionNum", pieces)
+
 
 def last_record(state: DataFrame) -> DataFrame:
     """The record that each key's latest result holds, as a row before all others."""
@@ -35,6 +52,7 @@ def continue_running(stream: DataFrame, folder: str, operator: Callable[[DataFra
     """Write ``operator``'s row for each row of ``stream`` to ``<folder>/out``; ``carried`` turns its latest results into rows."""
     def step(batch: DataFrame, epoch: int) -> None:
         spark = batch.sparkSession
+        bound_tasks(spark)
         state = epochs.previous(spark, f"{folder}/state", epoch, operator(batch).schema)
         found = operator(batch.unionByName(carried(state))).where("seq >= 0")
         if "max_seq" in found.columns:
@@ -69,6 +87,7 @@ def continue_windows(stream: DataFrame, folder: str, operator: Callable[[DataFra
                      slide: int) -> DataStreamWriter:
     """Write to ``<folder>/out`` what ``operator`` gives at every ``slide``-th row of a key over its last ``size`` rows."""
     def step(batch: DataFrame, epoch: int) -> None:
+        bound_tasks(batch.sparkSession)
         rows = batch.unionByName(epochs.previous(batch.sparkSession, f"{folder}/rows", epoch, batch.schema)).persist()
         try:
             epochs.write(operator(rows).where("seq >= 0"), f"{folder}/out", epoch)
