@@ -8,6 +8,7 @@ import re
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from corpus_pipeline import without_near_copies
@@ -17,7 +18,7 @@ from thermoflow.llm.packing import pack
 from thermoflow.llm.piece_codec import encode_texts
 from thermoflow.llm.quality_rules import keep_good, measured
 from thermoflow.llm.substring_dedup import drop_repeats, remove_repeats
-from thermoflow.llm.tasks import WordHashes
+from thermoflow.llm.tasks import BATCH_BYTES, WordHashes, record_batch, run_tasks
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 #: Besides text and id, columns with names that operators use inside.
@@ -218,3 +219,15 @@ def test_pipeline_on_odd_rows(spark, tmp_path):
         assert all(left[t] >= 1 for t in clean[2:]), name  # the first two have copies, of which one stays
         assert k < 1 or max(left.values()) == 1, name
     assert corpus_pipeline.run(spark, str(tmp_path)).count() > 0
+
+
+def test_long_texts_reach_workers_in_small_batches(spark):
+    docs = spark.range(0, 2000, 1, 1).select(F.repeat(F.lit("x"), 10_000).alias("text"))
+
+    def sizes(batches):
+        for batch in batches:
+            yield record_batch([[batch.num_rows], [batch.nbytes]], ["n", "bytes"])
+
+    found = run_tasks(docs, sizes, "n long, bytes long").collect()
+    assert sum(r.n for r in found) == 2000
+    assert max(r.bytes for r in found) <= 2 * BATCH_BYTES
