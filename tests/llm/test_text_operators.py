@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from corpus_pipeline import without_near_copies
 from thermoflow.llm.exact_dedup import drop_exact_copies, exact_groups
-from thermoflow.llm.jaccard_join import drop_near_duplicates, near_duplicates
+from thermoflow.llm.jaccard_join import OUTLINE, drop_near_duplicates, near_duplicates, with_partners
 from thermoflow.llm.packing import pack
 from thermoflow.llm.piece_codec import encode_texts
 from thermoflow.llm.quality_rules import keep_good, measured
@@ -93,6 +93,39 @@ def test_near_duplicates(docs, rows, none):
     assert drop_near_duplicates(docs).columns == docs.columns
 
 
+@pytest.mark.parametrize("searched", [100, 8])
+def test_sets_without_a_partner_leave_an_entry(spark, searched):
+    """Made-up outlines; entries of more than ``searched`` sets stay whole, also where they span batches."""
+    pick = random.Random(3)
+    rows, key = [], 0
+    for entry in range(40):
+        for _ in range(pick.choice([1, 2, 5, 9, 30])):
+            key += 1
+            parity = [pick.choice([0, -1]) for _ in range(OUTLINE)]
+            rows.append((entry, key, pick.randint(1, 3), pick.choice([100, 130, 600]), parity))
+
+    def partners(a, b):
+        differ = sum(64 * (x != y) for x, y in zip(a[4], b[4], strict=True))
+        return a[2] != b[2] and 100 * min(a[3], b[3]) >= 80 * max(a[3], b[3]) and 180 * differ <= 20 * (a[3] + b[3])
+
+    groups = collections.defaultdict(list)
+    for row in rows:
+        groups[row[0]].append(row)
+    expected = {(e, a[1]) for e, g in groups.items() for a in g if len(g) > searched or any(partners(a, b) for b in g)}
+    assert 0 < len(expected) < len(rows)
+    old = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 7)
+    try:
+        found = with_partners(spark.createDataFrame(rows, "entry long, key long, root long, n_shingles long, parity array<long>"), 80, searched).collect()
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", old)
+    assert len(found) == len(expected) and {(r.entry, r.key) for r in found} == expected
+    places = collections.defaultdict(list)
+    for r in found:
+        places[r.entry].append(r.place)
+    assert all(sorted(p) == list(range(len(p))) for p in places.values())
+
+
 def test_pipeline_drops_a_copy_with_a_fifth_more_text(spark):
     words = [f"w{k}" for k in range(240)]
     docs = spark.createDataFrame([(1, " ".join(words[:200])), (2, " ".join(words)), (3, "another text")], "doc_id long, text string")

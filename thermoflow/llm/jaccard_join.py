@@ -16,6 +16,7 @@ bits of both sets rule out most unlike pairs before any set is moved.
 
 from __future__ import annotations
 
+import itertools
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -32,6 +33,8 @@ from thermoflow.llm.tasks import WordHashes, add_columns, broadcast_if_small, co
 COMPARISON = 500
 #: 64-bit words of parity bits that outline a set.
 OUTLINE = 8
+#: Entries with more sets are not searched for sets without a partner.
+SEARCHED = 8192
 
 
 def shingle_sets(texts: list[bytes], size: int, hashes: WordHashes) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -269,15 +272,64 @@ def may_be_similar(percent: int) -> Column:
     return sizes & ((100 + percent) * differ <= (100 - percent) * (F.col("n_a") + F.col("n_b")))
 
 
+def partnered(entry: np.ndarray, root: np.ndarray, size: np.ndarray, parity: np.ndarray, percent: int) -> np.ndarray:
+    """Which rows, sorted by ``entry``, may be similar to another row of their entry that has another ``root``."""
+    keep = np.zeros(len(entry), bool)
+    rows = np.arange(len(entry))
+    after = np.searchsorted(entry, entry, "right") - rows - 1
+    for step in range(1, int(after.max(initial=0)) + 1):
+        rows = rows[after[rows] >= step]
+        a = rows[(root[rows] != root[rows + step]) & ~(keep[rows] & keep[rows + step])]
+        a = a[100 * np.minimum(size[a], size[a + step]) >= percent * np.maximum(size[a], size[a + step])]
+        differ = np.bitwise_count(parity[a] ^ parity[a + step]).sum(axis=1, dtype=np.int64)
+        a = a[(100 + percent) * differ <= (100 - percent) * (size[a] + size[a + step])]
+        keep[a] = keep[a + step] = True
+    return keep
+
+
+def with_partners(rows: DataFrame, percent: int, searched: int = SEARCHED) -> DataFrame:
+    """``entry, key, place`` of those ``rows`` that may be similar to a set of their entry in another component.
+
+    ``rows`` have ``entry, key, root`` and the set's ``n_shingles`` and
+    ``parity``.  Entries of more than ``searched`` sets stay whole.
+    """
+    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[np.ndarray] = []  # rows of the last entry, which may go on
+        large, place = None, 0  # the last entry that was too large, and how many of its sets are through
+        for batch in itertools.chain(batches, [None]):
+            if batch is not None:
+                new = [batch.column(k).to_numpy() for k in range(4)] + [batch.column(4).flatten().to_numpy().view(np.uint64).reshape(-1, OUTLINE)]
+                held = [np.concatenate(pair) for pair in zip(held, new, strict=True)] if held else new
+            if not held or not len(held[0]):
+                continue
+            entry = held[0]
+            last = np.searchsorted(entry, entry[-1])
+            ready = len(entry) if batch is None or entry[-1] == large or len(entry) - last > searched else last
+            (entry, key, root, size, parity), held = [x[:ready] for x in held], [x[ready:] for x in held]
+            if not ready:
+                continue
+            first = np.searchsorted(entry, entry)
+            whole = (np.searchsorted(entry, entry, "right") - first > searched) | (entry == large)
+            keep = whole.copy()
+            keep[~whole] = partnered(entry[~whole], root[~whole], size[~whole], parity[~whole], percent)
+            past = place * (entry == large)
+            large, place = (entry[-1], int(past[-1] + ready - first[-1])) if whole[-1] else (None, 0)
+            entry, key, past = entry[keep], key[keep], past[keep]
+            yield record_batch([entry, key, np.arange(len(entry)) - np.searchsorted(entry, entry) + past], ["entry", "key", "place"])
+
+    rows = rows.select("entry", "key", "root", "n_shingles", "parity").repartition("entry").sortWithinPartitions("entry")
+    return run_tasks(rows, work, "entry long, key long, place long")
+
+
 def similar_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """``a, b`` of those ``pairs`` whose sets are as similar as asked, by their true intersection.
 
     Only sets that are in a pair are moved.
     """
-    pairs = save(pairs, "jaccard/pairs")
+    pairs = broadcast_if_small(save(pairs, "jaccard/pairs"))
 
     def side(name: str) -> DataFrame:
-        needed = broadcast_if_small(pairs.select(F.col(name).alias("key")).distinct())
+        needed = pairs.select(F.col(name).alias("key"))
         return sets.join(needed, "key", "left_semi").select(F.col("key").alias(name), F.col("shingles").alias(f"of_{name}"))
 
     left, right = side("a"), side("b")
@@ -286,14 +338,23 @@ def similar_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             .where(100 * both >= percent * (F.size("of_a") + F.size("of_b") - both)).select("a", "b"))
 
 
+def with_roots(index: DataFrame, roots: DataFrame) -> DataFrame:
+    """``entry, key, place, root`` of the entries whose sets are in two components or more."""
+    named = (index.join(broadcast_if_small(roots), F.col("key") == F.col("node"), "left")
+             .select("entry", "key", "place", F.coalesce("root", "key").alias("root")))
+    unlike = named.groupBy("entry").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high").select("entry")
+    return named.join(unlike, "entry", "left_semi")
+
+
 def link_sets(index: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """``node, root``: components of the sets that share entries and are similar.
 
     First each set is compared with the one that leads most of its entries,
-    which settles most groups.  Then, in each round, every set is compared
-    with the next leaders of its entries that are not in its component yet.
-    Leaders grow fourfold from round to round; it ends when no entry has two sets
-    left that are neither compared nor in one component.
+    which settles most groups.  Sets then leave the entries where nothing
+    outside their component may be similar to them.  In each round, every set
+    left is compared with the next leaders of its entries that are not in its
+    component yet.  Leaders grow sixteenfold from round to round; it ends when
+    no entry has two sets left that are neither compared nor in one component.
     """
     leaders = index.where("place = 0").select("entry", F.col("key").alias("b"))
     pairs = (index.where("place > 0").join(leaders, "entry").groupBy(F.col("key").alias("a"), "b").agg(F.count("*").alias("shared"))
@@ -302,12 +363,11 @@ def link_sets(index: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     pairs = pairs.join(of_a, "a").join(of_b, "b").where(may_be_similar(percent)).select("a", "b")
     links = save(similar_pairs(pairs, sets, percent), "jaccard/links")
     roots = components(links)
-    first, many = 0, 1
+    outlined = with_roots(index, roots).join(broadcast_if_small(sets.select("key", "n_shingles", "parity"), 250_000), "key")
+    index = save(with_partners(outlined, percent), "jaccard/partners")
+    first, many = 0, 16
     while True:
-        ahead = index.where(F.col("place") >= first)
-        ahead = ahead.join(broadcast_if_small(roots), F.col("key") == F.col("node"), "left").withColumn("root", F.coalesce("root", "key"))
-        unlike = ahead.groupBy("entry").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high").select("entry")
-        ahead = save(ahead.select("entry", "key", "place", "root").join(unlike, "entry", "left_semi"), "jaccard/ahead")
+        ahead = save(with_roots(index.where(F.col("place") >= first), roots), "jaccard/ahead")
         if ahead.limit(1).count() == 0:
             return roots
         leaders = (ahead.where(F.col("place") < first + many)
@@ -319,7 +379,7 @@ def link_sets(index: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         if found.limit(1).count():
             links = links.union(found)
             roots = components(links)
-        first, many = first + many, many * 4
+        first, many = first + many, many * 16
 
 
 def near_duplicates(docs: DataFrame, text: str = "text", ident: str = "doc_id", percent: int = 80, size: int = 5) -> DataFrame:
@@ -339,7 +399,7 @@ def near_duplicates(docs: DataFrame, text: str = "text", ident: str = "doc_id",
     index = save(shared_entries(indexed(docs, text, size, bands)), "jaccard/index")
     chosen = save(info.join(index.select("key").distinct(), "key", "left_semi").groupBy("key").agg(F.min(ident).alias("one")), "jaccard/chosen")
     texts = docs.select(ident, text).join(broadcast_if_small(chosen.select("one")), F.col(ident).eqNullSafe(F.col("one")), "left_semi")
-    sets = save(described(texts, text, ident, size, with_sets=True).join(chosen.select("key"), "key", "left_semi"), "jaccard/sets")
+    sets = save(described(texts, text, ident, size, with_sets=True).join(broadcast_if_small(chosen.select("key")), "key", "left_semi"), "jaccard/sets")
     roots = link_sets(index, sets, percent)
     named = info.join(broadcast_if_small(roots), F.col("key") == F.col("node"), "left").select(ident, "n_shingles", "key", F.coalesce("root", "key").alias("root"))
     least = named.where("n_shingles > 0").groupBy("root").agg(F.min(ident).alias("least"))
@@ -353,7 +413,7 @@ def drop_near_duplicates(docs: DataFrame, text: str = "text", ident: str = "doc_
     Rows are told apart by a number of their own, so ids may repeat or be
     null.  A null id comes last, and of rows with equal ids one stays.
     """
-    rows = save(add_columns(docs, "row_id long", lambda row, start: [np.arange(start, start + len(row))]), "jaccard/rows")
+    rows = save(add_columns(docs, "row_id long", lambda row, start: [np.arange(start, start + len(row))]), "jaccard/rows", "zstd")
     texts = rows.select("row_id", F.col("row").getField(text).alias("text"))
     groups = near_duplicates(texts, "text", "row_id", percent, size)
     others = save(groups.where("row_id <> component_id").select("row_id", "component_id"), "jaccard/others")
