@@ -15,7 +15,7 @@ from corpus_pipeline import without_near_copies
 from thermoflow.llm.exact_dedup import drop_exact_copies, exact_groups
 from thermoflow.llm.jaccard_join import OUTLINE, drop_near_duplicates, near_duplicates, with_partners
 from thermoflow.llm.packing import pack
-from thermoflow.llm.piece_codec import encode_texts
+from thermoflow.llm.piece_codec import PieceCodec, encode_texts
 from thermoflow.llm.quality_rules import keep_good, measured
 from thermoflow.llm.substring_dedup import drop_repeats, remove_repeats
 from thermoflow.llm.tasks import BATCH_BYTES, WordHashes, record_batch, run_tasks
@@ -222,6 +222,13 @@ def test_piece_ids_equal_the_library(docs, rows, none):
     assert encode_texts(none, path).count() == 0
 
 
+def test_encoder_remembers_half_a_million_words():
+    codec = PieceCodec(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    for start in range(0, 500_000, 1000):
+        codec.encode(" ".join(map(str, range(start, start + 1000))))
+    assert "0" in codec.known and "499999" in codec.known
+
+
 def test_words_of_one_pattern_have_hashes_of_their_own():
     """Two words of 1,024 letters that sums of powers modulo 2 ** 64 can't tell apart."""
     x, y = b"a", b"b"

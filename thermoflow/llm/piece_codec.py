@@ -16,7 +16,7 @@ from __future__ import annotations
 import itertools
 import re
 from array import array
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import ahocorasick
 import numpy as np
@@ -31,10 +31,22 @@ NEVER = float("-inf")
 UNITS = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 
 
+class Remembered(dict):
+    """Results of a function, each found when it is first asked for."""
+
+    def __init__(self, find: Callable):
+        super().__init__()
+        self.find = find
+
+    def __missing__(self, key: int | str) -> int | bool | bytes:
+        found = self[key] = self.find(key)
+        return found
+
+
 class PieceCodec:
     """Ids of texts and texts of ids."""
 
-    limit = 400_000
+    limit = 600_000
 
     def __init__(self, path: str):
         from sentencepiece import SentencePieceProcessor
@@ -49,19 +61,19 @@ class PieceCodec:
         plain = [k for k in range(len(names)) if not (model.is_byte(k) or model.is_control(k) or model.is_unknown(k) or model.is_unused(k))]
         self.names, self.ids = names, {names[k]: k for k in plain}
         self.scores = {names[k]: model.get_score(k) for k in plain}
-        self.hidden = {k for k in range(len(names)) if model.is_control(k)}
-        self.by_byte = {k: b for b, k in self.bytes.items()}
+        byte_of = {k: bytes([b]) for b, k in self.bytes.items()}
+        self.written = [b"" if model.is_control(k) else byte_of.get(k, names[k].replace(SPACE, " ").encode()) for k in range(len(names))]
         self.automaton = ahocorasick.Automaton()
         for k in plain:
             self.automaton.add_word(names[k], k)
         self.automaton.make_automaton()
-        self.shorter_of: dict[int, int] = {}
+        self.lengths = [len(name) for name in names]
+        self.shorter_of = Remembered(self.shorter)
         self.line_feeds = any("\n" in name for name in self.ids)
         self.characters = {name for name in self.ids if len(name) == 1}
         self.grown: dict[tuple[int, bool], list[tuple[float, str]] | None] = {}
-        self.fits: dict[int, bool] = {}
-        self.known: dict[str, bytes] = {}
-        self.texts: dict[str, str] = {}
+        self.fits = Remembered(lambda pair: self.neighbours(pair >> 20, pair & (1 << 20) - 1))
+        self.known = Remembered(self.word_ids)
 
     def edges(self, piece: int, last: bool) -> list[tuple[float, str]] | None:
         """How a piece's outer part grows while the piece is merged from characters.
@@ -108,46 +120,37 @@ class PieceCodec:
 
     def shorter(self, piece: int) -> int:
         """The longest piece that this one begins with; -1 if there is none."""
-        if piece not in self.shorter_of:
-            name = self.names[piece]
-            self.shorter_of[piece] = next((self.ids[name[:n]] for n in range(len(name) - 1, 0, -1) if name[:n] in self.ids), -1)
-        return self.shorter_of[piece]
+        name = self.names[piece]
+        return next((self.ids[name[:n]] for n in range(len(name) - 1, 0, -1) if name[:n] in self.ids), -1)
 
     def split(self, text: str) -> list[int]:
         """Pieces of a text whose characters are all pieces."""
-        names, fits = self.names, self.fits
-        open_, pieces, at = -1, [], 0  # all bits of -1 are set
-        ahead = self.longest(text)
-        piece = next(ahead)
+        lengths, fits, shorter_of, longest = self.lengths, self.fits, self.shorter_of, self.automaton.iter_long
+        open_, pieces, at, last, size = -1, [], 0, -1, len(text)  # all bits of -1 are set
+        ahead = longest(text)  # the longest piece at the start, then the longest after it, and so on
+        _, piece = next(ahead)
         while True:
-            last, tried = pieces[-1] if pieces else -1, piece
+            tried = piece
             while piece >= 0:
-                end = at + len(names[piece])
-                if open_ >> end & 1:
-                    key = last << 20 | piece
-                    if key not in fits:
-                        fits[key] = self.neighbours(last, piece)
-                    if fits[key]:
-                        break
-                piece = self.shorter(piece)
+                end = at + lengths[piece]
+                if open_ >> end & 1 and fits[last << 20 | piece]:
+                    break
+                piece = shorter_of[piece]
             if piece >= 0:
                 pieces.append(piece)
-                at = end
-                if at == len(text):
+                if end == size:
                     return pieces
+                at, last = end, piece
                 if piece != tried:
-                    ahead = self.longest(text[at:])
-                piece = next(ahead)
+                    ahead = longest(text, at)
+                _, piece = next(ahead)
             else:
                 open_ &= ~(1 << at)
                 piece = pieces.pop()
-                at -= len(names[piece])
+                at -= lengths[piece]
+                last = pieces[-1] if pieces else -1
                 ahead = iter(())
 
-    def longest(self, text: str) -> Iterator[int]:
-        """The longest piece at the start, then the longest after it, and so on."""
-        return (piece for _, piece in self.automaton.iter_long(text))
-
     def unit_ids(self, unit: str) -> list[int]:
         """Ids of a word; characters without a piece become bytes and part what stands beside them."""
         if self.characters.issuperset(unit):
@@ -157,32 +160,13 @@ class PieceCodec:
             ids += self.split("".join(run)) if known else [self.bytes[b] for b in "".join(run).encode()]
         return ids
 
-    def decode(self, ids: list[int]) -> str:
+    def decode(self, ids: Iterable[int]) -> str:
         """The text of ids without the space in front."""
-        if self.by_byte.keys().isdisjoint(ids) and self.hidden.isdisjoint(ids):
-            return "".join(map(self.names.__getitem__, ids)).replace(SPACE, " ").removeprefix(" ")
-        text, raw = [], bytearray()
-        for k in [*ids, -1]:
-            if k in self.by_byte:
-                raw.append(self.by_byte[k])
-                continue
-            if raw:
-                text.append(bytes(raw).decode(errors="replace"))
-                raw.clear()
-            if k >= 0 and k not in self.hidden:
-                text.append(self.names[k].replace(SPACE, " "))
-        return "".join(text).removeprefix(" ")
-
-    def _learn(self, units: list[str]) -> None:
-        if len(self.known) > self.limit:
-            self.known.clear()
-            self.texts.clear()
-        for unit in dict.fromkeys(units):
-            if unit not in self.known:
-                spaced = unit if unit[:1] == "\n" else SPACE + unit
-                ids = self.unit_ids(spaced)
-                self.known[unit] = array("i", ids).tobytes()
-                self.texts[unit] = self.decode(ids) if spaced == unit else " " + self.decode(ids)
+        return b"".join(map(self.written.__getitem__, ids)).decode(errors="replace").removeprefix(" ")
+
+    def word_ids(self, word: str) -> bytes:
+        """Ids of a word with the space in front; a line feed at its start stands for the space."""
+        return array("i", self.unit_ids(word if word[:1] == "\n" else SPACE + word)).tobytes()
 
     def encode(self, text: str) -> tuple[bytes, str]:
         """Little-endian 32-bit ids of a text, and the text that they decode to.
@@ -197,13 +181,10 @@ class PieceCodec:
         if self.line_feeds or SPACE * 2 in cut or cut[0] == SPACE or cut[-1] == SPACE:
             ids = list(itertools.chain.from_iterable(map(self.unit_ids, UNITS.findall(SPACE + text))))
             return array("i", ids).tobytes(), self.decode(ids)
-        units = cut.split(SPACE)
-        try:
-            ids = b"".join(map(self.known.__getitem__, units))
-        except KeyError:
-            self._learn(units)
-            ids = b"".join(map(self.known.__getitem__, units))
-        return ids, "".join(map(self.texts.__getitem__, units))[1:]
+        if len(self.known) > self.limit:
+            self.known.clear()
+        ids = b"".join(map(self.known.__getitem__, cut.split(SPACE)))
+        return ids, self.decode(array("i", ids))
 
 
 def encode_texts(docs: DataFrame, model: str, text: str = "text", ident: str = "doc_id") -> DataFrame:
