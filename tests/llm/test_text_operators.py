@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from corpus_pipeline import without_near_copies
 from thermoflow.llm.exact_dedup import drop_exact_copies, exact_groups
-from thermoflow.llm.jaccard_join import OUTLINE, drop_near_duplicates, near_duplicates, with_partners
+from thermoflow.llm.jaccard_join import LEADERS, OUTLINE, close_pairs, described, drop_near_duplicates, may_be_similar, near_duplicates, outlines, with_partners
 from thermoflow.llm.packing import pack
 from thermoflow.llm.piece_codec import PieceCodec, encode_texts
 from thermoflow.llm.quality_rules import keep_good, measured
@@ -124,6 +124,24 @@ def test_sets_without_a_partner_leave_an_entry(spark, searched):
     for r in found:
         places[r.entry].append(r.place)
     assert all(sorted(p) == list(range(len(p))) for p in places.values())
+    by_key, at = {row[1]: row for row in rows}, {r.key: (r.entry, r.place) for r in found}
+    for r in found:
+        first = [k for k, (entry, place) in at.items() if entry == r.entry and place < min(LEADERS, r.place)]
+        assert sorted(r.leaders) == sorted(k for k in first if partners(by_key[r.key], by_key[k]))
+
+
+def test_long_half_similar_texts_are_told_apart_by_their_bits(spark):
+    """Made-up words; a fixed number of bits says nothing about sets of thousands, whose shingles would all be moved."""
+    words = lambda first, n: " ".join(f"w{k}" for k in range(first, first + n))
+    texts = [words(0, 4000), words(2000, 4000), words(300, 4000), words(0, 4700), words(0, 1000)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    sets = described(docs, "text", "doc_id", 5, with_sets=True).localCheckpoint()
+    key = {r.doc_id: r.key for r in sets.collect()}
+    pairs = spark.createDataFrame([(key[0], key[k]) for k in range(1, 5)], "a long, b long")
+    coarse = pairs.join(outlines(sets, "a"), "a").join(outlines(sets, "b"), "b").where(may_be_similar(80))
+    assert {r.b for r in coarse.collect()} == {key[1], key[2], key[3]}
+    assert {r.b for r in close_pairs(pairs, sets, 80).collect()} == {key[2], key[3]}
+    assert {r.b for r in close_pairs(pairs, sets, 24).collect()} == set(key.values()) - {key[0]}
 
 
 def test_pipeline_drops_a_copy_with_a_fifth_more_text(spark):

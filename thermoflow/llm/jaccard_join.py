@@ -11,7 +11,8 @@ each band of sizes by estimated cost.
 Sets that share an entry are candidates; their true similarity decides.  An
 entry's sets are not all compared with each other: they are compared with a
 few leaders, and only as long as they are in different components.  Parity
-bits of both sets rule out most unlike pairs before any set is moved.
+bits of both sets rule out most unlike pairs before any set is moved: first a
+fixed number of bits, then as many as suit the sets' sizes.
 """
 
 from __future__ import annotations
@@ -35,6 +36,8 @@ COMPARISON = 500
 OUTLINE = 8
 #: Entries with more sets are not searched for sets without a partner.
 SEARCHED = 8192
+#: With how many leaders of an entry its sets are compared at first.
+LEADERS = 16
 
 
 def shingle_sets(texts: list[bytes], size: int, hashes: WordHashes) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -82,6 +85,20 @@ def parities(found: np.ndarray, ends: np.ndarray) -> np.ndarray:
     return out
 
 
+def fine_parities(found: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Parity bits like those of :func:`parities`, two to four for each shingle: all words, and where each set's start and the last's end.
+
+    The number of words is a power of two.  Its halves, one XOR the other, are
+    the bits of half that number, so sets of different sizes can be compared.
+    """
+    size = np.diff(ends)
+    width = 1 << np.ceil(np.log2(np.maximum(size / 32, 1))).astype(np.int64)
+    start = np.concatenate([[0], np.cumsum(width)])
+    bit = np.repeat(64 * start[:-1], size) + (found & np.repeat(64 * width - 1, size).astype(np.uint64)).astype(np.int64)
+    odd = np.bincount(bit, minlength=64 * start[-1]) & 1
+    return np.packbits(odd.astype(np.uint8), bitorder="little").view(np.int64), start
+
+
 @dataclass(frozen=True)
 class Segments:
     """Segments of a band: ``single`` and ``double`` ones.
@@ -212,9 +229,12 @@ def indexed(docs: DataFrame, text: str, size: int, bands: Bands) -> DataFrame:
 
 
 def shared_entries(index: DataFrame) -> DataFrame:
-    """``entry, key, place``: entries with two different sets or more, and each set's place there."""
+    """``entry, key, place, leader``: entries with two different sets or more, each set's place there, and the first set."""
+    names = ["entry", "key", "place", "leader"]
+
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = (np.empty(0, np.int64), np.empty(0, np.int64))  # the last row, whose entry may go on
+        leader = np.empty(0, np.int64)  # of that entry
         place = 0
         for batch in batches:
             entry = np.concatenate([held[0], batch.column(0).to_numpy()])
@@ -225,28 +245,30 @@ def shared_entries(index: DataFrame) -> DataFrame:
             entry, key = entry[new], key[new]
             first = np.concatenate([[True], entry[1:] != entry[:-1]])
             start = np.flatnonzero(first)
-            places = np.arange(len(entry)) - np.repeat(start, np.diff([*start, len(entry)]))
-            places[:start[1] if len(start) > 1 else None] += place
+            count = np.diff([*start, len(entry)])
+            places = np.arange(len(entry)) - np.repeat(start, count)
+            places[:count[0]] += place
+            leaders = np.repeat(np.concatenate([leader, key[start[len(leader):]]]), count)
             # A row is shared if the row before or after has its entry; the last one waits for the next batch.
             shared = ~first | (places > 0)
             shared[:-1] |= ~first[1:]
-            held, place = (entry[-1:], key[-1:]), int(places[-1])
+            held, place, leader = (entry[-1:], key[-1:]), int(places[-1]), leaders[-1:]
             keep = shared[:-1]
             if keep.any():
-                yield record_batch([entry[:-1][keep], key[:-1][keep], places[:-1][keep]], ["entry", "key", "place"])
+                yield record_batch([x[:-1][keep] for x in (entry, key, places, leaders)], names)
         if place > 0:
-            yield record_batch([held[0], held[1], np.array([place])], ["entry", "key", "place"])
+            yield record_batch([held[0], held[1], np.array([place]), leader], names)
 
-    return run_tasks(index.repartition("entry").sortWithinPartitions("entry", "key"), work, "entry long, key long, place long")
+    return run_tasks(index.repartition("entry").sortWithinPartitions("entry", "key"), work, "entry long, key long, place long, leader long")
 
 
 def described(docs: DataFrame, text: str, ident: str, size: int, with_sets: bool = False) -> DataFrame:
-    """``ident, key, n_shingles`` of each row, and the ``shingles`` themselves with their ``parity`` bits if asked for."""
+    """``ident, key, n_shingles`` of each row, and the ``shingles`` themselves with their ``parity`` and ``fine_parity`` bits if asked for."""
     kind = docs.schema[ident].dataType.simpleString()
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = WordHashes(lower=True)
-        names = [ident, "key", "n_shingles", *["shingles", "parity"] * with_sets]
+        names = [ident, "key", "n_shingles", *["shingles", "parity", "fine_parity"] * with_sets]
         for batch in batches:
             for first, found, ends in shingle_sets(column_bytes(batch.column(1)), size, hashes):
                 columns = [batch.column(0).slice(first, len(ends) - 1), set_keys(found, ends), np.diff(ends)]
@@ -254,10 +276,12 @@ def described(docs: DataFrame, text: str, ident: str, size: int, with_sets: bool
                     columns.append(pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(found.view(np.int64))))
                     bits = parities(found, ends).view(np.int64)
                     columns.append(pa.ListArray.from_arrays(pa.array(np.arange(len(ends)) * OUTLINE, pa.int32()), pa.array(bits.ravel())))
+                    bits, starts = fine_parities(found, ends)
+                    columns.append(pa.ListArray.from_arrays(pa.array(starts, pa.int32()), pa.array(bits)))
                 yield record_batch(columns, names)
 
     return run_tasks(docs.select(F.col(ident).alias("ident"), F.col(text).alias("text")), work,
-                     f"`{ident}` {kind}, key long, n_shingles long" + ", shingles array<long>, parity array<long>" * with_sets)
+                     f"`{ident}` {kind}, key long, n_shingles long" + ", shingles array<long>, parity array<long>, fine_parity array<long>" * with_sets)
 
 
 def outlines(sets: DataFrame, side: str) -> DataFrame:
@@ -272,6 +296,17 @@ def may_be_similar(percent: int) -> Column:
     return sizes & ((100 + percent) * differ <= (100 - percent) * (F.col("n_a") + F.col("n_b")))
 
 
+def possible(a: np.ndarray, b: np.ndarray, root: np.ndarray, size: np.ndarray, parity: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """Those pairs of rows ``a, b`` with different roots that sizes and parity bits do not rule out."""
+    def those(keep: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        return a[keep], b[keep]
+
+    a, b = those(root[a] != root[b])
+    a, b = those(100 * np.minimum(size[a], size[b]) >= percent * np.maximum(size[a], size[b]))
+    differ = np.bitwise_count(parity[a] ^ parity[b]).sum(axis=1, dtype=np.int64)
+    return those((100 + percent) * differ <= (100 - percent) * (size[a] + size[b]))
+
+
 def partnered(entry: np.ndarray, root: np.ndarray, size: np.ndarray, parity: np.ndarray, percent: int) -> np.ndarray:
     """Which rows, sorted by ``entry``, may be similar to another row of their entry that has another ``root``."""
     keep = np.zeros(len(entry), bool)
@@ -279,23 +314,34 @@ def partnered(entry: np.ndarray, root: np.ndarray, size: np.ndarray, parity: np.
     after = np.searchsorted(entry, entry, "right") - rows - 1
     for step in range(1, int(after.max(initial=0)) + 1):
         rows = rows[after[rows] >= step]
-        a = rows[(root[rows] != root[rows + step]) & ~(keep[rows] & keep[rows + step])]
-        a = a[100 * np.minimum(size[a], size[a + step]) >= percent * np.maximum(size[a], size[a + step])]
-        differ = np.bitwise_count(parity[a] ^ parity[a + step]).sum(axis=1, dtype=np.int64)
-        a = a[(100 + percent) * differ <= (100 - percent) * (size[a] + size[a + step])]
-        keep[a] = keep[a + step] = True
+        a = rows[~(keep[rows] & keep[rows + step])]
+        a, b = possible(a, a + step, root, size, parity, percent)
+        keep[a] = keep[b] = True
     return keep
 
 
+def possible_leaders(place: np.ndarray, entry: np.ndarray, root: np.ndarray, size: np.ndarray, parity: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of rows ``a, b``, in order of ``a``, that may be similar, where ``b`` is one of the first ``LEADERS`` of the entry and before ``a``."""
+    start, rows, pairs = np.searchsorted(entry, entry), np.arange(len(entry)), []
+    for rank in range(LEADERS):
+        rows = rows[place[rows] > rank]
+        pairs.append(possible(rows, start[rows] + rank, root, size, parity, percent))
+    a, b = (np.concatenate(side) for side in zip(*pairs, strict=True))
+    order = np.argsort(a, kind="stable")
+    return a[order], b[order]
+
+
 def with_partners(rows: DataFrame, percent: int, searched: int = SEARCHED) -> DataFrame:
-    """``entry, key, place`` of those ``rows`` that may be similar to a set of their entry in another component.
+    """``entry, key, place, leaders`` of those ``rows`` that may be similar to a set of their entry in another component.
 
     ``rows`` have ``entry, key, root`` and the set's ``n_shingles`` and
     ``parity``.  Entries of more than ``searched`` sets stay whole.
+    ``leaders`` are those of the entry's first sets that the row may be similar to.
     """
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[np.ndarray] = []  # rows of the last entry, which may go on
         large, place = None, 0  # the last entry that was too large, and how many of its sets are through
+        first_rows: list[np.ndarray] = []  # of that entry
         for batch in itertools.chain(batches, [None]):
             if batch is not None:
                 new = [batch.column(k).to_numpy() for k in range(4)] + [batch.column(4).flatten().to_numpy().view(np.uint64).reshape(-1, OUTLINE)]
@@ -314,27 +360,59 @@ def with_partners(rows: DataFrame, percent: int, searched: int = SEARCHED) -> Da
             keep[~whole] = partnered(entry[~whole], root[~whole], size[~whole], parity[~whole], percent)
             past = place * (entry == large)
             large, place = (entry[-1], int(past[-1] + ready - first[-1])) if whole[-1] else (None, 0)
-            entry, key, past = entry[keep], key[keep], past[keep]
-            yield record_batch([entry, key, np.arange(len(entry)) - np.searchsorted(entry, entry) + past], ["entry", "key", "place"])
+            past, rows = past[keep], [x[keep] for x in (entry, key, root, size, parity)]
+            places = np.arange(len(past)) - np.searchsorted(rows[0], rows[0]) + past
+            before = len(first_rows[0]) if first_rows else 0
+            if before:
+                rows, places = [np.concatenate(pair) for pair in zip(first_rows, rows, strict=True)], np.concatenate([np.arange(before), places])
+            entry, key, root, size, parity = rows
+            a, b = possible_leaders(places, entry, root, size, parity, percent)
+            ends = np.searchsorted(a, np.arange(before, len(entry) + 1))
+            leaders = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(key[b]))
+            yield record_batch([entry[before:], key[before:], places[before:], leaders], ["entry", "key", "place", "leaders"])
+            start = np.searchsorted(entry, large) if large is not None else len(entry)
+            first_rows = [x[start:start + LEADERS].copy() for x in rows]
 
     rows = rows.select("entry", "key", "root", "n_shingles", "parity").repartition("entry").sortWithinPartitions("entry")
-    return run_tasks(rows, work, "entry long, key long, place long")
+    return run_tasks(rows, work, "entry long, key long, place long, leaders array<long>")
 
 
-def similar_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """``a, b`` of those ``pairs`` whose sets are as similar as asked, by their true intersection.
+def differing_bits(a: str, b: str) -> Column:
+    """In how many bits two columns of fine parities differ, the longer one folded to the length of the other."""
+    width = F.least(F.size(a), F.size(b))
 
-    Only sets that are in a pair are moved.
-    """
-    pairs = broadcast_if_small(save(pairs, "jaccard/pairs"))
+    def word(bits: str, k: Column) -> Column:
+        return F.aggregate(F.sequence(k, F.size(bits), width), F.lit(0).cast("long"), lambda x, at: x.bitwiseXOR(F.element_at(bits, at)))
+
+    return F.aggregate(F.sequence(F.lit(1), width), F.lit(0), lambda n, k: n + F.bit_count(word(a, k).bitwiseXOR(word(b, k))))
+
+
+def of_both(pairs: DataFrame, sets: DataFrame, column: str) -> DataFrame:
+    """Saved ``pairs`` with that column of both sets as ``of_a, of_b``; only sets that are in a pair are moved."""
+    pairs = broadcast_if_small(pairs)
 
     def side(name: str) -> DataFrame:
         needed = pairs.select(F.col(name).alias("key"))
-        return sets.join(needed, "key", "left_semi").select(F.col("key").alias(name), F.col("shingles").alias(f"of_{name}"))
+        return sets.join(needed, "key", "left_semi").select(F.col("key").alias(name), F.col(column).alias(f"of_{name}"))
+
+    return pairs.join(side("a"), "a").join(side("b"), "b")
 
-    left, right = side("a"), side("b")
+
+def close_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """``a, b`` of those saved ``pairs`` that fine parities do not prove to be less similar than asked, each once."""
+    sizes = sets.select("key", F.struct("n_shingles", "fine_parity").alias("outline"))
+    both = of_both(pairs, sizes, "outline").select("a", "b", "of_a.*", F.col("of_b.n_shingles").alias("n_b"), F.col("of_b.fine_parity").alias("parity_b"))
+    return both.where((100 + percent) * differing_bits("fine_parity", "parity_b") <= (100 - percent) * (F.col("n_shingles") + F.col("n_b"))).select("a", "b").distinct()
+
+
+def similar_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """``a, b`` of those ``pairs`` whose sets are as similar as asked, by their true intersection.
+
+    Whole sets are moved only for pairs that are still possible by their fine parities.
+    """
+    close = save(close_pairs(save(pairs, "jaccard/pairs"), sets, percent), "jaccard/close")
     both = F.size(F.array_intersect("of_a", "of_b"))
-    return (pairs.join(left, "a").where(F.size("of_a") > 0).join(right, "b")
+    return (of_both(close, sets, "shingles")
             .where(100 * both >= percent * (F.size("of_a") + F.size("of_b") - both)).select("a", "b"))
 
 
@@ -356,8 +434,7 @@ def link_sets(index: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     component yet.  Leaders grow sixteenfold from round to round; it ends when
     no entry has two sets left that are neither compared nor in one component.
     """
-    leaders = index.where("place = 0").select("entry", F.col("key").alias("b"))
-    pairs = (index.where("place > 0").join(leaders, "entry").groupBy(F.col("key").alias("a"), "b").agg(F.count("*").alias("shared"))
+    pairs = (index.where("place > 0").groupBy(F.col("key").alias("a"), F.col("leader").alias("b")).agg(F.count("*").alias("shared"))
              .groupBy("a").agg(F.max_by("b", F.struct("shared", "b")).alias("b")))
     of_a, of_b = (broadcast_if_small(outlines(sets, k), 250_000) for k in "ab")
     pairs = pairs.join(of_a, "a").join(of_b, "b").where(may_be_similar(percent)).select("a", "b")
@@ -365,8 +442,14 @@ def link_sets(index: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     roots = components(links)
     outlined = with_roots(index, roots).join(broadcast_if_small(sets.select("key", "n_shingles", "parity"), 250_000), "key")
     index = save(with_partners(outlined, percent), "jaccard/partners")
-    first, many = 0, 16
+    pairs = index.select(F.col("key").alias("a"), F.explode("leaders").alias("b")).distinct()
+    first, many = 0, LEADERS
     while True:
+        found = save(similar_pairs(pairs, sets, percent), "jaccard/links")
+        if found.limit(1).count():
+            links = links.union(found)
+            roots = components(links)
+        first, many = first + many, many * 16
         ahead = save(with_roots(index.where(F.col("place") >= first), roots), "jaccard/ahead")
         if ahead.limit(1).count() == 0:
             return roots
@@ -375,11 +458,6 @@ def link_sets(index: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         others = ahead.withColumnRenamed("key", "a").join(of_a, "a")
         pairs = (others.join(leaders, (others["entry"] == leaders["entry"]) & (F.col("place") > F.col("rank"))
                              & (F.col("root") != F.col("root_b")) & may_be_similar(percent)).select("a", "b").distinct())
-        found = save(similar_pairs(pairs, sets, percent), "jaccard/links")
-        if found.limit(1).count():
-            links = links.union(found)
-            roots = components(links)
-        first, many = first + many, many * 16
 
 
 def near_duplicates(docs: DataFrame, text: str = "text", ident: str = "doc_id", percent: int = 80, size: int = 5) -> DataFrame:
