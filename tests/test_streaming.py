@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from thermoflow.operators import lateness, rolling
 from thermoflow.plans import lines, readings, streams, words
 from thermoflow.plans.lines import good_lines
+from thermoflow.streaming import late_windows
 from thermoflow.streaming.replay import replay_stream
 
 ORDER = {"sensor_lines": "seq", "sensor_readings": "seq", "text_lines": "line_id"}
@@ -95,3 +96,26 @@ def test_replay_source_sees_rows_that_land_while_it_runs(spark, small_dir, tmp_p
     finally:
         query.stop()
     assert _same(spark.read.parquet(str(tmp_path / "out")), spark.read.parquet(f"{small_dir}/sensor_readings.parquet"))
+
+
+def test_late_windows_compute_each_reading_once(spark, tmp_path):
+    computed, folder = spark.sparkContext.accumulator(0), str(tmp_path / "job")
+
+    def at(timestamp):
+        computed.add(1)
+        return timestamp
+
+    # Made-up readings: some late, some too late, an empty id, NaN, and every 17th one sent twice.
+    sent = [(seq, f"sensor_{seq % 3}" if seq % 7 else "", 3 * seq - 40 * (seq % 5 == 0) - 300 * (seq % 11 == 0),
+             float("nan") if seq % 13 == 0 else seq % 10 / 2) for seq in range(200) for _ in range(2 if seq % 17 == 0 else 1)]
+    all_rows = spark.createDataFrame(sent, streams.READINGS_SCHEMA)
+    for epoch, seqs in enumerate(["seq < 0", "seq < 90", "seq >= 90"]):  # the first has no readings
+        batch = all_rows.where(seqs).withColumn("timestamp", F.udf(at, "long")("timestamp"))
+        late_windows.process_batch(batch, epoch, folder)
+    late_windows.flush(spark, folder)
+
+    firings, too_late = lateness.firings_and_side_output(all_rows)
+    assert _same(late_windows.firings(spark, folder), firings)
+    assert _same(late_windows.side_output(spark, folder), too_late) and too_late.count() > 0
+    assert firings.where("late").count() > 0
+    assert computed.value == len(sent)

event_time_window_min_late: each micro-batch parses its lines once

Symptom: a micro-batch of event_time_window_min_late parsed all its lines three times, and read the classified readings again for each step after that.
Evidence: over 4.16 million lines, three stages each read and parsed every line; the query read 58.7 million rows, wrote 372 MB of shuffle data and took 1493 CPU seconds a GB.
Fix: parsed readings are held until they are classified, each class is written to files of its own, the time at which a window fires is looked up from one row per event time, and windows that can take no more late readings are dropped before the join.
Effect: at 1 GB of input CPU 1743 -> 1177 s, shuffle 3.89 -> 2.91 GB, spill 0.00 -> 0.00 GB, read 5.96 -> 7.23 GB, longest task 22 -> 23 s, peak JVM execution memory of a task 403 -> 403 MB; at 6 GB of input CPU 8709 -> 5116 s, shuffle 23.70 -> 15.58 GB, spill 0.00 -> 0.14 GB, read 37.34 -> 44.41 GB, longest task 46 -> 50 s, peak JVM execution memory of a task 906 -> 872 MB; with hot keys, at 1 GB of input CPU 1598 -> 1246 s, shuffle 3.89 -> 2.91 GB, spill 0.00 -> 0.00 GB, read 5.96 -> 7.23 GB, longest task 20 -> 26 s, peak JVM execution memory of a task 403 -> 403 MB.

@@ -9,11 +9,29 @@ latest earlier epoch looked up.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+@contextmanager
+def computed_once(rows: DataFrame) -> Iterator[DataFrame]:
+    """Hold ``rows`` for all that read them inside this block, on disk where memory is short.
+
+    They are computed before the first reader starts: stages that run side by
+    side would each compute the rows that are not held yet.
+    """
+    rows = rows.persist()
+    try:
+        rows.count()
+        yield rows
+    finally:
+        rows.unpersist()
+
+
 def write(df: DataFrame, base: str, epoch: int) -> None:
     df.write.mode("overwrite").parquet(f"{base}/epoch={epoch}")
 

@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from thermoflow.functions.timecols import event_time_ms, window_end_ms
 from thermoflow.operators import lateness, prefix
+from thermoflow.sinks.folders import side_by_side
 from thermoflow.streaming import epochs
 
 REC = "struct<t:double,s:bigint,ts:bigint>"
@@ -54,23 +55,18 @@ def process_batch(batch: DataFrame, epoch: int, folder: str, window_ms: int = la
     open_prev = _latest_state(spark, folder, "open", epoch, win_schema)
     active_prev = _latest_state(spark, folder, "active", epoch, win_schema)
 
-    timed = (batch.select("seq", "id", "timestamp", "temperature")
-             .withColumn("event_time_ms", event_time_ms(F.col("timestamp")))
-             .withColumn("window_end_ms", window_end_ms(F.col("event_time_ms"), window_ms)))
-    marked = prefix.running(timed, [], ["seq"], [prefix.max_of("max_before", F.col("event_time_ms"))],
-                            inclusive=False)
-    before = F.greatest(F.col("max_before"), F.lit(prev_max).cast("bigint"))
-    classified = (marked.withColumn("watermark_ms", before - F.lit(delay_ms))
-                  .withColumn("class", lateness.lateness_class(F.col("watermark_ms"), F.col("window_end_ms"),
-                                                               lateness_ms)))
+    # Each class of rows gets files of its own, as most steps read only one class.
     stage = f"{folder}/stage/epoch={epoch}"
-    classified.write.mode("overwrite").parquet(stage)
-    c = spark.read.parquet(stage)
-
-    batch_max = c.agg(F.max("event_time_ms")).first()[0]
-    known = [v for v in (prev_max, batch_max) if v is not None]
-    new_max = max(known) if known else None
-    wm_end = None if new_max is None else new_max - delay_ms
+    with epochs.computed_once(batch.select("seq", "id", "timestamp", "temperature")) as rows, side_by_side(spark):
+        timed = (rows.withColumn("event_time_ms", event_time_ms(F.col("timestamp")))
+                 .withColumn("window_end_ms", window_end_ms(F.col("event_time_ms"), window_ms)))
+        marked = prefix.running(timed, [], ["seq"], [prefix.max_of("max_before", F.col("event_time_ms"))],
+                                inclusive=False)
+        before = F.greatest(F.col("max_before"), F.lit(prev_max).cast("bigint"))
+        classified = marked.select(*timed.columns, lateness.lateness_class(
+            before - F.lit(delay_ms), F.col("window_end_ms"), lateness_ms).alias("class"))
+        classified.write.mode("overwrite").partitionBy("class").parquet(stage)
+    c = spark.read.schema(classified.schema).parquet(stage)
 
     # Windows holding on-time rows: state plus this batch, with their coldest row.
     on_time_b = c.where(F.col("class") == lateness.ON_TIME).groupBy("id", "window_end_ms") \
@@ -78,20 +74,30 @@ def process_batch(batch: DataFrame, epoch: int, folder: str, window_ms: int = la
     candidates = (open_prev.join(on_time_b, ["id", "window_end_ms"], "full_outer")
                   .select("id", "window_end_ms", F.least("m", "m_b").alias("m")))
 
-    # The first row of this batch whose event time reaches end - 1 + delay fires the window.
-    with_fire = candidates.join(lateness.fire_points(candidates, c, delay_ms), "window_end_ms", "left")
-    # Firings, open and active windows all derive from these, so they are written once.
+    # When a window fires depends on times alone, so one row for each event time is enough.
+    times = c.groupBy("event_time_ms", "window_end_ms").agg(
+        F.min("seq").alias("seq"), F.bool_or(F.col("class") == lateness.ON_TIME).alias("on_time"))
     joined = f"{folder}/joined/epoch={epoch}"
-    with_fire.write.mode("overwrite").parquet(joined)
+    with epochs.computed_once(times) as times:
+        batch_max = times.agg(F.max("event_time_ms")).first()[0]
+        ends = times.where("on_time").select("window_end_ms").unionByName(open_prev.select("window_end_ms"))
+        # The first row of this batch whose event time reaches end - 1 + delay fires the window.
+        with_fire = candidates.join(lateness.fire_points(ends, times, delay_ms), "window_end_ms", "left")
+        # Firings, open and active windows all derive from these, so they are written once.
+        with_fire.write.mode("overwrite").parquet(joined)
     with_fire = spark.read.parquet(joined)
+
+    known = [v for v in (prev_max, batch_max) if v is not None]
+    new_max = max(known) if known else None
+    wm_end = None if new_max is None else new_max - delay_ms
+
     fired_now = with_fire.where(F.col("fire_seq").isNotNull())
     still_open = with_fire.where(F.col("fire_seq").isNull()).select("id", "window_end_ms", "m")
 
     on_time_firings = fired_now.select("id", "window_end_ms", "fire_seq", F.lit(False).alias("late"), "m")
 
-    # Late rows refire their window with the coldest row so far.
-    seeds = (active_prev.unionByName(fired_now.select("id", "window_end_ms", "m"))
-             .groupBy("id", "window_end_ms").agg(F.min("m").alias("seed")))
+    # Late rows refire their window with the coldest row so far.  A window fires on time once, so it has one seed.
+    seeds = active_prev.unionByName(fired_now.select("id", "window_end_ms", "m")).withColumnRenamed("m", "seed")
     late = c.where(F.col("class") == lateness.LATE_ACCEPTED).withColumn("_rec", _rec())
     late_running = prefix.running(late, ["id", "window_end_ms"], ["seq"], [prefix.min_of("_run", F.col("_rec"))])
     late_firings = late_running.join(seeds, ["id", "window_end_ms"], "left").select(
@@ -106,10 +112,11 @@ def process_batch(batch: DataFrame, epoch: int, folder: str, window_ms: int = la
         .write.mode("overwrite").parquet(f"{folder}/late/epoch={epoch}")
 
     late_mins = late.groupBy("id", "window_end_ms").agg(F.min("_rec").alias("lm"))
+    if wm_end is not None:  # few windows can still take late rows, so the others are left out before the join
+        takes_late = F.col("window_end_ms") > F.lit(wm_end + 1 - lateness_ms)
+        seeds, late_mins = seeds.where(takes_late), late_mins.where(takes_late)
     active = (seeds.join(late_mins, ["id", "window_end_ms"], "full_outer")
               .select("id", "window_end_ms", F.least("seed", "lm").alias("m")))
-    if wm_end is not None:
-        active = active.where(F.col("window_end_ms") - 1 + F.lit(lateness_ms) > F.lit(wm_end))
     _save(spark.createDataFrame([(new_max,)], "max_t bigint"), folder, "max", epoch)
     _save(still_open, folder, "open", epoch)
     _save(active, folder, "active", epoch)
