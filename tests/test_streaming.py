@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from thermoflow.operators import lateness, rolling
 from thermoflow.plans import lines, readings, streams, words
 from thermoflow.plans.lines import good_lines
-from thermoflow.streaming import late_windows
+from thermoflow.streaming import continued, late_windows
 from thermoflow.streaming.replay import replay_stream
+from thermoflow.streaming.runs import run_job, table_stream
 
 ORDER = {"sensor_lines": "seq", "sensor_readings": "seq", "text_lines": "line_id"}
 PARTS = 3
@@ -119,3 +120,21 @@ def test_late_windows_compute_each_reading_once(spark, tmp_path):
     assert _same(late_windows.side_output(spark, folder), too_late) and too_late.count() > 0
     assert firings.where("late").count() > 0
     assert computed.value == len(sent)
+
+
+def test_count_windows_compute_their_rows_before_they_read_them(spark, small_dir, tmp_path):
+    """Readers that start together would each compute rows that are not held yet."""
+    computed, before_reading = spark.sparkContext.accumulator(0), []
+
+    def at(timestamp):
+        computed.add(1)
+        return timestamp
+
+    def windows(rows):
+        before_reading.append(computed.value)
+        return rolling.count_window_average(rows)
+
+    stream = table_stream(spark, small_dir, "sensor_readings", streams.READINGS_SCHEMA).withColumn("timestamp", F.udf(at, "long")("timestamp"))
+    run_job(stream.where("id IS NOT NULL"), "windows", lambda rows, place: continued.continue_windows(rows, place, windows, 10, 2), str(tmp_path))
+    sent = spark.read.parquet(f"{small_dir}/sensor_readings.parquet").where("id IS NOT NULL").count()
+    assert before_reading == [sent] and computed.value == sent

@@ -88,11 +88,9 @@ def continue_windows(stream: DataFrame, folder: str, operator: Callable[[DataFra
     """Write to ``<folder>/out`` what ``operator`` gives at every ``slide``-th row of a key over its last ``size`` rows."""
     def step(batch: DataFrame, epoch: int) -> None:
         bound_tasks(batch.sparkSession)
-        rows = batch.unionByName(epochs.previous(batch.sparkSession, f"{folder}/rows", epoch, batch.schema)).persist()
-        try:
+        rows = batch.unionByName(epochs.previous(batch.sparkSession, f"{folder}/rows", epoch, batch.schema))
+        with epochs.computed_once(rows) as rows:
             epochs.write(operator(rows).where("seq >= 0"), f"{folder}/out", epoch)
             epochs.write(last_rows(rows, size, slide), f"{folder}/rows", epoch)
-        finally:
-            rows.unpersist()
 
     return stream.writeStream.foreachBatch(step)
