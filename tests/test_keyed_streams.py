@@ -120,6 +120,20 @@ def test_functions_and_aggregates_of_the_user(spark, odd_dir):
         rows[n - 1][0]: [r[2] for r in rows[max(0, n - 5):n]] for rows in own.values() for n in range(3, len(rows) + 1, 3)}
 
 
+def test_the_aggregate_reads_rows_that_are_held_whole(spark, odd_dir, monkeypatch):
+    """Stages that start together would each read the input for rows that are not held yet."""
+    held, sliding = [], udf.aggregate_sliding
+
+    def reading(rows, *args):
+        held.append([r.numCachedPartitions() == r.numPartitions() for r in spark.sparkContext._jsc.sc().getRDDStorageInfo()])
+        return sliding(rows, *args)
+
+    monkeypatch.setattr(udf, "aggregate_sliding", reading)
+    got = keyed_streams.count_window_user_aggregate(spark, odd_dir)
+    assert found(got) == sorted(plain_ranges(stored(spark, odd_dir)))
+    assert held == [[True]]
+
+
 def test_a_sensor_with_all_rows_spreads_over_tasks(spark):
     """One sensor sends everything; small chunks give its rows to several tasks, with the same results."""
     rows = [(k, "a", k, float(k * 7919 % 61)) for k in range(4000)]
